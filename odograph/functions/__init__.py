@@ -1 +1 @@
-"""Column expressions. Each takes column names or SQL expressions and returns a Column."""
+"""Column expressions. Those without a column argument read the event columns by name."""

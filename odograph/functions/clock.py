@@ -4,51 +4,73 @@ Everything here subtracts timestamps or reads their fields. Spark's `timestampdi
 `unix_timestamp` and `date_trunc` go through the session's zone and shift with daylight saving.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from odograph.thresholds import LATE_MINUTES
 
+# Options for Spark's JSON functions, which by default cut times to milliseconds.
+EXACT_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def utc_now() -> datetime:
+    """The current time in UTC, without a zone like all times in the tables."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
 
 def time_literal(moment: datetime) -> Column:
+    """`moment` without a zone, where `lit` would attach the machine's."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """The exact time from `start` to `end`, as a decimal with microseconds."""
-    return F.expr(f"CAST({end} - {start} AS DECIMAL(18, 6))")
+def minutes(count: int) -> Column:
+    """An interval of `count` minutes."""
+    return F.expr(f"INTERVAL {count:d} MINUTES")
+
+
+def elapsed(start: str, end: str) -> Column:
+    """The interval from the time in column `start` to that in `end`."""
+    return F.col(end) - F.col(start)
+
+
+def exact_seconds(interval: Column) -> Column:
+    """An interval in seconds, as a decimal with microseconds."""
+    return interval.cast("decimal(18,6)")
+
+
+def whole_seconds(interval: Column) -> Column:
+    """An interval truncated to whole seconds."""
+    return interval.cast("bigint")
 
 
-def whole_seconds_between(start: str, end: str) -> Column:
-    """The time from `start` to `end`, truncated to whole seconds."""
-    return F.expr(f"CAST({end} - {start} AS BIGINT)")
+def delay() -> Column:
+    """The interval that an event took to arrive."""
+    return elapsed("event_time", "received_at")
 
 
-def within_minutes(start: str, end: str, minutes: int) -> Column:
-    """Whether `end` is at most `minutes` after `start`."""
-    return F.expr(f"{end} - {start} <= INTERVAL {minutes} MINUTES")
+def is_late(limit_minutes: int = LATE_MINUTES) -> Column:
+    """Whether an event took strictly longer than the limit to arrive."""
+    return delay() > minutes(limit_minutes)
 
 
-def delay_seconds() -> Column:
-    """How long an event took to arrive."""
-    return seconds_between("event_time", "received_at")
+def since_previous() -> Column:
+    """The interval from the event in the struct `previous` to the row's own."""
+    return elapsed("previous.event_time", "event_time")
 
 
-def is_late(minutes: int = LATE_MINUTES) -> Column:
-    """Whether an event took strictly more than `minutes` to arrive."""
-    return F.expr(f"received_at - event_time > INTERVAL {minutes} MINUTES")
+def date_of(time: str) -> Column:
+    """The calendar date of the time in a column."""
+    return F.col(time).cast("date")
 
 
-def date_of(time: str, name: str) -> Column:
-    """The calendar date of `time`, as a column called `name`."""
-    return F.expr(f"CAST({time} AS DATE) AS {name}")
+def midnight_before(time: str) -> Column:
+    """The start of the day that holds `time`."""
+    return date_of(time).cast("timestamp_ntz")
 
 
-def period_start(time: str, minutes: int) -> Column:
-    """The start of the period that holds `time`; `minutes` must divide an hour."""
-    return F.expr(
-        f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"
-        f" + make_dt_interval(0, hour({time}), minute({time}) - minute({time}) % {minutes})"
-    )
+def period_start(time: str, length_minutes: int) -> Column:
+    """The start of the period that holds `time`. The length must divide an hour."""
+    minute = F.minute(time) - F.minute(time) % length_minutes
+    return midnight_before(time) + F.make_dt_interval(hours=F.hour(time), mins=minute)

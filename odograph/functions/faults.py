@@ -1,6 +1,8 @@
 """The quality rules that can be judged on a single event."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -19,12 +21,6 @@ REASONS = {
 DUPLICATE_RULE = "D"
 REQUIRED_FIELDS = ("vehicle_id", "event_time", "latitude", "longitude")
 
-# NaN is named outright: Parquet statistics omit it, so a pushed-down comparison would skip it.
-_INCOMPLETE = "(" + " OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS) + ")"
-_OFF_GLOBE = "(abs(latitude) > 90 OR abs(longitude) > 180 OR isnan(latitude) OR isnan(longitude))"
-_TOO_FAST = f"(speed > {MAX_SPEED_KMH} OR isnan(speed))"
-_FROM_FUTURE = "(event_time > received_at)"
-
 
 class Rule(NamedTuple):
     """A quality rule. The lowest code names the reason when several fail; null fails nothing."""
@@ -35,43 +31,53 @@ class Rule(NamedTuple):
 
 
 def is_incomplete() -> Column:
-    return F.expr(_INCOMPLETE)
+    """Whether the event lacks its vehicle, its time or a coordinate."""
+    return reduce(or_, map(F.isnull, REQUIRED_FIELDS))
 
 
 def is_off_globe() -> Column:
-    """One bad coordinate is enough, even if the other is missing."""
-    return F.expr(_OFF_GLOBE)
+    """Whether a coordinate is out of range or NaN, even if the other is missing."""
+    return (F.abs("latitude") > 90) | (F.abs("longitude") > 180)
+
+
+def is_too_fast(highest: float = MAX_SPEED_KMH) -> Column:
+    """Whether the speed is above `highest` or NaN."""
+    # Parquet statistics omit NaN, so the comparison alone could skip such rows when pushed down.
+    return (F.col("speed") > highest) | F.isnan("speed")
 
 
 def is_from_future() -> Column:
-    return F.expr(_FROM_FUTURE)
+    """Whether the event is stamped later than its own receipt."""
+    return F.col("event_time") > F.col("received_at")
 
 
 def has_impossible_speed(lowest: float = 0, highest: float = MAX_SPEED_KMH) -> Column:
     """Stricter than the load's rule, which lets negative speeds through."""
-    return F.expr(f"speed < {lowest} OR speed > {highest} OR isnan(speed)")
+    return (F.col("speed") < lowest) | is_too_fast(highest)
 
 
 def row_rules() -> list[Rule]:
     """The load's rules, apart from the one on duplicates, which needs other rows."""
+    incomplete, off_globe = is_incomplete(), is_off_globe()
+    complete = ~incomplete
     conditions = {
-        "A": _INCOMPLETE,
-        "B": f"NOT {_INCOMPLETE} AND {_OFF_GLOBE}",
-        "C": f"NOT {_INCOMPLETE} AND NOT {_OFF_GLOBE} AND {_TOO_FAST}",
-        "E": f"NOT {_INCOMPLETE} AND {_FROM_FUTURE}",
+        "A": incomplete,
+        "B": complete & off_globe,
+        "C": complete & ~off_globe & is_too_fast(),
+        "E": complete & is_from_future(),
     }
-    return [Rule(code, REASONS[code], F.expr(sql)) for code, sql in conditions.items()]
-
-
-def first_failure(rules: Iterable[Rule]) -> Column:
-    """A struct of `rule_code` and `error_reason` for the earliest failed rule, or null."""
-    return F.coalesce(*(failure(rule) for rule in sorted(rules, key=lambda rule: rule.code)))
+    return [Rule(code, REASONS[code], fails) for code, fails in conditions.items()]
 
 
 def failure(rule: Rule) -> Column:
     """A struct of `rule_code` and `error_reason` if the row fails `rule`, or null."""
-    named = F.named_struct(*map(F.lit, ("rule_code", rule.code, "error_reason", rule.reason)))
-    return F.when(rule.fails, named)
+    code, reason = F.lit(rule.code).alias("rule_code"), F.lit(rule.reason).alias("error_reason")
+    return F.when(rule.fails, F.struct(code, reason))
+
+
+def first_failure(rules: Iterable[Rule]) -> Column:
+    """The `failure` of the earliest rule that the row fails, or null."""
+    return F.coalesce(*map(failure, sorted(rules, key=lambda rule: rule.code)))
 
 
 def fault_reason() -> Column:
@@ -79,6 +85,7 @@ def fault_reason() -> Column:
     return F.coalesce(*(F.when(rule.fails, rule.reason) for rule in row_rules()))
 
 
-def is_sound() -> Column:
-    """Whether the row passes all of `row_rules`."""
-    return F.expr(f"({_INCOMPLETE} OR {_OFF_GLOBE} OR {_TOO_FAST} OR {_FROM_FUTURE}) IS NOT TRUE")
+def is_sound(extra_rules: Iterable[Rule] = ()) -> Column:
+    """Whether the row passes all of `row_rules` and `extra_rules`; never null."""
+    faulty = is_incomplete() | is_off_globe() | is_too_fast() | is_from_future()
+    return ~reduce(or_, (rule.fails for rule in extra_rules), faulty).eqNullSafe(True)

@@ -1,52 +1,60 @@
 """Distances and map cells on a spherical Earth. Coordinates are in degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from odograph.thresholds import CELL_PLACES
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
 
 
-def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+def haversine_km(
+    lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str
+) -> Column:
     """The great-circle distance between two positions; null if a coordinate is null."""
-    haversine = (
-        f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
-        f" + cos(radians({lat1})) * cos(radians({lat2}))"
-        f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)"
-    )
-    known = " AND ".join(f"{value} IS NOT NULL" for value in (lat1, lon1, lat2, lon2))
-    # Floating-point error can push the haversine of antipodes past 1, outside the arcsine's domain.
-    angle = f"2 * asin(sqrt(least(1D, greatest(0D, {haversine}))))"
-    return F.expr(f"IF({known}, {EARTH_RADIUS_KM}D * {angle}, NULL)")
+    north1, east1, north2, east2 = map(F.radians, (lat1, lon1, lat2, lon2))
+    parallel_scale = F.cos(north1) * F.cos(north2)
+    haversine = F.sin((north2 - north1) / 2) ** 2 + parallel_scale * F.sin((east2 - east1) / 2) ** 2
+    # Floating-point error can push the haversine of antipodes past 1, where the arcsine is NaN.
+    half_angle = F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.lit(math.pi / 2))
+    return half_angle * (2 * EARTH_RADIUS_KM)
 
 
-def km_from_previous() -> Column:
-    """The distance from the position in the struct `previous` to the row's own."""
-    return haversine_km("previous.latitude", "previous.longitude", "latitude", "longitude")
+def km_from(place: str) -> Column:
+    """The distance from the position in the struct `place` to the row's own."""
+    return haversine_km(f"{place}.latitude", f"{place}.longitude", "latitude", "longitude")
 
 
-def is_on_globe() -> Column:
-    """Whether a row has a position within the valid ranges, bounds included."""
-    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+def km_between(a: str, b: str) -> Column:
+    """The distance between the positions in the structs `a` and `b`."""
+    return haversine_km(f"{a}.latitude", f"{a}.longitude", f"{b}.latitude", f"{b}.longitude")
 
 
 def map_cell(places: int = CELL_PLACES) -> list[Column]:
     """`zone_lat` and `zone_lon`: the position rounded to `places`, halves away from zero."""
     return [
-        F.expr(f"round(latitude, {places}) AS zone_lat"),
-        F.expr(f"round(longitude, {places}) AS zone_lon"),
+        F.round("latitude", places).alias("zone_lat"),
+        F.round("longitude", places).alias("zone_lon"),
     ]
 
 
-def cartesian_km(lat: str, lon: str) -> dict[str, Column]:
-    """A position as `x`, `y` and `z` from the Earth's centre.
+def cartesian_km(lat: str = "latitude", lon: str = "longitude") -> dict[str, Column]:
+    """A position along the three `AXES`, from the Earth's centre.
 
     In space neither the poles nor the 180th meridian are special, so proximity is indexed there.
     """
-    from_axis = f"{EARTH_RADIUS_KM}D * cos(radians({lat}))"
+    north, east = F.radians(lat), F.radians(lon)
+    from_axis = F.cos(north) * EARTH_RADIUS_KM
     return {
-        "x": F.expr(f"{from_axis} * cos(radians({lon}))"),
-        "y": F.expr(f"{from_axis} * sin(radians({lon}))"),
-        "z": F.expr(f"{EARTH_RADIUS_KM}D * sin(radians({lat}))"),
+        "x": from_axis * F.cos(east),
+        "y": from_axis * F.sin(east),
+        "z": F.sin(north) * EARTH_RADIUS_KM,
     }
+
+
+def chord_km(surface_km: float) -> float:
+    """The straight distance between two positions that are `surface_km` apart on the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(surface_km / (2 * EARTH_RADIUS_KM))

@@ -4,36 +4,41 @@ A reading counts as its shortest decimal text, which is how Spark casts a double
 So the mean of 1.0 and 1.01 is exactly 1.005, whatever order the rows are summed in.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _finite(value: str) -> str:
-    return f"abs({value}) < double('inf')"
+# Larger readings do not fit the decimal in which means are summed, and are averaged as doubles.
+_LARGEST_EXACT_READING = 1e8
 
 
-def is_finite(value: str) -> Column:
+def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.expr(_finite(value))
+    return F.abs(value) < math.inf
+
+
+def finite_or_null(name: str) -> Column:
+    """The value of a column, with null in place of NaN and the infinities."""
+    return F.when(is_finite(name), F.col(name))
 
 
-def rounded_mean(value: str, places: int) -> Column:
+def rounded_mean(name: str, places: int) -> Column:
     """Aggregate: the mean, halves away from zero; null if any reading is not finite."""
-    exact = f"round(sum(try_cast({value} AS DECIMAL(26, 18))) / count({value}), {places})"
-    largest = f"max(abs({value}))"
-    return F.expr(
-        f"""CASE WHEN {largest} < 1e8 THEN double({exact})
-                 WHEN {_finite(largest)} THEN round(avg({value}), {places}) END"""
+    exact = F.sum(F.col(name).try_cast("decimal(26,18)")) / F.count(name)
+    largest = F.max(F.abs(name))
+    return F.when(largest < _LARGEST_EXACT_READING, F.round(exact, places).cast("double")).when(
+        is_finite(largest), F.round(F.avg(name), places)
     )
 
 
-def rounded_max(value: str, places: int) -> Column:
+def rounded_max(name: str, places: int) -> Column:
     """Aggregate: the maximum, halves away from zero; null if any reading is not finite."""
-    return F.expr(f"IF({_finite(f'max(abs({value}))')}, round(max({value}), {places}), NULL)")
+    return F.when(is_finite(F.max(F.abs(name))), F.round(F.max(name), places))
 
 
-def rounded_difference(first: str, second: str, places: int) -> Column:
+def rounded_difference(first: Column, second: Column, places: int) -> Column:
     """`first` minus `second`, halves away from zero; null unless both are finite."""
-    exact = f"try_cast({first} AS DECIMAL(37, 20)) - try_cast({second} AS DECIMAL(37, 20))"
-    rounded = f"coalesce(double(round({exact}, {places})), round({first} - {second}, {places}))"
-    return F.expr(f"IF({_finite(first)} AND {_finite(second)}, {rounded}, NULL)")
+    exact = first.try_cast("decimal(37,20)") - second.try_cast("decimal(37,20)")
+    rounded = F.coalesce(F.round(exact, places).cast("double"), F.round(first - second, places))
+    return F.when(is_finite(first) & is_finite(second), rounded)

@@ -17,15 +17,17 @@ NORMAL_LABEL = "Operación Normal"
 
 def operational_state() -> Column:
     """Moving above 0 km/h; stopped otherwise, also for a missing or negative speed."""
-    return F.expr(f"IF(speed > 0, '{MOVING}', '{STOPPED}')")
+    return F.when(F.col("speed") > 0, MOVING).otherwise(STOPPED)
 
 
-def has_low_fuel_alarm(pct: float = LOW_FUEL_PCT) -> Column:
-    return F.expr(f"(fuel_level < {pct}) IS TRUE")
+def has_low_fuel(pct: float = LOW_FUEL_PCT) -> Column:
+    """Whether the fuel level is strictly below `pct`; false without a reading."""
+    return F.coalesce(F.col("fuel_level") < pct, F.lit(False))
 
 
-def has_overspeed_alarm(kmh: float = OVERSPEED_KMH) -> Column:
-    return F.expr(f"(speed > {kmh}) IS TRUE")
+def is_speeding(kmh: float = OVERSPEED_KMH) -> Column:
+    """Whether the speed is strictly above `kmh`; false without a reading."""
+    return F.coalesce(F.col("speed") > kmh, F.lit(False))
 
 
 def alarm_status_details() -> Column:

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import time_literal
@@ -45,8 +45,15 @@ def refusal(spec: TableSpec, columns: Iterable[str]) -> Column:
 
 
 def with_refusal(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the column `refusal`, judged on all columns that the table shares with `rows`."""
-    return rows.withColumn("refusal", refusal(spec, rows.columns))
+    """Add the column `refusal`, judged on all columns that the table shares with `rows`.
+
+    A table that updates rows also refuses a key that the batch holds twice, as neither could win.
+    """
+    problems = [refusal(spec, rows.columns)]
+    if not spec.append_only:
+        same_key = F.count("*").over(Window.partitionBy(*spec.key))
+        problems.append(F.when(same_key > 1, "key: repeated"))
+    return rows.withColumn("refusal", F.coalesce(*problems))
 
 
 def constraint_violations(

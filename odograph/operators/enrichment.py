@@ -3,41 +3,42 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import whole_seconds_between
-from odograph.functions.geo import km_from_previous
+from odograph.functions.clock import since_previous, whole_seconds
+from odograph.functions.geo import km_from
 from odograph.operators.series import Series, vehicle_series
 from odograph.operators.validation import clean_events
 from odograph.schemas import HISTORY
 
 # The order of a vehicle's events within a batch.
 BATCH_ORDER = ("event_time", "tracking_id", "ingest_seq")
-# What `segment_measures` reads from the previous event, and what it derives.
+# What is read from the previous event, and what is derived from it.
 SEGMENT_INPUTS = ("event_time", "latitude", "longitude", "odometer_km")
 SEGMENT_COLUMNS = ("distance_diff_km", "time_diff_seconds", "is_odometer_reset")
 # Positions lose digits when they are stored, so a recomputed distance may differ by this much.
 REPAIR_TOLERANCE_KM = 0.001
 
 
-def segment_measures() -> dict[str, Column]:
+def _segment_measures() -> dict[str, Column]:
     """`SEGMENT_COLUMNS` against the struct `previous`; 0, 0 and false without one."""
-    seconds = whole_seconds_between("previous.event_time", "event_time")
+    odometer_fell = F.col("odometer_km") < F.col("previous.odometer_km")
     return {
-        "distance_diff_km": F.coalesce(km_from_previous(), F.lit(0.0)),
-        "time_diff_seconds": F.coalesce(seconds, F.lit(0)),
-        "is_odometer_reset": F.expr("(odometer_km < previous.odometer_km) IS TRUE"),
+        "distance_diff_km": F.coalesce(km_from("previous"), F.lit(0.0)),
+        "time_diff_seconds": F.coalesce(whole_seconds(since_previous()), F.lit(0)),
+        "is_odometer_reset": F.coalesce(odometer_fell, F.lit(False)),
     }
 
 
 def stored_segment_measures() -> dict[str, Column]:
-    """`segment_measures` in history's types; a gap too long for its column is null."""
-    return {name: value.try_cast(HISTORY.types[name]) for name, value in segment_measures().items()}
+    """`SEGMENT_COLUMNS` against `previous` in history's types; a gap too long for them is null."""
+    measures = _segment_measures()
+    return {name: value.try_cast(HISTORY.types[name]) for name, value in measures.items()}
 
 
 def enrich(clean: DataFrame, like: DataFrame | None = None, size: int | None = None) -> DataFrame:
     """Add `SEGMENT_COLUMNS` to a batch's accepted events. See `Series` for `like` and `size`."""
     series = Series(clean, ["vehicle_id"], BATCH_ORDER, like, size)
     with_previous = series.with_previous(*SEGMENT_INPUTS).rows
-    return with_previous.withColumns(segment_measures()).drop("previous")
+    return with_previous.withColumns(_segment_measures()).drop("previous")
 
 
 def clean_and_enrich(events: DataFrame) -> DataFrame:
@@ -45,29 +46,25 @@ def clean_and_enrich(events: DataFrame) -> DataFrame:
     return enrich(clean_events(events), like=events)
 
 
-def segment_repairs(history: DataFrame) -> DataFrame:
+def segment_repairs(history: DataFrame, tolerance_km: float = REPAIR_TOLERANCE_KM) -> DataFrame:
     """The stored events whose derived columns are wrong against the vehicle's whole series.
 
     A load sees only its own batch, so each vehicle restarts at 0, and an event that arrives in a
     later load does not correct its successor.
     """
-    stored = history.withColumnsRenamed(
-        {
-            "distance_diff_km": "old_distance_km",
-            "time_diff_seconds": "old_seconds",
-            "is_odometer_reset": "old_reset",
-        }
-    )
+    old_distance = F.col("old.distance_diff_km")
     return (
-        vehicle_series(stored)
+        vehicle_series(history)
         .with_previous(*SEGMENT_INPUTS)
-        .rows.withColumns(stored_segment_measures())
+        .rows.withColumn("old", F.struct(*SEGMENT_COLUMNS))
+        .withColumns(stored_segment_measures())
         .where(
-            f"""old_distance_km IS NULL
-                OR abs(old_distance_km - distance_diff_km) > {REPAIR_TOLERANCE_KM}
-                OR old_seconds IS DISTINCT FROM time_diff_seconds
-                OR old_reset IS DISTINCT FROM is_odometer_reset"""
+            old_distance.isNull()
+            | (F.abs(old_distance - F.col("distance_diff_km")) > tolerance_km)
+            | ~F.equal_null("old.time_diff_seconds", "time_diff_seconds")
+            | ~F.equal_null("old.is_odometer_reset", "is_odometer_reset")
         )
+        .withColumn("old_distance_km", old_distance)
         .select("tracking_id", "vehicle_id", "event_time", "old_distance_km", *SEGMENT_COLUMNS)
     )
 
@@ -76,6 +73,7 @@ def apply_repairs(history: DataFrame, repairs: DataFrame) -> DataFrame:
     """`history` with the derived columns of `repairs` in place of its own."""
     values = repairs.select("tracking_id", F.struct(*SEGMENT_COLUMNS).alias("repair"))
     repaired = {
-        name: F.expr(f"IF(repair IS NULL, {name}, repair.{name})") for name in SEGMENT_COLUMNS
+        name: F.when(F.isnull("repair"), F.col(name)).otherwise(F.col("repair")[name])
+        for name in SEGMENT_COLUMNS
     }
     return history.join(values, "tracking_id", "left").withColumns(repaired).drop("repair")

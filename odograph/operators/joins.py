@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.operators.series import Series
@@ -13,38 +13,45 @@ POINTS_PER_BLOCK = 128
 _BLOCKS_PER_ARRAY = 65_536
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null, keeping the key columns of `left`.
+def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join `rows`, which may have hot keys, to one row `per_key`. Null matches null.
 
-    Both sides are shuffled afresh on null-safe keys, which is the shape that adaptive execution
-    needs to split a hot key of `left` over many tasks.
+    Null-safe keys make both sides shuffle afresh, even next to an aggregation on the same keys.
+    That is the shape that adaptive execution needs to split a hot key over many tasks.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def nth_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+def nth_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
     """The `n`th row of each key by `order`.
 
     Spark applies the rank limit before the shuffle, so a key with millions of rows sends at most
     `n` of them from each task.
     """
-    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})")
-    return rows.withColumn("_rank", rank).where(f"_rank = {n}").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == n).drop("_rank")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key, the first by `order`; unlike `dropDuplicates`, always the same one."""
     return nth_per_key(rows, keys, order, 1)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most rows whose key is not in `wanted`, if that is possible without a shuffle."""
-    if wanted.count() > MAX_BROADCAST_KEYS:
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, key: str, wanted_size: int | None = None
+) -> DataFrame:
+    """Drop most rows whose key is not in `wanted`, if that is small enough to broadcast.
+
+    Ahead of an exact join, this spares shuffling a large table for a few keys.
+    """
+    if (wanted.count() if wanted_size is None else wanted_size) > MAX_BROADCAST_KEYS:
         return rows
-    hashes = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS _wanted"))
-    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def as_of_join(
@@ -56,17 +63,17 @@ def as_of_join(
     compared with more than one point.
     """
     others = [name for name in points.columns if name not in (key, time, tie)]
-    known = points.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
-    timeline = known.selectExpr(
+    point_rows = points.dropna(subset=[key, time]).select(
         key,
-        f"{time} AS _at",
-        "false AS _is_probe",
-        f"xxhash64({tie}) AS _spread",
-        f"struct({', '.join([time, tie, *others])}) AS _point",
-    ).unionByName(
-        probes.selectExpr("*", f"{at} AS _at", "true AS _is_probe", "xxhash64(*) AS _spread"),
-        allowMissingColumns=True,
+        F.col(time).alias("_at"),
+        F.lit(False).alias("_is_probe"),
+        F.xxhash64(tie).alias("_spread"),
+        F.struct(time, tie, *others).alias("_point"),
+    )
+    probe_rows = probes.withColumns(
+        {"_at": F.col(at), "_is_probe": F.lit(True), "_spread": F.xxhash64(*probes.columns)}
     )
+    timeline = point_rows.unionByName(probe_rows, allowMissingColumns=True)
     series = Series(timeline, [key], ["_at", "_is_probe", "_spread"])
     matched = series.with_earlier_max("point", F.col("_point")).rows
     return matched.where("_is_probe").select(*probes.columns, "point")
@@ -85,38 +92,46 @@ def range_join(
     range covers a second or a century, and numbering needs no window per range.
     """
     start, end = bounds
-    timeline = (
-        points.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
-        .selectExpr(key, f"{time} AS at", "0 AS side", f"{tie} AS tie", "struct(*) AS point")
-        .unionByName(
-            ranges.where(f"{key} IS NOT NULL AND {start} <= {end}").selectExpr(
-                key,
-                f"stack(2, {start}, -1, {end}, 1) AS (at, side)",
-                "xxhash64(*) AS spread",
-                "struct(*) AS range",
-            ),
-            allowMissingColumns=True,
-        )
+    point_rows = points.dropna(subset=[key, time]).select(
+        key,
+        F.col(time).alias("at"),
+        F.lit(0).alias("side"),
+        F.col(tie).alias("tie"),
+        F.struct(*points.columns).alias("point"),
     )
+    bound_rows = ranges.where(F.isnotnull(key) & (F.col(start) <= F.col(end))).select(
+        key,
+        F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("at", "side"),
+        F.xxhash64(*ranges.columns).alias("spread"),
+        F.struct(*ranges.columns).alias("range"),
+    )
+    timeline = point_rows.unionByName(bound_rows, allowMissingColumns=True)
     series = Series(timeline, [key], ["at", "side", "tie", "spread"])
-    ranked = series.with_running_total("rank", F.expr("IF(side = 0, 1, 0)")).rows
+    is_point = F.col("side") == 0
+    ranked = series.with_running_total("rank", is_point.cast("int")).rows
 
-    # Exploding in two steps keeps each array small, however many points a range covers.
-    last_block = f"last_rank DIV {POINTS_PER_BLOCK}"
-    chunks = f"sequence(first_rank DIV {POINTS_PER_BLOCK}, {last_block}, {_BLOCKS_PER_ARRAY}L)"
-    blocks = f"sequence(chunk, least(chunk + {_BLOCKS_PER_ARRAY - 1}, {last_block}))"
     spans = (
-        ranked.where("side != 0")
+        ranked.where(~is_point)
         .groupBy(key, "range")
-        .agg(F.expr("min(rank) + 1 AS first_rank"), F.expr("max(rank) AS last_rank"))
+        .agg((F.min("rank") + 1).alias("first_rank"), F.max("rank").alias("last_rank"))
         .where("first_rank <= last_rank")
-        .selectExpr("*", f"explode({chunks}) AS chunk")
-        .selectExpr("*", f"explode({blocks}) AS block")
     )
     return (
-        ranked.where("side = 0")
-        .selectExpr(key, f"rank DIV {POINTS_PER_BLOCK} AS block", "rank", "point")
-        .join(spans, [key, "block"])
+        ranked.where(is_point)
+        .select(key, _block_of("rank").alias("block"), "rank", "point")
+        .join(_by_block(spans), [key, "block"])
         .where("rank BETWEEN first_rank AND last_rank")
         .selectExpr("range", "point", "rank - first_rank + 1 AS point_no")
     )
+
+
+def _block_of(rank: str) -> Column:
+    return F.expr(f"{rank} DIV {POINTS_PER_BLOCK}")
+
+
+def _by_block(spans: DataFrame) -> DataFrame:
+    """One row per span and `block` in it, exploded in two steps to keep each array small."""
+    first, last = _block_of("first_rank"), _block_of("last_rank")
+    chunks = F.sequence(first, last, F.lit(_BLOCKS_PER_ARRAY))
+    blocks = F.sequence("chunk", F.least(F.col("chunk") + (_BLOCKS_PER_ARRAY - 1), last))
+    return spans.withColumn("chunk", F.explode(chunks)).withColumn("block", F.explode(blocks))

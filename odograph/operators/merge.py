@@ -2,22 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from odograph.operators.joins import first_per_key, prefilter
 
-def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch rows whose key is not stored yet; null keys never conflict.
+# New ids are handed out in this many interleaved sequences, which tasks number independently.
+_ID_SEQUENCES = 4096
 
-    An anti join can only broadcast its right side, which here is the large one. Finding the
-    conflicts first lets a small batch be checked by scanning the stored keys, without shuffling
-    them. `batch` is read twice, so it should be cheap to read.
+
+def first_unseen(
+    batch: DataFrame,
+    stored: DataFrame,
+    key: str,
+    order: Sequence[str],
+    batch_size: int | None = None,
+) -> DataFrame:
+    """The first batch row, by `order`, of each key that is not stored. Keys must not be null.
+
+    For a small batch the stored keys are only scanned, not shuffled.
     """
-    return batch.join(conflicts(batch, stored, key), list(key), "left_anti")
+    taken = prefilter(stored.select(key), batch, key, batch_size)
+    unseen = first_per_key(batch, [key], order).join(taken, key, "left_anti")
+    return unseen.select(*batch.columns)
 
 
-def conflicts(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored keys that also occur in the batch."""
-    return stored.select(*key).join(batch.select(*key).distinct(), list(key), "left_semi")
+def with_new_ids(rows: DataFrame, stored: DataFrame, unique_by: str) -> DataFrame:
+    """Add a surrogate `id` above all stored ones. Ids may leave gaps but never collide."""
+    sequence = F.pmod(F.xxhash64(unique_by), F.lit(_ID_SEQUENCES))
+    position = F.row_number().over(Window.partitionBy(sequence).orderBy(unique_by)).cast("bigint")
+    first_free = stored.agg(F.zeroifnull(F.max("id")) + 1).scalar()
+    offsets = rows.withColumn("id", (position - 1) * _ID_SEQUENCES + sequence)
+    return offsets.withColumn("id", F.col("id") + first_free)
+
+
+def is_newer(*order: str) -> Column:
+    """A condition for `upsert`: the batch's row sorts strictly after the stored one."""
+    old, new = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("old", "new"))
+    return new > old
 
 
 def upsert(
@@ -25,7 +47,7 @@ def upsert(
     batch: DataFrame,
     key: Sequence[str],
     keep: Sequence[str] = (),
-    only_if: str = "true",
+    only_if: Column | None = None,
 ) -> DataFrame:
     """`stored` after merging `batch`, with `merge_action`. Keys must be unique and not null.
 
@@ -33,19 +55,20 @@ def upsert(
     `only_if` is a condition on the structs `old` and `new`; a match that fails it is ignored.
     The action is inserted, updated, ignored or untouched.
     """
-    values = ", ".join(name for name in stored.columns if name not in key)
-    action = f"""CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'untouched'
-                      WHEN {only_if} THEN 'updated' ELSE 'ignored' END AS merge_action"""
-
-    def merged(name: str) -> str:
-        if name in key:
-            return name
-        takes_new = "'inserted'" if name in keep else "'inserted', 'updated'"
-        return f"IF(merge_action IN ({takes_new}), new.{name}, old.{name}) AS {name}"
-
+    values = [name for name in stored.columns if name not in key]
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "untouched")
+        .when(F.lit(True) if only_if is None else only_if, "updated")
+        .otherwise("ignored")
+    )
+    updated = F.struct(*(f"{'old' if name in keep else 'new'}.{name}" for name in values))
+    merged = F.when(action == "inserted", new).when(action == "updated", updated).otherwise(old)
     return (
-        stored.selectExpr(*key, f"struct({values}) AS old")
-        .join(batch.selectExpr(*key, f"struct({values}) AS new"), list(key), "full")
-        .selectExpr("*", action)
-        .selectExpr(*map(merged, stored.columns), "merge_action")
+        stored.select(*key, F.struct(*values).alias("old"))
+        .join(batch.select(*key, F.struct(*values).alias("new")), list(key), "full")
+        .select(*key, merged.alias("merged"), action.alias("merge_action"))
+        .select(*key, "merged.*", "merge_action")
+        .select(*stored.columns, "merge_action")
     )

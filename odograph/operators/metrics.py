@@ -7,26 +7,40 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import date_of
 from odograph.functions.numbers import rounded_difference, rounded_max, rounded_mean
-from odograph.functions.status import has_low_fuel_alarm, has_overspeed_alarm, operational_state
+from odograph.functions.status import has_low_fuel, is_speeding, operational_state
 from odograph.operators.enrichment import BATCH_ORDER
+from odograph.operators.joins import lookup
+from odograph.operators.series import EVENT_ORDER
+from odograph.schemas import DAILY
 from odograph.thresholds import LOW_FUEL_PCT, OVERSPEED_KMH
 
 
+def vehicle_days(events: DataFrame) -> DataFrame:
+    """The distinct pairs of `vehicle_id` and `operational_date` that have events."""
+    return events.select("vehicle_id", date_of("event_time").alias("operational_date")).distinct()
+
+
+def on_days(events: DataFrame, days: DataFrame) -> DataFrame:
+    """The events that belong to one of the `vehicle_days` in `days`."""
+    dated = events.withColumn("operational_date", date_of("event_time"))
+    return lookup(dated, days, DAILY.key, "left_semi").drop("operational_date")
+
+
 def daily_metrics(enriched: DataFrame, overspeed_kmh: float = OVERSPEED_KMH) -> DataFrame:
     """Distance, speeds, fuel use and overspeed count per day, vehicle and company.
 
     A segment that crosses midnight counts for the later day. Fuel use is the day's first reading
     minus its last, so it is negative after a refill.
     """
-    place = f"struct({', '.join(BATCH_ORDER)})"
-    fuel_use = rounded_difference(f"min_by(fuel_level, {place})", f"max_by(fuel_level, {place})", 2)
-    day = date_of("event_time", "operational_date")
+    place = F.struct(*BATCH_ORDER)
+    fuel_use = rounded_difference(F.min_by("fuel_level", place), F.max_by("fuel_level", place), 2)
+    day = date_of("event_time").alias("operational_date")
     return enriched.groupBy(day, "vehicle_id", "company_id").agg(
-        F.expr("round(sum(distance_diff_km), 2) AS total_distance_km"),
+        F.round(F.sum("distance_diff_km"), 2).alias("total_distance_km"),
         rounded_mean("speed", 2).alias("avg_speed_kmh"),
         rounded_max("speed", 2).alias("max_speed_kmh"),
         fuel_use.alias("estimated_fuel_consumption_pct"),
-        F.count_if(has_overspeed_alarm(overspeed_kmh)).alias("overspeed_events_count"),
+        F.count_if(is_speeding(overspeed_kmh)).alias("overspeed_events_count"),
     )
 
 
@@ -35,23 +49,23 @@ def stored_daily_metrics(history: DataFrame) -> DataFrame:
 
     The day belongs to the company of its first event, and fuel use skips missing readings.
     """
-    place = "struct(event_time, tracking_id)"
-    reading = f"IF(fuel_level IS NULL, NULL, {place})"
-    fuel_use = f"min_by(fuel_level, {reading}) - max_by(fuel_level, {reading})"
-    return history.groupBy("vehicle_id", date_of("event_time", "operational_date")).agg(
-        F.expr(f"min_by(company_id, {place}) AS company_id"),
-        F.expr("round(coalesce(sum(distance_diff_km), 0), 2) AS total_distance_km"),
-        F.expr("round(sum(speed) / count(speed), 2) AS avg_speed_kmh"),
-        F.expr("max(speed) AS max_speed_kmh"),
-        F.expr(f"coalesce({fuel_use}, 0) AS estimated_fuel_consumption_pct"),
-        F.count_if(has_overspeed_alarm()).alias("overspeed_events_count"),
+    place = F.struct(*EVENT_ORDER)
+    reading = F.when(F.isnotnull("fuel_level"), place)
+    fuel_use = F.min_by("fuel_level", reading) - F.max_by("fuel_level", reading)
+    return history.groupBy("vehicle_id", date_of("event_time").alias("operational_date")).agg(
+        F.min_by("company_id", place).alias("company_id"),
+        F.round(F.zeroifnull(F.sum("distance_diff_km")), 2).alias("total_distance_km"),
+        F.round(F.sum("speed") / F.count("speed"), 2).alias("avg_speed_kmh"),
+        F.max("speed").alias("max_speed_kmh"),
+        F.zeroifnull(fuel_use).alias("estimated_fuel_consumption_pct"),
+        F.count_if(is_speeding()).alias("overspeed_events_count"),
     )
 
 
 def latest_events(events: DataFrame, order: Sequence[str] = BATCH_ORDER) -> DataFrame:
     """Each vehicle's last row by `order`. An aggregate, so each task sends one row per vehicle."""
     others = [name for name in events.columns if name != "vehicle_id"]
-    latest = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS latest")
+    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
     per_vehicle = events.groupBy("vehicle_id").agg(latest)
     return per_vehicle.select("vehicle_id", "latest.*").select(*events.columns)
 
@@ -71,6 +85,6 @@ def fleet_state(
         *position,
         operational_state().alias("operational_state"),
         *readings,
-        has_low_fuel_alarm(low_fuel_pct).alias("has_low_fuel_alarm"),
-        has_overspeed_alarm(overspeed_kmh).alias("has_overspeed_alarm"),
+        has_low_fuel(low_fuel_pct).alias("has_low_fuel_alarm"),
+        is_speeding(overspeed_kmh).alias("has_overspeed_alarm"),
     )

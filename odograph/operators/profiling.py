@@ -1,12 +1,12 @@
 """Explore a raw feed before validation: its shape, its statistics and its anomalies."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import date_of, delay_seconds, is_late
+from odograph.functions.clock import date_of, delay, exact_seconds, is_late
 from odograph.functions.faults import (
     has_impossible_speed,
     is_from_future,
@@ -14,32 +14,31 @@ from odograph.functions.faults import (
     is_off_globe,
 )
 from odograph.functions.geo import map_cell
-from odograph.functions.numbers import is_finite
+from odograph.functions.numbers import finite_or_null, is_finite
 from odograph.operators.enrichment import BATCH_ORDER
-from odograph.operators.joins import join_nulls_equal
+from odograph.operators.joins import lookup
 from odograph.operators.quantiles import exact_quantiles
 from odograph.operators.series import Series
 from odograph.schemas import COPY_KEY, EVENT_COLUMNS, SENSOR_COLUMNS
-from odograph.thresholds import CELL_PLACES, LATE_MINUTES, MAX_SPEED_KMH
+from odograph.thresholds import CELL_PLACES, LATE_MINUTES, MAX_SPEED_KMH, TOP_ROWS
 
 PREVIEW_ROWS = 5
+QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's name, position, type and number of nulls, with the row count, in one pass."""
     names, kinds = map(list, zip(*rows.dtypes))
-    plain_names = [f"c{index}" for index in range(len(names))]
-    nulls = ", ".join(f"count_if({name} IS NULL)" for name in plain_names)
+    filled = F.array(*(F.count(rows[name]) for name in names))
     return (
-        rows.toDF(*plain_names)
-        .selectExpr("count(1) AS row_count", f"array({nulls}) AS nulls")
-        .selectExpr("row_count", "posexplode(nulls) AS (index, null_count)")
+        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("row_count", F.posexplode("filled").alias("index", "value_count"))
         .select(
             F.get(F.lit(names), "index").alias("column_name"),
-            F.expr("index + 1 AS column_position"),
+            (F.col("index") + 1).alias("column_position"),
             F.get(F.lit(kinds), "index").alias("data_type"),
             "row_count",
-            "null_count",
+            (F.col("row_count") - F.col("value_count")).alias("null_count"),
         )
     )
 
@@ -54,35 +53,35 @@ def preview(events: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return events.orderBy("ingest_seq").limit(rows)
 
 
+def _moments(name: str) -> Column:
+    finite = finite_or_null(name)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count(finite).alias("value_count"),
+        F.count_if(F.isnull(name)).alias("null_count"),
+        F.avg(finite).alias("mean_value"),
+        F.stddev_samp(finite).alias("std_value"),
+        F.min(finite).alias("min_value"),
+        F.max(finite).alias("max_value"),
+    )
+
+
 def sensor_statistics(events: DataFrame, columns: Sequence[str] = SENSOR_COLUMNS) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact quartiles of the finite readings."""
-    finite = events.select(
-        *(F.when(is_finite(name), F.col(name)).alias(name) for name in columns),
-        *(F.expr(f"{name} IS NULL AS {name}_is_null") for name in columns),
-    )
-    entries = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS value_count,
-                   count_if({name}_is_null) AS null_count, avg({name}) AS mean_value,
-                   stddev_samp({name}) AS std_value, min({name}) AS min_value,
-                   max({name}) AS max_value)"""
-        for name in columns
-    )
-    moments = finite.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
-    readings = finite.unpivot([], list(columns), "column_name", "reading")
-    percents = {"p25": 25, "p50": 50, "p75": 75}
-    quartiles = exact_quantiles(readings, ["column_name"], "reading", percents)
-    return moments.join(quartiles, "column_name", "left").selectExpr(
-        "* EXCEPT (max_value)", "max_value"
-    )
+    moments = events.agg(F.array(*map(_moments, columns)).alias("all")).select(F.inline("all"))
+    readings = events.unpivot([], list(columns), "column_name", "value").where(is_finite("value"))
+    quartiles = exact_quantiles(readings, ["column_name"], "value", QUARTILES)
+    statistics = moments.join(quartiles, "column_name", "left")
+    return statistics.selectExpr("* EXCEPT (max_value)", "max_value")
 
 
 def _repeated_events(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    return events.groupBy(*key).agg(F.expr("count(1) AS copies")).where("copies > 1")
+    return events.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def duplicate_rows(events: DataFrame, key: Sequence[str] = COPY_KEY) -> DataFrame:
     """Every copy of each repeated event, the first included, with the number of `copies`."""
-    return join_nulls_equal(events, _repeated_events(events, key), key, "inner")
+    return lookup(events, _repeated_events(events, key), key, "inner")
 
 
 def future_events(events: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def late_events(events: DataFrame, minutes: int = LATE_MINUTES) -> DataFrame:
     """Events that took more than `minutes` to arrive, longest delay first."""
     return (
         events.where(is_late(minutes))
-        .withColumn("delay_microseconds", (delay_seconds() * 1_000_000).cast("bigint"))
+        .withColumn("delay_microseconds", (exact_seconds(delay()) * 1_000_000).cast("bigint"))
         .orderBy(F.desc("delay_microseconds"), "ingest_seq")
     )
 
@@ -115,12 +114,13 @@ def weak_coverage_zones(
     events: DataFrame, minutes: int = LATE_MINUTES, places: int = CELL_PLACES
 ) -> DataFrame:
     """Every map cell with late events, their count and mean delay, busiest first."""
+    total_delay = F.sum(exact_seconds(delay())).cast("double")
     return (
         events.where(is_late(minutes))
         .groupBy(*map_cell(places))
         .agg(
-            F.expr("count(1) AS total_delayed_events"),
-            (F.sum(delay_seconds()).cast("double") / F.count("*")).alias("average_delay_seconds"),
+            F.count("*").alias("total_delayed_events"),
+            (total_delay / F.count("*")).alias("average_delay_seconds"),
         )
         .orderBy(F.desc("total_delayed_events"), "zone_lat", "zone_lon")
     )
@@ -128,15 +128,13 @@ def weak_coverage_zones(
 
 def driver_changes_raw(events: DataFrame) -> DataFrame:
     """Vehicle-days with several driver values, a missing driver counting as one of them."""
+    # Wrapped in a struct, a null survives being collected.
+    drivers = F.collect_list(F.struct("driver_id"))["driver_id"]
     return (
-        events.select("vehicle_id", date_of("event_time", "date"), "driver_id")
+        events.select("vehicle_id", date_of("event_time").alias("date"), "driver_id")
         .distinct()
         .groupBy("vehicle_id", "date")
-        # Wrapped in a struct, a null driver survives being collected.
-        .agg(
-            F.expr("count(1) AS unique_drivers"),
-            F.expr("sort_array(collect_list(struct(driver_id)).driver_id) AS drivers_list"),
-        )
+        .agg(F.count("*").alias("unique_drivers"), F.sort_array(drivers).alias("drivers_list"))
         .where("unique_drivers > 1")
         .orderBy("date", "vehicle_id")
     )
@@ -144,15 +142,13 @@ def driver_changes_raw(events: DataFrame) -> DataFrame:
 
 def odometer_resets(events: DataFrame) -> DataFrame:
     """Events whose odometer is below that of the vehicle's row directly before."""
+    before, now = F.col("previous.odometer_km"), F.col("odometer_km")
     return (
         Series(events, ["vehicle_id"], BATCH_ORDER)
         .with_previous("odometer_km")
-        .rows.where("odometer_km < previous.odometer_km")
-        .selectExpr(
-            "* EXCEPT (previous)",
-            "previous.odometer_km AS previous_odometer",
-            "previous.odometer_km - odometer_km AS odometer_drop",
-        )
+        .rows.where(now < before)
+        .withColumns({"previous_odometer": before, "odometer_drop": before - now})
+        .drop("previous")
     )
 
 
@@ -171,7 +167,7 @@ def anomaly_counts(events: DataFrame, also: Mapping[str, Column] | None = None)
         "impossible_speeds": F.count_if(has_impossible_speed()),
         "late_events": F.count_if(is_late()),
     }
-    copies = {"duplicate_rows": F.expr("coalesce(sum(copies), 0)")}
+    copies = {"duplicate_rows": F.zeroifnull(F.sum("copies"))}
     parts = [
         _measures(events, single_row_checks),
         _measures(_repeated_events(events, COPY_KEY), copies),
@@ -185,15 +181,28 @@ def anomaly_counts(events: DataFrame, also: Mapping[str, Column] | None = None)
 def feed_totals(events: DataFrame) -> DataFrame:
     """`anomaly_counts`, with the feed's shape and its nulls per column."""
     shape = {"rows": F.count("*"), "columns": F.lit(len(EVENT_COLUMNS))}
-    nulls = {f"null_{name}": F.expr(f"count_if({name} IS NULL)") for name in EVENT_COLUMNS}
+    nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in EVENT_COLUMNS}
     return anomaly_counts(events, also={**shape, **nulls})
 
 
+# The first rows of each anomaly list, or the top ten where the list is a ranking.
+ANOMALY_PREVIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "duplicate_rows": lambda events: preview(duplicate_rows(events)),
+    "future_events": lambda events: preview(future_events(events)),
+    "invalid_coordinates": lambda events: preview(invalid_coordinates(events)),
+    "impossible_speeds": lambda events: preview(impossible_speeds(events)),
+    "late_events": lambda events: late_events(events).limit(TOP_ROWS),
+    "weak_coverage_zones": lambda events: weak_coverage_zones(events).limit(TOP_ROWS),
+    "driver_changes_raw": lambda events: driver_changes_raw(events).limit(PREVIEW_ROWS),
+    "odometer_resets": lambda events: preview(odometer_resets(events)),
+}
+
+
 def tracker_health(events: DataFrame) -> DataFrame:
     """Each vehicle's counts of faulty, late, repeated and out-of-order rows."""
     known = events.where("vehicle_id IS NOT NULL")
     faults = known.groupBy("vehicle_id").agg(
-        F.expr("count(1) AS events"),
+        F.count("*").alias("events"),
         F.count_if(is_incomplete()).alias("missing_rows"),
         F.count_if(is_off_globe()).alias("bad_position_rows"),
         F.count_if(has_impossible_speed()).alias("bad_speed_rows"),
@@ -202,14 +211,14 @@ def tracker_health(events: DataFrame) -> DataFrame:
     )
     # Kept apart from the counts above, which would otherwise be shuffled once per event id.
     repeats = known.groupBy("vehicle_id").agg(
-        F.expr("count(tracking_id) - count(DISTINCT tracking_id) AS repeat_rows")
+        (F.count("tracking_id") - F.count_distinct("tracking_id")).alias("repeat_rows")
     )
     overtaken = (
         Series(known.where("event_time IS NOT NULL"), ["vehicle_id"], ["ingest_seq"])
         .with_previous("event_time")
         .rows.where("event_time < previous.event_time")
         .groupBy("vehicle_id")
-        .agg(F.expr("count(1) AS out_of_order_rows"))
+        .agg(F.count("*").alias("out_of_order_rows"))
     )
     counts = faults.join(repeats, "vehicle_id").join(overtaken, "vehicle_id", "left")
     return counts.fillna({"out_of_order_rows": 0})

@@ -5,36 +5,37 @@ ranked with a sliced running total, and only the wanted ranks are kept.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.operators.joins import join_nulls_equal
+from odograph.operators.joins import lookup
 from odograph.operators.series import Series
 from odograph.runtime import materialize_measured
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Column]
 ) -> DataFrame:
     """Per group, one column for each of `ranks`, holding the non-null `value` at that rank.
 
-    A rank is SQL on the group's size `n`, and counts from 1 in ascending order.
+    A rank is an expression on the group's size `n`, and counts from 1 in ascending order.
     """
     histogram, measured = materialize_measured(
-        rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(1) AS ties"))
+        rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("ties"))
     )
     series = Series(histogram, keys, [value], size=measured["rows"])
     ranked = series.with_running_total("last_rank", F.col("ties")).rows
-    sizes = histogram.groupBy(*keys).agg(F.expr("sum(ties) AS n"))
-    holds = {
-        name: f"{rank} BETWEEN last_rank - ties + 1 AND last_rank" for name, rank in ranks.items()
-    }
+    sizes = histogram.groupBy(*keys).agg(F.sum("ties").alias("n"))
+    first_rank = F.col("last_rank") - F.col("ties") + 1
+    holds = {name: rank.between(first_rank, F.col("last_rank")) for name, rank in ranks.items()}
     return (
-        join_nulls_equal(ranked, sizes, keys, "inner")
-        .where(" OR ".join(holds.values()))
+        lookup(ranked, sizes, keys, "inner")
+        .where(reduce(or_, holds.values()))
         .groupBy(*keys)
-        .agg(*(F.expr(f"max(IF({sql}, {value}, NULL)) AS {name}") for name, sql in holds.items()))
+        .agg(*(F.max(F.when(held, F.col(value))).alias(name) for name, held in holds.items()))
     )
 
 
@@ -42,11 +43,12 @@ def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per group, the smallest value with at least each percent of the values at or below it."""
-    ranks = {name: f"({percent} * n + 99) DIV 100" for name, percent in percents.items()}
+    ranks = {name: F.expr(f"({percent:d} * n + 99) DIV 100") for name, percent in percents.items()}
     return order_statistics(rows, keys, value, ranks)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the middle value, or the mean of the middle two."""
-    middle = order_statistics(rows, keys, value, {"low": "(n + 1) DIV 2", "high": "n DIV 2 + 1"})
-    return middle.selectExpr(*keys, f"(low + high) / 2 AS {name}")
+    ranks = {"low": F.expr("(n + 1) DIV 2"), "high": F.expr("n DIV 2 + 1")}
+    middle = order_statistics(rows, keys, value, ranks)
+    return middle.select(*keys, ((F.col("low") + F.col("high")) / 2).alias(name))

@@ -1,16 +1,19 @@
 """Business reports on the stored tables."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import (
     date_of,
-    delay_seconds,
+    delay,
+    elapsed,
+    exact_seconds,
     is_late,
     time_literal,
-    whole_seconds_between,
+    whole_seconds,
 )
 from odograph.functions.geo import map_cell
 from odograph.functions.status import alarm_status_details
@@ -27,16 +30,27 @@ _ROUTE_POINT = (
 )
 
 
-def vehicle_route(history: DataFrame, vehicle_id: str, start: datetime, end: datetime) -> DataFrame:
-    """One vehicle's points from `start` to `end`, both inclusive, oldest first."""
-    first, last = time_literal(start), time_literal(end)
+class Route(NamedTuple):
+    """A vehicle and a time range that includes both its ends."""
+
+    vehicle_id: str
+    start: datetime
+    end: datetime
+
+
+def vehicle_route(history: DataFrame, route: Route) -> DataFrame:
+    """The points of one route, oldest first.
+
+    If `history` is partitioned by `event_date`, only the dates of the range are read.
+    """
+    vehicle_id, start, end = route
     if "event_date" in history.columns:
-        history = history.where(F.col("event_date").between(first.cast("date"), last.cast("date")))
+        history = history.where(F.col("event_date").between(start.date(), end.date()))
     return (
         history.where(F.col("vehicle_id") == vehicle_id)
-        .where(F.col("event_time").between(first, last))
+        .where(F.col("event_time").between(time_literal(start), time_literal(end)))
+        .orderBy("event_time", "tracking_id")
         .selectExpr(*_ROUTE_POINT)
-        .orderBy("event_time")
     )
 
 
@@ -45,11 +59,11 @@ def top_overspeed_vehicles(
 ) -> DataFrame:
     """The vehicles with most events above `kmh`; a vehicle competes once under each company."""
     return (
-        history.where(f"speed > {kmh}")
+        history.where(F.col("speed") > kmh)
         .groupBy("vehicle_id", "company_id")
         .agg(
-            F.expr("count(1) AS total_overspeed_events"),
-            F.expr("max(speed) AS max_speed_recorded"),
+            F.count("*").alias("total_overspeed_events"),
+            F.max("speed").alias("max_speed_recorded"),
         )
         .orderBy(F.desc("total_overspeed_events"), "vehicle_id", "company_id")
         .limit(top)
@@ -61,8 +75,8 @@ def company_distance_ranking(history: DataFrame) -> DataFrame:
     return (
         history.groupBy("company_id")
         .agg(
-            F.expr("round(sum(distance_diff_km), 2) AS total_distance_km"),
-            F.expr("count(DISTINCT vehicle_id) AS active_vehicles_in_period"),
+            F.round(F.sum("distance_diff_km"), 2).alias("total_distance_km"),
+            F.count_distinct("vehicle_id").alias("active_vehicles_in_period"),
         )
         .orderBy(F.desc_nulls_first("total_distance_km"), "company_id")
     )
@@ -72,12 +86,12 @@ def driver_changes(history: DataFrame) -> DataFrame:
     """Vehicle-days with more than one known driver; newest first, then most drivers first."""
     return (
         history.where("driver_id IS NOT NULL")
-        .select("vehicle_id", date_of("event_time", "operation_date"), "driver_id")
+        .select("vehicle_id", date_of("event_time").alias("operation_date"), "driver_id")
         .distinct()
         .groupBy("vehicle_id", "operation_date")
         .agg(
-            F.expr("count(1) AS unique_drivers_count"),
-            F.expr("sort_array(collect_list(driver_id)) AS drivers_list"),
+            F.count("*").alias("unique_drivers_count"),
+            F.sort_array(F.collect_list("driver_id")).alias("drivers_list"),
         )
         .where("unique_drivers_count > 1")
         .orderBy(F.desc("operation_date"), F.desc("unique_drivers_count"), "vehicle_id")
@@ -88,15 +102,14 @@ def blind_spots(
     history: DataFrame, minutes: int = LATE_MINUTES, places: int = CELL_PLACES, top: int = TOP_ROWS
 ) -> DataFrame:
     """The map cells with most late events, and the mean delay of those events."""
-    mean_minutes = "CAST(delay_seconds / (60 * total_delayed_events) AS DECIMAL(14, 2))"
+    mean_minutes = F.sum(exact_seconds(delay())) / (F.count("*") * 60)
     return (
         history.where(is_late(minutes))
         .groupBy(*map_cell(places))
         .agg(
-            F.expr("count(1) AS total_delayed_events"),
-            F.sum(delay_seconds()).alias("delay_seconds"),
+            F.count("*").alias("total_delayed_events"),
+            mean_minutes.cast("decimal(14,2)").alias("average_delay_minutes"),
         )
-        .selectExpr("* EXCEPT (delay_seconds)", f"{mean_minutes} AS average_delay_minutes")
         .orderBy(F.desc("total_delayed_events"), "zone_lat", "zone_lon")
         .limit(top)
     )
@@ -115,7 +128,7 @@ def active_alarms(fleet: DataFrame) -> DataFrame:
             "latitude",
             "longitude",
             alarm_status_details().alias("alarm_status_details"),
-            F.expr("updated_at AS last_telemetry_received"),
+            F.col("updated_at").alias("last_telemetry_received"),
         )
         .orderBy(F.desc_nulls_first("last_telemetry_received"), "vehicle_id")
     )
@@ -141,27 +154,31 @@ def position_at_time(requests: DataFrame, history: DataFrame) -> DataFrame:
     return matched.select(*asked, "point.*").select(
         *asked,
         *answer,
-        whole_seconds_between("event_time", "from_time").alias("age_seconds"),
-        F.expr("received_at <= from_time AS was_received"),
+        whole_seconds(elapsed("event_time", "from_time")).alias("age_seconds"),
+        (F.col("received_at") <= F.col("from_time")).alias("was_received"),
     )
 
 
 def company_daily_rollup(daily: DataFrame) -> DataFrame:
     """Stored daily metrics totalled per company and day, per company, per day and overall."""
+    distance, overspeed = F.sum("total_distance_km"), F.sum("overspeed_events_count")
     totals = [
-        F.expr("count(1) AS vehicle_days"),
-        F.expr("count(DISTINCT vehicle_id) AS vehicles"),
-        F.expr("sum(total_distance_km) AS total_distance_km"),
-        F.expr("sum(overspeed_events_count) AS overspeed_events_count"),
-        F.expr("max(max_speed_kmh) AS max_speed_kmh"),
+        F.count("*").alias("vehicle_days"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        distance.alias("total_distance_km"),
+        overspeed.alias("overspeed_events_count"),
+        F.max("max_speed_kmh").alias("max_speed_kmh"),
+        F.try_divide(overspeed * 100.0, distance).alias("overspeed_per_100_km"),
     ]
-    levels = [["company_id", "operational_date"], ["company_id"], ["operational_date"]]
-    grain = F.expr("array('company_day', 'company', 'day')[int(grouping_id())] AS grain")
-    subtotals = daily.groupingSets(levels, "company_id", "operational_date").agg(grain, *totals)
-    # A grouping set would leave out the overall row when there are no metrics yet.
-    overall = daily.agg(F.expr("'all' AS grain"), *totals)
-    return subtotals.unionByName(overall, allowMissingColumns=True).selectExpr(
-        "grain",
-        "* EXCEPT (grain)",
-        "try_divide(100D * overspeed_events_count, total_distance_km) AS overspeed_per_100_km",
+    keys = ["company_id", "operational_date"]
+    grain = (
+        F.when(F.grouping("company_id") == 1, "day")
+        .when(F.grouping("operational_date") == 1, "company")
+        .otherwise("company_day")
     )
+    levels = [keys, ["company_id"], ["operational_date"]]
+    subtotals = daily.groupingSets(levels, *keys).agg(grain.alias("grain"), *totals)
+    # A grouping set would leave out the overall row when there are no metrics yet.
+    overall = daily.agg(F.lit("all").alias("grain"), *totals)
+    all_levels = subtotals.unionByName(overall, allowMissingColumns=True)
+    return all_levels.selectExpr("grain", "* EXCEPT (grain)")

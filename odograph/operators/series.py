@@ -8,19 +8,29 @@ never the result. Without oversized keys the plan is a single plain window.
 """
 
 import copy
+from collections import Counter
 from collections.abc import Callable, Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from odograph.functions.clock import EXACT_JSON_TIMES
+
 MIN_SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
 MIN_SLICE_ROWS = 50_000
+SLICES_PER_PARTITION = 4
 # These two bound the sample, the list of cuts and the broadcast summaries at any input size.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# The order of a vehicle's stored events.
+EVENT_ORDER = ("event_time", "tracking_id")
+
+
+class _Slicing(NamedTuple):
+    is_cut: Column
+    slice_number: Column
 
 
 class Series:
@@ -39,13 +49,13 @@ class Series:
         like: DataFrame | None = None,
         size: int | None = None,
     ):
-        self._keys, self._order = list(keys), list(order)
-        self._is_cut, slice_number = _find_cuts(rows if like is None else like, keys, order, size)
-        if self._is_cut is None:
-            self._rows, parts = rows, self._keys
-        else:
-            self._rows, parts = rows.withColumn("_slice", slice_number), [*keys, "_slice"]
-        self._window = Window.partitionBy(*parts).orderBy(*order)
+        self._rows, self._order, self._groups = rows, list(order), list(keys)
+        self._slicing = _find_slicing(rows if like is None else like, keys, order, size)
+        if self._slicing:
+            self._rows = rows.withColumn("_slice", self._slicing.slice_number)
+            self._groups.append("_slice")
+        self._window = Window.partitionBy(*self._groups).orderBy(*order)
+        self._slices_in_order = Window.partitionBy(*keys).orderBy("_slice")
 
     @property
     def rows(self) -> DataFrame:
@@ -78,9 +88,9 @@ class Series:
 
     def _with_neighbour(self, name: str, value: Column, shift: Callable, edge: Callable) -> Self:
         rows = self._rows.withColumn(name, shift(value).over(self._window))
-        if self._is_cut is None:
+        if not self._slicing:
             return self._over(rows)
-        carried = shift("_summary").over(self._slices_in_order())
+        carried = shift("_summary").over(self._slices_in_order)
         return self._carry(rows, name, edge(value, F.struct(*self._order)), carried, F.coalesce)
 
     def _with_running(
@@ -88,27 +98,24 @@ class Series:
     ) -> Self:
         frame = self._window.rowsBetween(Window.unboundedPreceding, last_row)
         rows = self._rows.withColumn(name, aggregate(value).over(frame))
-        if self._is_cut is None:
+        if not self._slicing:
             return self._over(rows)
-        earlier_slices = self._slices_in_order().rowsBetween(Window.unboundedPreceding, -1)
+        earlier_slices = self._slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = aggregate("_summary").over(earlier_slices)
         return self._carry(rows, name, aggregate(value), carried, merge)
 
-    def _slices_in_order(self):
-        return Window.partitionBy(*self._keys).orderBy("_slice")
-
     def _carry(
         self, rows: DataFrame, name: str, summary: Column, carried: Column, merge: Callable
     ) -> Self:
         """Merge into `name` what each slice inherits from the summaries of the other slices."""
-        address = F.struct(*self._keys, "_slice")
-        inherited = (
-            self._rows.where(self._is_cut)
-            .groupBy(*self._keys, "_slice")
+        address = F.struct(*self._groups)
+        per_slice = (
+            self._rows.where(self._slicing.is_cut)
+            .groupBy(*self._groups)
             .agg(summary.alias("_summary"))
             .select(address.alias("_address"), carried.alias("_carried"))
         )
-        joined = rows.join(F.broadcast(inherited), address == F.col("_address"), "left")
+        joined = rows.join(F.broadcast(per_slice), address == F.col("_address"), "left")
         merged = joined.withColumn(name, merge(F.col(name), F.col("_carried")))
         return self._over(merged.drop("_address", "_carried"))
 
@@ -120,53 +127,68 @@ class Series:
 
 def vehicle_series(history: DataFrame, size: int | None = None) -> Series:
     """Each vehicle's stored events in the order in which they happened."""
-    return Series(history, ["vehicle_id"], ["event_time", "tracking_id"], size=size)
+    return Series(history, ["vehicle_id"], EVENT_ORDER, size=size)
+
+
+def at_first_event(name: str) -> Column:
+    """Aggregate: a column's value, null included, at the group's earliest stored event."""
+    return F.min_by(name, F.struct(*EVENT_ORDER))
+
+
+def at_last_event(name: str) -> Column:
+    """Aggregate: a column's value, null included, at the group's latest stored event."""
+    return F.max_by(name, F.struct(*EVENT_ORDER))
 
 
 def _rows_per_slice(spark: SparkSession, size: int) -> int:
-    """About half a shuffle partition, so that slices hash evenly over the tasks."""
+    """A fraction of a shuffle partition, so that slices hash evenly over the tasks."""
     partitions = spark.conf.get(
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
     ) or spark.conf.get("spark.sql.shuffle.partitions")
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(smallest, size // min(2 * int(partitions), MAX_SLICES))
+    return max(smallest, size // min(SLICES_PER_PARTITION * int(partitions), MAX_SLICES))
 
 
-def _find_cuts(
+def _find_slicing(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None
-) -> tuple[Column, Column] | tuple[None, None]:
-    """Whether a row's key is cut, and the row's slice; twice None if no key needs cutting."""
+) -> _Slicing | None:
+    """How to cut the oversized keys, if there are any."""
     size = rows.count() if size is None else size
     slice_rows = _rows_per_slice(rows.sparkSession, size)
     if size <= 2 * slice_rows:
-        return None, None
+        return None
 
     key = F.xxhash64(*keys)
-    place = F.struct(key.alias("_key"), *order)
+    place = F.struct(key.alias("key_hash"), *order)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    # A key that two evenly spaced marks fall on fills at least a slice.
-    cuts = (
-        rows.select(place.alias("place"))
-        .sample(stride / slice_rows, seed=0)
-        .selectExpr(f"filter(sort_array(collect_list(place)), (p, i) -> i % {stride} = 0) AS marks")
-        .selectExpr(
-            "filter(marks, (m, i) -> m._key IN (get(marks, i - 1)._key, get(marks, i + 1)._key))"
-            " AS cuts"
-        )
+    sample = rows.select(place.alias("place")).sample(stride / slice_rows, seed=0)
+    marks = (
+        sample.orderBy("place")
+        .limit(2 * stride * (size // slice_rows + 1))
+        .select("place.key_hash", F.to_json("place", EXACT_JSON_TIMES).alias("json"))
+        .collect()[::stride]
     )
-    cut_keys, as_json = cuts.select(
-        F.array_distinct("cuts._key"), F.to_json("cuts", _EXACT_TIMES)
-    ).first()
-    if not cut_keys:
-        return None, None
-
-    sorted_cuts = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType, _EXACT_TIMES)
-    most_cuts = as_json.count('{"_key":')
-    halving_steps = F.lit([1 << bit for bit in reversed(range(most_cuts.bit_length()))])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda n, step: F.when(F.get(sorted_cuts, n + step - 1) <= place, n + step).otherwise(n),
+    # The marks lie a slice apart, so a key that two of them fall on fills at least one slice.
+    marks_per_key = Counter(mark.key_hash for mark in marks)
+    cuts = [mark for mark in marks if marks_per_key[mark.key_hash] > 1]
+    if not cuts:
+        return None
+
+    sorted_cuts = F.from_json(
+        F.lit(f"[{','.join(cut.json for cut in cuts)}]"),
+        f"array<{sample.schema['place'].dataType.simpleString()}>",
+        EXACT_JSON_TIMES,
     )
-    is_cut = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, cut_keys))})")
-    return is_cut, F.when(is_cut, cuts_passed)
+    is_cut = key.isin(sorted({cut.key_hash for cut in cuts}))
+    return _Slicing(is_cut, F.when(is_cut, _bisect(sorted_cuts, len(cuts), place)))
+
+
+def _bisect(sorted_values: Column, length: int, value: Column) -> Column:
+    """How many of the `length` elements of `sorted_values` are at or below `value`."""
+    halving_steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        reaches = F.get(sorted_values, passed + step - 1) <= value
+        return F.when(reaches, passed + step).otherwise(passed)
+
+    return F.aggregate(halving_steps, F.lit(0), advance)

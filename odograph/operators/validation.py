@@ -1,8 +1,8 @@
 """Split a batch of raw events into accepted events and quarantine.
 
 Rejection is by event id: one failing row takes every row of its `tracking_id` with it, so a
-duplicated event loses its original too. Null is one id value. Each function takes `extra_rules`,
-which are judged together with the built-in ones.
+duplicated event loses its original too. Null is one id value. Where a function takes
+`extra_rules`, they are judged together with the built-in ones.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,13 @@ from odograph.functions.faults import (
     REASONS,
     Rule,
     failure,
+    fault_reason,
     first_failure,
     is_incomplete,
     is_sound,
     row_rules,
 )
-from odograph.operators.joins import first_per_key, join_nulls_equal, nth_per_key
-from odograph.runtime import materialize
+from odograph.operators.joins import first_per_key, lookup, nth_per_key
 from odograph.schemas import COPY_KEY
 
 
@@ -29,21 +29,19 @@ def _duplicate_rule(is_copy: Column) -> Rule:
     return Rule(DUPLICATE_RULE, REASONS[DUPLICATE_RULE], is_copy)
 
 
-def _passes(extra_rules: Sequence[Rule]) -> Column:
-    return is_sound() & first_failure(extra_rules).isNull() if extra_rules else is_sound()
-
-
 def all_rejections(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """One row for each row and each rule that it fails."""
+    complete = ~is_incomplete()
     repeated = (
-        events.where(~is_incomplete())
+        events.where(complete)
         .groupBy(*COPY_KEY)
-        .agg(F.expr("min(ingest_seq) AS original_seq"), F.expr("count(1) AS copies"))
+        .agg(F.min("ingest_seq").alias("original_seq"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    rules = [*row_rules(), _duplicate_rule(F.expr("ingest_seq > original_seq")), *extra_rules]
+    is_copy = complete & (F.col("ingest_seq") > F.col("original_seq"))
+    rules = [*row_rules(), _duplicate_rule(is_copy), *extra_rules]
     return (
-        join_nulls_equal(events, repeated, COPY_KEY, "left")
+        lookup(events, repeated, COPY_KEY, "left")
         .withColumn("failure", F.explode(F.array(*map(failure, rules))))
         .where("failure IS NOT NULL")
         .select("ingest_seq", "tracking_id", "failure.*")
@@ -52,22 +50,27 @@ def all_rejections(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataF
 
 def quarantine_rejects(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """One row per rejected id: the first to fail the id's earliest rule, with `error_reason`."""
-    faulty = events.where(~_passes(extra_rules)).withColumn(
+    faulty = events.where(~is_sound(extra_rules)).withColumn(
         "failure", first_failure([*row_rules(), *extra_rules])
     )
     second_copies = nth_per_key(events.where(~is_incomplete()), COPY_KEY, ["ingest_seq"], 2)
-    failing = faulty.unionByName(
-        second_copies.withColumn("failure", failure(_duplicate_rule(F.lit(True))))
+    duplicates = second_copies.withColumn("failure", failure(_duplicate_rule(F.lit(True))))
+    earliest = first_per_key(
+        faulty.unionByName(duplicates), ["tracking_id"], ["failure.rule_code", "ingest_seq"]
     )
-    earliest = first_per_key(failing, ["tracking_id"], ["failure.rule_code", "ingest_seq"])
     return earliest.select(*events.columns, "failure.error_reason")
 
 
+def faulty_events(events: DataFrame) -> DataFrame:
+    """Every row that fails a rule by itself, with the earliest such rule's `error_reason`."""
+    return events.where(~is_sound()).withColumn("error_reason", fault_reason())
+
+
 def rejected_ids(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """The ids of `quarantine_rejects`, found by aggregating only the key columns."""
     return (
         events.groupBy(*COPY_KEY)
-        .agg(F.expr("count(1) AS copies"), F.bool_and(_passes(extra_rules)).alias("passes"))
+        .agg(F.count("*").alias("copies"), F.bool_and(is_sound(extra_rules)).alias("passes"))
         .where("copies > 1 OR NOT passes")
         .select("tracking_id")
         .distinct()
@@ -76,7 +79,7 @@ def rejected_ids(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFra
 
 def without_ids(events: DataFrame, rejected: DataFrame) -> DataFrame:
     """The events whose `tracking_id` is not in `rejected`."""
-    return join_nulls_equal(events, rejected.select("tracking_id"), ["tracking_id"], "left_anti")
+    return lookup(events, rejected.select("tracking_id"), ["tracking_id"], "left_anti")
 
 
 def clean_events(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
@@ -84,21 +87,15 @@ def clean_events(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFra
     return without_ids(events, rejected_ids(events, extra_rules))
 
 
-def validate(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> tuple[DataFrame, DataFrame]:
-    """`clean_events` and `quarantine_rejects`, judging the rules only once."""
-    rejects = materialize(quarantine_rejects(events, extra_rules))
-    return without_ids(events, rejects), rejects
-
-
 def first_sound_copies(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """Judge each row alone, and keep the first sound copy of every event."""
-    return first_per_key(events.where(_passes(extra_rules)), COPY_KEY, ["ingest_seq"])
+    return first_per_key(events.where(is_sound(extra_rules)), COPY_KEY, ["ingest_seq"])
 
 
 def clean_events_keep_first(events: DataFrame) -> DataFrame:
     """`first_sound_copies`, with `is_recovered` on the rows that rejection by id would lose."""
     rejected = rejected_ids(events).withColumn("is_recovered", F.lit(True))
-    kept = join_nulls_equal(first_sound_copies(events), rejected, ["tracking_id"], "left")
+    kept = lookup(first_sound_copies(events), rejected, ["tracking_id"], "left")
     return kept.fillna({"is_recovered": False})
 
 
@@ -108,19 +105,20 @@ def error_distribution(events: DataFrame, batch: str = "file_date") -> DataFrame
         _verdict_per_id(events, batch)
         .where("failure IS NOT NULL")
         .groupBy(batch, "failure.error_reason")
-        .agg(F.expr("count(1) AS rejected_records"), F.expr("sum(rows) AS removed_rows"))
+        .agg(F.count("*").alias("rejected_records"), F.sum("rows").alias("removed_rows"))
     )
 
 
 def batch_summary(events: DataFrame, batch: str = "file_date") -> DataFrame:
     """Per batch: all rows, accepted rows and rejected ids. The last two need not add up."""
+    accepted_rows = F.when(F.isnull("failure"), F.col("rows")).otherwise(0)
     return (
         _verdict_per_id(events, batch)
         .groupBy(batch)
         .agg(
-            F.expr("sum(rows) AS total_records"),
-            F.expr("sum(IF(failure IS NULL, rows, 0)) AS accepted_records"),
-            F.expr("count(failure) AS rejected_records"),
+            F.sum("rows").alias("total_records"),
+            F.sum(accepted_rows).alias("accepted_records"),
+            F.count("failure").alias("rejected_records"),
         )
     )
 
@@ -128,15 +126,15 @@ def batch_summary(events: DataFrame, batch: str = "file_date") -> DataFrame:
 def _verdict_per_id(events: DataFrame, batch: str) -> DataFrame:
     """Per batch and id: its `rows` and its earliest `failure`.
 
-    Rules are carried as flags, so that both aggregations are hash aggregations.
+    Rules are carried as flags, so that both aggregations are hash aggregations. An incomplete row
+    may count as a copy here, because its own rule comes first and names the reason anyway.
     """
-    rules = row_rules()
-    flags = {rule.code: F.bool_or(rule.fails) for rule in rules}
-    flags[DUPLICATE_RULE] = F.expr("count(1) > 1")
+    flags = {rule.code: F.bool_or(rule.fails) for rule in row_rules()}
+    flags[DUPLICATE_RULE] = F.count("*") > 1
     per_event = events.groupBy(batch, *COPY_KEY).agg(
-        F.expr("count(1) AS rows"), *(flag.alias(f"fails_{code}") for code, flag in flags.items())
+        F.count("*").alias("rows"), *(flag.alias(f"fails_{code}") for code, flag in flags.items())
     )
     per_id = [Rule(code, REASONS[code], F.bool_or(f"fails_{code}")) for code in flags]
     return per_event.groupBy(batch, "tracking_id").agg(
-        F.expr("sum(rows) AS rows"), first_failure(per_id).alias("failure")
+        F.sum("rows").alias("rows"), first_failure(per_id).alias("failure")
     )

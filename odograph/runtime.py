@@ -32,9 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_location(spark: SparkSession, purpose: str = "output") -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/odograph-{purpose}-{uuid.uuid4().hex}"
+def _new_scratch_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/odograph-{uuid.uuid4().hex}")
+
+
+def temporary_location(spark: SparkSession) -> str:
+    """An unused path in the shared folder, whose content lives until the application exits."""
+    application = spark.sparkContext.applicationId
+    with _application_lock:
+        if application not in _application_folders:
+            folder = _new_scratch_folder(spark)
+            folder.remove_on_exit()
+            _application_folders[application] = folder.path
+    return f"{_application_folders[application]}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -43,7 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Outside a scope, intermediate results live until the application exits.
     """
-    folder = OwnFolder(spark, new_location(spark, "scratch"))
+    folder = _new_scratch_folder(spark)
     token = _scope_folder.set(folder.path)
     try:
         yield
@@ -52,16 +62,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    with _application_lock:
-        if application not in _application_folders:
-            folder = OwnFolder(spark, new_location(spark, "scratch"))
-            folder.remove_on_exit()
-            _application_folders[application] = folder.path
-        return _application_folders[application]
-
-
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back, in `spark` if given.
 
@@ -69,7 +69,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     pushdown and a true size for choosing joins.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    scope = _scope_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else temporary_location(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -80,7 +81,7 @@ def materialize_measured(
     """`materialize`, also returning the count `rows` and other aggregates seen while writing."""
     observation = Observation()
     measures = (value.alias(name) for name, value in aggregates.items())
-    written = materialize(rows.observe(observation, F.expr("count(1) AS rows"), *measures), spark)
+    written = materialize(rows.observe(observation, F.count("*").alias("rows"), *measures), spark)
     return written, observation.get
 
 

@@ -1,6 +1,6 @@
 """Column types of the event feed, and the definitions of the four stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 EVENT_TYPES = {
@@ -56,6 +56,25 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows lie in files: one folder per `date`, each file sorted by `order`.
+
+    If `date` is not one of the table's own columns, it is the date of the time in `date_of`.
+    """
+
+    date: str | None = None
+    date_of: str | None = None
+    order: Sequence[str] = ()
+
+
+# Suits lookups by vehicle and time, which an index would serve in a database.
+BY_EVENT_DATE = Layout("event_date", "event_time", ("vehicle_id", "event_time", "tracking_id"))
+BY_RECEIPT_DATE = Layout("receipt_date", "received_at", ("vehicle_id", "event_time"))
+BY_OPERATIONAL_DATE = Layout("operational_date", order=("vehicle_id",))
+BY_VEHICLE = Layout(order=("vehicle_id",))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table. Parquet enforces no constraint, so loads check these before writing."""
@@ -64,6 +83,8 @@ class TableSpec:
     types: Mapping[str, str]
     key: tuple[str, ...]
     load_time_column: str
+    append_only: bool
+    layout: Layout = Layout()
     required: tuple[str, ...] = ()
     uuids: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
@@ -80,6 +101,7 @@ QUARANTINE = TableSpec(
     },
     key=("id",),
     load_time_column="quarantined_at",
+    append_only=True,
     required=("id", "error_reason"),
     max_lengths={name: 255 for name, kind in EVENT_TYPES.items() if kind == "string"},
 )
@@ -101,6 +123,8 @@ HISTORY = TableSpec(
     },
     key=("tracking_id",),
     load_time_column="processed_at",
+    append_only=True,
+    layout=BY_EVENT_DATE,
     required=(
         "tracking_id",
         "vehicle_id",
@@ -143,6 +167,8 @@ FLEET = TableSpec(
     },
     key=("vehicle_id",),
     load_time_column="updated_at",
+    append_only=False,
+    layout=BY_VEHICLE,
     required=(
         "vehicle_id",
         "tracking_id",
@@ -184,6 +210,8 @@ DAILY = TableSpec(
     },
     key=("vehicle_id", "operational_date"),
     load_time_column="updated_at",
+    append_only=False,
+    layout=BY_OPERATIONAL_DATE,
     required=("vehicle_id", "company_id", "operational_date", *DAILY_MEASURES),
     max_lengths={"vehicle_id": 50, "company_id": 50},
     defaults=dict.fromkeys(DAILY_MEASURES, 0),

@@ -1,5 +1,9 @@
 """Small file operations on any file system that Spark can read, such as HDFS or S3."""
 
+import json
+import uuid
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -11,9 +15,13 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
+    def _at(self, name: str = ""):
         return self._to_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        return self._files.exists(self._at())
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in this folder or a subfolder; none if it does not exist."""
         at = self._at(subfolder)
@@ -21,43 +29,43 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(at))
 
-    def size(self, name: str) -> int:
-        """Bytes in a file, or in all files below a subfolder."""
+    def size(self, name: str = "") -> int:
+        """Bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> Any:
+        """The content of a small JSON file."""
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft: str) -> None:
-        """Create `name` whole or not at all, by writing `draft` and renaming it."""
-        target, source = self._at(name), self._at(draft)
-        stream = self._files.create(source, False)
+    def create_json(self, name: str, content: Any) -> None:
+        """Create a new JSON file whole or not at all, by renaming a hidden draft."""
+        target, draft = self._at(name), self._at(f".draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content, default=str).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(source, target):
+        if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._files.setTimes(self._at(name), epoch_millis, -1)
-
 
 class OwnFolder(Folder):
     """A folder that this process creates, and therefore the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self._files.exists(self._at("")):
+        if self.exists():
             raise FileExistsError(path)
-        self._files.mkdirs(self._at(""))
+        self._files.mkdirs(self._at())
 
     def remove(self) -> None:
-        self._files.delete(self._at(""), True)
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._at(), True)
 
     def remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._at(""))
+        """Remove the folder when the application exits."""
+        self._files.deleteOnExit(self._at())

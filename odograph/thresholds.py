@@ -16,6 +16,8 @@ TOP_ROWS = 10
 STEP_MINUTES = 5
 # A longer pause ends a shift or an outage.
 BREAK_MINUTES = 30
+# A shorter move is GPS noise, however little time it took.
+JUMP_KM = 0.5
 # A standing vehicle that loses this much fuel in one step needs a look.
 SUDDEN_DROP_PCT = 2
 # A rise of this much is a refill; smaller ones are sensor noise.
