@@ -1 +1 @@
-"""Readers and writers: CSV files, broker messages, Parquet tables and databases."""
+"""Readers and writers: CSV files, Parquet tables and relational databases."""
