@@ -1 +1,5 @@
-"""Batch jobs that combine sources and operators and write their results."""
+"""Ready-made jobs. Each takes a session and a `Dataset` folder, and returns a DataFrame.
+
+No job changes the dataset. One that writes tables also takes a `location` for them; without one it
+is a trial run, whose tables last until the application exits.
+"""
