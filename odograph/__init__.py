@@ -1,3 +1,7 @@
 """Fleet GPS telemetry on Spark: validation, repeatable loads, reports, streams and models."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

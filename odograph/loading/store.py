@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,14 @@ class Store:
         self.set_aside = Table(spark, f"{location}/set_aside_rows", SET_ASIDE_TYPES)
         self.unreadable_lines = Table(spark, f"{location}/unreadable_lines", UNREADABLE_LINE_TYPES)
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Self:
+        """A store that must exist already, so that a mistyped location does not read as empty."""
+        store = cls(spark, location)
+        if absent := [name for name, table in store._tables.items() if not table.version]:
+            raise FileNotFoundError(f"{location} has no table {', '.join(absent)}")
+        return store
+
     def table(self, spec: TableSpec) -> Table:
         """One of the four stored tables."""
         return self._tables[spec.name]
@@ -81,6 +90,10 @@ class Store:
             rows = table.scan(table.parts()).drop(WRITE_COLUMN)
             rows.select(*dict.fromkeys([*table.types, *rows.columns])).createOrReplaceTempView(name)
 
+    def unused_parts(self) -> list[str]:
+        """`Table.unused_parts` of the four tables."""
+        return [path for table in self._tables.values() for path in table.unused_parts()]
+
     def describe(self) -> DataFrame:
         """Each table's columns as they are read back: position, type, key, rows and nulls."""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import since_previous, whole_seconds
 from odograph.functions.geo import km_from
+from odograph.operators.joins import broadcast_if_small
 from odograph.operators.series import Series, vehicle_series
 from odograph.operators.validation import clean_events
 from odograph.schemas import HISTORY
@@ -71,7 +72,8 @@ def segment_repairs(history: DataFrame, tolerance_km: float = REPAIR_TOLERANCE_K
 
 def apply_repairs(history: DataFrame, repairs: DataFrame) -> DataFrame:
     """`history` with the derived columns of `repairs` in place of its own."""
-    values = repairs.select("tracking_id", F.struct(*SEGMENT_COLUMNS).alias("repair"))
+    repair = F.struct(*SEGMENT_COLUMNS).alias("repair")
+    values = broadcast_if_small(repairs.select("tracking_id", repair))
     repaired = {
         name: F.when(F.isnull("repair"), F.col(name)).otherwise(F.col("repair")[name])
         for name in SEGMENT_COLUMNS

@@ -102,14 +102,15 @@ def heavy_blind_spots(history: DataFrame, share: float = NOTABLE_SHARE) -> DataF
             F.count("*").alias("events"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row without late events, where merging nothing would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_CELLS})").alias("sketch"),
         F.sum("events").alias("all_late_events"),
     )
     zone_lat, zone_lon = (F.split("item", ",")[index].cast("decimal(7,3)") for index in (0, 1))
+    tracked = F.expr(f"approx_top_k_estimate(sketch, {TRACKED_CELLS})")
     return (
-        merged.where("all_late_events > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_CELLS}))", "all_late_events")
+        merged.select(F.inline(tracked), "all_late_events")
         .where(F.col("count") >= F.col("all_late_events") * share)
         .select(
             zone_lat.alias("zone_lat"),

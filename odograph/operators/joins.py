@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odograph.operators.series import Series
+from odograph.runtime import materialize_measured
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_SETTING = "spark.odograph.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 32 * 2**20
 # A range is matched with whole blocks of points, so it reads under two blocks it does not need.
 POINTS_PER_BLOCK = 128
+
 _BLOCKS_PER_ARRAY = 65_536
+_BYTES_PER_HASHED_ROW = 32
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -24,6 +28,22 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _fits_broadcast(spark: SparkSession, rows: int, value_bytes: int = 0) -> bool:
+    limit = int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return rows * _BYTES_PER_HASHED_ROW + value_bytes <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join ahead, and broadcast it only if it proves to be small.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    as_text = F.struct(*rows.columns).cast("string")
+    written, measured = materialize_measured(rows, bytes=F.sum(F.octet_length(as_text)))
+    is_small = _fits_broadcast(rows.sparkSession, measured["rows"], measured["bytes"] or 0)
+    return F.broadcast(written) if is_small else written
+
+
 def nth_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
@@ -48,7 +68,8 @@ def prefilter(
 
     Ahead of an exact join, this spares shuffling a large table for a few keys.
     """
-    if (wanted.count() if wanted_size is None else wanted_size) > MAX_BROADCAST_KEYS:
+    wanted_size = wanted.count() if wanted_size is None else wanted_size
+    if not _fits_broadcast(rows.sparkSession, wanted_size):
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -10,9 +10,9 @@ never the result. Without oversized keys the plan is a single plain window.
 import copy
 from collections import Counter
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Self
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import EXACT_JSON_TIMES
@@ -28,11 +28,6 @@ SAMPLES_PER_SLICE = 20
 EVENT_ORDER = ("event_time", "tracking_id")
 
 
-class _Slicing(NamedTuple):
-    is_cut: Column
-    slice_number: Column
-
-
 class Series:
     """Rows grouped by `keys` and sorted by `order`, ascending with nulls first.
 
@@ -50,9 +45,12 @@ class Series:
         size: int | None = None,
     ):
         self._rows, self._order, self._groups = rows, list(order), list(keys)
-        self._slicing = _find_slicing(rows if like is None else like, keys, order, size)
-        if self._slicing:
-            self._rows = rows.withColumn("_slice", self._slicing.slice_number)
+        self._key_hash = F.xxhash64(*keys)
+        place = F.struct(self._key_hash.alias("key_hash"), *order)
+        cuts = _find_cuts(rows if like is None else like, place, size)
+        self._cut_keys = sorted({cut.key_hash for cut in cuts})
+        if cuts:
+            self._rows = _with_slice(rows, place, cuts)
             self._groups.append("_slice")
         self._window = Window.partitionBy(*self._groups).orderBy(*order)
         self._slices_in_order = Window.partitionBy(*keys).orderBy("_slice")
@@ -88,7 +86,7 @@ class Series:
 
     def _with_neighbour(self, name: str, value: Column, shift: Callable, edge: Callable) -> Self:
         rows = self._rows.withColumn(name, shift(value).over(self._window))
-        if not self._slicing:
+        if not self._cut_keys:
             return self._over(rows)
         carried = shift("_summary").over(self._slices_in_order)
         return self._carry(rows, name, edge(value, F.struct(*self._order)), carried, F.coalesce)
@@ -98,7 +96,7 @@ class Series:
     ) -> Self:
         frame = self._window.rowsBetween(Window.unboundedPreceding, last_row)
         rows = self._rows.withColumn(name, aggregate(value).over(frame))
-        if not self._slicing:
+        if not self._cut_keys:
             return self._over(rows)
         earlier_slices = self._slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = aggregate("_summary").over(earlier_slices)
@@ -110,7 +108,7 @@ class Series:
         """Merge into `name` what each slice inherits from the summaries of the other slices."""
         address = F.struct(*self._groups)
         per_slice = (
-            self._rows.where(self._slicing.is_cut)
+            self._rows.where(self._key_hash.isin(self._cut_keys))
             .groupBy(*self._groups)
             .agg(summary.alias("_summary"))
             .select(address.alias("_address"), carried.alias("_carried"))
@@ -125,9 +123,9 @@ class Series:
         return series
 
 
-def vehicle_series(history: DataFrame, size: int | None = None) -> Series:
+def vehicle_series(history: DataFrame, like: DataFrame | None = None) -> Series:
     """Each vehicle's stored events in the order in which they happened."""
-    return Series(history, ["vehicle_id"], EVENT_ORDER, size=size)
+    return Series(history, ["vehicle_id"], EVENT_ORDER, like)
 
 
 def at_first_event(name: str) -> Column:
@@ -149,46 +147,36 @@ def _rows_per_slice(spark: SparkSession, size: int) -> int:
     return max(smallest, size // min(SLICES_PER_PARTITION * int(partitions), MAX_SLICES))
 
 
-def _find_slicing(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None
-) -> _Slicing | None:
-    """How to cut the oversized keys, if there are any."""
+def _find_cuts(rows: DataFrame, place: Column, size: int | None) -> list[Row]:
+    """The sorted places at which to cut oversized keys, each as its `key_hash` and as `json`."""
     size = rows.count() if size is None else size
     slice_rows = _rows_per_slice(rows.sparkSession, size)
     if size <= 2 * slice_rows:
-        return None
-
-    key = F.xxhash64(*keys)
-    place = F.struct(key.alias("key_hash"), *order)
+        return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(place.alias("place")).sample(stride / slice_rows, seed=0)
     marks = (
-        sample.orderBy("place")
+        rows.select(place.alias("place"))
+        .sample(stride / slice_rows, seed=0)
+        .orderBy("place")
         .limit(2 * stride * (size // slice_rows + 1))
         .select("place.key_hash", F.to_json("place", EXACT_JSON_TIMES).alias("json"))
         .collect()[::stride]
     )
     # The marks lie a slice apart, so a key that two of them fall on fills at least one slice.
     marks_per_key = Counter(mark.key_hash for mark in marks)
-    cuts = [mark for mark in marks if marks_per_key[mark.key_hash] > 1]
-    if not cuts:
-        return None
+    return [mark for mark in marks if marks_per_key[mark.key_hash] > 1]
+
 
+def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[Row]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before the row's place, by binary search."""
+    rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
     sorted_cuts = F.from_json(
         F.lit(f"[{','.join(cut.json for cut in cuts)}]"),
-        f"array<{sample.schema['place'].dataType.simpleString()}>",
+        f"array<{rows.schema['_place'].dataType.simpleString()}>",
         EXACT_JSON_TIMES,
     )
-    is_cut = key.isin(sorted({cut.key_hash for cut in cuts}))
-    return _Slicing(is_cut, F.when(is_cut, _bisect(sorted_cuts, len(cuts), place)))
-
-
-def _bisect(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many of the `length` elements of `sorted_values` are at or below `value`."""
-    halving_steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        reaches = F.get(sorted_values, passed + step - 1) <= value
-        return F.when(reaches, passed + step).otherwise(passed)
-
-    return F.aggregate(halving_steps, F.lit(0), advance)
+    # One projection per step stays in generated code, which a loop in `aggregate` would leave.
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_past = F.get(sorted_cuts, F.col("_slice") + (step - 1)) <= F.col("_place")
+        rows = rows.withColumn("_slice", F.col("_slice") + F.when(is_past, step).otherwise(0))
+    return rows.drop("_place")

@@ -21,7 +21,7 @@ from odograph.functions.faults import (
     is_sound,
     row_rules,
 )
-from odograph.operators.joins import first_per_key, lookup, nth_per_key
+from odograph.operators.joins import broadcast_if_small, first_per_key, lookup, nth_per_key
 from odograph.schemas import COPY_KEY
 
 
@@ -32,7 +32,7 @@ def _duplicate_rule(is_copy: Column) -> Rule:
 def all_rejections(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """One row for each row and each rule that it fails."""
     complete = ~is_incomplete()
-    repeated = (
+    repeated = broadcast_if_small(
         events.where(complete)
         .groupBy(*COPY_KEY)
         .agg(F.min("ingest_seq").alias("original_seq"), F.count("*").alias("copies"))
@@ -48,43 +48,49 @@ def all_rejections(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataF
     )
 
 
-def quarantine_rejects(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """One row per rejected id: the first to fail the id's earliest rule, with `error_reason`."""
-    faulty = events.where(~is_sound(extra_rules)).withColumn(
+def _rejected_ids(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """The ids with a failing row, found by aggregating only the key columns."""
+    return broadcast_if_small(
+        events.groupBy(*COPY_KEY)
+        .agg(F.count("*").alias("copies"), F.bool_and(is_sound(extra_rules)).alias("passes"))
+        .where("copies > 1 OR NOT passes")
+        .select("tracking_id")
+        .distinct()
+    )
+
+
+def _one_row_per_id(rejected: DataFrame, extra_rules: Sequence[Rule]) -> DataFrame:
+    faulty = rejected.where(~is_sound(extra_rules)).withColumn(
         "failure", first_failure([*row_rules(), *extra_rules])
     )
-    second_copies = nth_per_key(events.where(~is_incomplete()), COPY_KEY, ["ingest_seq"], 2)
+    second_copies = nth_per_key(rejected.where(~is_incomplete()), COPY_KEY, ["ingest_seq"], 2)
     duplicates = second_copies.withColumn("failure", failure(_duplicate_rule(F.lit(True))))
     earliest = first_per_key(
         faulty.unionByName(duplicates), ["tracking_id"], ["failure.rule_code", "ingest_seq"]
     )
-    return earliest.select(*events.columns, "failure.error_reason")
+    return earliest.select(*rejected.columns, "failure.error_reason")
 
 
-def faulty_events(events: DataFrame) -> DataFrame:
-    """Every row that fails a rule by itself, with the earliest such rule's `error_reason`."""
-    return events.where(~is_sound()).withColumn("error_reason", fault_reason())
+def validate(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> tuple[DataFrame, DataFrame]:
+    """`clean_events` and `quarantine_rejects`, finding the rejected ids only once."""
+    ids = _rejected_ids(events, extra_rules)
+    rejected = lookup(events, ids, ["tracking_id"], "left_semi")
+    return lookup(events, ids, ["tracking_id"], "left_anti"), _one_row_per_id(rejected, extra_rules)
 
 
-def rejected_ids(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """The ids of `quarantine_rejects`, found by aggregating only the key columns."""
-    return (
-        events.groupBy(*COPY_KEY)
-        .agg(F.count("*").alias("copies"), F.bool_and(is_sound(extra_rules)).alias("passes"))
-        .where("copies > 1 OR NOT passes")
-        .select("tracking_id")
-        .distinct()
-    )
+def clean_events(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """The events whose id no rule rejects."""
+    return lookup(events, _rejected_ids(events, extra_rules), ["tracking_id"], "left_anti")
 
 
-def without_ids(events: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The events whose `tracking_id` is not in `rejected`."""
-    return lookup(events, rejected.select("tracking_id"), ["tracking_id"], "left_anti")
+def quarantine_rejects(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """One row per rejected id: the first to fail the id's earliest rule, with `error_reason`."""
+    return validate(events, extra_rules)[1]
 
 
-def clean_events(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """The events whose id no rule rejects."""
-    return without_ids(events, rejected_ids(events, extra_rules))
+def faulty_events(events: DataFrame) -> DataFrame:
+    """Every row that fails a rule by itself, with the earliest such rule's `error_reason`."""
+    return events.where(~is_sound()).withColumn("error_reason", fault_reason())
 
 
 def first_sound_copies(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
@@ -94,7 +100,7 @@ def first_sound_copies(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> D
 
 def clean_events_keep_first(events: DataFrame) -> DataFrame:
     """`first_sound_copies`, with `is_recovered` on the rows that rejection by id would lose."""
-    rejected = rejected_ids(events).withColumn("is_recovered", F.lit(True))
+    rejected = _rejected_ids(events).withColumn("is_recovered", F.lit(True))
     kept = lookup(first_sound_copies(events), rejected, ["tracking_id"], "left")
     return kept.fillna({"is_recovered": False})
 

@@ -10,6 +10,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load compiles a few hundred classes, which the next file or micro-batch can then reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lower-casing an id needs no ICU tables, which take seconds to load in every JVM.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Listing a few months of date folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every Column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""A folder that holds the feed and a snapshot of the stored tables, as `<name>.parquet` each."""
+"""The input of the ready-made jobs: a folder with the feed and the stored tables."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph import schemas
 from odograph.schemas import TableSpec, ddl
+from odograph.sources.tables import Table
 
 _FEED = ("telemetry_raw", schemas.FEED_TYPES)
 _MESSAGES = ("tracker_messages", schemas.MESSAGE_TYPES)
@@ -14,7 +15,10 @@ _MESSAGES = ("tracker_messages", schemas.MESSAGE_TYPES)
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the tables in `folder` with declared schemas, so opening one runs no Spark job."""
+    """Reads `<folder>/<name>.parquet` with a declared schema, so opening one runs no Spark job.
+
+    `folder` may also be the location of a `Store`, whose tables are then read as they are now.
+    """
 
     spark: SparkSession
     folder: str
@@ -40,8 +44,9 @@ class Dataset:
         return self._read("telemetry_csv", schemas.LINE_TYPES)
 
     def stored(self, spec: TableSpec) -> DataFrame:
-        """The snapshot of one of the four stored tables."""
-        return self._read(spec.name, spec.types)
+        """One of the four stored tables."""
+        table = Table(self.spark, f"{self.folder}/{spec.name}", spec.types, spec.layout)
+        return table.read() if table.version else self._read(spec.name, spec.types)
 
     def quarantine(self) -> DataFrame:
         """Rejected events, as text."""

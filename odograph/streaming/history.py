@@ -45,18 +45,22 @@ class HistoryLoad(StreamJob):
             lambda: check(faulty_events(batch.rows), QUARANTINE),
             lambda: check(batch.rows.where(is_sound()), HISTORY),
         )
-        store, checked = self.store, [rejects, events]
+        days, measured = materialize_measured(
+            _surrounding_days(vehicle_days(events.storable), self.store.history.read()),
+            dates=F.collect_set(date_label("operational_date")),
+        )
+        store, checked, dates = self.store, [rejects, events], measured["dates"]
         batch.write(
             {
                 store.set_aside: lambda table: writes.stage_set_aside(table, checked, now),
                 store.quarantine: lambda table: writes.stage_quarantine(table, rejects, now),
-                store.history: lambda table: _stage_in_place(table, events, now),
+                store.history: lambda table: _stage_in_place(table, events, days, dates, now),
             },
             phase="events",
         )
 
         # Read from history, these come out the same if the batch is repeated after a stop.
-        stored = on_days(store.history.read(batch.dates), vehicle_days(events.storable))
+        stored = on_days(store.history.read(dates), days.where("may_change"))
         states = fleet_state(stored, EVENT_ORDER)
         metrics = check_daily(stored_daily_metrics(stored))
         batch.write(
@@ -73,38 +77,36 @@ class HistoryLoad(StreamJob):
         return self.store.history.read().drop(HISTORY.load_time_column)
 
 
-def _stage_in_place(history: Table, events: Checked, load_time: datetime) -> Change:
-    """Add the unseen events between their stored neighbours, rewriting those that follow them."""
+def _surrounding_days(touched: DataFrame, history: DataFrame) -> DataFrame:
+    """The `touched` vehicle-days, and the vehicle's nearest stored day before and after each.
+
+    All but the days before `may_change`, as a day's first segment starts on the day before it.
+    """
+    stored = vehicle_days(history).join(touched, "vehicle_id", "left_semi")
+    in_order = Window.partitionBy("vehicle_id").orderBy("operational_date")
+    any_touched = F.bool_or("is_touched")
+    return (
+        stored.join(touched.withColumn("is_touched", F.lit(True)), list(DAILY.key), "full")
+        .withColumn("is_near", any_touched.over(in_order.rowsBetween(-1, 1)))
+        .withColumn("may_change", any_touched.over(in_order.rowsBetween(-1, 0)))
+        .where("is_near")
+        .select(*DAILY.key, "may_change")
+    )
+
+
+def _stage_in_place(
+    history: Table, events: Checked, days: DataFrame, dates: list[str], load_time: datetime
+) -> Change:
+    """Add the unseen events among those stored on `days`, rewriting the ones that follow them."""
     arrived = events.storable.withColumn("tracking_id", F.lower("tracking_id"))
     unseen = first_unseen(arrived, history.read(), "tracking_id", ["ingest_seq"], events.size)
-    new = materialize(conform(unseen, HISTORY, load_time))
-    days, measured = materialize_measured(
-        _neighbouring_days(vehicle_days(new), history.read()),
-        dates=F.collect_set(date_label("operational_date")),
-    )
-    neighbours = on_days(history.read(measured["dates"]), days)
-    merged = new.withColumn("is_new", F.lit(True)).unionByName(
-        neighbours.withColumn("is_new", F.lit(False))
-    )
+    new = materialize(conform(unseen, HISTORY, load_time)).withColumn("is_new", F.lit(True))
+    stored = history.read(dates).withColumn("is_new", F.lit(False))
     changed = materialize(
-        vehicle_series(merged)
+        vehicle_series(new.unionByName(on_days(stored, days)), like=new.unionByName(stored))
         .with_previous("is_new", *SEGMENT_INPUTS)
         .rows.where("is_new OR previous.is_new")
         .withColumns(stored_segment_measures())
         .drop("previous")
     )
-    successors = changed.where("NOT is_new").select("tracking_id")
-    return history.stage_update(changed, successors, measured["dates"])
-
-
-def _neighbouring_days(touched: DataFrame, history: DataFrame) -> DataFrame:
-    """The stored vehicle-days that are `touched`, or the nearest before or after one that is."""
-    stored = vehicle_days(history).join(touched, "vehicle_id", "left_semi")
-    around = Window.partitionBy("vehicle_id").orderBy("operational_date").rowsBetween(-1, 1)
-    return (
-        stored.withColumn("is_stored", F.lit(True))
-        .join(touched.withColumn("is_touched", F.lit(True)), list(DAILY.key), "full")
-        .withColumn("is_near", F.bool_or("is_touched").over(around))
-        .where("is_stored AND is_near")
-        .select(*DAILY.key)
-    )
+    return history.stage_update(changed, changed.where("NOT is_new").select("tracking_id"), dates)
