@@ -1,7 +1,9 @@
 """Compare Spark's results with DuckDB's, or with rows that a test states."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,5 +48,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     with connect(data_dir) as connection:
         cursor = connection.execute(statement)
         assert result.columns == [column[0] for column in cursor.description]
+        expected = cursor.fetchall()
+        assert expected, "the data gives the statement no rows to compare"
         ordered = statement.rstrip().splitlines()[-1].startswith(("ORDER BY", "LIMIT"))
-        assert_same_rows(result.collect(), cursor.fetchall(), ordered)
+        assert_same_rows(result.collect(), expected, ordered)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -1,0 +1,84 @@
+"""Jobs on the stored tables whose results have no DuckDB statement."""
+
+from datetime import datetime
+
+import pytest
+from pyspark.sql import functions as F
+
+from odograph.plans import batch, loads, reports
+from odograph.schemas import EVENT_TYPES, FLEET, HISTORY, QUARANTINE, STORED_TABLES
+from odograph.sources.database import URL_VARIABLE, Database, embedded
+from odograph.sources.dataset import Dataset
+from tests.comparison import assert_same_rows, connect
+
+
+def test_created_tables_have_the_given_columns_and_rows(spark, hostile_dir):
+    expected = []
+    for spec in STORED_TABLES:
+        given = spark.read.parquet(f"{hostile_dir}/{spec.name}.parquet")
+        rows = given.collect()
+        for position, (name, kind) in enumerate(given.dtypes, 1):
+            nulls = sum(row[name] is None for row in rows)
+            expected.append((spec.name, name, position, kind, name in spec.key, len(rows), nulls))
+    assert_same_rows(loads.create_stored_tables(spark, hostile_dir).collect(), expected)
+
+
+@pytest.mark.parametrize("dataset", ["data_dir", "hostile_dir"])
+def test_quarantined_text_reads_back_to_the_rejected_values(spark, request, location, dataset):
+    folder = request.getfixturevalue(dataset)
+    stored = Dataset(spark, folder).quarantine()
+    taken = {row.tracking_id for row in stored.collect()} - {None}
+    expected = [
+        row[1:]
+        for row in batch.quarantine_rejects(spark, folder).collect()
+        if row.tracking_id not in taken and all(len(str(value)) <= 255 for value in row)
+    ]
+    table = loads.quarantine_insert(spark, folder, location)
+    typed = [F.col(name).cast(kind) for name, kind in EVENT_TYPES.items()]
+    assert_same_rows(table.exceptAll(stored).select(*typed, "error_reason").collect(), expected)
+    assert stored.exceptAll(table).isEmpty()
+
+    again = loads.quarantine_insert(spark, folder, location)
+    added_again = again.exceptAll(table).select(*typed, "error_reason").collect()
+    assert_same_rows(added_again, [row for row in expected if row[0] is None])
+    assert again.select("id").distinct().count() == again.count()
+
+
+def test_active_alarms_come_newest_first_with_unknown_times_leading(spark, hostile_dir):
+    with connect(hostile_dir) as connection:
+        flags = connection.sql("SELECT vehicle_id, COLUMNS('has_') FROM fleet_current_state")
+        flagged = {vehicle for vehicle, *alarms in flags.fetchall() if any(alarms)}
+    alarms = reports.active_alarms(spark, hostile_dir).collect()
+    times = [row.last_telemetry_received or datetime.max for row in alarms]
+    assert sorted(row.vehicle_id for row in alarms) == sorted(flagged)
+    assert times == sorted(times, reverse=True) and times[0] == datetime.max
+
+
+def test_publishing_twice_leaves_exactly_the_tables(spark, hostile_dir):
+    with connect(hostile_dir) as connection:
+        counts = "count(*), count(DISTINCT vehicle_id), 0"
+        per_table = [f"SELECT '{s.name}', {counts} FROM {s.name}" for s in STORED_TABLES]
+        expected = connection.execute(" UNION ALL ".join(per_table)).fetchall()
+    assert_same_rows(loads.database_publish(spark, hostile_dir).collect(), expected)
+
+
+@pytest.mark.parametrize(("spec", "updates"), [(QUARANTINE, 0), (HISTORY, 0), (FLEET, 1)])
+def test_an_existing_key_is_skipped_or_updated(spark, small_dir, spec, updates):
+    rows = Dataset(spark, small_dir).stored(spec)
+    changed = rows.orderBy(*spec.key).limit(1).withColumn("driver_id", F.lit("NEW"))
+    with embedded(spark) as database:
+        # Rows arrive twice, as they do when a task is repeated after its commit.
+        database.publish(spec, rows.union(rows))
+        database.publish(spec, changed)
+        published = database.read(spec).collect()
+    assert len(published) == rows.count()
+    assert sum(row.driver_id == "NEW" for row in published) == updates
+
+
+def test_connection_settings_come_from_the_environment(spark, monkeypatch):
+    # The address and the password are made up for this test.
+    monkeypatch.setenv(URL_VARIABLE, "jdbc:postgresql://example.invalid/fleet")
+    monkeypatch.setenv("ODOGRAPH_JDBC_PASSWORD", "made-up")
+    database = Database.from_environment(spark)
+    assert database.url.endswith("/fleet") and database.credentials["password"] == "made-up"
+    assert "made-up" not in repr(database)
