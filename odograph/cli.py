@@ -48,11 +48,14 @@ def _load_depots(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Repair segments, set no-signal alarms, compact history, and list the unused folders."""
+    """Repair what loads left wrong, set no-signal alarms, compact, and list unused folders."""
     store = Store.open(spark, args.tables)
     maintenance.repair_segments(store.history)
-    maintenance.set_no_signal_alarms(store.fleet, store.history.read(), args.time)
     maintenance.compact(store.history)
+    history = store.history.read()
+    maintenance.rebuild_daily_metrics(store.daily, history, args.time)
+    maintenance.rebuild_fleet_state(store.fleet, history, args.time)
+    maintenance.set_no_signal_alarms(store.fleet, history, args.time)
     print(*store.unused_parts(), sep="\n")
 
 

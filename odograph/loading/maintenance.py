@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from odograph.loading.loader import Loader
 from odograph.loading.store import Store
-from odograph.operators.audits import no_signal_alarms
+from odograph.loading.writes import check_daily, merge_fleet, stage_daily
+from odograph.operators.audits import daily_metrics_drift, no_signal_alarms
 from odograph.operators.enrichment import apply_repairs, segment_repairs
+from odograph.operators.joins import broadcast_if_small
+from odograph.operators.metrics import fleet_state, on_days, stored_daily_metrics
+from odograph.operators.series import EVENT_ORDER
 from odograph.runtime import concurrently, materialize, materialize_measured
-from odograph.schemas import STORED_TABLES, TableSpec
+from odograph.schemas import DAILY, STORED_TABLES, TableSpec
 from odograph.sources.tables import Table, date_label, part_date
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -75,6 +79,26 @@ def repair_segments(history: Table) -> DataFrame:
     return repairs
 
 
+def rebuild_daily_metrics(daily: Table, history: DataFrame, load_time: datetime) -> DataFrame:
+    """Recompute from history the vehicle-days that have drifted from it, and return them.
+
+    Days whose events are gone from history, or whose new figures do not fit, stay as they are.
+    """
+    drifted = daily_metrics_drift(history, daily.read()).where("finding != 'no_events'")
+    events = on_days(history, broadcast_if_small(drifted.select(*DAILY.key)))
+    metrics = check_daily(stored_daily_metrics(events))
+    daily.commit(stage_daily(daily, metrics, load_time))
+    return daily.read(metrics.measured["dates"]).join(metrics.storable, [*DAILY.key], "left_semi")
+
+
+def rebuild_fleet_state(fleet: Table, history: DataFrame, load_time: datetime) -> DataFrame:
+    """Move missing and outdated states to the vehicle's latest stored event, and return them."""
+    states = fleet_state(history, EVENT_ORDER)
+    merged = materialize(merge_fleet(fleet.read(), states, load_time, ["event_time"]))
+    fleet.commit(fleet.stage(merged, replacing=fleet.parts()))
+    return merged.where("merge_action IN ('inserted', 'updated')")
+
+
 def set_no_signal_alarms(fleet: Table, history: DataFrame, check_time: datetime) -> DataFrame:
     """Write the flags of `no_signal_alarms` to the fleet table, and return its findings."""
     alarms = materialize(no_signal_alarms(fleet.read(), history, check_time))

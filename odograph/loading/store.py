@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.operators.profiling import describe_columns
@@ -51,6 +51,7 @@ class Store:
         self.fleet, self.daily = self.table(FLEET), self.table(DAILY)
         self.set_aside = Table(spark, f"{location}/set_aside_rows", SET_ASIDE_TYPES)
         self.unreadable_lines = Table(spark, f"{location}/unreadable_lines", UNREADABLE_LINE_TYPES)
+        self._totalled_versions, self._totals = None, {}
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Self:
@@ -90,6 +91,14 @@ class Store:
             rows = table.scan(table.parts()).drop(WRITE_COLUMN)
             rows.select(*dict.fromkeys([*table.types, *rows.columns])).createOrReplaceTempView(name)
 
+    def totals(self) -> dict[str, Row]:
+        """`table_totals` by table name, read again only if a table has changed since."""
+        versions = [table.version for table in self._tables.values()]
+        if versions != self._totalled_versions:
+            self._totals = {row.table_name: row for row in table_totals(self.read).collect()}
+            self._totalled_versions = versions
+        return self._totals
+
     def unused_parts(self) -> list[str]:
         """`Table.unused_parts` of the four tables."""
         return [path for table in self._tables.values() for path in table.unused_parts()]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.models.evaluation import Quality, is_before
+from odograph.operators.joins import broadcast_if_small
 from odograph.operators.series import vehicle_series
 from odograph.runtime import materialize
 from odograph.sources.tables import load, save
@@ -31,7 +32,9 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def theft_candidates(history: DataFrame, verdicts: DataFrame, cutoff: datetime) -> DataFrame:
     """The judged events and the sudden drops while standing, with `FEATURES` and `data_split`."""
-    before, after = F.col("previous.fuel_level"), F.col("next.fuel_level")
+    before = F.col("previous.fuel_level")
+    # A sensor can dip twice in a row, so the higher of the next two readings counts.
+    after = F.greatest("next.fuel_level", "then.next.fuel_level")
     drop = F.greatest(before - F.col("fuel_level"), F.lit(0))
     lasting = F.coalesce(F.try_divide(before - after, drop), F.when(drop > 0, 0.5), F.lit(0.0))
     is_standing = F.col("speed") == 0
@@ -44,9 +47,10 @@ def theft_candidates(history: DataFrame, verdicts: DataFrame, cutoff: datetime)
     split = F.when(F.isnull("is_theft"), "unreviewed").when(is_before(cutoff), "train")
     return materialize(
         vehicle_series(history)
-        .with_previous("fuel_level")
         .with_next("fuel_level")
-        .rows.join(latest_verdicts(verdicts), "tracking_id", "left")
+        .with_next("next", name="then")
+        .with_previous("fuel_level")
+        .rows.join(broadcast_if_small(latest_verdicts(verdicts)), "tracking_id", "left")
         .where(F.isnotnull("is_theft") | (is_standing & (drop >= SUDDEN_DROP_PCT)))
         .select(
             "tracking_id",

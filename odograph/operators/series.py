@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from odograph.functions.clock import EXACT_JSON_TIMES
 
 MIN_SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 4
 # These two bound the sample, the list of cuts and the broadcast summaries at any input size.
 MAX_SLICES = 20_000

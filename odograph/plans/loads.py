@@ -128,6 +128,24 @@ def late_event_backfill(
     return maintenance.repair_segments(Store(spark, location).history)
 
 
+def daily_metrics_rebuild(
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Recompute from history, and list, the daily metrics that loads overwrote or left out."""
+    store, data = _open(spark, location), Dataset(spark, data_dir)
+    store.create(data.stored, [DAILY])
+    return maintenance.rebuild_daily_metrics(store.daily, data.history(), load_time)
+
+
+def fleet_state_rebuild(
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Restore from history, and list, the vehicle states that are missing or were set back."""
+    store, data = _open(spark, location), Dataset(spark, data_dir)
+    store.create(data.stored, [FLEET])
+    return maintenance.rebuild_fleet_state(store.fleet, data.history(), load_time)
+
+
 def no_signal_alarms(
     spark: SparkSession,
     data_dir: str,

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -85,6 +85,12 @@ def materialize_measured(
     return written, observation.get
 
 
+def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """An empty frame that Spark knows to be empty, so that it drops joins and unions with it."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results in order.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import date_of
 from odograph.operators.joins import broadcast_if_small, lookup
-from odograph.runtime import concurrently
+from odograph.runtime import concurrently, no_rows
 from odograph.schemas import Layout, ddl
 from odograph.sources.files import Folder
 
@@ -104,8 +104,7 @@ class Table:
         if self.layout.date:
             types[self.layout.date] = "date"
         if not parts:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, types)
         reader = self.spark.read.schema(ddl(types)).option("basePath", self.path)
         return reader.parquet(*self._at(parts))
 
