@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -18,7 +18,7 @@ from odograph.operators.joins import broadcast_if_small
 from odograph.operators.metrics import fleet_state, on_days, stored_daily_metrics
 from odograph.operators.series import EVENT_ORDER
 from odograph.runtime import concurrently, materialize, materialize_measured
-from odograph.schemas import DAILY, STORED_TABLES, TableSpec
+from odograph.schemas import DAILY, STORED_TABLES, Layout, TableSpec
 from odograph.sources.tables import Table, date_label, part_date
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -34,11 +34,16 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, everything: boo
     Dates with a single part are left alone, unless `everything` is to be rewritten.
     """
     parts_per_date = Counter(map(part_date, table.parts()))
-    old = [part for part in table.parts() if everything or parts_per_date[part_date(part)] > 1]
-    if not old:
+    files_per_date = {
+        date: math.ceil(table.size(table.parts([date])) / target_bytes)
+        for date, parts in parts_per_date.items()
+        if everything or parts > 1
+    }
+    if not files_per_date:
         return
-    files = max(math.ceil(table.size(old) / target_bytes), len({*map(part_date, old)}))
-    change = table.stage(table.scan(old), replacing=old, ranges=files)
+    old = table.parts(files_per_date)
+    rows = _in_ranges(table.scan(old), table.layout, files_per_date)
+    change = table.stage(rows, replacing=old, rebalance=False)
     before, after = concurrently(
         table.spark, lambda: _checksum(table, old), lambda: _checksum(table, change.added)
     )
@@ -47,6 +52,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, everything: boo
     table.commit(change)
 
 
+def _in_ranges(rows: DataFrame, layout: Layout, files_per_date: Mapping[str, int]) -> DataFrame:
+    """Partition by date and order, without cutting a date that should be a single file."""
+    date = date_label(layout.date) if layout.date else F.lit("")
+    is_large = date.isin([label for label, files in files_per_date.items() if files > 1])
+    place = F.when(is_large, F.struct(*(layout.order or rows.columns)))
+    return rows.repartitionByRange(sum(files_per_date.values()), date, place)
+
+
 def _checksum(table: Table, parts: Sequence[str]) -> tuple:
     """The count and the summed hashes of the rows, which do not depend on their order."""
     # The hash skips nulls, so it is also told where they are.

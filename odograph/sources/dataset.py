@@ -18,10 +18,12 @@ class Dataset:
     """Reads `<folder>/<name>.parquet` with a declared schema, so opening one runs no Spark job.
 
     `folder` may also be the location of a `Store`, whose tables are then read as they are now.
+    A stream takes all waiting files as one micro-batch, or the oldest `files_per_batch` of them.
     """
 
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def feed(self) -> DataFrame:
         """Parsed but unvalidated events, with their `ingest_seq` and `file_date`."""
@@ -76,5 +78,8 @@ class Dataset:
         return self.spark.read.schema(ddl(types)).parquet(f"{self.folder}/{name}.parquet")
 
     def _stream(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.readStream.schema(ddl(types))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a glob, the path may name a single file as well as a folder.
-        return self.spark.readStream.schema(ddl(types)).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -109,15 +109,15 @@ class Table:
         return reader.parquet(*self._at(parts))
 
     def stage(
-        self, rows: DataFrame, replacing: Collection[str] = (), ranges: int | None = None
+        self, rows: DataFrame, replacing: Collection[str] = (), rebalance: bool = True
     ) -> Change:
         """Write `rows` to new parts, without yet changing the table.
 
-        Large dates are split over several files and small ones get a single file. With `ranges`,
-        the rows are instead cut into that many ranges of the table's order.
+        Rows are shuffled so that large dates are split over several files and small ones get a
+        single file. Turn off `rebalance` for rows that are already partitioned as they should lie.
         """
         write = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
-        writer = self._arrange(rows.selectExpr(*self.types), ranges).write
+        writer = self._arrange(rows.selectExpr(*self.types), rebalance).write
         if not self.layout.date:
             writer.parquet(f"{self.path}/{write}")
             return Change([write], replacing)
@@ -182,16 +182,13 @@ class Table:
         date = self.layout.date
         return F.concat(write, F.lit(f"/{date}="), date_label(date)) if date else write
 
-    def _arrange(self, rows: DataFrame, ranges: int | None) -> DataFrame:
-        date, order = self.layout.date, list(self.layout.order)
-        if date:
-            rows = rows.withColumn(date, date_of(self.layout.date_of or date))
-            order.insert(0, date)
-        if ranges:
-            rows = rows.repartitionByRange(ranges, *order)
-        elif date:
-            rows = rows.hint("rebalance", date)
-        return rows.sortWithinPartitions(*order) if order else rows
+    def _arrange(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        date, order = self.layout.date, self.layout.order
+        if not date:
+            return rows.sortWithinPartitions(*order) if order else rows
+        dated = rows.withColumn(date, date_of(self.layout.date_of or date))
+        spread = dated.hint("rebalance", date) if rebalance else dated
+        return spread.sortWithinPartitions(date, *order)
 
 
 def _latest_version(versions: Folder) -> dict:
@@ -200,8 +197,8 @@ def _latest_version(versions: Folder) -> dict:
 
 
 def part_date(part: str) -> str:
-    """The `date_label` of a part of a table that is laid out by date."""
-    return part.rpartition("=")[2]
+    """The `date_label` of a part; empty if its table is not laid out by date."""
+    return part.partition("/")[2].partition("=")[2]
 
 
 def write_once(

@@ -14,7 +14,9 @@ from pyspark.errors import StreamingQueryException
 from odograph.loading.store import Store
 from odograph.operators import audits
 from odograph.plans import sql, streams
+from odograph.sources.dataset import Dataset
 from odograph.sources.tables import Table, load
+from odograph.streaming.monitoring import ContactSessions
 from tests.comparison import assert_matches_sql, connect
 
 PIECES = 3
@@ -50,7 +52,9 @@ class Delivery:
 
     def deliver(self, number: int) -> str:
         for name, pieces in self._pieces.items():
-            pq.write_table(pieces[number], self.folder / name / f"{number}.parquet")
+            hidden = self.folder / name / ".arriving"
+            pq.write_table(pieces[number], hidden)
+            hidden.rename(hidden.with_name(f"{number}.parquet"))
         return str(self.folder)
 
 
@@ -83,6 +87,20 @@ def test_cuts_and_restarts_do_not_change_the_result(spark, hostile_dir, tmp_path
     assert_matches_sql(result, sql.statements()[job.__name__], hostile_dir)
 
 
+def test_a_running_job_takes_in_files_as_they_appear(spark, hostile_dir, tmp_path, location):
+    delivery = Delivery(hostile_dir, tmp_path / "arriving", shuffled=True)
+    job = ContactSessions(spark, location)
+    query = job.start(Dataset(spark, delivery.deliver(0), files_per_batch=1).feed_stream())
+    try:
+        for number in range(1, PIECES):
+            delivery.deliver(number)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == PIECES
+    assert_matches_sql(job.result(), sql.statements()["contact_sessions"], hostile_dir)
+
+
 def test_the_continuous_load_keeps_all_four_tables_in_step(spark, hostile_dir, tmp_path, location):
     statements = sql.statements()
     result = run_in_pieces(spark, streams.history_load, hostile_dir, tmp_path, location)

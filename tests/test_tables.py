@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from odograph.loading.maintenance import compact
 from odograph.runtime import materialize, scratch_scope, shared_folder
 from odograph.schemas import Layout
 from odograph.sources.files import OwnFolder
@@ -62,6 +63,14 @@ def test_an_update_rewrites_only_the_parts_with_outdated_rows(spark, table):
     assert set(untouched) < set(table.parts())
 
 
+def test_a_table_without_dates_can_be_compacted(spark, location):
+    table = Table(spark, location, TYPES)
+    for number in range(3):
+        table.commit(table.stage(rows(spark, {number: 1})))
+    compact(table)
+    assert stored_ids(table) == [0, 1, 2] and len(table.read().inputFiles()) == 1
+
+
 def test_a_second_writer_is_refused(spark, table):
     table.create()
     rival = Table.open(spark, table.path)
