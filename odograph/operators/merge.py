@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odograph.operators.joins import first_per_key, prefilter
+from odograph.operators.joins import broadcast_if_small, first_per_key, lookup, prefilter
 
 # New ids are handed out in this many interleaved sequences, which tasks number independently.
 _ID_SEQUENCES = 4096
@@ -20,11 +20,19 @@ def first_unseen(
 ) -> DataFrame:
     """The first batch row, by `order`, of each key that is not stored. Keys must not be null.
 
-    For a small batch the stored keys are only scanned, not shuffled.
+    Most keys occur once, so only the rows of the others are ranked. For a small batch the stored
+    keys are only scanned, not shuffled.
     """
     taken = prefilter(stored.select(key), batch, key, batch_size)
-    unseen = first_per_key(batch, [key], order).join(taken, key, "left_anti")
-    return unseen.select(*batch.columns)
+    repeated = broadcast_if_small(
+        batch.select(key, F.lit(False).alias("is_stored"))
+        .union(taken.withColumn("is_stored", F.lit(True)))
+        .groupBy(key)
+        .agg(F.count("*").alias("rows"), F.bool_or("is_stored").alias("is_stored"))
+        .where("rows > 1")
+    )
+    rivals = lookup(batch, repeated.where("NOT is_stored"), [key], "left_semi")
+    return lookup(batch, repeated, [key], "left_anti").union(first_per_key(rivals, [key], order))
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, unique_by: str) -> DataFrame:

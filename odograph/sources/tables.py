@@ -113,8 +113,8 @@ class Table:
     ) -> Change:
         """Write `rows` to new parts, without yet changing the table.
 
-        Rows are shuffled so that large dates are split over several files and small ones get a
-        single file. Turn off `rebalance` for rows that are already partitioned as they should lie.
+        Rows are shuffled so that large dates are split over many files and small ones get few.
+        Turn off `rebalance` for rows that are already partitioned as they should lie.
         """
         write = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
         writer = self._arrange(rows.selectExpr(*self.types), rebalance).write
@@ -183,12 +183,15 @@ class Table:
         return F.concat(write, F.lit(f"/{date}="), date_label(date)) if date else write
 
     def _arrange(self, rows: DataFrame, rebalance: bool) -> DataFrame:
-        date, order = self.layout.date, self.layout.order
+        date, time, order = self.layout.date, self.layout.date_of, self.layout.order
         if not date:
             return rows.sortWithinPartitions(*order) if order else rows
-        dated = rows.withColumn(date, date_of(self.layout.date_of or date))
-        spread = dated.hint("rebalance", date) if rebalance else dated
-        return spread.sortWithinPartitions(date, *order)
+        rows = rows.withColumn(date, date_of(time or date))
+        if rebalance:
+            # A batch is mostly one date, so the hour helps to share out its writing.
+            hour = F.hour(time) if time else F.lit(0)
+            rows = rows.withColumn("_hour", hour).hint("rebalance", date, "_hour").drop("_hour")
+        return rows.sortWithinPartitions(date, *order)
 
 
 def _latest_version(versions: Folder) -> dict:
