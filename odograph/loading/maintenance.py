@@ -14,7 +14,6 @@ from odograph.loading.store import Store
 from odograph.loading.writes import check_daily, merge_fleet, stage_daily
 from odograph.operators.audits import daily_metrics_drift, no_signal_alarms
 from odograph.operators.enrichment import apply_repairs, segment_repairs
-from odograph.operators.joins import broadcast_if_small
 from odograph.operators.metrics import fleet_state, on_days, stored_daily_metrics
 from odograph.operators.series import EVENT_ORDER
 from odograph.runtime import concurrently, materialize, materialize_measured
@@ -98,7 +97,7 @@ def rebuild_daily_metrics(daily: Table, history: DataFrame, load_time: datetime)
     Days whose events are gone from history, or whose new figures do not fit, stay as they are.
     """
     drifted = daily_metrics_drift(history, daily.read()).where("finding != 'no_events'")
-    events = on_days(history, broadcast_if_small(drifted.select(*DAILY.key)))
+    events = on_days(history, drifted.select(*DAILY.key))
     metrics = check_daily(stored_daily_metrics(events))
     daily.commit(stage_daily(daily, metrics, load_time))
     return daily.read(metrics.measured["dates"]).join(metrics.storable, [*DAILY.key], "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import date_of
 from odograph.operators.fuel import fuel_steps, is_driving_step
-from odograph.operators.joins import lookup
+from odograph.operators.joins import Lookup
 from odograph.runtime import materialize
 
 MIN_VEHICLE_STEPS = 10
@@ -98,7 +98,7 @@ def weekly_fuel_models(history: DataFrame, min_steps: int = MIN_COMPANY_STEPS) -
     sums, coefficients = _sums(*_SCALES), _plane()
     by_week = Window.partitionBy("company_id").orderBy("week_start")
     earlier = by_week.rowsBetween(Window.unboundedPreceding, -1)
-    models = materialize(
+    models = (
         steps.groupBy(*week)
         .agg(*_aliased(sums))
         .select(*week, *(F.sum(name).over(earlier).alias(name) for name in sums))
@@ -107,7 +107,8 @@ def weekly_fuel_models(history: DataFrame, min_steps: int = MIN_COMPANY_STEPS) -
     )
     predicted = F.expr(f"intercept_pct + pct_per_km * {_KM} + pct_per_kmh * {_KMH}")
     return (
-        lookup(steps, models, week, "inner")
+        Lookup(steps, models, week)
+        .join("inner")
         .groupBy(*week)
         .agg(
             F.first("steps").alias("train_steps"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.operators.fuel import fuel_steps, is_drivable
-from odograph.operators.joins import lookup
+from odograph.operators.joins import Lookup
 from odograph.operators.quantiles import order_statistics
 from odograph.runtime import materialize, materialize_measured
 from odograph.sources.tables import load, save
@@ -105,7 +105,8 @@ class FuelModel:
     def _with_miss(self, steps: DataFrame) -> DataFrame:
         by_rate = F.coalesce("pct_per_km", F.lit(self.fleet_rate)) * F.col("step_km")
         unit = NOISE_EQUIVALENT_PCT + F.abs(by_rate) * (1 + F.coalesce("doubt", F.lit(1.0)))
-        return lookup(steps, self.rates, ["vehicle_id"], "left").withColumns(
+        with_rate = Lookup(steps, self.rates, ["vehicle_id"], is_stored=True).join("left")
+        return with_rate.withColumns(
             {"by_rate": by_rate, "unit": unit, "miss": (F.col("fuel_drop") - by_rate) / unit}
         )
 

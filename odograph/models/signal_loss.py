@@ -1,7 +1,7 @@
 """How likely an event is to be held back for lack of coverage, given where it happens.
 
 The estimate is the share of late events seen in the event's map cell. A cell with few events
-leans on the larger cell around it, and that on the whole fleet, so unseen places get one too.
+leans on the larger area around it, and that on the whole fleet, so unseen places get one too.
 """
 
 from dataclasses import dataclass
@@ -12,62 +12,67 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import is_late
 from odograph.models.evaluation import Quality
-from odograph.operators.joins import lookup
-from odograph.runtime import materialize
+from odograph.operators.joins import Lookup
+from odograph.runtime import materialize_measured
 from odograph.sources.tables import load, save
 
-# Cells per degree, from coarse to fine: about 890 m and 220 m of latitude.
-GRIDS = (125, 500)
-# The estimate of the surrounding area weighs as much as this many of a cell's own events.
-AREA_WEIGHT_EVENTS = 2.0
+# An area spans about 890 m of latitude, and holds 16 cells.
+AREAS_PER_DEGREE = 125
+CELLS_PER_DEGREE = 500
+# The estimate of the surroundings weighs as much as this many of a place's own events.
+SURROUNDINGS_WEIGHT = 2.0
 
-_CELL = ["row", "column"]
-_WHOLE_FLEET = 0
 
+def _place(per_degree: int) -> Column:
+    north, east = (F.col(name).cast("double") * per_degree for name in ("latitude", "longitude"))
+    return F.struct(F.floor(north).alias("row"), F.floor(east).alias("column"))
 
-def _cell(cells_per_degree: Column | int) -> dict[str, Column]:
-    degrees = (F.col(name).cast("double") for name in ("latitude", "longitude"))
-    return {name: F.floor(value * cells_per_degree) for name, value in zip(_CELL, degrees)}
+
+def _late_share(counts: Column, surroundings: Column) -> Column:
+    late = F.zeroifnull(counts["late"]) + SURROUNDINGS_WEIGHT * surroundings
+    return late / (F.zeroifnull(counts["events"]) + SURROUNDINGS_WEIGHT)
 
 
 @dataclass(frozen=True)
 class SignalLossModel:
-    """`cells` counts `events` and `late_events` per grid and cell; grid 0 has one cell for all."""
+    """`areas` has the `counts` of all and of late events for each area, and for its `cells`.
+
+    `fleet_share` is None if there was no event to learn from; all predictions are then null.
+    """
 
-    cells: DataFrame
+    areas: DataFrame
+    fleet_share: float | None
 
     @classmethod
     def fit(cls, history: DataFrame) -> Self:
-        """Count the stored events in every grid."""
-        return cls(
-            materialize(
-                history.withColumn("is_late", is_late())
-                .withColumn("grid", F.explode(F.lit([_WHOLE_FLEET, *GRIDS])))
-                .withColumns(_cell(F.col("grid")))
-                .groupBy("grid", *_CELL)
-                .agg(F.count("*").alias("events"), F.count_if("is_late").alias("late_events"))
-            )
+        """Count the stored events by place."""
+        cells = history.groupBy(
+            _place(AREAS_PER_DEGREE).alias("area"), _place(CELLS_PER_DEGREE).alias("cell")
+        ).agg(F.count("*").alias("events"), F.count_if(is_late()).alias("late"))
+        totals = F.struct(F.sum("events").alias("events"), F.sum("late").alias("late"))
+        by_cell = F.map_from_entries(F.collect_list(F.struct("cell", F.struct("events", "late"))))
+        areas, fleet = materialize_measured(
+            cells.groupBy("area").agg(totals.alias("counts"), by_cell.alias("cells")),
+            share=F.sum("counts.late") / F.sum("counts.events"),
         )
+        return cls(areas, fleet["share"])
 
     def with_probability(self, events: DataFrame) -> DataFrame:
-        """Add `late_probability`, from the position alone; null only if nothing was learned."""
-        overall = self._grid(_WHOLE_FLEET).agg(F.sum("late_events") / F.sum("events")).scalar()
-        late = F.zeroifnull("late_events") + AREA_WEIGHT_EVENTS * F.col("late_probability")
-        refined = (late / (F.zeroifnull("events") + AREA_WEIGHT_EVENTS)).alias("late_probability")
-        scored = events.withColumn("late_probability", overall)
-        for grid in GRIDS:
-            in_cells = lookup(scored.withColumns(_cell(grid)), self._grid(grid), _CELL, "left")
-            scored = in_cells.select(*events.columns, refined)
-        return scored
+        """Add `late_probability`, from the position alone."""
+        in_area = _late_share(F.col("counts"), F.lit(self.fleet_share))
+        in_cell = _late_share(F.try_element_at("cells", _place(CELLS_PER_DEGREE)), in_area)
+        placed = events.withColumn("area", _place(AREAS_PER_DEGREE))
+        with_counts = Lookup(placed, self.areas, ["area"], is_stored=True).join("left")
+        return with_counts.select(*events.columns, in_cell.alias("late_probability"))
 
     def save(self, path: str, quality: Quality | None = None) -> None:
         """Write the model as a table, with its test quality, if measured, in constant columns."""
-        save(self.cells.select("*", *(quality.columns() if quality else ())), path)
+        share = F.lit(self.fleet_share).cast("double").alias("fleet_share")
+        save(self.areas.select("*", share, *(quality.columns() if quality else ())), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that `save` wrote."""
-        return cls(load(spark, path).select("grid", *_CELL, "events", "late_events"))
-
-    def _grid(self, grid: int) -> DataFrame:
-        return self.cells.where(F.col("grid") == grid).drop("grid")
+        rows = load(spark, path)
+        first = rows.select("fleet_share").first()
+        return cls(rows.select("area", "counts", "cells"), first.fleet_share if first else None)

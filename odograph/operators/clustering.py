@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.geo import AXES, cartesian_km, chord_km, km_between
 from odograph.operators.components import with_components
-from odograph.operators.joins import lookup
+from odograph.operators.joins import Lookup
 from odograph.operators.proximity import MARGIN_KM, cube_key, cube_keys_between
 from odograph.runtime import concurrently, materialize
 
@@ -43,7 +43,7 @@ def dbscan(
     pairs = materialize(_nearby_pairs(_boxes(members), reach_km))
     contacts, crowded_links = concurrently(
         points.sparkSession,
-        partial(_contacts, pairs.where("NOT a.is_crowded"), members, reach_km),
+        partial(_contacts, pairs, members, reach_km),
         partial(_crowded_links, pairs, members, reach_km, few_points),
     )
 
@@ -58,9 +58,8 @@ def dbscan(
     )
     links = core_contacts.select(*_ENDS).union(crowded_links)
     labels = _labels(with_components(core.toDF("unit"), links, "unit"), contacts)
-    return lookup(members, labels, ["unit"], "left").select(
-        *points.columns, F.coalesce("point_role", F.lit("noise")).alias("point_role"), "cluster_id"
-    )
+    labelled = Lookup(members, labels, ["unit"]).join("left").fillna({"point_role": "noise"})
+    return labelled.select(*points.columns, "point_role", "cluster_id")
 
 
 def _box_side_km(reach_km: float) -> float:
@@ -82,7 +81,8 @@ def _members(points: DataFrame, key: str, reach_km: float, min_points: int) -> D
     )
     unit = F.coalesce("least_key", key)
     return (
-        lookup(placed, crowded, ["cell"], "left")
+        Lookup(placed, crowded, ["cell"])
+        .join("left")
         .withColumns({"unit": unit, "box": unit, "is_crowded": F.isnotnull("least_key")})
         .drop("cell", "least_key", "size")
     )
@@ -128,14 +128,17 @@ def _nearby_pairs(boxes: DataFrame, reach_km: float) -> DataFrame:
     return _close_boxes(left.join(right, "cube"), reach_km)
 
 
-def _neighbouring_points(pairs: DataFrame, members: DataFrame, reach_km: float) -> DataFrame:
-    """The ends of a pair once for each two neighbours in its boxes; `a` must be the small box."""
-    positions = members.select("box", F.struct("latitude", "longitude", *AXES))
+def _points_in(boxes: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Each row of `boxes` with each point of its `box`, as the struct `name`."""
+    points = members.select("box", F.struct("latitude", "longitude", *AXES).alias(name))
+    return Lookup(points, boxes, ["box"]).join("inner")
+
+
+def _neighbours(probes: DataFrame, members: DataFrame, reach_km: float) -> DataFrame:
+    """A probe's ends, once for each neighbour that its point `p` has within the bounds `b`."""
+    in_reach = probes.where(_may_touch(("p", "p"), ("b.low", "b.high"), reach_km))
     return (
-        pairs.join(positions.toDF("box_a", "p"), F.col("a.box") == F.col("box_a"))
-        .where(_may_touch(("p", "p"), ("b.low", "b.high"), reach_km))
-        .select(*_ENDS, "p", "b.box")
-        .join(positions.toDF("box", "q"), "box")
+        _points_in(in_reach.select(*_ENDS, "p", "b.box"), members, "q")
         .where(_may_touch(("p", "p"), ("q", "q"), reach_km) & (km_between("p", "q") <= reach_km))
         .select(*_ENDS)
     )
@@ -143,7 +146,8 @@ def _neighbouring_points(pairs: DataFrame, members: DataFrame, reach_km: float)
 
 def _contacts(pairs: DataFrame, members: DataFrame, reach_km: float) -> DataFrame:
     """How many `points` of the unit `target` are neighbours of the single point `source`."""
-    neighbours = _neighbouring_points(pairs, members, reach_km)
+    probes = pairs.where("NOT a.is_crowded").withColumn("p", F.struct("a.sample.*", "a.low.*"))
+    neighbours = _neighbours(probes, members, reach_km)
     return materialize(neighbours.groupBy(*_ENDS).agg(F.count("*").alias("points")))
 
 
@@ -154,12 +158,12 @@ def _crowded_links(
     pairs = pairs.where("a.is_crowded AND b.is_crowded AND source < target")
     samples_touch = km_between("a.sample", "b.sample") <= reach_km
     is_small = F.least("a.size", "b.size") <= few_points
-    small_first = ["IF(a.size <= b.size, a, b) AS a", "IF(a.size <= b.size, b, a) AS b"]
+    by_size = ["IF(a.size <= b.size, a, b).box AS box", "IF(a.size <= b.size, b, a) AS b"]
     links = []
     for halvings in count(1):
         evident = pairs.where(samples_touch).select(*_ENDS)
-        small = pairs.where(~samples_touch & is_small).selectExpr(*_ENDS, *small_first)
-        compared = _neighbouring_points(small, members, reach_km)
+        small = pairs.where(~samples_touch & is_small).selectExpr(*_ENDS, *by_size)
+        compared = _neighbours(_points_in(small, members, "p"), members, reach_km)
         links.append(materialize(evident.union(compared).distinct()))
         unsettled = pairs.where(~is_small).join(links[-1], _ENDS, "left_anti")
         if halvings > _MAX_HALVINGS or unsettled.isEmpty():
@@ -174,7 +178,7 @@ def _halve(
     parents = pairs.selectExpr("a.box AS parent_a", "b.box AS parent_b")
     involved = parents.select(F.explode(F.array("parent_a", "parent_b")).alias("box"))
     halved = {"parent": F.col("box"), "box": _grid_index(reach_km, halvings).cast("string")}
-    members = materialize(members.join(involved, "box", "left_semi").withColumns(halved))
+    members = materialize(Lookup(members, involved, ["box"]).join("left_semi").withColumns(halved))
     halves = _boxes(members, also_by=["parent"])
     candidates = parents.join(halves.toDF("parent_a", "a"), "parent_a").join(
         halves.toDF("parent_b", "b"), "parent_b"
@@ -186,9 +190,9 @@ def _labels(core: DataFrame, contacts: DataFrame) -> DataFrame:
     """The role and cluster of each unit that is not noise, given the core units' components."""
     core = materialize(core)
     names = core.groupBy("component").agg(F.min("unit").alias("cluster_id"))
-    named = lookup(core, names, ["component"], "inner").select("unit", "cluster_id")
+    named = Lookup(core, names, ["component"]).join("inner").select("unit", "cluster_id")
     border = (
-        lookup(contacts, named.toDF("target", "cluster_id"), ["target"], "inner")
+        contacts.join(named.toDF("target", "cluster_id"), "target")
         .groupBy(F.col("source").alias("unit"))
         .agg(F.min("cluster_id").alias("cluster_id"))
         .join(core, "unit", "left_anti")

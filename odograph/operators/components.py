@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.operators.joins import lookup
+from odograph.operators.joins import join_nulls_equal
 from odograph.runtime import materialize_measured
 
 
@@ -51,7 +51,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    joined = lookup(rows, leaders.toDF(column, "_leader"), [column], "left")
+    # Null-safe keys make both sides shuffle afresh, so adaptive execution can split a hot node.
+    joined = join_nulls_equal(rows, leaders.toDF(column, "_leader"), [column], "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 

@@ -15,7 +15,7 @@ from odograph.functions.faults import is_off_globe
 from odograph.functions.geo import cartesian_km, haversine_km, map_cell
 from odograph.operators.clustering import dbscan
 from odograph.operators.components import with_components
-from odograph.operators.joins import lookup
+from odograph.operators.joins import Lookup
 from odograph.operators.proximity import within_km, within_reach
 from odograph.operators.quantiles import exact_median
 from odograph.operators.series import at_first_event, at_last_event, vehicle_series
@@ -93,15 +93,16 @@ def shadow_geofences(clusters: DataFrame, margin_km: float = CLUSTER_REACH_KM) -
         F.degrees(F.atan2(y, x)).alias("centre_lon"),
     )
     from_centre = haversine_km("centre_lat", "centre_lon", "latitude", "longitude")
-    radii = (
-        lookup(points, centres, ["cluster_id"], "inner")
-        .groupBy("cluster_id")
+    circles = (
+        Lookup(points, centres, ["cluster_id"])
+        .join("inner")
+        .groupBy(*centres.columns)
         .agg((F.max(from_centre) + margin_km).alias("radius_km"))
     )
     delays = exact_median(points, ["cluster_id"], "delay_seconds", "median").select(
         "cluster_id", (F.col("median").cast("double") / 60).alias("median_delay_minutes")
     )
-    return centres.join(radii, "cluster_id").join(delays, "cluster_id")
+    return circles.join(delays, "cluster_id")
 
 
 def with_nearest_geofence(
@@ -196,4 +197,4 @@ def blind_spot_regions(history: DataFrame, min_late: int = REGION_CELL_EVENTS) -
         F.count("*").alias("region_cells"),
         F.sum("late_events").alias("region_late_events"),
     )
-    return lookup(placed, regions, ["component"], "inner").drop("events", "cell", "component")
+    return Lookup(placed, regions, ["component"]).join("inner").drop("events", "cell", "component")

@@ -14,8 +14,8 @@ from odograph.functions.clock import (
 )
 from odograph.functions.geo import km_from
 from odograph.functions.status import is_speeding
-from odograph.operators.joins import range_join
 from odograph.operators.series import EVENT_ORDER, Series, at_first_event, vehicle_series
+from odograph.operators.time_joins import range_join
 from odograph.runtime import materialize
 from odograph.thresholds import BREAK_MINUTES, JUMP_KM, MAX_SPEED_KMH, OVERSPEED_KMH, STEP_MINUTES
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import date_of, exact_seconds, minutes, since_previous
-from odograph.operators.joins import lookup
+from odograph.operators.joins import Lookup
 from odograph.operators.quantiles import exact_median
 from odograph.operators.series import EVENT_ORDER, Series, vehicle_series
 from odograph.runtime import materialize
@@ -75,7 +75,8 @@ def stationary_fuel_drops(history: DataFrame, drop_pct: float = SUDDEN_DROP_PCT)
     )
     usual = spread.join(exact_median(standing, ["vehicle_id"], "fuel_drop", "median"), "vehicle_id")
     sudden = standing.where(F.col("fuel_drop") >= drop_pct)
-    return lookup(sudden, usual, ["vehicle_id"], "inner").select(
+    compared = Lookup(sudden, usual, ["vehicle_id"]).join("inner")
+    return compared.select(
         *standing.columns,
         F.col("median").cast("decimal(7,3)").alias("usual_drop"),
         ((drop - F.col("mean")) / F.col("deviation")).alias("z_score"),

@@ -1,64 +1,65 @@
-"""Joins that Spark has no direct form for: by null-safe key, as of a time, and by time range."""
+"""Joins and ranks by key that stay balanced when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from odograph.operators.series import Series
+from odograph.operators.series import oversized_keys
 from odograph.runtime import materialize_measured
 
 MAX_BROADCAST_SETTING = "spark.odograph.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 2**20
-# A range is matched with whole blocks of points, so it reads under two blocks it does not need.
-POINTS_PER_BLOCK = 128
 
-_BLOCKS_PER_ARRAY = 65_536
 _BYTES_PER_HASHED_ROW = 32
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join `rows`, which may have hot keys, to one row `per_key`. Null matches null.
-
-    Null-safe keys make both sides shuffle afresh, even next to an aggregation on the same keys.
-    That is the shape that adaptive execution needs to split a hot key over many tasks.
-    """
+def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null matches null, keeping the key columns of `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _fits_broadcast(spark: SparkSession, rows: int, value_bytes: int = 0) -> bool:
-    limit = int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    return rows * _BYTES_PER_HASHED_ROW + value_bytes <= limit
+class Lookup:
+    """Joins `rows`, which may have hot keys, to a side with few rows per key. Null matches null.
 
+    The side is written out first, unless it `is_stored` already, and broadcast if it is measured
+    as small. Otherwise a sample finds the hot keys, whose rows stay where they are and meet a
+    broadcast of just those keys; only the other rows are shuffled. Adaptive execution alone would
+    not do: it goes by compressed bytes, and copies of one row compress to almost nothing.
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute one side of a join ahead, and broadcast it only if it proves to be small.
-
-    Adaptive execution would find that out too, but only after shuffling the other side.
+    `rows` may be read several times, so it should be cheap to read.
     """
-    as_text = F.struct(*rows.columns).cast("string")
-    written, measured = materialize_measured(rows, bytes=F.sum(F.octet_length(as_text)))
-    is_small = _fits_broadcast(rows.sparkSession, measured["rows"], measured["bytes"] or 0)
-    return F.broadcast(written) if is_small else written
-
 
-def nth_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
-) -> DataFrame:
-    """The `n`th row of each key by `order`.
+    def __init__(
+        self, rows: DataFrame, side: DataFrame, keys: Sequence[str], is_stored: bool = False
+    ):
+        self._keys = keys
+        side, is_small = _measure(side, is_stored)
+        if is_small:
+            self._pairs = [(rows, F.broadcast(side))]
+        elif hot_keys := oversized_keys(rows, keys):
+            is_hot = F.xxhash64(*keys).isin(hot_keys)
+            hot_side = broadcast_if_small(side.where(is_hot))
+            self._pairs = [(rows.where(is_hot), hot_side), (rows.where(~is_hot), side)]
+        else:
+            self._pairs = [(rows, side)]
+
+    def join(self, how: str) -> DataFrame:
+        """The `inner`, `left`, `left_semi` or `left_anti` join. Key types must be equal."""
+        joined = [join_nulls_equal(rows, side, self._keys, how) for rows, side in self._pairs]
+        return reduce(DataFrame.union, joined)
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Compute one side of a join ahead, and broadcast it only if it proves to be small.
 
-    Spark applies the rank limit before the shuffle, so a key with millions of rows sends at most
-    `n` of them from each task.
+    Adaptive execution would find that out too, but only after shuffling the other side.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == n).drop("_rank")
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key, the first by `order`; unlike `dropDuplicates`, always the same one."""
-    return nth_per_key(rows, keys, order, 1)
+    side, is_small = _measure(side, is_stored=False)
+    return F.broadcast(side) if is_small else side
 
 
 def prefilter(
@@ -75,84 +76,33 @@ def prefilter(
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
-def as_of_join(
-    probes: DataFrame, points: DataFrame, key: str, at: str, time: str, tie: str
+def _measure(side: DataFrame, is_stored: bool) -> tuple[DataFrame, bool]:
+    """A join side as read from storage, and whether it is small enough to broadcast."""
+    size = F.zeroifnull(F.sum(F.octet_length(F.struct(*side.columns).cast("string"))))
+    if is_stored:
+        measured = side.agg(F.count("*").alias("rows"), size.alias("bytes")).first()
+    else:
+        side, measured = materialize_measured(side, bytes=size)
+    return side, _fits_broadcast(side.sparkSession, measured["rows"], measured["bytes"])
+
+
+def _fits_broadcast(spark: SparkSession, rows: int, value_bytes: int = 0) -> bool:
+    limit = int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return rows * _BYTES_PER_HASHED_ROW + value_bytes <= limit
+
+
+def nth_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
-    """Add to each probe the struct `point`: its key's last point with `time` not after `at`.
+    """The `n`th row of each key by `order`.
 
-    Ties go to the greatest `tie`. Probes and points are sorted into one series, so no probe is
-    compared with more than one point.
+    Spark applies the rank limit before the shuffle, so a key with millions of rows sends at most
+    `n` of them from each task.
     """
-    others = [name for name in points.columns if name not in (key, time, tie)]
-    point_rows = points.dropna(subset=[key, time]).select(
-        key,
-        F.col(time).alias("_at"),
-        F.lit(False).alias("_is_probe"),
-        F.xxhash64(tie).alias("_spread"),
-        F.struct(time, tie, *others).alias("_point"),
-    )
-    probe_rows = probes.withColumns(
-        {"_at": F.col(at), "_is_probe": F.lit(True), "_spread": F.xxhash64(*probes.columns)}
-    )
-    timeline = point_rows.unionByName(probe_rows, allowMissingColumns=True)
-    series = Series(timeline, [key], ["_at", "_is_probe", "_spread"])
-    matched = series.with_earlier_max("point", F.col("_point")).rows
-    return matched.where("_is_probe").select(*probes.columns, "point")
-
-
-def range_join(
-    ranges: DataFrame, points: DataFrame, key: str, bounds: tuple[str, str], time: str, tie: str
-) -> DataFrame:
-    """Pair each distinct range with its key's points whose `time` is within `bounds`, inclusive.
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == n).drop("_rank")
 
-    Returns the structs `range` and `point`, and `point_no`, which numbers a range's points from 1
-    by `time` and the unique `tie`.
 
-    Sorting the bounds in among the points turns each range into a span of point ranks, and spans
-    are joined to points by block of ranks. The work follows the size of the result, whether a
-    range covers a second or a century, and numbering needs no window per range.
-    """
-    start, end = bounds
-    point_rows = points.dropna(subset=[key, time]).select(
-        key,
-        F.col(time).alias("at"),
-        F.lit(0).alias("side"),
-        F.col(tie).alias("tie"),
-        F.struct(*points.columns).alias("point"),
-    )
-    bound_rows = ranges.where(F.isnotnull(key) & (F.col(start) <= F.col(end))).select(
-        key,
-        F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("at", "side"),
-        F.xxhash64(*ranges.columns).alias("spread"),
-        F.struct(*ranges.columns).alias("range"),
-    )
-    timeline = point_rows.unionByName(bound_rows, allowMissingColumns=True)
-    series = Series(timeline, [key], ["at", "side", "tie", "spread"])
-    is_point = F.col("side") == 0
-    ranked = series.with_running_total("rank", is_point.cast("int")).rows
-
-    spans = (
-        ranked.where(~is_point)
-        .groupBy(key, "range")
-        .agg((F.min("rank") + 1).alias("first_rank"), F.max("rank").alias("last_rank"))
-        .where("first_rank <= last_rank")
-    )
-    return (
-        ranked.where(is_point)
-        .select(key, _block_of("rank").alias("block"), "rank", "point")
-        .join(_by_block(spans), [key, "block"])
-        .where("rank BETWEEN first_rank AND last_rank")
-        .selectExpr("range", "point", "rank - first_rank + 1 AS point_no")
-    )
-
-
-def _block_of(rank: str) -> Column:
-    return F.expr(f"{rank} DIV {POINTS_PER_BLOCK}")
-
-
-def _by_block(spans: DataFrame) -> DataFrame:
-    """One row per span and `block` in it, exploded in two steps to keep each array small."""
-    first, last = _block_of("first_rank"), _block_of("last_rank")
-    chunks = F.sequence(first, last, F.lit(_BLOCKS_PER_ARRAY))
-    blocks = F.sequence("chunk", F.least(F.col("chunk") + (_BLOCKS_PER_ARRAY - 1), last))
-    return spans.withColumn("chunk", F.explode(chunks)).withColumn("block", F.explode(blocks))
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per key, the first by `order`; unlike `dropDuplicates`, always the same one."""
+    return nth_per_key(rows, keys, order, 1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odograph.operators.joins import broadcast_if_small, first_per_key, lookup, prefilter
+from odograph.operators.joins import Lookup, first_per_key, prefilter
 
 # New ids are handed out in this many interleaved sequences, which tasks number independently.
 _ID_SEQUENCES = 4096
@@ -24,15 +24,24 @@ def first_unseen(
     keys are only scanned, not shuffled.
     """
     taken = prefilter(stored.select(key), batch, key, batch_size)
-    repeated = broadcast_if_small(
+    repeated = (
         batch.select(key, F.lit(False).alias("is_stored"))
         .union(taken.withColumn("is_stored", F.lit(True)))
         .groupBy(key)
         .agg(F.count("*").alias("rows"), F.bool_or("is_stored").alias("is_stored"))
         .where("rows > 1")
     )
-    rivals = lookup(batch, repeated.where("NOT is_stored"), [key], "left_semi")
-    return lookup(batch, repeated, [key], "left_anti").union(first_per_key(rivals, [key], order))
+    by_key = Lookup(batch, repeated, [key])
+    rivals = by_key.join("inner").where("NOT is_stored").select(*batch.columns)
+    return by_key.join("left_anti").union(first_per_key(rivals, [key], order))
+
+
+def merge_originals(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row with the lowest `ingest_seq`, with `is_new` if only the batch has that row."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        batch.withColumn("is_new", F.lit(True))
+    )
+    return first_per_key(both, key, ["ingest_seq", "is_new"])
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, unique_by: str) -> DataFrame:

@@ -9,7 +9,7 @@ from odograph.functions.clock import date_of
 from odograph.functions.numbers import rounded_difference, rounded_max, rounded_mean
 from odograph.functions.status import has_low_fuel, is_speeding, operational_state
 from odograph.operators.enrichment import BATCH_ORDER
-from odograph.operators.joins import lookup
+from odograph.operators.joins import Lookup
 from odograph.operators.series import EVENT_ORDER
 from odograph.schemas import DAILY
 from odograph.thresholds import LOW_FUEL_PCT, OVERSPEED_KMH
@@ -23,7 +23,7 @@ def vehicle_days(events: DataFrame) -> DataFrame:
 def on_days(events: DataFrame, days: DataFrame) -> DataFrame:
     """The events that belong to one of the `vehicle_days` in `days`."""
     dated = events.withColumn("operational_date", date_of("event_time"))
-    return lookup(dated, days, DAILY.key, "left_semi").drop("operational_date")
+    return Lookup(dated, days, DAILY.key).join("left_semi").drop("operational_date")
 
 
 def daily_metrics(enriched: DataFrame, overspeed_kmh: float = OVERSPEED_KMH) -> DataFrame:

@@ -16,7 +16,7 @@ from odograph.functions.faults import (
 from odograph.functions.geo import map_cell
 from odograph.functions.numbers import finite_or_null, is_finite
 from odograph.operators.enrichment import BATCH_ORDER
-from odograph.operators.joins import broadcast_if_small, lookup
+from odograph.operators.joins import Lookup
 from odograph.operators.quantiles import exact_quantiles
 from odograph.operators.series import Series
 from odograph.schemas import COPY_KEY, EVENT_COLUMNS, SENSOR_COLUMNS
@@ -81,7 +81,7 @@ def _repeated_events(events: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def duplicate_rows(events: DataFrame, key: Sequence[str] = COPY_KEY) -> DataFrame:
     """Every copy of each repeated event, the first included, with the number of `copies`."""
-    return lookup(events, broadcast_if_small(_repeated_events(events, key)), key, "inner")
+    return Lookup(events, _repeated_events(events, key), key).join("inner")
 
 
 def future_events(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.geo import AXES, cartesian_km, km_from
+from odograph.operators.joins import Lookup
 
 # Added to every reach, so that floating-point error never hides a match behind a cube's face.
 MARGIN_KM = 1e-6
@@ -53,11 +54,14 @@ def _match(points: DataFrame, places: DataFrame, side: Column, sides: list[float
         F.struct(*places.columns).alias("place"),
         F.explode(cube_keys_between(low, high, grid)).alias("_cube"),
     )
-    return (
+    probes = (
         points.withColumns(in_space)
         .withColumn("_side", F.explode(F.lit(sides).cast("array<double>")))
         .withColumn("_cube", cube_key(position, grid))
-        .join(listed, "_cube")
+    )
+    return (
+        Lookup(probes, listed, ["_cube"])
+        .join("inner")
         .select(*points.columns, "place", km_from("place").alias("distance_km"))
         .where("distance_km <= place.reach_km")
     )

@@ -11,7 +11,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.operators.joins import lookup
 from odograph.operators.series import Series
 from odograph.runtime import materialize_measured
 
@@ -27,13 +26,11 @@ def order_statistics(
         rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("ties"))
     )
     series = Series(histogram, keys, [value], size=measured["rows"])
-    ranked = series.with_running_total("last_rank", F.col("ties")).rows
-    sizes = histogram.groupBy(*keys).agg(F.sum("ties").alias("n"))
+    ranked = series.with_running_total("last_rank", F.col("ties")).with_total("n", F.col("ties"))
     first_rank = F.col("last_rank") - F.col("ties") + 1
     holds = {name: rank.between(first_rank, F.col("last_rank")) for name, rank in ranks.items()}
     return (
-        lookup(ranked, sizes, keys, "inner")
-        .where(reduce(or_, holds.values()))
+        ranked.rows.where(reduce(or_, holds.values()))
         .groupBy(*keys)
         .agg(*(F.max(F.when(held, F.col(value))).alias(name) for name, held in holds.items()))
     )

@@ -17,7 +17,8 @@ from odograph.functions.clock import (
 )
 from odograph.functions.geo import map_cell
 from odograph.functions.status import alarm_status_details
-from odograph.operators.joins import as_of_join, prefilter, range_join
+from odograph.operators.joins import prefilter
+from odograph.operators.time_joins import as_of_join, range_join
 from odograph.thresholds import CELL_PLACES, LATE_MINUTES, OVERSPEED_KMH, TOP_ROWS
 
 _ROUTE_POINT = (

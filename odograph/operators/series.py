@@ -76,6 +76,13 @@ class Series:
         """Add the sum of a non-null `value` up to and including each row."""
         return self._with_running(name, value, F.sum, lambda a, b: a + F.zeroifnull(b), 0)
 
+    def with_total(self, name: str, value: Column) -> Self:
+        """Add the sum of `value` over each row's whole series."""
+        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = self._rows.withColumn(name, F.sum(value).over(self._window.rowsBetween(*whole)))
+        carried = F.sum("_summary").over(self._slices_in_order.rowsBetween(*whole))
+        return self._carry(rows, name, F.sum(value), carried, lambda a, b: F.coalesce(b, a))
+
     def with_earlier_max(self, name: str, value: Column) -> Self:
         """Add the greatest `value` among the rows strictly before each row."""
         return self._with_running(name, value, F.max, F.greatest, -1)
@@ -86,8 +93,6 @@ class Series:
 
     def _with_neighbour(self, name: str, value: Column, shift: Callable, edge: Callable) -> Self:
         rows = self._rows.withColumn(name, shift(value).over(self._window))
-        if not self._cut_keys:
-            return self._over(rows)
         carried = shift("_summary").over(self._slices_in_order)
         return self._carry(rows, name, edge(value, F.struct(*self._order)), carried, F.coalesce)
 
@@ -96,8 +101,6 @@ class Series:
     ) -> Self:
         frame = self._window.rowsBetween(Window.unboundedPreceding, last_row)
         rows = self._rows.withColumn(name, aggregate(value).over(frame))
-        if not self._cut_keys:
-            return self._over(rows)
         earlier_slices = self._slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = aggregate("_summary").over(earlier_slices)
         return self._carry(rows, name, aggregate(value), carried, merge)
@@ -106,6 +109,8 @@ class Series:
         self, rows: DataFrame, name: str, summary: Column, carried: Column, merge: Callable
     ) -> Self:
         """Merge into `name` what each slice inherits from the summaries of the other slices."""
+        if not self._cut_keys:
+            return self._over(rows)
         address = F.struct(*self._groups)
         per_slice = (
             self._rows.where(self._key_hash.isin(self._cut_keys))
@@ -138,6 +143,12 @@ def at_last_event(name: str) -> Column:
     return F.max_by(name, F.struct(*EVENT_ORDER))
 
 
+def oversized_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `xxhash64` of each key that a series would cut; there are at most `MAX_SLICES`."""
+    cuts = _find_cuts(rows, F.struct(F.xxhash64(*keys).alias("key_hash")), None)
+    return sorted({cut.key_hash for cut in cuts})
+
+
 def _rows_per_slice(spark: SparkSession, size: int) -> int:
     """A fraction of a shuffle partition, so that slices hash evenly over the tasks."""
     partitions = spark.conf.get(

@@ -21,7 +21,7 @@ from odograph.functions.faults import (
     is_sound,
     row_rules,
 )
-from odograph.operators.joins import broadcast_if_small, first_per_key, lookup, nth_per_key
+from odograph.operators.joins import Lookup, first_per_key, nth_per_key
 from odograph.schemas import COPY_KEY
 
 
@@ -32,7 +32,7 @@ def _duplicate_rule(is_copy: Column) -> Rule:
 def all_rejections(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """One row for each row and each rule that it fails."""
     complete = ~is_incomplete()
-    repeated = broadcast_if_small(
+    repeated = (
         events.where(complete)
         .groupBy(*COPY_KEY)
         .agg(F.min("ingest_seq").alias("original_seq"), F.count("*").alias("copies"))
@@ -41,7 +41,8 @@ def all_rejections(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataF
     is_copy = complete & (F.col("ingest_seq") > F.col("original_seq"))
     rules = [*row_rules(), _duplicate_rule(is_copy), *extra_rules]
     return (
-        lookup(events, repeated, COPY_KEY, "left")
+        Lookup(events, repeated, COPY_KEY)
+        .join("left")
         .withColumn("failure", F.explode(F.array(*map(failure, rules))))
         .where("failure IS NOT NULL")
         .select("ingest_seq", "tracking_id", "failure.*")
@@ -50,7 +51,7 @@ def all_rejections(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataF
 
 def _rejected_ids(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """The ids with a failing row, found by aggregating only the key columns."""
-    return broadcast_if_small(
+    return (
         events.groupBy(*COPY_KEY)
         .agg(F.count("*").alias("copies"), F.bool_and(is_sound(extra_rules)).alias("passes"))
         .where("copies > 1 OR NOT passes")
@@ -73,14 +74,13 @@ def _one_row_per_id(rejected: DataFrame, extra_rules: Sequence[Rule]) -> DataFra
 
 def validate(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> tuple[DataFrame, DataFrame]:
     """`clean_events` and `quarantine_rejects`, finding the rejected ids only once."""
-    ids = _rejected_ids(events, extra_rules)
-    rejected = lookup(events, ids, ["tracking_id"], "left_semi")
-    return lookup(events, ids, ["tracking_id"], "left_anti"), _one_row_per_id(rejected, extra_rules)
+    by_id = Lookup(events, _rejected_ids(events, extra_rules), ["tracking_id"])
+    return by_id.join("left_anti"), _one_row_per_id(by_id.join("left_semi"), extra_rules)
 
 
 def clean_events(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """The events whose id no rule rejects."""
-    return lookup(events, _rejected_ids(events, extra_rules), ["tracking_id"], "left_anti")
+    return Lookup(events, _rejected_ids(events, extra_rules), ["tracking_id"]).join("left_anti")
 
 
 def quarantine_rejects(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
@@ -101,8 +101,8 @@ def first_sound_copies(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> D
 def clean_events_keep_first(events: DataFrame) -> DataFrame:
     """`first_sound_copies`, with `is_recovered` on the rows that rejection by id would lose."""
     rejected = _rejected_ids(events).withColumn("is_recovered", F.lit(True))
-    kept = lookup(first_sound_copies(events), rejected, ["tracking_id"], "left")
-    return kept.fillna({"is_recovered": False})
+    marked = Lookup(events, rejected, ["tracking_id"]).join("left")
+    return first_sound_copies(marked).fillna({"is_recovered": False})
 
 
 def error_distribution(events: DataFrame, batch: str = "file_date") -> DataFrame:

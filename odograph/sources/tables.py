@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import date_of
-from odograph.operators.joins import broadcast_if_small, lookup
+from odograph.operators.joins import broadcast_if_small, join_nulls_equal
 from odograph.runtime import concurrently, no_rows
 from odograph.schemas import Layout, ddl
 from odograph.sources.files import Folder
@@ -139,9 +139,9 @@ class Table:
         keys, touched = outdated.columns, []
         if searched := self.parts(dates):
             outdated = broadcast_if_small(outdated)
-            matches = lookup(self.scan(searched), outdated, keys, "left_semi")
+            matches = join_nulls_equal(self.scan(searched), outdated, keys, "left_semi")
             touched = [row[0] for row in matches.select(self._part_name()).distinct().collect()]
-        kept = lookup(self.scan(touched), outdated, keys, "left_anti")
+        kept = join_nulls_equal(self.scan(touched), outdated, keys, "left_anti")
         return self.stage(kept.selectExpr(*self.types).union(rows.selectExpr(*self.types)), touched)
 
     def commit(self, change: Change, write_id: WriteId | None = None) -> None:

@@ -8,6 +8,7 @@ from odograph.functions.faults import is_sound
 from odograph.functions.status import has_low_fuel, is_speeding
 from odograph.operators.coverage import blind_spot_warnings, known_blind_spots
 from odograph.operators.fuel import is_standing_step, with_fuel_step
+from odograph.operators.merge import merge_originals
 from odograph.operators.metrics import on_days, vehicle_days
 from odograph.operators.series import Series
 from odograph.runtime import materialize, materialize_measured
@@ -135,17 +136,6 @@ class FuelTheftAlerts(StreamJob):
         return readings.select(*(F.col(name).cast(kind) for name, kind in _READING_TYPES.items()))
 
     def apply(self, batch: MicroBatch) -> None:
-        batch.write(
-            {
-                self.readings: lambda table: table.stage(batch.rows),
-                self.alerts: lambda table: self._stage_alerts(table, batch),
-            }
-        )
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _stage_alerts(self, alerts: Table, batch: MicroBatch) -> Change:
         time, step = F.col("event_time"), minutes(STEP_MINUTES)
         reach = batch.rows.withColumn("event_time", F.explode(F.array(time, time + step)))
         day, day_before = F.col("operational_date"), F.date_sub("operational_date", 1)
@@ -154,23 +144,31 @@ class FuelTheftAlerts(StreamJob):
             dates=F.collect_set(date_label(day)),
             dates_before=F.collect_set(date_label(day_before)),
         )
+        dates = measured["dates"]
         needed = redone.withColumn("operational_date", F.explode(F.array(day, day_before)))
-        logged = on_days(self.readings.read(measured["dates"] + measured["dates_before"]), needed)
-        # After a stop the log may hold the batch already; its rows then drop out as copies.
-        drops = _sudden_drops(logged.unionByName(batch.rows))
-        outdated = on_days(alerts.read(measured["dates"]), redone).select("ingest_seq")
-        return alerts.stage_update(on_days(drops, redone), outdated, measured["dates"])
+        logged = on_days(self.readings.read(dates + measured["dates_before"]), needed)
+        readings = materialize(merge_originals(logged, batch.rows, ["vehicle_id", "event_time"]))
+
+        def stage_alerts(table: Table) -> Change:
+            current = on_days(materialize(_sudden_drops(readings)), redone)
+            outdated = on_days(table.read(dates), redone).select("ingest_seq")
+            return table.stage_update(current, outdated, dates)
+
+        batch.write(
+            {
+                self.readings: lambda table: table.stage(readings.where("is_new")),
+                self.alerts: stage_alerts,
+            }
+        )
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
 
 
 def _sudden_drops(readings: DataFrame) -> DataFrame:
-    first_per_time = (
-        Series(readings, ["vehicle_id"], ["event_time", "ingest_seq"])
-        .with_previous("event_time", name="before")
-        .where("event_time IS DISTINCT FROM before.event_time")
-    )
     return (
-        with_fuel_step(first_per_time)
+        with_fuel_step(Series(readings, ["vehicle_id"], ["event_time"]))
         .where(is_standing_step() & (F.col("fuel_drop") >= SUDDEN_DROP_PCT))
         .withColumn("previous_time", F.col("previous.event_time"))
-        .withColumn("fuel_drop", F.col("fuel_drop").cast(THEFT_ALERT_TYPES["fuel_drop"]))
+        .select(*(F.col(name).cast(kind) for name, kind in THEFT_ALERT_TYPES.items()))
     )

@@ -7,10 +7,10 @@ from odograph.functions.clock import date_of
 from odograph.functions.faults import is_sound
 from odograph.functions.geo import km_between, km_from
 from odograph.functions.status import is_speeding
-from odograph.operators.joins import first_per_key
+from odograph.operators.merge import merge_originals
 from odograph.operators.metrics import on_days, vehicle_days
 from odograph.operators.series import Series
-from odograph.runtime import materialize_measured
+from odograph.runtime import materialize, materialize_measured
 from odograph.schemas import BY_EVENT_DATE, BY_OPERATIONAL_DATE, COPY_KEY, DAILY, FEED_TYPES
 from odograph.sources.tables import Change, Table, date_label
 from odograph.streaming.job import MicroBatch, StreamJob
@@ -49,34 +49,34 @@ class LiveDailyMetrics(StreamJob):
         return stream.where(is_sound()).select(*_POINT_COLUMNS)
 
     def apply(self, batch: MicroBatch) -> None:
+        touched = vehicle_days(batch.rows)
+        logged = on_days(self.points.read(batch.dates), touched)
+        points = materialize(merge_originals(logged, batch.rows, COPY_KEY))
         batch.write(
             {
-                self.points: lambda table: table.stage(batch.rows),
-                self.days: lambda table: self._stage_days(table, batch),
+                self.points: lambda table: table.stage(points.where("is_new")),
+                self.days: lambda table: _stage_days(table, _summarise(points), touched),
             }
         )
 
     def result(self) -> DataFrame:
         return self.days.read().select(*METRIC_TYPES)
 
-    def _stage_days(self, days: Table, batch: MicroBatch) -> Change:
-        # After a stop the log may hold the batch already; its rows then drop out as copies.
-        logged = on_days(self.points.read(batch.dates), vehicle_days(batch.rows))
-        changed, measured = materialize_measured(
-            _link_days(_summarise(logged.unionByName(batch.rows)), days.read(), batch.rows),
-            dates=F.collect_set(date_label("operational_date")),
-        )
-        return days.stage_update(changed, changed.select(*DAILY.key), measured["dates"])
+
+def _stage_days(days: Table, fresh: DataFrame, touched: DataFrame) -> Change:
+    changed, measured = materialize_measured(
+        _link_days(fresh, days.read(), touched), dates=F.collect_set(date_label("operational_date"))
+    )
+    return days.stage_update(changed, changed.select(*DAILY.key), measured["dates"])
 
 
 def _summarise(points: DataFrame) -> DataFrame:
     """The metrics of whole vehicle-days, as far as they do not depend on other days."""
     dated = points.withColumn("operational_date", date_of("event_time"))
-    originals = first_per_key(dated, COPY_KEY, ["ingest_seq"])
     place, position = F.struct(*_ORDER), F.struct("latitude", "longitude")
     fuel_use = F.min_by("fuel_level", place) - F.max_by("fuel_level", place)
     return (
-        Series(originals, DAILY.key, _ORDER, like=dated)
+        Series(dated, DAILY.key, _ORDER)
         .with_previous("latitude", "longitude")
         .rows.groupBy(*DAILY.key)
         .agg(
@@ -92,9 +92,8 @@ def _summarise(points: DataFrame) -> DataFrame:
     )
 
 
-def _link_days(fresh: DataFrame, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _link_days(fresh: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
     """The `fresh` days and those whose total they alter, with the way from the day before added."""
-    touched = vehicle_days(arrived)
     other_days = stored.join(touched, "vehicle_id", "left_semi").join(
         touched, list(DAILY.key), "left_anti"
     )

@@ -13,7 +13,7 @@ from odograph.models.normal_fuel import FuelModel, step_km
 from odograph.models.signal_loss import SignalLossModel
 from odograph.operators.constraints import refusal
 from odograph.operators.fuel import with_fuel_step
-from odograph.operators.joins import lookup
+from odograph.operators.joins import Lookup
 from odograph.operators.merge import first_unseen
 from odograph.operators.metrics import fleet_state
 from odograph.operators.series import Series
@@ -85,7 +85,7 @@ class RiskScoring(StreamJob):
             "vehicle_id", "event_time", "latitude", "longitude", "fuel_level"
         )
         series = Series(events.unionByName(known, allowMissingColumns=True), ["vehicle_id"], _ORDER)
-        steps = (
+        steps = materialize(
             with_fuel_step(series, "latitude", "longitude")
             .where("message_id IS NOT NULL")
             .withColumn("distance_diff_km", km_from("previous"))
@@ -119,7 +119,8 @@ def _stage_states(fleet: Table, scored: DataFrame) -> Change:
     age_hours = F.greatest(exact_seconds(elapsed("event_time", "state_time")), F.lit(0.0)) / 3600
     faded = F.col("risk_score") * F.pow(F.lit(0.5), age_hours / HALF_LIFE_HOURS)
     risks = (
-        lookup(stored.select(*risk).union(scored.select(*risk)), state_times, FLEET.key, "inner")
+        Lookup(stored.select(*risk).union(scored.select(*risk)), state_times, FLEET.key)
+        .join("inner")
         .groupBy("vehicle_id")
         .agg(F.max(faded).alias("risk_score"))
     )

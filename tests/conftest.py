@@ -59,7 +59,7 @@ def as_if_large(configure):
     configure(
         {
             MIN_SLICE_ROWS_SETTING: 5,
-            MAX_BROADCAST_SETTING: -1,
+            MAX_BROADCAST_SETTING: 500,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )

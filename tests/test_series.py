@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from odograph.operators import joins
 from odograph.operators.quantiles import exact_median, exact_quantiles
 from odograph.operators.series import MIN_SLICE_ROWS_SETTING, Series
+from odograph.operators.time_joins import range_join
 from tests.comparison import assert_same_rows, plan_of
 from tests.samples import frame
 
@@ -97,7 +98,7 @@ def test_range_join_numbers_the_points_of_each_range(spark, rows):
         for number, (low, high) in enumerate(bounds)
     ]
     spans = frame(spark, ranges, {"key": "string", "number": "int", "low": "int", "high": "int"})
-    pairs = joins.range_join(spans, frame(spark, rows, TYPES), "key", ("low", "high"), "time", "id")
+    pairs = range_join(spans, frame(spark, rows, TYPES), "key", ("low", "high"), "time", "id")
     known = [row for series in in_series(rows) for row in series if row["time"] is not None]
     expected = [
         (r["number"], point["id"], position)
@@ -110,19 +111,21 @@ def test_range_join_numbers_the_points_of_each_range(spark, rows):
     assert_same_rows(pairs.select("range.number", "point.id", "point_no").collect(), expected)
 
 
-def test_lookup_splits_a_hot_key_even_between_aggregations(spark, as_if_large, configure):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-        }
-    )
-    data = spark.range(0, 20_000, numPartitions=8).selectExpr("IF(id % 5 > 0, 0, id) AS key", "id")
-    per_key = data.groupBy("key").agg(F.min("id").alias("least"))
-    result = joins.lookup(data, per_key, ["key"], "left").groupBy("key").max("id", "least")
-    result.collect()
-    assert "skew=true" in plan_of(result)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_is_a_join_in_which_null_matches_null(spark, rows, how):
+    data = frame(spark, rows, TYPES)
+    side = data.where("value = 3 AND time IS NULL").groupBy("key", "time").count()
+    expected = joins.join_nulls_equal(data, side, ["key", "time"], how).collect()
+    assert_same_rows(joins.Lookup(data, side, ["key", "time"]).join(how).collect(), expected)
+
+
+def test_a_lookup_does_not_gather_copies_of_one_row(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    data = spark.range(0, 30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = joins.Lookup(data, data.groupBy("key").count(), ["key"]).join("inner")
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000
+    assert max(per_task) < 30_000 / 8
 
 
 def test_only_a_side_that_is_measured_as_small_is_broadcast(spark, as_if_large, configure):
