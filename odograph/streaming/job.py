@@ -5,6 +5,7 @@ aggregates live in Spark's state store. Whatever grows with the events lives in
 of which a micro-batch reads and rewrites only the dates that it touches.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -18,6 +19,9 @@ from odograph.runtime import materialize_measured, scratch_scope
 from odograph.schemas import Layout
 from odograph.sources.tables import Change, Table, WriteId, date_label, write_once
 
+# PySpark sets up its callbacks on the first `foreachBatch`, and that is not thread-safe.
+_callback_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -59,7 +63,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Run on `stream` in the background, with the arguments of `DataStreamWriter.trigger`."""
-        writer = self.transform(stream).writeStream.foreachBatch(self._on_batch)
+        writer = self.transform(stream).writeStream
+        with _callback_lock:
+            writer = writer.foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         checkpoint = f"{self.location}/checkpoint"

@@ -11,6 +11,13 @@ from odograph.session import build_session
 from odograph.sources.database import URL_VARIABLE
 from tests import hostile
 
+# With these, small data takes the paths of large data: series are sliced and joins shuffle.
+LARGE_DATA_SETTINGS = {
+    MIN_SLICE_ROWS_SETTING: 5,
+    MAX_BROADCAST_SETTING: 500,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,14 +62,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the paths of large data: series are sliced and joins shuffle."""
-    configure(
-        {
-            MIN_SLICE_ROWS_SETTING: 5,
-            MAX_BROADCAST_SETTING: 500,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(LARGE_DATA_SETTINGS)
 
 
 @pytest.fixture(scope="session")

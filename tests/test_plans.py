@@ -8,6 +8,7 @@ from odograph.plans import reports
 from odograph.plans.catalog import JOBS
 from tests import hostile
 from tests.comparison import plan_of
+from tests.sweeps import check_selected_jobs
 
 ROWS_FOR_EMPTY_TABLES = {
     "anomaly_counts": 8,
@@ -23,15 +24,20 @@ ROWS_FOR_EMPTY_TABLES = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return hostile.write_dataset(tmp_path_factory.mktemp("empty"), {})
+def runs_on_empty_tables(request, spark, tmp_path_factory):
+    folder = hostile.write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+    def check(name):
+        result = JOBS[name](spark, folder)
+        assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop", plan_of(result))
+        assert len(result.collect()) == ROWS_FOR_EMPTY_TABLES.get(name, 0)
+
+    yield from check_selected_jobs(request, check)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_jobs_take_empty_tables_and_use_no_udf_or_cross_join(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop", plan_of(result))
-    assert len(result.collect()) == ROWS_FOR_EMPTY_TABLES.get(name, 0)
+def test_jobs_take_empty_tables_and_use_no_udf_or_cross_join(runs_on_empty_tables, name):
+    runs_on_empty_tables[name].result()
 
 
 def test_report_filters_and_columns_reach_the_scan(spark, small_dir):
