@@ -18,7 +18,7 @@ from odograph.operators.metrics import fleet_state, on_days, stored_daily_metric
 from odograph.operators.series import EVENT_ORDER
 from odograph.runtime import concurrently, materialize, materialize_measured
 from odograph.schemas import DAILY, STORED_TABLES, Layout, TableSpec
-from odograph.sources.tables import Table, date_label, part_date
+from odograph.sources.tables import Table, date_label, distinct_dates, part_date
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -83,7 +83,7 @@ def history_by_date(history: Table) -> DataFrame:
 def repair_segments(history: Table) -> DataFrame:
     """Apply `segment_repairs` to the table, rewriting only their dates, and return them."""
     repairs, measured = materialize_measured(
-        segment_repairs(history.read()), dates=F.collect_set(date_label("event_time"))
+        segment_repairs(history.read()), dates=distinct_dates("event_time")
     )
     if dates := measured["dates"]:
         repaired = apply_repairs(history.read(dates), repairs)

@@ -20,7 +20,7 @@ from odograph.operators.merge import first_unseen, is_newer, upsert, with_new_id
 from odograph.operators.metrics import fleet_state
 from odograph.runtime import materialize_measured
 from odograph.schemas import DAILY, EVENT_COLUMNS, FLEET, HISTORY, QUARANTINE, TableSpec
-from odograph.sources.tables import Change, Table, date_label
+from odograph.sources.tables import Change, Table, distinct_dates
 
 # Which of several batch rows with one id, in either case, goes into history.
 _HISTORY_PRECEDENCE = ("vehicle_id", "event_time", "id_as_sent", "ingest_seq")
@@ -65,7 +65,7 @@ def check(rows: DataFrame, spec: TableSpec, **aggregates: Column) -> Checked:
 
 def check_daily(metrics: DataFrame) -> Checked:
     """`check` daily metrics, noting their dates for `stage_daily`."""
-    return check(metrics, DAILY, dates=F.collect_set(date_label("operational_date")))
+    return check(metrics, DAILY, dates=distinct_dates("operational_date"))
 
 
 def stage_set_aside(table: Table, batches: Sequence[Checked], load_time: datetime) -> Change:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from odograph.operators.series import oversized_keys
+from odograph.operators.skew import find_cuts, is_hot
 from odograph.runtime import materialize_measured
 
 MAX_BROADCAST_SETTING = "spark.odograph.maxBroadcastBytes"
@@ -40,10 +40,10 @@ class Lookup:
         side, is_small = _measure(side, is_stored)
         if is_small:
             self._pairs = [(rows, F.broadcast(side))]
-        elif hot_keys := oversized_keys(rows, keys):
-            is_hot = F.xxhash64(*keys).isin(hot_keys)
-            hot_side = broadcast_if_small(side.where(is_hot))
-            self._pairs = [(rows.where(is_hot), hot_side), (rows.where(~is_hot), side)]
+        elif cuts := find_cuts(rows, keys):
+            hot = is_hot(keys, cuts)
+            hot_side = broadcast_if_small(side.where(hot))
+            self._pairs = [(rows.where(hot), hot_side), (rows.where(~hot), side)]
         else:
             self._pairs = [(rows, side)]
 

@@ -1,7 +1,6 @@
 """Explore a raw feed before validation: its shape, its statistics and its anomalies."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ from odograph.operators.enrichment import BATCH_ORDER
 from odograph.operators.joins import Lookup
 from odograph.operators.quantiles import exact_quantiles
 from odograph.operators.series import Series
-from odograph.schemas import COPY_KEY, EVENT_COLUMNS, SENSOR_COLUMNS
-from odograph.thresholds import CELL_PLACES, LATE_MINUTES, MAX_SPEED_KMH, TOP_ROWS
+from odograph.schemas import COPY_KEY, SENSOR_COLUMNS
+from odograph.thresholds import CELL_PLACES, LATE_MINUTES, MAX_SPEED_KMH
 
 PREVIEW_ROWS = 5
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
@@ -152,52 +151,6 @@ def odometer_resets(events: DataFrame) -> DataFrame:
     )
 
 
-def _measures(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    """One aggregation over `rows`, as one row of `measure` and `total` per aggregate."""
-    wide = rows.agg(*(total.alias(name) for name, total in totals.items()))
-    return wide.unpivot([], list(totals), "measure", "total")
-
-
-def anomaly_counts(events: DataFrame, also: Mapping[str, Column] | None = None) -> DataFrame:
-    """The number of rows in each anomaly list. Aggregates in `also` share the first scan."""
-    single_row_checks = {
-        **(also or {}),
-        "future_events": F.count_if(is_from_future()),
-        "invalid_coordinates": F.count_if(is_off_globe()),
-        "impossible_speeds": F.count_if(has_impossible_speed()),
-        "late_events": F.count_if(is_late()),
-    }
-    copies = {"duplicate_rows": F.zeroifnull(F.sum("copies"))}
-    parts = [
-        _measures(events, single_row_checks),
-        _measures(_repeated_events(events, COPY_KEY), copies),
-        _measures(weak_coverage_zones(events), {"weak_coverage_zones": F.count("*")}),
-        _measures(driver_changes_raw(events), {"driver_changes_raw": F.count("*")}),
-        _measures(odometer_resets(events), {"odometer_resets": F.count("*")}),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def feed_totals(events: DataFrame) -> DataFrame:
-    """`anomaly_counts`, with the feed's shape and its nulls per column."""
-    shape = {"rows": F.count("*"), "columns": F.lit(len(EVENT_COLUMNS))}
-    nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in EVENT_COLUMNS}
-    return anomaly_counts(events, also={**shape, **nulls})
-
-
-# The first rows of each anomaly list, or the top ten where the list is a ranking.
-ANOMALY_PREVIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "duplicate_rows": lambda events: preview(duplicate_rows(events)),
-    "future_events": lambda events: preview(future_events(events)),
-    "invalid_coordinates": lambda events: preview(invalid_coordinates(events)),
-    "impossible_speeds": lambda events: preview(impossible_speeds(events)),
-    "late_events": lambda events: late_events(events).limit(TOP_ROWS),
-    "weak_coverage_zones": lambda events: weak_coverage_zones(events).limit(TOP_ROWS),
-    "driver_changes_raw": lambda events: driver_changes_raw(events).limit(PREVIEW_ROWS),
-    "odometer_resets": lambda events: preview(odometer_resets(events)),
-}
-
-
 def tracker_health(events: DataFrame) -> DataFrame:
     """Each vehicle's counts of faulty, late, repeated and out-of-order rows."""
     known = events.where("vehicle_id IS NOT NULL")

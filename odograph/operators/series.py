@@ -1,28 +1,19 @@
 """Window functions over ordered series that stay balanced when one series is huge.
 
 A plain window sorts each key in one task, which fails when a vehicle sends a third of all
-events. `Series` samples its input and cuts every oversized key into slices of the full sort
-order, so even a stuck clock or a flood of empty frames is split. Windows run per slice, and one
-summary row per slice carries the result across the cuts. The sample only decides the balance,
-never the result. Without oversized keys the plan is a single plain window.
+events. `Series` cuts every such key into slices of the full sort order, so even a stuck clock or a
+flood of empty frames is split. Windows run per slice, and one summary row per slice carries the
+result across the cuts. Without hot keys the plan is a single plain window.
 """
 
 import copy
-from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import EXACT_JSON_TIMES
-
-MIN_SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
-MIN_SLICE_ROWS = 10_000
-SLICES_PER_PARTITION = 4
-# These two bound the sample, the list of cuts and the broadcast summaries at any input size.
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 20
+from odograph.operators.skew import find_cuts, is_hot, with_slice
 
 # The order of a vehicle's stored events.
 EVENT_ORDER = ("event_time", "tracking_id")
@@ -45,12 +36,10 @@ class Series:
         size: int | None = None,
     ):
         self._rows, self._order, self._groups = rows, list(order), list(keys)
-        self._key_hash = F.xxhash64(*keys)
-        place = F.struct(self._key_hash.alias("key_hash"), *order)
-        cuts = _find_cuts(rows if like is None else like, place, size)
-        self._cut_keys = sorted({cut.key_hash for cut in cuts})
+        cuts = find_cuts(rows if like is None else like, keys, order, size)
+        self._is_hot = is_hot(keys, cuts) if cuts else None
         if cuts:
-            self._rows = _with_slice(rows, place, cuts)
+            self._rows = with_slice(rows, "_slice", keys, order, cuts)
             self._groups.append("_slice")
         self._window = Window.partitionBy(*self._groups).orderBy(*order)
         self._slices_in_order = Window.partitionBy(*keys).orderBy("_slice")
@@ -109,15 +98,16 @@ class Series:
         self, rows: DataFrame, name: str, summary: Column, carried: Column, merge: Callable
     ) -> Self:
         """Merge into `name` what each slice inherits from the summaries of the other slices."""
-        if not self._cut_keys:
+        if self._is_hot is None:
             return self._over(rows)
         address = F.struct(*self._groups)
         per_slice = (
-            self._rows.where(self._key_hash.isin(self._cut_keys))
+            self._rows.where(self._is_hot)
             .groupBy(*self._groups)
             .agg(summary.alias("_summary"))
             .select(address.alias("_address"), carried.alias("_carried"))
         )
+        # `skew.MAX_SLICES` bounds the number of slices, whatever the size of the input.
         joined = rows.join(F.broadcast(per_slice), address == F.col("_address"), "left")
         merged = joined.withColumn(name, merge(F.col(name), F.col("_carried")))
         return self._over(merged.drop("_address", "_carried"))
@@ -141,53 +131,3 @@ def at_first_event(name: str) -> Column:
 def at_last_event(name: str) -> Column:
     """Aggregate: a column's value, null included, at the group's latest stored event."""
     return F.max_by(name, F.struct(*EVENT_ORDER))
-
-
-def oversized_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of each key that a series would cut; there are at most `MAX_SLICES`."""
-    cuts = _find_cuts(rows, F.struct(F.xxhash64(*keys).alias("key_hash")), None)
-    return sorted({cut.key_hash for cut in cuts})
-
-
-def _rows_per_slice(spark: SparkSession, size: int) -> int:
-    """A fraction of a shuffle partition, so that slices hash evenly over the tasks."""
-    partitions = spark.conf.get(
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
-    ) or spark.conf.get("spark.sql.shuffle.partitions")
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(smallest, size // min(SLICES_PER_PARTITION * int(partitions), MAX_SLICES))
-
-
-def _find_cuts(rows: DataFrame, place: Column, size: int | None) -> list[Row]:
-    """The sorted places at which to cut oversized keys, each as its `key_hash` and as `json`."""
-    size = rows.count() if size is None else size
-    slice_rows = _rows_per_slice(rows.sparkSession, size)
-    if size <= 2 * slice_rows:
-        return []
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    marks = (
-        rows.select(place.alias("place"))
-        .sample(stride / slice_rows, seed=0)
-        .orderBy("place")
-        .limit(2 * stride * (size // slice_rows + 1))
-        .select("place.key_hash", F.to_json("place", EXACT_JSON_TIMES).alias("json"))
-        .collect()[::stride]
-    )
-    # The marks lie a slice apart, so a key that two of them fall on fills at least one slice.
-    marks_per_key = Counter(mark.key_hash for mark in marks)
-    return [mark for mark in marks if marks_per_key[mark.key_hash] > 1]
-
-
-def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[Row]) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before the row's place, by binary search."""
-    rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
-    sorted_cuts = F.from_json(
-        F.lit(f"[{','.join(cut.json for cut in cuts)}]"),
-        f"array<{rows.schema['_place'].dataType.simpleString()}>",
-        EXACT_JSON_TIMES,
-    )
-    # One projection per step stays in generated code, which a loop in `aggregate` would leave.
-    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        is_past = F.get(sorted_cuts, F.col("_slice") + (step - 1)) <= F.col("_place")
-        rows = rows.withColumn("_slice", F.col("_slice") + F.when(is_past, step).otherwise(0))
-    return rows.drop("_place")

@@ -1,11 +1,10 @@
 """Explore the raw feed and the depots' CSV files before anything is loaded."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from odograph.operators import estimates, parsing, profiling
-from odograph.runtime import concurrently, temporary_location
+from odograph.operators.feed_summary import count_anomalies, profile_feed
+from odograph.runtime import temporary_location
 from odograph.schemas import EVENT_COLUMNS
 from odograph.sources.dataset import Dataset
 from odograph.sources.tables import save
@@ -15,18 +14,7 @@ def feed_profile(spark: SparkSession, data_dir: str, location: str | None = None
     """Write the feed's columns, statistics and previews; return its size and anomaly counts."""
     location = location or temporary_location(spark)
     events = Dataset(spark, data_dir).events()
-    parts = {
-        "columns": lambda: profiling.describe_columns(events.select(*EVENT_COLUMNS)),
-        "sensor_statistics": lambda: profiling.sensor_statistics(events),
-        "first_rows": lambda: profiling.preview(events),
-        **{name: partial(preview, events) for name, preview in profiling.ANOMALY_PREVIEWS.items()},
-    }
-
-    def write(name: str) -> None:
-        save(parts[name](), f"{location}/feed_profile/{name}")
-
-    concurrently(spark, *(partial(write, name) for name in parts))
-    return profiling.feed_totals(events)
+    return profile_feed(events, lambda name, rows: save(rows, f"{location}/feed_profile/{name}"))
 
 
 def feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +39,7 @@ def approx_sensor_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each kind of anomaly, without writing the previews of `feed_profile`."""
-    return profiling.anomaly_counts(Dataset(spark, data_dir).events())
+    return count_anomalies(Dataset(spark, data_dir).events())
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

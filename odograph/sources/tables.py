@@ -51,6 +51,11 @@ def date_label(date_or_time: Column | str) -> Column:
     return F.coalesce(value.cast("date").cast("string"), F.lit(_NO_DATE))
 
 
+def distinct_dates(date_or_time: Column | str) -> Column:
+    """Aggregate: the distinct `date_label` values, which the calendar keeps few."""
+    return F.collect_set(date_label(date_or_time))
+
+
 class Table:
     """The table at `path`, as it was when this object was made, plus this object's own changes.
 

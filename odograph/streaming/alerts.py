@@ -13,7 +13,7 @@ from odograph.operators.metrics import on_days, vehicle_days
 from odograph.operators.series import Series
 from odograph.runtime import materialize, materialize_measured
 from odograph.schemas import BY_EVENT_DATE, BY_VEHICLE
-from odograph.sources.tables import Change, Table, date_label
+from odograph.sources.tables import Change, Table, distinct_dates
 from odograph.streaming.job import MicroBatch, StreamJob
 from odograph.thresholds import STEP_MINUTES, SUDDEN_DROP_PCT
 
@@ -141,8 +141,8 @@ class FuelTheftAlerts(StreamJob):
         day, day_before = F.col("operational_date"), F.date_sub("operational_date", 1)
         redone, measured = materialize_measured(
             vehicle_days(reach),
-            dates=F.collect_set(date_label(day)),
-            dates_before=F.collect_set(date_label(day_before)),
+            dates=distinct_dates(day),
+            dates_before=distinct_dates(day_before),
         )
         dates = measured["dates"]
         needed = redone.withColumn("operational_date", F.explode(F.array(day, day_before)))

@@ -12,7 +12,7 @@ from odograph.operators.metrics import on_days, vehicle_days
 from odograph.operators.series import Series
 from odograph.runtime import materialize, materialize_measured
 from odograph.schemas import BY_EVENT_DATE, BY_OPERATIONAL_DATE, COPY_KEY, DAILY, FEED_TYPES
-from odograph.sources.tables import Change, Table, date_label
+from odograph.sources.tables import Change, Table, distinct_dates
 from odograph.streaming.job import MicroBatch, StreamJob
 
 _POINT_COLUMNS = ("ingest_seq", *COPY_KEY, "latitude", "longitude", "speed", "fuel_level")
@@ -65,7 +65,7 @@ class LiveDailyMetrics(StreamJob):
 
 def _stage_days(days: Table, fresh: DataFrame, touched: DataFrame) -> Change:
     changed, measured = materialize_measured(
-        _link_days(fresh, days.read(), touched), dates=F.collect_set(date_label("operational_date"))
+        _link_days(fresh, days.read(), touched), dates=distinct_dates("operational_date")
     )
     return days.stage_update(changed, changed.select(*DAILY.key), measured["dates"])
 

@@ -18,7 +18,7 @@ from odograph.operators.series import EVENT_ORDER, vehicle_series
 from odograph.operators.validation import faulty_events
 from odograph.runtime import concurrently, materialize, materialize_measured
 from odograph.schemas import DAILY, FEED_COLUMNS, HISTORY, QUARANTINE
-from odograph.sources.tables import Change, Table, date_label
+from odograph.sources.tables import Change, Table, distinct_dates
 from odograph.streaming.job import MicroBatch, StreamJob
 
 
@@ -47,7 +47,7 @@ class HistoryLoad(StreamJob):
         )
         days, measured = materialize_measured(
             _surrounding_days(vehicle_days(events.storable), self.store.history.read()),
-            dates=F.collect_set(date_label("operational_date")),
+            dates=distinct_dates("operational_date"),
         )
         store, checked, dates = self.store, [rejects, events], measured["dates"]
         batch.write(

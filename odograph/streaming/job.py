@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odograph.runtime import materialize_measured, scratch_scope
 from odograph.schemas import Layout
-from odograph.sources.tables import Change, Table, WriteId, date_label, write_once
+from odograph.sources.tables import Change, Table, WriteId, distinct_dates, write_once
 
 # PySpark sets up its callbacks on the first `foreachBatch`, and that is not thread-safe.
 _callback_lock = threading.Lock()
@@ -85,7 +84,7 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             # Read back in the job's own session: a stateful stream's has no adaptive execution.
             written, measured = materialize_measured(
-                rows, self.spark, dates=F.collect_set(date_label(self.time_column))
+                rows, self.spark, dates=distinct_dates(self.time_column)
             )
             if measured["rows"]:
                 self.apply(MicroBatch(written, measured["rows"], measured["dates"], number))

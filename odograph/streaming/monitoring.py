@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from odograph.functions.clock import elapsed, is_late, minutes, period_start, whole_seconds
 from odograph.functions.faults import REASONS, fault_reason
 from odograph.operators.metrics import fleet_state
-from odograph.runtime import materialize
+from odograph.runtime import materialize_measured
 from odograph.schemas import BY_VEHICLE, Layout
+from odograph.sources.tables import distinct_dates
 from odograph.streaming.ingest import accepted_events
 from odograph.streaming.job import MicroBatch, StreamJob
 
@@ -128,12 +129,13 @@ class ContactSessions(StreamJob):
         earliest = batch.rows.groupBy("vehicle_id").agg(F.min("received_at").alias("earliest"))
         until_earliest = whole_seconds(elapsed("last_received_at", "earliest"))
         is_settled = F.col("silence_seconds") < until_earliest
-        reopened = materialize(
-            self.sessions.read().join(earliest, "vehicle_id").where(~is_settled.eqNullSafe(True))
+        reopened, measured = materialize_measured(
+            self.sessions.read().join(earliest, "vehicle_id").where(~is_settled.eqNullSafe(True)),
+            dates=distinct_dates("first_received_at"),
         )
         sessions = _join_pieces(pieces.unionByName(reopened, allowMissingColumns=True))
-        outdated = reopened.select("vehicle_id", "first_received_at")
-        batch.write({self.sessions: lambda table: table.stage_update(sessions, outdated)})
+        outdated, dates = reopened.select("vehicle_id", "first_received_at"), measured["dates"]
+        batch.write({self.sessions: lambda table: table.stage_update(sessions, outdated, dates)})
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from odograph.operators.joins import MAX_BROADCAST_SETTING
-from odograph.operators.series import MIN_SLICE_ROWS_SETTING
+from odograph.operators.skew import MIN_SLICE_ROWS_SETTING
 from odograph.session import build_session
 from odograph.sources.database import URL_VARIABLE
 from tests import hostile

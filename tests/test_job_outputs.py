@@ -1,17 +1,43 @@
-"""Jobs on the stored tables whose results have no DuckDB statement."""
+"""What jobs write and return where no DuckDB statement covers it."""
 
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from odograph.plans import batch, loads, reports
+from odograph.plans import batch, loads, profiling, reports
 from odograph.schemas import EVENT_TYPES, FLEET, HISTORY, QUARANTINE, STORED_TABLES
 from odograph.sources.database import URL_VARIABLE, Database, embedded
 from odograph.sources.dataset import Dataset
+from odograph.sources.tables import load
 from tests.comparison import assert_same_rows, connect
 
 
+def test_the_profile_writes_columns_statistics_and_previews(spark, data_dir, location):
+    profiling.feed_profile(spark, data_dir, location)
+    folders = Path(location, "feed_profile").iterdir()
+    written = {folder.name: load(spark, str(folder)).collect() for folder in folders}
+    events = Dataset(spark, data_dir).events()
+    assert [(row.column_name, row.data_type) for row in written.pop("columns")] == events.dtypes[1:]
+    assert written["first_rows"] == events.orderBy("ingest_seq").take(5)
+    assert written.pop("late_events") == profiling.late_events(spark, data_dir).take(10)
+    assert len(written.pop("weak_coverage_zones")) == 10
+    assert len(written.pop("sensor_statistics")) == 4
+    assert [len(rows) for rows in written.values()] == [5] * 7
+
+
+@pytest.mark.parametrize(
+    "merge", [loads.history_insert, loads.fleet_state_upsert, loads.daily_metrics_upsert]
+)
+def test_a_merge_sets_refused_rows_aside_and_is_safe_to_repeat(spark, hostile_dir, location, merge):
+    first = merge(spark, hostile_dir, location).collect()
+    refused = load(spark, f"{location}/set_aside_rows").collect()
+    assert refused and all("vehicle_id" in json.loads(row.row) for row in refused)
+    assert_same_rows(merge(spark, hostile_dir, location).collect(), first)
+
+
 def test_created_tables_have_the_given_columns_and_rows(spark, hostile_dir):
     expected = []
     for spec in STORED_TABLES:

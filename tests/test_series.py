@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from odograph.operators import joins
 from odograph.operators.quantiles import exact_median, exact_quantiles
-from odograph.operators.series import MIN_SLICE_ROWS_SETTING, Series
+from odograph.operators.series import Series
+from odograph.operators.skew import MIN_SLICE_ROWS_SETTING
 from odograph.operators.time_joins import range_join
 from tests.comparison import assert_same_rows, plan_of
 from tests.samples import frame
