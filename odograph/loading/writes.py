@@ -18,7 +18,7 @@ from odograph.operators.constraints import conform, refusal, stored_values, with
 from odograph.operators.joins import first_per_key
 from odograph.operators.merge import first_unseen, is_newer, upsert, with_new_ids
 from odograph.operators.metrics import fleet_state
-from odograph.runtime import materialize_measured
+from odograph.runtime import materialize_measured, measure
 from odograph.schemas import DAILY, EVENT_COLUMNS, FLEET, HISTORY, QUARANTINE, TableSpec
 from odograph.sources.tables import Change, Table, distinct_dates
 
@@ -55,12 +55,19 @@ class Checked:
         return f"{self.spec.name} refuses {self.refused} rows (e.g. {self.measured['example']})"
 
 
+def _refusal_measures() -> dict[str, Column]:
+    return {"refused": F.count("refusal"), "example": F.min("refusal")}
+
+
 def check(rows: DataFrame, spec: TableSpec, **aggregates: Column) -> Checked:
     """Check `rows` against the table's constraints, measuring `aggregates` in the same pass."""
-    written, measured = materialize_measured(
-        with_refusal(rows, spec), refused=F.count("refusal"), example=F.min("refusal"), **aggregates
-    )
-    return Checked(spec, written, measured)
+    judged = with_refusal(rows, spec)
+    return Checked(spec, *materialize_measured(judged, **_refusal_measures(), **aggregates))
+
+
+def already_checked(rows: DataFrame, spec: TableSpec) -> Checked:
+    """`check` for rows that were written out with their `refusal`, which spares another copy."""
+    return Checked(spec, rows, measure(rows, **_refusal_measures()))
 
 
 def check_daily(metrics: DataFrame) -> Checked:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odograph.operators.skew import find_cuts, is_hot
-from odograph.runtime import materialize_measured
+from odograph.runtime import materialize_measured, measure
 
 MAX_BROADCAST_SETTING = "spark.odograph.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -37,7 +37,7 @@ class Lookup:
         self, rows: DataFrame, side: DataFrame, keys: Sequence[str], is_stored: bool = False
     ):
         self._keys = keys
-        side, is_small = _measure(side, is_stored)
+        side, is_small = _weigh(side, is_stored)
         if is_small:
             self._pairs = [(rows, F.broadcast(side))]
         elif cuts := find_cuts(rows, keys):
@@ -58,7 +58,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
     Adaptive execution would find that out too, but only after shuffling the other side.
     """
-    side, is_small = _measure(side, is_stored=False)
+    side, is_small = _weigh(side, is_stored=False)
     return F.broadcast(side) if is_small else side
 
 
@@ -76,11 +76,11 @@ def prefilter(
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
-def _measure(side: DataFrame, is_stored: bool) -> tuple[DataFrame, bool]:
+def _weigh(side: DataFrame, is_stored: bool) -> tuple[DataFrame, bool]:
     """A join side as read from storage, and whether it is small enough to broadcast."""
     size = F.zeroifnull(F.sum(F.octet_length(F.struct(*side.columns).cast("string"))))
     if is_stored:
-        measured = side.agg(F.count("*").alias("rows"), size.alias("bytes")).first()
+        measured = measure(side, bytes=size)
     else:
         side, measured = materialize_measured(side, bytes=size)
     return side, _fits_broadcast(side.sparkSession, measured["rows"], measured["bytes"])

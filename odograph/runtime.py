@@ -75,14 +75,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _measures(aggregates: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items()]
+
+
+def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """The count `rows` and other aggregates over all rows, by name."""
+    return rows.agg(*_measures(aggregates)).first().asDict()
+
+
 def materialize_measured(
     rows: DataFrame, spark: SparkSession | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also returning the count `rows` and other aggregates seen while writing."""
+    """`materialize` and `measure` in a single pass."""
     observation = Observation()
-    measures = (value.alias(name) for name, value in aggregates.items())
-    written = materialize(rows.observe(observation, F.count("*").alias("rows"), *measures), spark)
-    return written, observation.get
+    return materialize(rows.observe(observation, *_measures(aggregates)), spark), observation.get
 
 
 def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:

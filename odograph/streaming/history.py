@@ -9,8 +9,8 @@ from odograph.functions.clock import utc_now
 from odograph.functions.faults import is_sound
 from odograph.loading import writes
 from odograph.loading.store import Store
-from odograph.loading.writes import Checked, check, check_daily
-from odograph.operators.constraints import conform
+from odograph.loading.writes import Checked, already_checked, check, check_daily
+from odograph.operators.constraints import conform, with_refusal
 from odograph.operators.enrichment import SEGMENT_INPUTS, stored_segment_measures
 from odograph.operators.merge import first_unseen
 from odograph.operators.metrics import fleet_state, on_days, stored_daily_metrics, vehicle_days
@@ -36,14 +36,14 @@ class HistoryLoad(StreamJob):
         self.store.create()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*FEED_COLUMNS)
+        return with_refusal(stream.select(*FEED_COLUMNS), HISTORY)
 
     def apply(self, batch: MicroBatch) -> None:
         now = utc_now()
         rejects, events = concurrently(
             self.spark,
             lambda: check(faulty_events(batch.rows), QUARANTINE),
-            lambda: check(batch.rows.where(is_sound()), HISTORY),
+            lambda: already_checked(batch.rows.where(is_sound()), HISTORY),
         )
         days, measured = materialize_measured(
             _surrounding_days(vehicle_days(events.storable), self.store.history.read()),
@@ -100,10 +100,11 @@ def _stage_in_place(
     """Add the unseen events among those stored on `days`, rewriting the ones that follow them."""
     arrived = events.storable.withColumn("tracking_id", F.lower("tracking_id"))
     unseen = first_unseen(arrived, history.read(), "tracking_id", ["ingest_seq"], events.size)
-    new = materialize(conform(unseen, HISTORY, load_time)).withColumn("is_new", F.lit(True))
+    new = conform(unseen, HISTORY, load_time).withColumn("is_new", F.lit(True))
     stored = history.read(dates).withColumn("is_new", F.lit(False))
+    before_joins = conform(arrived, HISTORY, load_time).union(history.read(dates))
     changed = materialize(
-        vehicle_series(new.unionByName(on_days(stored, days)), like=new.unionByName(stored))
+        vehicle_series(new.unionByName(on_days(stored, days)), like=before_joins)
         .with_previous("is_new", *SEGMENT_INPUTS)
         .rows.where("is_new OR previous.is_new")
         .withColumns(stored_segment_measures())

@@ -5,18 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from odograph.operators.joins import MAX_BROADCAST_SETTING
-from odograph.operators.skew import MIN_SLICE_ROWS_SETTING
 from odograph.session import build_session
 from odograph.sources.database import URL_VARIABLE
 from tests import hostile
-
-# With these, small data takes the paths of large data: series are sliced and joins shuffle.
-LARGE_DATA_SETTINGS = {
-    MIN_SLICE_ROWS_SETTING: 5,
-    MAX_BROADCAST_SETTING: 500,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+from tests.settings import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
