@@ -20,6 +20,7 @@ def vehicle_day_features(daily: DataFrame, history: DataFrame) -> DataFrame:
         (F.count_if(is_late()) / F.count("*")).alias("late_share"),
         (F.count_if(F.col("speed") <= 0) / F.count("*")).alias("stopped_share"),
     )
+    # One row per day is few enough for a plain window, however busy the vehicle.
     by_day = Window.partitionBy("vehicle_id").orderBy(F.unix_date("operational_date"))
     prior = by_day.rangeBetween(-PRIOR_DAYS, -1)
     prior_days = F.count("*").over(prior)

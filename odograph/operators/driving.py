@@ -168,6 +168,7 @@ def odometer_vs_gps(history: DataFrame) -> DataFrame:
     counts = rise >= 0
     by_odometer = F.sum(F.when(counts, rise).otherwise(0)).cast("decimal(22,2)")
     by_gps = F.sum(F.when(counts, km_from("previous")).otherwise(0.0))
+    # One row per day is few enough for a plain window, however busy the vehicle.
     days_so_far = Window.partitionBy("vehicle_id").orderBy("operational_date")
     mileage = F.sum("odometer_distance_km").over(days_so_far).cast("decimal(22,2)")
     return (

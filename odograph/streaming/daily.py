@@ -101,6 +101,7 @@ def _link_days(fresh: DataFrame, stored: DataFrame, touched: DataFrame) -> DataF
         Window.partitionBy("vehicle_id").orderBy("operational_date")
     )
     total = F.col("inner_distance_km") + F.zeroifnull(km_between("day_before", "first_position"))
+    # A fresh day has no total yet, so it always counts as changed.
     return (
         fresh.unionByName(other_days, allowMissingColumns=True)
         .withColumn("day_before", day_before)

@@ -80,7 +80,7 @@ class HistoryLoad(StreamJob):
 def _surrounding_days(touched: DataFrame, history: DataFrame) -> DataFrame:
     """The `touched` vehicle-days, and the vehicle's nearest stored day before and after each.
 
-    All but the days before `may_change`, as a day's first segment starts on the day before it.
+    `may_change` marks the touched days and those after them, whose first segment starts there.
     """
     stored = vehicle_days(history).join(touched, "vehicle_id", "left_semi")
     in_order = Window.partitionBy("vehicle_id").orderBy("operational_date")

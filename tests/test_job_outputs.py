@@ -80,7 +80,8 @@ def test_active_alarms_come_newest_first_with_unknown_times_leading(spark, hosti
     assert times == sorted(times, reverse=True) and times[0] == datetime.max
 
 
-def test_publishing_twice_leaves_exactly_the_tables(spark, hostile_dir):
+def test_publishing_twice_leaves_exactly_the_tables(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr("odograph.sources.database.ROWS_PER_STATEMENT", 3)
     with connect(hostile_dir) as connection:
         counts = "count(*), count(DISTINCT vehicle_id), 0"
         per_table = [f"SELECT '{s.name}', {counts} FROM {s.name}" for s in STORED_TABLES]
