@@ -89,6 +89,11 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     result.show(args.rows, truncate=False)
 
 
+def _job_list() -> str:
+    lines = (f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    return "\n".join(["jobs:", *lines])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="odograph", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -118,7 +123,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sql, job = add("sql", _sql), add("job", _job)
     sql.add_argument("query")
-    job.add_argument("name", choices=sorted(JOBS), metavar="name", help="one of: %(choices)s")
+    job.formatter_class, job.epilog = argparse.RawDescriptionHelpFormatter, _job_list()
+    job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     job.add_argument("--out", help="keep the job's tables and its result in this folder")
     for showing in (sql, job):
         showing.add_argument("--rows", type=int, default=20, help="how many rows to show")

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from odograph.cli import main
+from odograph.plans.catalog import JOBS
 from odograph.sources.tables import load
 from tests.samples import BOUNDARY_EVENTS, event, write_csv
 
@@ -31,6 +32,13 @@ def test_load_maintain_and_query(spark, tmp_path, location, capsys):
     assert load(spark, f"{out}/vehicle_day_features").count() == 3
 
 
+def test_the_help_describes_every_job(capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"])
+    described = capsys.readouterr().out.partition("jobs:\n")[2].splitlines()
+    assert [line.split()[0] for line in described if line.endswith(".")] == list(JOBS)
+
+
 def test_a_mistyped_location_is_an_error(location):
     with pytest.raises(FileNotFoundError):
         main(["sql", "SELECT 1", "--tables", location])
