@@ -12,29 +12,35 @@ from odograph.loading.writes import Checked, check, check_daily
 from odograph.operators.audits import recoverable_duplicates
 from odograph.plans import batch
 from odograph.plans.defaults import LOAD_TIME, SILENCE_CHECK_TIME
-from odograph.runtime import concurrently, materialize, temporary_location
+from odograph.runtime import concurrently, scratch_scope, temporary_location
 from odograph.schemas import DAILY, FLEET, HISTORY, QUARANTINE, TableSpec
 from odograph.sources.database import configured_or_embedded
 from odograph.sources.dataset import Dataset
-from odograph.sources.tables import Change, Table, save, write_once
+from odograph.sources.tables import Change, Table, load, save, write_once
 
 
 def _open(spark: SparkSession, location: str | None) -> Store:
     return Store(spark, location or temporary_location(spark))
 
 
-def _prepare(store: Store, data_dir: str, spec: TableSpec, rows: Callable[[], Checked]) -> Checked:
-    """Copy one table into the store, and meanwhile compute the rows that are bound for it."""
-    copy = partial(store.create, Dataset(store.spark, data_dir).stored, [spec])
-    return concurrently(store.spark, rows, copy)[0]
-
-
-def _write(
-    store: Store, table: Table, stage: Callable[[Table], Change], rows: Checked, load_time: datetime
-) -> None:
-    """Change one table, and keep in the side output those of `rows` that it refuses."""
-    set_aside = partial(writes.stage_set_aside, batches=[rows], load_time=load_time)
-    write_once(store.spark, None, {store.set_aside: set_aside, table: stage})
+def _merge(
+    store: Store,
+    data_dir: str,
+    spec: TableSpec,
+    load_time: datetime,
+    prepare: Callable[[], Checked],
+    stage: Callable[[Table, Checked, datetime], Change],
+) -> DataFrame:
+    """Merge prepared rows into one table, set aside those that it refuses, and read it back."""
+    with scratch_scope(store.spark):
+        copy = partial(store.create, Dataset(store.spark, data_dir).stored, [spec])
+        rows, _ = concurrently(store.spark, prepare, copy)
+        stages = {
+            store.set_aside: lambda table: writes.stage_set_aside(table, [rows], load_time),
+            store.table(spec): lambda table: stage(table, rows, load_time),
+        }
+        write_once(store.spark, None, stages)
+    return store.read(spec)
 
 
 def create_stored_tables(
@@ -56,55 +62,51 @@ def quarantine_insert(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Add the feed's rejected ids to quarantine, unless they are there, and return the table."""
+
+    def prepare() -> Checked:
+        return check(batch.quarantine_rejects(spark, data_dir), QUARANTINE)
+
     store = _open(spark, location)
-    rejects = batch.quarantine_rejects(spark, data_dir)
-    rows = _prepare(store, data_dir, QUARANTINE, lambda: check(rejects, QUARANTINE))
-    stage = partial(writes.stage_quarantine, rejects=rows, load_time=load_time)
-    _write(store, store.quarantine, stage, rows, load_time)
-    return store.quarantine.read()
+    return _merge(store, data_dir, QUARANTINE, load_time, prepare, writes.stage_quarantine)
 
 
 def history_insert(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Add the feed's enriched events to history, unless they are there, and return the table."""
+
+    def prepare() -> Checked:
+        return check(batch.enrich_events(spark, data_dir), HISTORY)
+
     store = _open(spark, location)
-    rows = _prepare(
-        store, data_dir, HISTORY, lambda: check(batch.enrich_events(spark, data_dir), HISTORY)
-    )
-    stage = partial(writes.stage_history, enriched=rows, load_time=load_time)
-    _write(store, store.history, stage, rows, load_time)
-    return store.history.read()
+    return _merge(store, data_dir, HISTORY, load_time, prepare, writes.stage_history)
 
 
 def daily_metrics_upsert(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Replace the stored metrics of each vehicle-day in the feed, and return the table."""
-    store = _open(spark, location)
-    rows = _prepare(
-        store, data_dir, DAILY, lambda: check_daily(batch.daily_metrics(spark, data_dir))
-    )
-    stage = partial(writes.stage_daily, metrics=rows, load_time=load_time)
-    _write(store, store.daily, stage, rows, load_time)
-    return store.daily.read()
 
+    def prepare() -> Checked:
+        return check_daily(batch.daily_metrics(spark, data_dir))
+
+    return _merge(_open(spark, location), data_dir, DAILY, load_time, prepare, writes.stage_daily)
 
-def _prepare_fleet(store: Store, data_dir: str) -> Checked:
-    return _prepare(
-        store, data_dir, FLEET, lambda: check(batch.clean_events(store.spark, data_dir), HISTORY)
-    )
+
+def _checked_events(spark: SparkSession, data_dir: str) -> Checked:
+    return check(batch.clean_events(spark, data_dir), HISTORY)
 
 
 def fleet_state_upsert(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Replace the stored state of each vehicle in the feed, and return the table."""
-    store = _open(spark, location)
-    events = _prepare_fleet(store, data_dir)
-    stage = partial(writes.stage_fleet, states=writes.batch_states(events), load_time=load_time)
-    _write(store, store.fleet, stage, events, load_time)
-    return store.fleet.read()
+
+    def stage(table: Table, events: Checked, at: datetime) -> Change:
+        return writes.stage_fleet(table, writes.batch_states(events), at)
+
+    prepare = partial(_checked_events, spark, data_dir)
+    return _merge(_open(spark, location), data_dir, FLEET, load_time, prepare, stage)
 
 
 def fleet_state_upsert_newer(
@@ -112,11 +114,14 @@ def fleet_state_upsert_newer(
 ) -> DataFrame:
     """Replace only the states that the feed has newer ones for; `merge_action` tells which."""
     store = _open(spark, location)
-    events = _prepare_fleet(store, data_dir)
-    states = writes.batch_states(events)
-    merged = materialize(writes.merge_fleet(store.fleet.read(), states, load_time, ["event_time"]))
-    _write(store, store.fleet, lambda table: table.stage(merged, table.parts()), events, load_time)
-    return merged
+    outcome = f"{store.location}/last_fleet_merge"
+
+    def stage(table: Table, events: Checked, at: datetime) -> Change:
+        merged = writes.merge_fleet(table.read(), writes.batch_states(events), at, ["event_time"])
+        return table.stage(save(merged, outcome), replacing=table.parts())
+
+    _merge(store, data_dir, FLEET, load_time, partial(_checked_events, spark, data_dir), stage)
+    return load(spark, outcome)
 
 
 def late_event_backfill(
