@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from odograph.llm import arrays
-from odograph.llm.texts import CHUNK_BYTES, ROW_BYTES, Texts, clean_text
+from odograph.llm.texts import CHUNK_BYTES, ROW_BYTES, Texts, binaries, clean_text
 from odograph.runtime import measure
 
 SHARD_BYTES_SETTING = "spark.odograph.llm.shardBytes"
@@ -176,10 +176,7 @@ class _Census:
         starts, sizes = arrays.runs(receivers)
         parcels = {"shard": receivers[starts].astype(int), "sender": np.full(len(starts), sender)}
         for name, kind in self.types.items():
-            values = np.ascontiguousarray(records[name], kind)
-            offsets = (arrays.offsets_of(sizes) * values.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-            parcels[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            parcels[name] = binaries(records[name].astype(kind, copy=False), sizes)
         return pa.table(parcels)
 
     def _unpack(self, parcels: pa.Table) -> tuple[np.ndarray, Columns]:

@@ -1,12 +1,14 @@
 """Batches of texts as flat arrays, their words and shingles, and columns computed from them."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.llm import arrays
@@ -87,9 +89,9 @@ class Texts:
     def __len__(self) -> int:
         return len(self.array)
 
-    def chunks(self, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, "Texts"]]:
-        """Runs of whole texts of about `size` bytes, each with the rows that it holds."""
-        for rows in arrays.bounded_slices(np.diff(self.offsets) + ROW_BYTES, size):
+    def chunks(self) -> Iterator[tuple[slice, "Texts"]]:
+        """Runs of whole texts of about `CHUNK_BYTES`, each with the rows that it holds."""
+        for rows in arrays.bounded_slices(np.diff(self.offsets) + ROW_BYTES, CHUNK_BYTES):
             yield rows, Texts(self.array[rows])
 
     def lower(self) -> "Texts":
@@ -102,12 +104,14 @@ class Texts:
 
     def words(self, is_word_byte: Callable[[np.ndarray], np.ndarray] = is_not_space) -> Words:
         """The longest runs of bytes within a text that pass `is_word_byte`."""
-        inside = is_word_byte(self.data)
+        return self.spans(*self.word_bounds(is_word_byte(self.data)))
+
+    def word_bounds(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the longest runs of bytes within a text that are `inside`."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        return self.spans(starts, np.flatnonzero(inside & ~joined[1:]) + 1)
+        return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> Words:
         """Ascending, non-empty byte spans taken as words."""
@@ -119,23 +123,25 @@ class Texts:
         data = self.data.tobytes()
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
+    def take(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+        """The bytes of each span, as an Arrow column; quicker than `slices` for short spans."""
+        return binaries(self.data[arrays.ranges(starts, ends - starts)], ends - starts)
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """Each text's bytes outside the given spans, which ascend and never cross texts."""
-        bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(self.data)]])
-        kept = b"".join(self.slices(bounds[::2], bounds[1::2]))
+        kept = b"".join(self.slices(np.append(0, ends), np.append(starts, len(self.data))))
         lost = arrays.offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
-        buffers = [None, pa.py_buffer((self.offsets - lost).astype(np.int32)), pa.py_buffer(kept)]
-        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+        return binaries(np.frombuffer(kept, np.uint8), np.diff(self.offsets - lost))
 
 
 class WordCache:
     """Remembers a run of numbers for each word seen, so that costly work on a word is done once.
 
     It is a direct-mapped table of fixed size, which forgets everything when its values fill it.
-    Broadcast an empty one, and each Python worker keeps its own from task to task.
+    `share` an empty one, and each Python worker keeps its own from task to task.
     """
 
-    SLOT_BITS = 21
+    SLOT_BITS = 22
     CAPACITY = 2**23
 
     def __init__(self, dtype: type):
@@ -174,17 +180,27 @@ class WordCache:
         return (start + arrays.offsets_of(counts)[:-1]) << 32 | counts
 
 
+class _Pickled(NamedTuple):
+    content: bytes
+
+    def __reduce__(self):
+        return pickle.loads, (self.content,)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with its classes; a worker loads it once."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
 def clean_text(column: str = "text") -> Column:
     """A text column with null as empty, and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def text_chunks(
-    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
-) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Batches cut into chunks, each with the `Texts` of its column `text`."""
     for batch in batches:
-        for rows, texts in Texts(batch["text"]).chunks(size):
+        for rows, texts in Texts(batch["text"]).chunks():
             yield batch[rows], texts
 
 
@@ -193,7 +209,6 @@ def with_text_columns(
     types: Mapping[str, str],
     compute: Callable[[Texts], Sequence[pa.Array | np.ndarray]],
     column: str = "text",
-    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add or replace the columns of `types`, which `compute` derives from chunks of `column`.
 
@@ -203,7 +218,7 @@ def with_text_columns(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            chunks = Texts(batch).chunks(chunk_bytes)
+            chunks = Texts(batch).chunks()
             parts = [pa.StructArray.from_arrays(compute(texts), names) for _, texts in chunks]
             yield pa.concat_arrays(parts)
 
@@ -215,3 +230,10 @@ def with_text_columns(
 def lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """An Arrow column of lists that take `counts` of the `values` each."""
     return pa.ListArray.from_arrays(pa.array(arrays.offsets_of(counts), pa.int32()), values)
+
+
+def binaries(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """An Arrow column of the raw bytes of `counts` of the `values` each."""
+    offsets = pa.array(arrays.offsets_of(counts) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
