@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.llm import suffix_dedup
+from odograph.llm import language, minhash, packing, secret_scan, suffix_dedup
+from odograph.runtime import temporary_location
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -11,6 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, and keep each first one."""
+    scheme = minhash.Scheme(shingle_words=3, min_percent=85)
+    return minhash.group_near_duplicates(read_table(spark, data_dir), scheme)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 100-byte strings seen before, and a digest of the rest."""
     cut = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir), min_bytes=100)
@@ -23,5 +30,44 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Count and list the credentials in each document, keeping the ledger in `location`."""
+    ledger = secret_scan.Ledger(spark, location or temporary_location(spark))
+    scanned = ledger.scan(read_table(spark, data_dir).select("doc_id", "text"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*wanted))
+
+    def listed(findings: Column) -> Column:
+        parts = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(parts, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of 4096 tokens."""
+    pieces = packing.tokenize_pieces(read_table(spark, data_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model learned from four fifths of them."""
+    docs = read_table(spark, data_dir).withColumn("held_out", _fold(5) == 0)
+    model = language.train(docs.where("NOT held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
