@@ -70,7 +70,7 @@ def prefilter(
     Ahead of an exact join, this spares shuffling a large table for a few keys.
     """
     wanted_size = wanted.count() if wanted_size is None else wanted_size
-    if not _fits_broadcast(rows.sparkSession, wanted_size):
+    if not fits_broadcast(rows.sparkSession, wanted_size):
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
@@ -83,10 +83,11 @@ def _weigh(side: DataFrame, is_stored: bool) -> tuple[DataFrame, bool]:
         measured = measure(side, bytes=size)
     else:
         side, measured = materialize_measured(side, bytes=size)
-    return side, _fits_broadcast(side.sparkSession, measured["rows"], measured["bytes"])
+    return side, fits_broadcast(side.sparkSession, measured["rows"], measured["bytes"])
 
 
-def _fits_broadcast(spark: SparkSession, rows: int, value_bytes: int = 0) -> bool:
+def fits_broadcast(spark: SparkSession, rows: int, value_bytes: int = 0) -> bool:
+    """Whether a join side of this measured size may be broadcast."""
     limit = int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
     return rows * _BYTES_PER_HASHED_ROW + value_bytes <= limit
 
