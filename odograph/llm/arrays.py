@@ -3,6 +3,9 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+
+Columns = dict[str, np.ndarray]
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,6 +65,22 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return hits, places[hits]
 
 
+def select(columns: Columns, rows: np.ndarray) -> Columns:
+    """The same rows, by index or mask, of all columns."""
+    return {name: values[rows] for name, values in columns.items()}
+
+
+def sort_by(columns: Columns, *names: str) -> Columns:
+    """All columns in the order of the named ones."""
+    return select(columns, np.lexsort([columns[name] for name in reversed(names)]))
+
+
+def is_copy(values: pa.Array) -> np.ndarray:
+    """Which values are null, or equal to one before them."""
+    numbers = values.dictionary_encode().indices.fill_null(-1).to_numpy()
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
+
+
 def merge_spans(
     groups: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,27 +15,32 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from odograph.llm import arrays
+from odograph.llm.arrays import Columns
 from odograph.llm.texts import CHUNK_BYTES, ROW_BYTES, Texts, binaries, clean_text
+from odograph.operators.joins import first_per_key
 from odograph.runtime import measure
 
 SHARD_BYTES_SETTING = "spark.odograph.llm.shardBytes"
 SHARD_BYTES = 4 * 2**20
 
-Columns = dict[str, np.ndarray]
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that have a `doc_id`; of those that share one, a row with the greatest `text`.
 
-def identified(docs: DataFrame) -> DataFrame:
-    """One `doc_id` and `text` per document, for operators that relate documents to each other.
-
-    Rows without an id are left out. Rows that share an id are one document, with the greatest of
-    their texts. A null text is empty. Texts are shuffled only if some id does repeat.
+    Texts are shuffled only if some id does repeat.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), clean_text().alias("text"))
-    rows = rows.where(F.col("doc_id").isNotNull())
-    counted = measure(rows, ids=F.count_distinct("doc_id"))
+    docs = docs.where(F.col("doc_id").isNotNull())
+    counted = measure(docs, ids=F.count_distinct("doc_id"))
     if counted["ids"] == counted["rows"]:
-        return rows
-    return rows.groupBy("doc_id").agg(F.max("text").alias("text"))
+        return docs
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    order = [F.desc("row.text"), F.col("row").cast("string")]
+    return first_per_key(rows, ["doc_id"], order).select("row.*")
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """Just `doc_id` and `text`, which is never null, with `one_row_per_id`."""
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), clean_text().alias("text")))
 
 
 class Shard(NamedTuple):
@@ -147,7 +152,7 @@ class _Census:
         keys = arrays.owners(sizes)
         repeated = np.flatnonzero(tally["total"][keys] > 1)
         repeated = repeated[np.argsort(senders[order[repeated]], kind="stable")]
-        answers = {name: values[keys[repeated]] for name, values in tally.items()}
+        answers = arrays.select(tally, keys[repeated])
         return self._pack(senders[order[repeated]], parcels["shard"][0].as_py(), answers)
 
     def keep_repeated(self, occurrences: Columns, parcels: pa.Table) -> Columns:
@@ -155,7 +160,7 @@ class _Census:
         _, tally = self._unpack(parcels)
         order = np.argsort(tally["key"])
         hits, places = arrays.find(tally["key"][order], occurrences["key"])
-        kept = {name: values[hits] for name, values in occurrences.items()}
+        kept = arrays.select(occurrences, hits)
         kept |= {f"least_{name}": tally[name][order[places]] for name in self.least}
         return kept | {"total": tally["total"][order[places]]}
 

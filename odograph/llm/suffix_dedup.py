@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from odograph.llm import arrays
-from odograph.llm.corpus import Columns, Shard, Shards
+from odograph.llm.arrays import Columns
+from odograph.llm.corpus import Shard, Shards
 from odograph.llm.suffix_sort import sorted_buckets
 from odograph.llm.texts import Texts, lists
 
@@ -105,7 +106,7 @@ def _snippets(
 ) -> pa.Table:
     """Stretches with their text. A copy of an earlier one is settled: it travels without text."""
     snippets = pa.array(shard.texts.slices(places, places + counts + min_bytes - 1), pa.binary())
-    is_copy = _is_copy(snippets)
+    is_copy = arrays.is_copy(snippets)
     rows = np.searchsorted(shard.texts.offsets, places, "right") - 1
     return pa.table(
         {
@@ -123,16 +124,10 @@ def _is_open(stretches: pa.Table) -> np.ndarray:
     return pc.is_valid(stretches["snippet"]).to_numpy()
 
 
-def _is_copy(snippets: pa.Array) -> np.ndarray:
-    """Which snippets are settled already, or equal to one before them."""
-    numbers = snippets.dictionary_encode().indices.fill_null(-1).to_numpy()
-    return np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
-
-
 def _repeated_suffixes(part: pa.Table, min_bytes: int) -> pa.Table:
     """The runs of suffixes in one part of the suffix array that begin like an earlier suffix."""
     part = part.drop_columns("part").sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    is_copy = _is_copy(part["snippet"].combine_chunks())
+    is_copy = arrays.is_copy(part["snippet"].combine_chunks())
     distinct = part.filter(~is_copy)
     counts = distinct["suffixes"].to_numpy()
     offsets = arrays.offsets_of(counts + min_bytes - 1)

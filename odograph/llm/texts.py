@@ -32,6 +32,10 @@ class Words(NamedTuple):
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def of(self, text: int) -> np.ndarray:
+        """The hashes of one text's words."""
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
+
     def grams(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every `width` consecutive words of a text, and their number per text."""
         counts = np.maximum(self.counts - width + 1, 0)
@@ -102,6 +106,17 @@ class Texts:
         """The texts with only A to Z in lower case."""
         return Texts(pc.ascii_lower(self.array))
 
+    def without_typography(self) -> "Texts":
+        """The texts with spaces for curly quotes, dashes, wide spaces and the like.
+
+        Those are the Latin-1 signs up to U+00BF and the general punctuation from U+2000 to U+207F.
+        """
+        data = self.data.copy()
+        signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+        marks = marks[data[marks + 1] <= 0x81]
+        data[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = ord(" ")
+        return Texts(binaries(data, np.diff(self.offsets)).view(pa.string()))
+
     def words(self, is_word_byte: Callable[[np.ndarray], np.ndarray] = is_not_space) -> Words:
         """The longest runs of bytes within a text that pass `is_word_byte`."""
         return self.spans(*self.word_bounds(is_word_byte(self.data)))
@@ -127,11 +142,20 @@ class Texts:
         """The bytes of each span, as an Arrow column; quicker than `slices` for short spans."""
         return binaries(self.data[arrays.ranges(starts, ends - starts)], ends - starts)
 
+    def replaced(
+        self, starts: np.ndarray, ends: np.ndarray, contents: Sequence[bytes]
+    ) -> pa.BinaryArray:
+        """Each text with new `contents` in the given spans, which ascend and never cross texts."""
+        parts = [b""] * (2 * len(starts) + 1)
+        parts[::2] = self.slices(np.append(0, ends), np.append(starts, len(self.data)))
+        parts[1::2] = contents
+        growth = arrays.offsets_of(np.fromiter(map(len, contents), int) - (ends - starts))
+        offsets = self.offsets + growth[np.searchsorted(starts, self.offsets)]
+        return binaries(np.frombuffer(b"".join(parts), np.uint8), np.diff(offsets))
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
-        """Each text's bytes outside the given spans, which ascend and never cross texts."""
-        kept = b"".join(self.slices(np.append(0, ends), np.append(starts, len(self.data))))
-        lost = arrays.offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
-        return binaries(np.frombuffer(kept, np.uint8), np.diff(self.offsets - lost))
+        """Each text's bytes outside the given spans."""
+        return self.replaced(starts, ends, [b""] * len(starts))
 
 
 class WordCache:

@@ -56,3 +56,12 @@ def odd_frame(spark):
     rows = [*ODD_TEXTS.items(), (3, ODD_TEXTS[3]), (8, "a lesser text"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
     return docs.selectExpr("*", *(f"'other' AS {name}" for name in _CLASHING_COLUMNS))
+
+
+def levenshtein(one, other):
+    row = list(range(len(other) + 1))
+    for taken, item in enumerate(one, 1):
+        above, row = row, [taken]
+        for at, other_item in enumerate(other):
+            row.append(min(above[at] + (item != other_item), above[at + 1] + 1, row[-1] + 1))
+    return row[-1]
