@@ -3,9 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.llm import language, minhash, packing, secret_scan, suffix_dedup
+from odograph.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    minhash,
+    packing,
+    passage_dedup,
+    secret_scan,
+    suffix_dedup,
+    toxicity,
+)
 from odograph.runtime import temporary_location
 
+TOXIC_SCORE = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table `<data_dir>/<name>.parquet`."""
@@ -51,6 +63,46 @@ def secret_findings(spark: SparkSession, data_dir: str, location: str | None = N
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document within two edits of an earlier line, and a digest of the rest."""
+    cut = line_dedup.remove_repeated_lines(read_table(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        "n_lines",
+        _count("removed_lines").alias("n_removed"),
+        "n_near",
+        "removed_lines",
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds most of an item of `benchmark.parquet`, in any order."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(read_table(spark, data_dir), benchmark)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model learned from three quarters of `labels.parquet`."""
+    docs, is_held_out = read_table(spark, data_dir), _fold(4) == 2
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", is_held_out.alias("held_out"), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 40 words or more that each document has, nearly, from an earlier one."""
+    cut = passage_dedup.remove_repeated_passages(read_table(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        "n_words",
+        "n_removed_words",
+        _count("passages").alias("n_passages"),
+        "passages",
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 4096 tokens."""
     pieces = packing.tokenize_pieces(read_table(spark, data_dir))
