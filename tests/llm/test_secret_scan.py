@@ -65,5 +65,6 @@ def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, loca
 def test_odd_rows_and_no_rows(spark, location):
     ledger, docs = Ledger(spark, location), odd_frame(spark).selectExpr("*", "1 AS findings")
     assert ledger.scan(frame(spark, [])).collect() == []
-    scanned = ledger.scan(docs, RULES).select("findings", "start").collect()
-    assert list(map(tuple, scanned)) == [([], "other")] * docs.count()
+    scanned = ledger.scan(docs, RULES).collect()
+    assert [row.start for row in scanned] == ["other"] * docs.count()
+    assert {row.doc_id: row.findings for row in scanned if row.findings} == {5: [("hex", 0, 9000)]}
