@@ -1,7 +1,9 @@
-"""Decimal arithmetic on sensor readings that arrive as doubles.
+"""Exact decimal arithmetic on sensor readings that arrive as doubles.
 
-A reading counts as its shortest decimal text, which is how Spark casts a double to a decimal.
-So the mean of 1.0 and 1.01 is exactly 1.005, whatever order the rows are summed in.
+A reading counts as its shortest decimal text, so the mean of 1.0 and 1.01 is exactly 1.005,
+whatever order the rows are summed in. No decimal type spans all doubles. So a reading is split
+into a band of ten powers of ten and a whole number of that band's units. Units are summed per
+band, and the few sums are then combined by long arithmetic.
 """
 
 import math
@@ -9,8 +11,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Larger readings do not fit the decimal in which means are summed, and are averaged as doubles.
-_LARGEST_EXACT_READING = 1e8
+# Band 0 holds the readings from 0.01 to 1e8, in units of 1e-19.
+_BAND_DIGITS = 10
+_UNIT_PLACES = 19
+_BASE = 10**_BAND_DIGITS
+# A sum of units has at most 38 digits, so it carries into this many further bands.
+_CARRY_BANDS = 4
 
 
 def is_finite(value: Column | str) -> Column:
@@ -23,22 +29,64 @@ def finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
-def rounded_mean(name: str, places: int) -> Column:
-    """Aggregate: the mean, halves away from zero; null if any reading is not finite."""
-    exact = F.sum(F.col(name).try_cast("decimal(26,18)")) / F.count(name)
-    largest = F.max(F.abs(name))
-    return F.when(largest < _LARGEST_EXACT_READING, F.round(exact, places).cast("double")).when(
-        is_finite(largest), F.round(F.avg(name), places)
+def as_term(name: str) -> Column:
+    """A reading as the struct of its `band` and `units`; the units are null unless it is finite."""
+    band = (
+        f"CASE WHEN {name} != 0 AND abs({name}) < double('inf')"
+        f" THEN int(floor((log10(abs({name})) + 2) / {_BAND_DIGITS})) ELSE 0 END"
     )
+    text = f"string({name})"
+    written = f"if(contains({text}, 'E'), int(substring_index({text}, 'E', -1)), 0)"
+    exponent = f"{written} + {_UNIT_PLACES} - {_BAND_DIGITS} * {band}"
+    units = f"try_cast(substring_index({text}, 'E', 1) || 'E' || ({exponent}) AS decimal(28,0))"
+    return F.expr(f"struct({band} AS band, {units} AS units)")
 
 
-def rounded_max(name: str, places: int) -> Column:
-    """Aggregate: the maximum, halves away from zero; null if any reading is not finite."""
-    return F.when(is_finite(F.max(F.abs(name))), F.round(F.max(name), places))
+def rounded_quotient(terms: str, divisor: str, places: int) -> Column:
+    """The sum of an array of terms over a positive whole `divisor`, to one to six `places`.
 
+    Halves round away from zero. The result is exact for all finite readings; terms that all lie
+    in band 0 just need no carrying. It is null if there is no term, or one without units.
+    """
+    step = 10 ** (_UNIT_PLACES - places)
+    half_step = f"CAST({divisor} AS decimal(19,0)) * {step // 2}BD"
+    total = _sum_of_units(terms)
+    steps = f"({total} + if({total} < 0, -1, 1) * {half_step}) DIV (2 * {half_step})"
+    return F.expr(
+        f"CASE WHEN size({terms}) = 0 OR exists({terms}, t -> t.units IS NULL) THEN NULL"
+        f" WHEN forall({terms}, t -> t.band = 0) THEN ({steps}) / {10**places}D"
+        f" ELSE {_long_quotient(terms, divisor, half_step, places)} END"
+    )
+
+
+def _sum_of_units(terms: str) -> str:
+    return f"aggregate({terms}, CAST(0 AS decimal(38,0)), (so_far, t) -> so_far + t.units)"
+
+
+def _long_quotient(terms: str, divisor: str, half_step: str, places: int) -> str:
+    """SQL that adds half a step, carries upwards, divides downwards and cuts off the rest.
 
-def rounded_difference(first: Column, second: Column, places: int) -> Column:
-    """`first` minus `second`, halves away from zero; null unless both are finite."""
-    exact = first.try_cast("decimal(37,20)") - second.try_cast("decimal(37,20)")
-    rounded = F.coalesce(F.round(exact, places).cast("double"), F.round(first - second, places))
-    return F.when(is_finite(first) & is_finite(second), rounded)
+    That is done for the sum and for its negative. One that comes out below zero counts as zero.
+    """
+    lowest = f"least(array_min({terms}.band), 0)"
+    bands = f"sequence({lowest}, greatest(array_max({terms}.band), 0) + {_CARRY_BANDS})"
+    in_band = _sum_of_units(f"filter({terms}, t -> t.band = band)")
+    amount = f"(up.carry + sign * {in_band} + if(band = 0, {half_step}, 0))"
+    limb = f"pmod({amount}, {_BASE})"
+    dividend = f"(down.rest * {_BASE}BD + limb)"
+    digits = f"""aggregate(up.limbs, struct(0L AS rest, '' AS digits), (down, limb) -> struct(
+        bigint({dividend} % {divisor}) AS rest,
+        down.digits || lpad(string({dividend} DIV {divisor}), {_BAND_DIGITS}, '0') AS digits
+    ), down -> left(
+        down.digits, length(down.digits) + {_BAND_DIGITS} * {lowest} - {_UNIT_PLACES - places}
+    ))"""
+    magnitude = f"""aggregate(
+        {bands},
+        struct(CAST(0 AS decimal(38,0)) AS carry, CAST(array() AS array<bigint>) AS limbs),
+        (up, band) -> struct(
+            CAST(({amount} - {limb}) / {_BASE} AS decimal(38,0)) AS carry,
+            array(bigint({limb})) || up.limbs AS limbs
+        ),
+        up -> if(up.carry < 0, 0D, double({digits} || 'E-{places}'))
+    )"""
+    return f"aggregate(array(1, -1), 0D, (result, sign) -> result + sign * {magnitude})"

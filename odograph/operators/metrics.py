@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import date_of
-from odograph.functions.numbers import rounded_difference, rounded_max, rounded_mean
+from odograph.functions.numbers import as_term, is_finite, rounded_quotient
 from odograph.functions.status import has_low_fuel, is_speeding, operational_state
 from odograph.operators.enrichment import BATCH_ORDER
 from odograph.operators.joins import Lookup
@@ -32,15 +32,40 @@ def daily_metrics(enriched: DataFrame, overspeed_kmh: float = OVERSPEED_KMH) ->
     A segment that crosses midnight counts for the later day. Fuel use is the day's first reading
     minus its last, so it is negative after a refill.
     """
-    place = F.struct(*BATCH_ORDER)
-    fuel_use = rounded_difference(F.min_by("fuel_level", place), F.max_by("fuel_level", place), 2)
-    day = date_of("event_time").alias("operational_date")
-    return enriched.groupBy(day, "vehicle_id", "company_id").agg(
-        F.round(F.sum("distance_diff_km"), 2).alias("total_distance_km"),
-        rounded_mean("speed", 2).alias("avg_speed_kmh"),
-        rounded_max("speed", 2).alias("max_speed_kmh"),
-        fuel_use.alias("estimated_fuel_consumption_pct"),
-        F.count_if(is_speeding(overspeed_kmh)).alias("overspeed_events_count"),
+    keys, place = ["operational_date", "vehicle_id", "company_id"], F.struct(*BATCH_ORDER)
+    reading = F.struct(place, "fuel_level")
+    # A day's speeds are summed per band of magnitude first, which keeps their mean exact.
+    per_band = (
+        enriched.withColumns({"operational_date": date_of("event_time"), "term": as_term("speed")})
+        .groupBy(*keys, "term.band")
+        .agg(
+            F.sum("term.units").alias("units"),
+            F.count("speed").alias("speeds"),
+            F.max("speed").alias("top_speed"),
+            F.bool_and(is_finite("speed")).alias("is_finite"),
+            F.count_if(is_speeding(overspeed_kmh)).alias("speeding"),
+            F.sum("distance_diff_km").alias("km"),
+            F.min(reading).alias("first"),
+            F.max(reading).alias("last"),
+        )
+    )
+    per_day = per_band.groupBy(*keys).agg(
+        F.expr("collect_list(struct(band, units)) FILTER (WHERE speeds > 0) AS terms"),
+        *(F.sum(name).alias(name) for name in ("speeds", "speeding", "km")),
+        F.max("top_speed").alias("top_speed"),
+        F.bool_and("is_finite").alias("is_finite"),
+        F.min("first")["fuel_level"].alias("first_fuel"),
+        (-F.max("last")["fuel_level"]).alias("less_last_fuel"),
+    )
+    fuel_terms = F.array(as_term("first_fuel"), as_term("less_last_fuel"))
+    is_usable = F.col("is_finite")
+    return per_day.withColumn("fuel_terms", fuel_terms).select(
+        *keys,
+        F.round("km", 2).alias("total_distance_km"),
+        F.when(is_usable, rounded_quotient("terms", "speeds", 2)).alias("avg_speed_kmh"),
+        F.when(is_usable, F.round("top_speed", 2)).alias("max_speed_kmh"),
+        rounded_quotient("fuel_terms", "1", 2).alias("estimated_fuel_consumption_pct"),
+        F.col("speeding").alias("overspeed_events_count"),
     )
 
 

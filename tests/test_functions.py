@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from odograph.functions import clock, status
 from odograph.functions.geo import EARTH_RADIUS_KM, haversine_km, map_cell
-from odograph.functions.numbers import rounded_mean
 from odograph.functions.text import csv_fields, read_value
 from tests.samples import frame
 
@@ -38,14 +37,6 @@ def test_map_cells_round_decimal_text_away_from_zero(spark):
     assert evaluate(spark, map_cell()[0], cases, latitude="double") == list(cases.values())
 
 
-@pytest.mark.parametrize(
-    ("readings", "mean"),
-    [([1.0, 1.01], 1.01), ([-1.0, -1.01, None], -1.01), ([1, math.inf], None), ([1e300], 1e300)],
-)
-def test_mean_is_exact_in_decimal(spark, readings, mean):
-    assert evaluate(spark, rounded_mean("x", 2), readings, x="double") == [mean]
-
-
 def test_time_arithmetic_ignores_daylight_saving(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     times = [(datetime(2024, 3, 10, 1, 59, 59, 900_000), datetime(2024, 3, 10, 2, 59, 1, 100_000))]
