@@ -26,8 +26,8 @@ from odograph.runtime import concurrently, materialize
 
 # A box with at most this many points is compared with another point by point.
 FEW_POINTS = 32
-# After this many halvings a box is far narrower than `MARGIN_KM`, so it holds one position.
-_MAX_HALVINGS = 30
+# After this many halvings, a box is too narrow for two different points in space.
+_MAX_HALVINGS = 40
 _ENDS = ["source", "target"]
 
 
@@ -157,17 +157,22 @@ def _crowded_links(
     """The pairs of crowded units that have two neighbouring points."""
     pairs = pairs.where("a.is_crowded AND b.is_crowded AND source < target")
     samples_touch = km_between("a.sample", "b.sample") <= reach_km
-    is_small = F.least("a.size", "b.size") <= few_points
-    by_size = ["IF(a.size <= b.size, a, b).box AS box", "IF(a.size <= b.size, b, a) AS b"]
+    # Halving cannot part points that lie in one place, but these need only be compared once.
+    places_a, places_b = (f"IF({box}.low = {box}.high, 0, {box}.size)" for box in "ab")
+    is_small = F.expr(f"least({places_a}, {places_b})") <= few_points
+    a_is_less = f"{places_a} <= {places_b}"
+    by_size = [f"IF({a_is_less}, a, b).box AS box", f"IF({a_is_less}, b, a) AS b"]
     links = []
     for halvings in count(1):
         evident = pairs.where(samples_touch).select(*_ENDS)
         small = pairs.where(~samples_touch & is_small).selectExpr(*_ENDS, *by_size)
-        compared = _neighbours(_points_in(small, members, "p"), members, reach_km)
+        compared = _neighbours(_points_in(small, members, "p").distinct(), members, reach_km)
         links.append(materialize(evident.union(compared).distinct()))
         unsettled = pairs.where(~is_small).join(links[-1], _ENDS, "left_anti")
-        if halvings > _MAX_HALVINGS or unsettled.isEmpty():
+        if unsettled.isEmpty():
             return reduce(DataFrame.union, links)
+        if halvings > _MAX_HALVINGS:
+            raise ArithmeticError(f"Two boxes are still unsettled after {_MAX_HALVINGS} halvings")
         pairs, members = _halve(unsettled, members, reach_km, halvings)
 
 

@@ -77,6 +77,15 @@ def test_dense_roads_just_out_of_reach_are_linked_by_one_close_pair(spark, has_b
     assert len({cluster for _, _, cluster in expected}) == clusters
 
 
+def test_piles_on_single_positions_are_settled_without_halving(spark, monkeypatch):
+    monkeypatch.setattr("odograph.operators.clustering._MAX_HALVINGS", 0)
+    apart = 0.2000001 * DEGREES_PER_KM
+    assert_clusters_exactly(spark, [(0.0, 0.0)] * 40 + [(apart, 0.0)] * 40)
+    smeared = [(north, 1e-9 * step) for north in (0.0, apart) for step in range(1, 41)]
+    with pytest.raises(ArithmeticError):
+        assert_clusters_exactly(spark, smeared)
+
+
 def test_a_flood_of_points_in_one_tunnel_is_not_compared_in_pairs(spark):
     flood = spark.range(200_000).selectExpr(
         "format_string('%06d', id) AS id", "id % 1000 * 4e-6 AS latitude", "0D AS longitude"
