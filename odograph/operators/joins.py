@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from odograph.operators.skew import find_cuts, is_hot
+from odograph.operators.skew import find_cuts, is_hot, shuffle_partitions
 from odograph.runtime import materialize_measured, measure
 
 MAX_BROADCAST_SETTING = "spark.odograph.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_HASHED_ROW = 32
+_MOST_SALTS = 1024
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -27,8 +28,9 @@ class Lookup:
 
     The side is written out first, unless it `is_stored` already, and broadcast if it is measured
     as small. Otherwise a sample finds the hot keys, whose rows stay where they are and meet a
-    broadcast of just those keys; only the other rows are shuffled. Adaptive execution alone would
-    not do: it goes by compressed bytes, and copies of one row compress to almost nothing.
+    broadcast of just those keys; only the other rows are shuffled. If even that is too large, the
+    hot rows are salted. Adaptive execution alone would not do: it goes by compressed bytes, and
+    copies of one row compress to almost nothing.
 
     `rows` may be read several times, so it should be cheap to read.
     """
@@ -36,21 +38,33 @@ class Lookup:
     def __init__(
         self, rows: DataFrame, side: DataFrame, keys: Sequence[str], is_stored: bool = False
     ):
-        self._keys = keys
         side, is_small = _weigh(side, is_stored)
         if is_small:
-            self._pairs = [(rows, F.broadcast(side))]
+            self._joins = [(rows, F.broadcast(side), keys)]
         elif cuts := find_cuts(rows, keys):
             hot = is_hot(keys, cuts)
-            hot_side = broadcast_if_small(side.where(hot))
-            self._pairs = [(rows.where(hot), hot_side), (rows.where(~hot), side)]
+            hot_join = _hot_join(rows.where(hot), side.where(hot), keys)
+            self._joins = [hot_join, (rows.where(~hot), side, keys)]
         else:
-            self._pairs = [(rows, side)]
+            self._joins = [(rows, side, keys)]
 
     def join(self, how: str) -> DataFrame:
         """The `inner`, `left`, `left_semi` or `left_anti` join. Key types must be equal."""
-        joined = [join_nulls_equal(rows, side, self._keys, how) for rows, side in self._pairs]
-        return reduce(DataFrame.union, joined)
+        joined = [join_nulls_equal(*sides_and_keys, how) for sides_and_keys in self._joins]
+        return reduce(lambda hot, others: hot.drop("_salt").union(others), joined)
+
+
+def _hot_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    side, is_small = _weigh(side, is_stored=False)
+    if is_small:
+        return rows, F.broadcast(side), keys
+    # The salt is the task that read the row, which also tells exact copies apart.
+    salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted, copies, [*keys, "_salt"]
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -104,6 +118,14 @@ def nth_per_key(
     return rows.withColumn("_rank", rank).where(F.col("_rank") == n).drop("_rank")
 
 
+def first_rows_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """The first `n` rows of each key by `order`, at the cost of `nth_per_key`."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key, the first by `order`; unlike `dropDuplicates`, always the same one."""
     return nth_per_key(rows, keys, order, 1)

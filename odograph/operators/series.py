@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.operators.skew import find_cuts, is_hot, with_slice
+from odograph.runtime import materialize
 
 # The order of a vehicle's stored events.
 EVENT_ORDER = ("event_time", "tracking_id")
@@ -101,7 +102,8 @@ class Series:
         if self._is_hot is None:
             return self._over(rows)
         address = F.struct(*self._groups)
-        per_slice = (
+        # Stored, so that a further step does not plan all the steps before it once more.
+        per_slice = materialize(
             self._rows.where(self._is_hot)
             .groupBy(*self._groups)
             .agg(summary.alias("_summary"))

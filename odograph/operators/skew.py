@@ -78,10 +78,13 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _rows_per_slice(spark: SparkSession, size: int) -> int:
     """A fraction of a shuffle partition, so that slices hash evenly over the tasks."""
-    partitions = spark.conf.get(
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
-    ) or spark.conf.get("spark.sql.shuffle.partitions")
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(smallest, size // min(SLICES_PER_PARTITION * int(partitions), MAX_SLICES))
+    return max(smallest, size // min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.operators.series import Series
+from odograph.runtime import materialize
 
 # A range is matched with whole blocks of points, so it reads under two blocks it does not need.
 POINTS_PER_BLOCK = 128
@@ -65,6 +66,7 @@ def range_join(
     series = Series(timeline, [key], ["at", "side", "tie", "spread"])
     is_point = F.col("side") == 0
     ranked = series.with_running_total("rank", is_point.cast("int")).rows
+    ranked = materialize(ranked.select(key, "side", "rank", "range", "point"))
 
     spans = (
         ranked.where(~is_point)

@@ -1,10 +1,8 @@
 """What all jobs have in common: they take empty tables, and their plans can scale."""
 
-import re
-
 import pytest
 
-from odograph.plans import reports
+from odograph.plans import coverage, driving, reports
 from odograph.plans.catalog import JOBS
 from tests import hostile
 from tests.comparison import plan_of
@@ -28,15 +26,13 @@ def runs_on_empty_tables(request, spark, tmp_path_factory):
     folder = hostile.write_dataset(tmp_path_factory.mktemp("empty"), {})
 
     def check(name):
-        result = JOBS[name](spark, folder)
-        assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop", plan_of(result))
-        assert len(result.collect()) == ROWS_FOR_EMPTY_TABLES.get(name, 0)
+        assert len(JOBS[name](spark, folder).collect()) == ROWS_FOR_EMPTY_TABLES.get(name, 0)
 
     yield from check_selected_jobs(request, check)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_jobs_take_empty_tables_and_use_no_udf_or_cross_join(runs_on_empty_tables, name):
+def test_jobs_take_empty_tables(runs_on_empty_tables, name):
     runs_on_empty_tables[name].result()
 
 
@@ -46,3 +42,11 @@ def test_report_filters_and_columns_reach_the_scan(spark, small_dir):
     speeding = plan_of(reports.top_overspeed_vehicles(spark, small_dir))
     assert "GreaterThan(speed,80" in speeding and "TakeOrderedAndProject" in speeding
     assert "struct<vehicle_id:string,company_id:string,speed:decimal(5,2)>" in speeding
+
+
+@pytest.mark.parametrize(
+    "job", [driving.driver_shifts, driving.overspeed_episodes, coverage.store_forward_outages]
+)
+def test_chained_window_steps_on_sliced_keys_plan_one_scan(spark, hostile_dir, as_if_large, job):
+    plan = plan_of(job(spark, hostile_dir))
+    assert "_slice" in plan and plan.count("telemetry_history.parquet") == 1

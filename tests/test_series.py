@@ -129,6 +129,16 @@ def test_a_lookup_does_not_gather_copies_of_one_row(spark, as_if_large, configur
     assert max(per_task) < 30_000 / 8
 
 
+def test_a_hot_key_is_salted_if_its_side_is_too_large_to_broadcast(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    data = spark.range(0, 8000, numPartitions=8).selectExpr("0 AS key")
+    side = spark.range(50).selectExpr("0 AS key", "id")
+    joined = joins.Lookup(data, side, ["key"]).join("inner")
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == ["key", "id"]
+    assert sum(per_task) == 400_000 and max(per_task) <= 200_000
+
+
 def test_only_a_side_that_is_measured_as_small_is_broadcast(spark, as_if_large, configure):
     configure({joins.MAX_BROADCAST_SETTING: 10_000})
     keys = spark.range(100)
