@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import time_literal
-
-# Probabilities are compared at this resolution, which also bounds the rows that are collected.
-_PROBABILITY_BINS = 10_000
+from odograph.operators.series import Series
+from odograph.runtime import materialize_measured, measure
 
 
 class Quality(NamedTuple):
@@ -36,17 +35,18 @@ def is_before(cutoff: datetime) -> Column:
 
 def measure_quality(scored: DataFrame, label: str, probability: str) -> Quality:
     """How well `probability` ranks the boolean `label`, over the rows that have both."""
-    bins = (
+    levels, totals = materialize_measured(
         scored.dropna(subset=[label, probability])
-        .groupBy(F.floor(F.col(probability) * _PROBABILITY_BINS))
-        .agg(F.count_if(label), F.count_if(~F.col(label)), F.sum(probability))
-        .collect()
+        .groupBy(F.col(probability).alias("level"))
+        .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")),
+        positives=F.zeroifnull(F.sum("positives")),
+        negatives=F.zeroifnull(F.sum("negatives")),
+        mass=F.expr("sum(level * (positives + negatives))"),
     )
-    positives = negatives = wins = total = 0
-    for _, bin_positives, bin_negatives, bin_total in sorted(bins):
-        wins += bin_positives * (negatives + bin_negatives / 2)
-        positives += bin_positives
-        negatives += bin_negatives
-        total += bin_total
+    positives, negatives = totals["positives"], totals["negatives"]
     rows, pairs = positives + negatives, positives * negatives
-    return Quality(rows, positives, wins / pairs if pairs else None, total / rows if rows else None)
+    ascending = Series(levels.withColumn("all", F.lit(0)), ["all"], ["level"], size=totals["rows"])
+    ranked = ascending.with_running_total("reached", F.col("negatives")).rows
+    wins = measure(ranked, wins=F.expr("sum(positives * (reached - negatives / 2))"))["wins"]
+    mean = totals["mass"] / rows if rows else None
+    return Quality(rows, positives, wins / pairs if pairs else None, mean)
