@@ -1,15 +1,20 @@
 """The four stored tables at one location, with the side outputs of their loads."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from decimal import Decimal
 from functools import partial, reduce
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odograph.operators.joins import fits_broadcast
 from odograph.operators.profiling import describe_columns
 from odograph.runtime import concurrently
 from odograph.schemas import DAILY, FLEET, HISTORY, LINE_TYPES, QUARANTINE, STORED_TABLES, TableSpec
+from odograph.sources.files import Journal
+from odograph.sources.stored_ids import StoredIds
 from odograph.sources.tables import WRITE_COLUMN, Table
 
 # A row that a table refuses is kept as JSON, which takes values of any size and type.
@@ -38,20 +43,32 @@ def table_totals(rows_of: Callable[[TableSpec], DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, map(of_table, STORED_TABLES))
 
 
+class Totals(NamedTuple):
+    """A table's rows, and the sum of its distances; 0 if it holds none."""
+
+    row_count: int
+    distance_km: Decimal
+
+
 class Store:
-    """The tables below `location`, each in a folder of its own name. See `Table`."""
+    """The tables below `location`, each in a folder of its own name. See `Table`.
+
+    With `history_buckets`, new history parts are also split by vehicle; see `Layout`.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, history_buckets: int = 0):
         self.spark, self.location = spark, location
+        layouts = {spec.name: spec.layout for spec in STORED_TABLES}
+        layouts[HISTORY.name] = replace(HISTORY.layout, buckets=history_buckets)
         self._tables = {
-            spec.name: Table(spark, f"{location}/{spec.name}", spec.types, spec.layout)
+            spec.name: Table(spark, f"{location}/{spec.name}", spec.types, layouts[spec.name])
             for spec in STORED_TABLES
         }
         self.quarantine, self.history = self.table(QUARANTINE), self.table(HISTORY)
         self.fleet, self.daily = self.table(FLEET), self.table(DAILY)
         self.set_aside = Table(spark, f"{location}/set_aside_rows", SET_ASIDE_TYPES)
         self.unreadable_lines = Table(spark, f"{location}/unreadable_lines", UNREADABLE_LINE_TYPES)
-        self._totalled_versions, self._totals = None, {}
+        self._part_totals = Journal(spark, f"{location}/_part_totals")
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Self:
@@ -77,7 +94,11 @@ class Store:
         """Create those tables that are absent, empty or with their `initial_rows`."""
 
         def create_one(spec: TableSpec) -> None:
-            self.table(spec).create(initial_rows(spec) if initial_rows else None)
+            table = self.table(spec)
+            table.create(initial_rows(spec) if initial_rows else None)
+            # Large tables get large batches, so their ids are bucketed now, not by the first load.
+            if spec.append_only and not fits_broadcast(self.spark, 0, table.size(table.parts())):
+                StoredIds(table).catch_up()
 
         absent = [spec for spec in specs if not self.table(spec).version]
         concurrently(self.spark, *(partial(create_one, spec) for spec in absent))
@@ -91,13 +112,29 @@ class Store:
             rows = table.scan(table.parts()).drop(WRITE_COLUMN)
             rows.select(*dict.fromkeys([*table.types, *rows.columns])).createOrReplaceTempView(name)
 
-    def totals(self) -> dict[str, Row]:
-        """`table_totals` by table name, read again only if a table has changed since."""
-        versions = [table.version for table in self._tables.values()]
-        if versions != self._totalled_versions:
-            self._totals = {row.table_name: row for row in table_totals(self.read).collect()}
-            self._totalled_versions = versions
-        return self._totals
+    def totals(self) -> dict[str, Totals]:
+        """Each table's totals by name. A part never changes, so each is read just once for this."""
+        known = self._part_totals.latest({})
+        in_use = {name: table.parts() for name, table in self._tables.items()}
+        new = {name: [p for p in in_use[name] if f"{name}/{p}" not in known] for name in in_use}
+        if any(new.values()):
+            sums = [self._sum_parts(name, parts) for name, parts in new.items() if parts]
+            known |= {row[0]: row[1:] for row in reduce(DataFrame.union, sums).collect()}
+            paths = [f"{name}/{part}" for name, parts in in_use.items() for part in parts]
+            known = {path: known.get(path, (0, "0")) for path in paths}
+            self._part_totals.add(known)
+
+        def of_table(name: str) -> Totals:
+            sums = [known[f"{name}/{part}"] for part in in_use[name]]
+            return Totals(sum(n for n, _ in sums), sum((Decimal(km) for _, km in sums), Decimal()))
+
+        return {name: of_table(name) for name in in_use}
+
+    def _sum_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
+        table = self._tables[name]
+        distance = F.expr(f"string(coalesce(sum({_DISTANCE_COLUMNS.get(name, 0)}), 0))")
+        by_part = table.scan(parts).groupBy(F.concat(F.lit(f"{name}/"), table.part_name()))
+        return by_part.agg(F.count("*"), distance)
 
     def unused_parts(self) -> list[str]:
         """`Table.unused_parts` of the four tables."""

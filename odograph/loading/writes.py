@@ -20,6 +20,7 @@ from odograph.operators.merge import first_unseen, is_newer, upsert, with_new_id
 from odograph.operators.metrics import fleet_state
 from odograph.runtime import materialize_measured, measure
 from odograph.schemas import DAILY, EVENT_COLUMNS, FLEET, HISTORY, QUARANTINE, TableSpec
+from odograph.sources.stored_ids import StoredIds
 from odograph.sources.tables import Change, Table, distinct_dates
 
 # Which of several batch rows with one id, in either case, goes into history.
@@ -92,9 +93,9 @@ def stage_set_aside(table: Table, batches: Sequence[Checked], load_time: datetim
 
 def stage_quarantine(table: Table, rejects: Checked, load_time: datetime) -> Change:
     """Add the rejected events, as text, whose id is not quarantined yet. A null id never is."""
-    stored = table.read()
     with_id = rejects.storable.where("tracking_id IS NOT NULL")
-    unseen = first_unseen(with_id, stored, "tracking_id", ["ingest_seq"], rejects.size)
+    stored, rivals = table.read(), StoredIds(table).rivals_of(with_id, rejects.size)
+    unseen = first_unseen(with_id, rivals, "tracking_id", ["ingest_seq"], rejects.size)
     added = unseen.union(rejects.storable.where("tracking_id IS NULL"))
     return table.stage(conform(with_new_ids(added, stored, "ingest_seq"), QUARANTINE, load_time))
 
@@ -115,7 +116,8 @@ def as_history(enriched: DataFrame) -> DataFrame:
 def stage_history(table: Table, enriched: Checked, load_time: datetime) -> Change:
     """Add the enriched events whose id is not stored yet, on whatever date."""
     batch = _with_stored_id(enriched.storable)
-    unseen = first_unseen(batch, table.read(), "tracking_id", _HISTORY_PRECEDENCE, enriched.size)
+    rivals = StoredIds(table).rivals_of(batch, enriched.size)
+    unseen = first_unseen(batch, rivals, "tracking_id", _HISTORY_PRECEDENCE, enriched.size)
     return table.stage(conform(unseen, HISTORY, load_time))
 
 

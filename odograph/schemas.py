@@ -60,12 +60,15 @@ def ddl(types: Mapping[str, str]) -> str:
 class Layout:
     """How a table's rows lie in files: one folder per `date`, each file sorted by `order`.
 
-    If `date` is not one of the table's own columns, it is the date of the time in `date_of`.
+    If `date` is not one of the table's own columns, it is the date of the time in `date_of`. With
+    `buckets`, a date is split further by the hash of the first column of `order`, so that an update
+    rewrites less.
     """
 
     date: str | None = None
     date_of: str | None = None
     order: Sequence[str] = ()
+    buckets: int = 0
 
 
 # Suits lookups by vehicle and time, which an index would serve in a database.

@@ -11,16 +11,32 @@ class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self._spark, self.path = spark, path.rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):
         return self._to_path(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        """Whether there is a folder or a file at the path."""
-        return self._files.exists(self._at())
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a folder or a file at the path, or at a name below it."""
+        return self._files.exists(self._at(name))
+
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._at()).toString()
+
+    def parent_and_name(self) -> tuple["Folder", str]:
+        """The folder that holds this one, and this one's name in it."""
+        parent, _, name = self.qualified().rpartition("/")
+        return Folder(self._spark, parent), name
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder to a name that is still free."""
+        target = self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in this folder or a subfolder; none if it does not exist."""
@@ -43,14 +59,31 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Create a new JSON file whole or not at all, by renaming a hidden draft."""
-        target, draft = self._at(name), self._at(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(json.dumps(content, default=str).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.move(draft, name)
+
+
+class Journal(Folder):
+    """A small JSON value that changes by adding numbered files."""
+
+    def latest(self, default: Any) -> Any:
+        """The content of the last file, or `default` if there is none."""
+        names = self._entries()
+        return self.read_json(names[-1]) if names else default
+
+    def add(self, content: Any, number: int | None = None) -> None:
+        """Add the next file, or that of a given `number`, which must not exist yet."""
+        if number is None:
+            number = int(max(self._entries(), default="0").removesuffix(".json")) + 1
+        self.create_json(f"{number:010d}.json", content)
+
+    def _entries(self) -> list[str]:
+        return [name for name in self.names() if name.endswith(".json")]
 
 
 class OwnFolder(Folder):

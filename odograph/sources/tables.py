@@ -23,11 +23,12 @@ from odograph.functions.clock import date_of
 from odograph.operators.joins import broadcast_if_small, join_nulls_equal
 from odograph.runtime import concurrently, no_rows
 from odograph.schemas import Layout, ddl
-from odograph.sources.files import Folder
+from odograph.sources.files import Folder, Journal
 
 WRITE_COLUMN = "write"
 # What Spark calls the folder of rows whose partition value is null.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_NO_VERSION = {"number": 0, "parts": [], "progress": {}}
 
 
 class WriteId(NamedTuple):
@@ -69,13 +70,13 @@ class Table:
         self.spark, self.types, self.layout = spark, dict(types), layout
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._versions = Folder(spark, f"{self.path}/_versions")
-        self._current = _latest_version(self._versions)
+        self._versions = _versions(spark, self.path)
+        self._current = self._versions.latest(_NO_VERSION)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """An existing table, with the types and layout that it was last written with."""
-        version = _latest_version(Folder(spark, f"{path}/_versions"))
+        version = _versions(spark, path).latest(_NO_VERSION)
         if not version["number"]:
             raise FileNotFoundError(f"There is no table at {path}")
         return cls(spark, path, version["types"], Layout(**version["layout"]))
@@ -95,6 +96,20 @@ class Table:
         in_use = self._current["parts"]
         return [part for part in in_use if dates is None or part_date(part) in dates]
 
+    def parts_with(self, condition: Column) -> list[str]:
+        """The parts in use that hold a row for which `condition` is true."""
+        return self._parts_of(self.scan(self.parts()).where(condition))
+
+    def part_name(self) -> Column:
+        """The part that a row of `scan` comes from."""
+        write = F.concat(F.lit(f"{WRITE_COLUMN}="), WRITE_COLUMN)
+        date = self.layout.date
+        return F.concat(write, F.lit(f"/{date}="), date_label(date)) if date else write
+
+    def has_files(self, part: str) -> bool:
+        """Whether a part, in use or not, is still on storage."""
+        return self._folder.exists(part)
+
     def size(self, parts: Collection[str]) -> int:
         """The bytes in some parts."""
         return sum(map(self._folder.size, parts))
@@ -121,19 +136,16 @@ class Table:
         Rows are shuffled so that large dates are split over many files and small ones get few.
         Turn off `rebalance` for rows that are already partitioned as they should lie.
         """
-        write = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
-        writer = self._arrange(rows.selectExpr(*self.types), rebalance).write
+        name, rows = uuid.uuid4().hex, rows.selectExpr(*self.types)
+        if self.layout.buckets:
+            return Change(self._stage_buckets(rows, name), replacing)
+        write, writer = f"{WRITE_COLUMN}={name}", self._arrange(rows, rebalance).write
         if not self.layout.date:
             writer.parquet(f"{self.path}/{write}")
             return Change([write], replacing)
         writer.partitionBy(self.layout.date).parquet(f"{self.path}/{write}")
         return Change(self._dated_parts(write), replacing)
 
-    def stage_dates(self, rows: DataFrame) -> Change:
-        """`stage` `rows` in place of all stored rows of the dates that they cover."""
-        added = self.stage(rows).added
-        return Change(added, self.parts({*map(part_date, added)}))
-
     def stage_update(
         self, rows: DataFrame, outdated: DataFrame, dates: Collection[str] | None = None
     ) -> Change:
@@ -145,7 +157,7 @@ class Table:
         if searched := self.parts(dates):
             outdated = broadcast_if_small(outdated)
             matches = join_nulls_equal(self.scan(searched), outdated, keys, "left_semi")
-            touched = [row[0] for row in matches.select(self._part_name()).distinct().collect()]
+            touched = self._parts_of(matches)
         kept = join_nulls_equal(self.scan(touched), outdated, keys, "left_anti")
         return self.stage(kept.selectExpr(*self.types).union(rows.selectExpr(*self.types)), touched)
 
@@ -161,13 +173,19 @@ class Table:
             "parts": sorted({*self.parts(), *change.added} - {*change.dropped}),
             "progress": progress,
         }
-        self._versions.create_json(f"{version['number']:010d}.json", version)
+        self._versions.add(version, version["number"])
         self._current = version
 
     def has_applied(self, write_id: WriteId) -> bool:
         """Whether this step of the writer, or a later one, is committed."""
         return self._current["progress"].get(write_id.writer, -1) >= write_id.step
 
+    def forget_writers(self, has_ended: Callable[[str], bool]) -> None:
+        """From the next commit on, keep no record of writers that will never write again."""
+        progress = self._current["progress"]
+        active = {writer: step for writer, step in progress.items() if not has_ended(writer)}
+        self._current = {**self._current, "progress": active}
+
     def unused_parts(self) -> list[str]:
         """Paths of replaced or abandoned parts, which can go once no job reads or writes them."""
         parts = [name for name in self._folder.names() if name.startswith(f"{WRITE_COLUMN}=")]
@@ -178,15 +196,27 @@ class Table:
     def _at(self, parts: Sequence[str]) -> list[str]:
         return [f"{self.path}/{part}" for part in parts]
 
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self.part_name()).distinct().collect()]
+
+    def _stage_buckets(self, rows: DataFrame, name: str) -> list[str]:
+        """Write each bucket as if it were a write of its own, so readers need not know of them."""
+        layout = self.layout
+        bucket = F.pmod(F.xxhash64(layout.order[0]), F.lit(layout.buckets))
+        folders = {
+            WRITE_COLUMN: F.concat(F.lit(f"{name}-"), bucket),
+            layout.date: date_of(layout.date_of or layout.date),
+        }
+        rows = rows.withColumns(folders).hint("rebalance", *folders)
+        writer = rows.sortWithinPartitions(*folders, *layout.order).write
+        writer.mode("append").partitionBy(*folders).parquet(self.path)
+        writes = (f"{WRITE_COLUMN}={name}-{number}" for number in range(layout.buckets))
+        return [part for write in writes for part in self._dated_parts(write)]
+
     def _dated_parts(self, write: str) -> list[str]:
         prefix = f"{self.layout.date}="
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(prefix)]
 
-    def _part_name(self) -> Column:
-        write = F.concat(F.lit(f"{WRITE_COLUMN}="), WRITE_COLUMN)
-        date = self.layout.date
-        return F.concat(write, F.lit(f"/{date}="), date_label(date)) if date else write
-
     def _arrange(self, rows: DataFrame, rebalance: bool) -> DataFrame:
         date, time, order = self.layout.date, self.layout.date_of, self.layout.order
         if not date:
@@ -199,9 +229,8 @@ class Table:
         return rows.sortWithinPartitions(date, *order)
 
 
-def _latest_version(versions: Folder) -> dict:
-    names = [name for name in versions.names() if name.endswith(".json")]
-    return versions.read_json(names[-1]) if names else {"number": 0, "parts": [], "progress": {}}
+def _versions(spark: SparkSession, path: str) -> Journal:
+    return Journal(spark, f"{path}/_versions")
 
 
 def part_date(part: str) -> str:
@@ -210,7 +239,10 @@ def part_date(part: str) -> str:
 
 
 def write_once(
-    spark: SparkSession, write_id: WriteId | None, stages: Mapping[Table, Callable[[Table], Change]]
+    spark: SparkSession,
+    write_id: WriteId | None,
+    stages: Mapping[Table, Callable[[Table], Change]],
+    after_commit: Callable[[Table], None] = lambda table: None,
 ) -> None:
     """Stage changes to several tables side by side, then commit them in the given order.
 
@@ -221,6 +253,7 @@ def write_once(
     changes = concurrently(spark, *(partial(stages[table], table) for table in pending))
     for table, change in zip(pending, changes):
         table.commit(change, write_id)
+        after_commit(table)
 
 
 def save(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
@@ -232,7 +265,7 @@ def save(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been created at `path`."""
-    return _latest_version(Folder(spark, f"{path}/_versions"))["number"] > 0
+    return _versions(spark, path).latest(_NO_VERSION)["number"] > 0
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:

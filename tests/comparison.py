@@ -1,13 +1,13 @@
 """Compare Spark's results with DuckDB's, or with rows that a test states."""
 
-import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -56,6 +56,18 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    tools = rows.sparkSession._jvm.PythonSQLUtils
+    return tools.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show `watch` everything that is written as Parquet, intermediate results included."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        watch(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield

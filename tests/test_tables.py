@@ -10,7 +10,9 @@ from odograph.loading.maintenance import compact
 from odograph.runtime import materialize, scratch_scope, shared_folder
 from odograph.schemas import Layout
 from odograph.sources.files import OwnFolder
+from odograph.sources.stored_ids import StoredIds
 from odograph.sources.tables import Table, WriteId, load, save, write_once
+from tests.comparison import plan_of, watching_writes
 from tests.samples import frame
 
 TYPES = {"id": "int", "time": "timestamp_ntz"}
@@ -63,6 +65,36 @@ def test_an_update_rewrites_only_the_parts_with_outdated_rows(spark, table):
     assert set(untouched) < set(table.parts())
 
 
+def test_an_update_of_a_bucketed_table_rewrites_one_bucket(spark, location):
+    table = Table(spark, location, TYPES, Layout("day", "time", ("id",), buckets=4))
+    table.create(rows(spark, dict.fromkeys(range(40), 1)))
+    change = table.stage_update(rows(spark, {7: 2}), rows(spark, {7: 1}))
+    table.commit(change)
+    assert (len(change.dropped), len(table.parts())) == (1, 5)
+    assert stored_ids(table) == list(range(40)) and stored_ids(table, ["2024-03-02"]) == [7]
+
+
+def test_a_large_batch_meets_the_stored_ids_without_shuffling_them(spark, tmp_path, as_if_large):
+    def numbered(start, end):
+        time = "timestamp_ntz '2024-03-01' + make_dt_interval(int(id % 2)) AS time"
+        return spark.range(start, end, 1, 2).selectExpr("string(id) AS tracking_id", time)
+
+    def rivals():
+        plans = []
+        with watching_writes(lambda written: plans.append(plan_of(written))):
+            found = StoredIds(table).rivals_of(numbered(95, 205), 110)
+        assert "Bucketed: true" in plans[0] and plans[0].count(") Exchange") == 1
+        return sorted(int(row.tracking_id) for row in found.collect())
+
+    types, layout = dict(numbered(0, 0).dtypes), Layout("day", "time")
+    table = Table(spark, str(tmp_path / "a table's folder"), types, layout)
+    table.create(numbered(0, 100))
+    assert rivals() == [95, 96, 97, 98, 99]
+    table.commit(table.stage(numbered(203, 300), replacing=table.parts(["2024-03-02"])))
+    assert rivals() == [96, 98, 203, 204]
+    assert len(list(Path(table.path, "_ids").glob("copy=*"))) == 2
+
+
 def test_a_table_without_dates_can_be_compacted(spark, location):
     table = Table(spark, location, TYPES)
     for number in range(3):
