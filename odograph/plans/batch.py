@@ -9,7 +9,7 @@ from odograph.operators.parsing import parse_csv_lines
 from odograph.runtime import materialize, temporary_location
 from odograph.schemas import HISTORY, LINE_TYPES
 from odograph.sources.dataset import Dataset
-from odograph.sources.tables import save
+from odograph.sources.outputs import write_output
 
 
 def csv_read_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def csv_read_events(spark: SparkSession, data_dir: str, location: str | None = N
     location = location or temporary_location(spark)
     parsed = materialize(parse_csv_lines(Dataset(spark, data_dir).csv_lines()))
     unreadable = parsed.where("problem IS NOT NULL").select(*LINE_TYPES, "problem")
-    save(unreadable, f"{location}/unreadable_csv_lines")
+    write_output(unreadable, f"{location}/unreadable_csv_lines")
     return parsed.drop("line_text")
 
 

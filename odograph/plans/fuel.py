@@ -11,9 +11,8 @@ from odograph.models.normal_fuel import FuelModel
 from odograph.operators import fuel
 from odograph.plans.defaults import TRAINING_CUTOFF
 from odograph.runtime import temporary_location
-from odograph.schemas import BY_OPERATIONAL_DATE, Layout
 from odograph.sources.dataset import Dataset
-from odograph.sources.tables import Table, save
+from odograph.sources.outputs import write_output
 
 
 def fuel_use_with_refills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def vehicle_day_features(
     """Replace the training table of each vehicle-day's behaviour and preceding week."""
     location, data = location or temporary_location(spark), Dataset(spark, data_dir)
     rows = features.vehicle_day_features(data.daily(), data.history())
-    return save(rows, f"{location}/vehicle_day_features", BY_OPERATIONAL_DATE)
+    return write_output(rows, f"{location}/vehicle_day_features", by="operational_date")
 
 
 def fuel_curve_per_vehicle(
@@ -40,7 +39,7 @@ def fuel_curve_per_vehicle(
 ) -> DataFrame:
     """Fit and save each vehicle's fuel use per kilometre."""
     location, history = location or temporary_location(spark), Dataset(spark, data_dir).history()
-    return save(fuel_curves.fuel_curves(history), f"{location}/fuel_curves")
+    return write_output(fuel_curves.fuel_curves(history), f"{location}/fuel_curves")
 
 
 def weekly_fuel_retrain(
@@ -48,14 +47,11 @@ def weekly_fuel_retrain(
 ) -> DataFrame:
     """Fit and test each company's fuel model week by week, and return all saved weeks.
 
-    Each week is one partition of the model table, which a rerun replaces.
+    Each week is one subfolder of the output, which a rerun replaces.
     """
     location, history = location or temporary_location(spark), Dataset(spark, data_dir).history()
     models = fuel_curves.weekly_fuel_models(history)
-    path = f"{location}/weekly_fuel_models"
-    table = Table(spark, path, dict(models.dtypes), Layout("week_start"))
-    table.commit(table.stage_dates(models))
-    return table.read()
+    return write_output(models, f"{location}/weekly_fuel_models", by="week_start", keep_others=True)
 
 
 def fuel_anomaly_scores(
