@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from odograph.loading.loader import Loader
 from odograph.loading.store import Store
 from odograph.loading.writes import check_daily, merge_fleet, stage_daily
-from odograph.operators.audits import daily_metrics_drift, no_signal_alarms
+from odograph.operators.audits import no_signal_alarms, outdated_daily_metrics
 from odograph.operators.enrichment import apply_repairs, segment_repairs
-from odograph.operators.metrics import fleet_state, on_days, stored_daily_metrics
+from odograph.operators.metrics import fleet_state, stored_daily_metrics
 from odograph.operators.series import EVENT_ORDER
 from odograph.runtime import concurrently, materialize, materialize_measured
 from odograph.schemas import DAILY, STORED_TABLES, Layout, TableSpec
@@ -92,13 +92,11 @@ def repair_segments(history: Table) -> DataFrame:
 
 
 def rebuild_daily_metrics(daily: Table, history: DataFrame, load_time: datetime) -> DataFrame:
-    """Recompute from history the vehicle-days that have drifted from it, and return them.
+    """Recompute from history the vehicle-days that differ from it in any measure; return them.
 
     Days whose events are gone from history, or whose new figures do not fit, stay as they are.
     """
-    drifted = daily_metrics_drift(history, daily.read()).where("finding != 'no_events'")
-    events = on_days(history, drifted.select(*DAILY.key))
-    metrics = check_daily(stored_daily_metrics(events))
+    metrics = check_daily(outdated_daily_metrics(stored_daily_metrics(history), daily.read()))
     daily.commit(stage_daily(daily, metrics, load_time))
     return daily.read(metrics.measured["dates"]).join(metrics.storable, [*DAILY.key], "left_semi")
 
@@ -124,34 +122,33 @@ def replay_audit(
     loader: Loader, paths: Sequence[str], first_time: datetime, second_time: datetime
 ) -> DataFrame:
     """Load the same files twice, and count per table what the second run added or altered."""
-    snapshots = [Store(loader.spark, loader.store.location)]
-    for load_time in (first_time, second_time):
-        loader.load_files(paths, load_time)
-        snapshots.append(Store(loader.spark, loader.store.location))
-    effects = (
-        _replay_effect(spec, *(store.read(spec) for store in snapshots))
-        for spec in STORED_TABLES
-    )
-    return reduce(DataFrame.union, effects)
+    before = loader.store.totals()
+    loader.load_files(paths, first_time)
+    first = loader.store.totals()
+    parts = {spec.name: loader.store.table(spec).parts() for spec in STORED_TABLES}
+    loader.load_files(paths, second_time)
+    totals = {"before": before, "after_first": first, "after_second": loader.store.totals()}
 
+    def effect(spec: TableSpec) -> DataFrame:
+        counts = (f"{found[spec.name].row_count}L AS rows_{at}" for at, found in totals.items())
+        altered = _alterations(spec, loader.store.table(spec), parts[spec.name])
+        return altered.selectExpr(f"'{spec.name}' AS table_name", *counts, "*")
 
-def _replay_effect(
-    spec: TableSpec, before: DataFrame, first: DataFrame, second: DataFrame
-) -> DataFrame:
+    return reduce(DataFrame.union, map(effect, STORED_TABLES))
+
+
+def _alterations(spec: TableSpec, table: Table, earlier_parts: Sequence[str]) -> DataFrame:
+    """What became of the rows of `earlier_parts`. Those still in use are not even read."""
+    first = table.scan(sorted({*earlier_parts} - {*table.parts()}))
+    second = table.scan(sorted({*table.parts()} - {*earlier_parts}))
     stamp = F.lit(None) if spec.append_only else F.col(spec.load_time_column)
     values = [name for name in spec.types if spec.append_only or name != spec.load_time_column]
     content = F.struct(F.struct(*values).alias("values"), stamp.alias("stamp"))
     runs = first.select(*spec.key, content.alias("first")).join(
-        second.select(*spec.key, content.alias("second")), list(spec.key), "full"
+        second.select(*spec.key, content.alias("second")), list(spec.key), "left"
     )
-    is_changed = F.isnotnull("first") & ~F.equal_null("first.values", "second.values")
-    is_in_both = F.isnotnull("first") & F.isnotnull("second")
-    is_restamped = is_in_both & ~F.equal_null("first.stamp", "second.stamp")
-    counts = runs.agg(
-        F.count("first").alias("rows_after_first"),
-        F.count("second").alias("rows_after_second"),
-        F.count_if(is_changed).alias("changed_rows"),
+    is_restamped = F.isnotnull("second") & ~F.equal_null("first.stamp", "second.stamp")
+    return runs.agg(
+        F.count_if(~F.equal_null("first.values", "second.values")).alias("changed_rows"),
         F.count_if(is_restamped).alias("restamped_rows"),
     )
-    rows_before = before.agg(F.count("*")).scalar().alias("rows_before")
-    return counts.select(F.lit(spec.name).alias("table_name"), rows_before, "*")

@@ -1,25 +1,19 @@
-WITH days AS (
-    SELECT
-        vehicle_id,
-        event_time::DATE AS operational_date,
-        first(company_id ORDER BY event_time, tracking_id) AS first_company,
-        (sum(speed) * 100)::BIGINT AS centi_speeds,
-        list(fuel_level ORDER BY event_time, tracking_id) FILTER (fuel_level IS NOT NULL) AS levels,
-        count(*) FILTER (speed > 80) AS speeding
-    FROM telemetry_history
-    GROUP BY 1, 2
-)
+WITH events AS (FROM telemetry_history)
 SELECT
     vehicle_id,
     operational_date,
     coalesce(stored.company_id, first_company) AS company_id,
-    history_distance_km::DECIMAL(12, 2) AS total_distance_km,
-    (round(centi_speeds / history_events)::BIGINT * 0.01)::DECIMAL(5, 2) AS avg_speed_kmh,
-    history_max_speed AS max_speed_kmh,
-    coalesce(levels[1] - levels[-1], 0)::DECIMAL(5, 2) AS estimated_fuel_consumption_pct,
+    km::DECIMAL(12, 2) AS total_distance_km,
+    mean_speed::DECIMAL(5, 2) AS avg_speed_kmh,
+    top_speed AS max_speed_kmh,
+    fuel_use::DECIMAL(5, 2) AS estimated_fuel_consumption_pct,
     speeding::INT AS overspeed_events_count,
     {{load_time}} AS updated_at
-FROM days
-JOIN {{daily_metrics_drift}} USING (vehicle_id, operational_date)
+FROM {{days_of_history}}
 LEFT JOIN daily_operational_metrics stored USING (vehicle_id, operational_date)
-WHERE coalesce(abs(levels[1] - levels[-1]), 0) < 1000
+WHERE stored.company_id IS NULL
+    OR abs(stored.total_distance_km - km) > 0.05
+    OR abs(stored.avg_speed_kmh - mean_speed) > 0.01
+    OR stored.max_speed_kmh != top_speed
+    OR abs(stored.estimated_fuel_consumption_pct - fuel_use) > 0.01
+    OR stored.overspeed_events_count != speeding
