@@ -9,7 +9,7 @@ from odograph.sources.dataset import Dataset
 
 def vehicle_route(spark: SparkSession, data_dir: str, route: reports.Route = ROUTE) -> DataFrame:
     """List one vehicle's points between two times, oldest first."""
-    return reports.vehicle_route(Dataset(spark, data_dir).history(), route)
+    return reports.vehicle_route(Dataset(spark, data_dir).history_by_date(), route)
 
 
 def top_overspeed_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

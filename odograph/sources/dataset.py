@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph import schemas
 from odograph.schemas import TableSpec, ddl
-from odograph.sources.tables import Table
+from odograph.sources.tables import WRITE_COLUMN, Table
 
 _FEED = ("telemetry_raw", schemas.FEED_TYPES)
 _MESSAGES = ("tracker_messages", schemas.MESSAGE_TYPES)
@@ -47,7 +47,7 @@ class Dataset:
 
     def stored(self, spec: TableSpec) -> DataFrame:
         """One of the four stored tables."""
-        table = Table(self.spark, f"{self.folder}/{spec.name}", spec.types, spec.layout)
+        table = self._table(spec)
         return table.read() if table.version else self._read(spec.name, spec.types)
 
     def quarantine(self) -> DataFrame:
@@ -58,6 +58,11 @@ class Dataset:
         """Accepted events."""
         return self.stored(schemas.HISTORY)
 
+    def history_by_date(self) -> DataFrame:
+        """`history`, with `event_date` if it is laid out by that, so that filters skip folders."""
+        table = self._table(schemas.HISTORY)
+        return table.scan(table.parts()).drop(WRITE_COLUMN) if table.version else self.history()
+
     def fleet(self) -> DataFrame:
         """Each vehicle's current state."""
         return self.stored(schemas.FLEET)
@@ -74,6 +79,9 @@ class Dataset:
         """The security team's verdicts on suspected fuel theft."""
         return self._read("fuel_reviews", schemas.FUEL_VERDICT_TYPES)
 
+    def _table(self, spec: TableSpec) -> Table:
+        return Table(self.spark, f"{self.folder}/{spec.name}", spec.types, spec.layout)
+
     def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(types)).parquet(f"{self.folder}/{name}.parquet")
 
