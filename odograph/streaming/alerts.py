@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import minutes
 from odograph.functions.faults import is_sound
 from odograph.functions.status import has_low_fuel, is_speeding
 from odograph.operators.coverage import blind_spot_warnings, known_blind_spots
 from odograph.operators.fuel import is_standing_step, with_fuel_step
 from odograph.operators.merge import merge_originals
-from odograph.operators.metrics import on_days, vehicle_days
+from odograph.operators.metrics import on_days
 from odograph.operators.series import Series
-from odograph.runtime import materialize, materialize_measured
+from odograph.runtime import materialize
 from odograph.schemas import BY_EVENT_DATE, BY_VEHICLE
-from odograph.sources.tables import Change, Table, distinct_dates
+from odograph.sources.tables import Change, Table
+from odograph.streaming.days import within_a_step
 from odograph.streaming.job import MicroBatch, StreamJob
-from odograph.thresholds import STEP_MINUTES, SUDDEN_DROP_PCT
+from odograph.thresholds import SUDDEN_DROP_PCT
 
 _EVENT = {"ingest_seq": "bigint", "vehicle_id": "string", "event_time": "timestamp_ntz"}
 _ALARMS = ("low_fuel", "overspeed")
@@ -136,17 +136,7 @@ class FuelTheftAlerts(StreamJob):
         return readings.select(*(F.col(name).cast(kind) for name, kind in _READING_TYPES.items()))
 
     def apply(self, batch: MicroBatch) -> None:
-        time, step = F.col("event_time"), minutes(STEP_MINUTES)
-        reach = batch.rows.withColumn("event_time", F.explode(F.array(time, time + step)))
-        day, day_before = F.col("operational_date"), F.date_sub("operational_date", 1)
-        redone, measured = materialize_measured(
-            vehicle_days(reach),
-            dates=distinct_dates(day),
-            dates_before=distinct_dates(day_before),
-        )
-        dates = measured["dates"]
-        needed = redone.withColumn("operational_date", F.explode(F.array(day, day_before)))
-        logged = on_days(self.readings.read(dates + measured["dates_before"]), needed)
+        redone, dates, logged = within_a_step(batch.rows, self.readings)
         readings = materialize(merge_originals(logged, batch.rows, ["vehicle_id", "event_time"]))
 
         def stage_alerts(table: Table) -> Change:

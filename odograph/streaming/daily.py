@@ -10,9 +10,10 @@ from odograph.functions.status import is_speeding
 from odograph.operators.merge import merge_originals
 from odograph.operators.metrics import on_days, vehicle_days
 from odograph.operators.series import Series
-from odograph.runtime import materialize, materialize_measured
+from odograph.runtime import materialize
 from odograph.schemas import BY_EVENT_DATE, BY_OPERATIONAL_DATE, COPY_KEY, DAILY, FEED_TYPES
-from odograph.sources.tables import Change, Table, distinct_dates
+from odograph.sources.tables import Change, Table
+from odograph.streaming.days import Calendar
 from odograph.streaming.job import MicroBatch, StreamJob
 
 _POINT_COLUMNS = ("ingest_seq", *COPY_KEY, "latitude", "longitude", "speed", "fuel_level")
@@ -44,30 +45,32 @@ class LiveDailyMetrics(StreamJob):
         self.points = self._table("points", point_types, BY_EVENT_DATE)
         day_types = METRIC_TYPES | _EDGE_TYPES
         self.days = self._table("live_daily_metrics", day_types, BY_OPERATIONAL_DATE)
+        self._calendar = Calendar(self.days)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_sound()).select(*_POINT_COLUMNS)
 
     def apply(self, batch: MicroBatch) -> None:
-        touched = vehicle_days(batch.rows)
+        near, dates = self._calendar.around(vehicle_days(batch.rows))
+        touched = near.where("is_touched")
         logged = on_days(self.points.read(batch.dates), touched)
         points = materialize(merge_originals(logged, batch.rows, COPY_KEY))
         batch.write(
             {
                 self.points: lambda table: table.stage(points.where("is_new")),
-                self.days: lambda table: _stage_days(table, _summarise(points), touched),
+                self.days: lambda table: _stage_days(table, _summarise(points), near, dates),
             }
         )
+        self._calendar.add(touched)
 
     def result(self) -> DataFrame:
         return self.days.read().select(*METRIC_TYPES)
 
 
-def _stage_days(days: Table, fresh: DataFrame, touched: DataFrame) -> Change:
-    changed, measured = materialize_measured(
-        _link_days(fresh, days.read(), touched), dates=distinct_dates("operational_date")
-    )
-    return days.stage_update(changed, changed.select(*DAILY.key), measured["dates"])
+def _stage_days(days: Table, fresh: DataFrame, near: DataFrame, dates: list[str]) -> Change:
+    neighbours = days.read(dates).join(near.where("is_touched IS NULL"), list(DAILY.key))
+    changed = materialize(_link_days(fresh.withColumn("may_change", F.lit(True)), neighbours))
+    return days.stage_update(changed, changed.select(*DAILY.key), dates)
 
 
 def _summarise(points: DataFrame) -> DataFrame:
@@ -92,19 +95,16 @@ def _summarise(points: DataFrame) -> DataFrame:
     )
 
 
-def _link_days(fresh: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
+def _link_days(fresh: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The `fresh` days and those whose total they alter, with the way from the day before added."""
-    other_days = stored.join(touched, "vehicle_id", "left_semi").join(
-        touched, list(DAILY.key), "left_anti"
-    )
     day_before = F.lag("last_position").over(
         Window.partitionBy("vehicle_id").orderBy("operational_date")
     )
     total = F.col("inner_distance_km") + F.zeroifnull(km_between("day_before", "first_position"))
     # A fresh day has no total yet, so it always counts as changed.
     return (
-        fresh.unionByName(other_days, allowMissingColumns=True)
+        fresh.unionByName(neighbours, allowMissingColumns=True)
         .withColumn("day_before", day_before)
-        .where(~total.eqNullSafe(F.col("total_distance_km")))
+        .where(F.col("may_change") & ~total.eqNullSafe(F.col("total_distance_km")))
         .withColumn("total_distance_km", total)
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import utc_now
@@ -16,24 +16,30 @@ from odograph.operators.merge import first_unseen
 from odograph.operators.metrics import fleet_state, on_days, stored_daily_metrics, vehicle_days
 from odograph.operators.series import EVENT_ORDER, vehicle_series
 from odograph.operators.validation import faulty_events
-from odograph.runtime import concurrently, materialize, materialize_measured
-from odograph.schemas import DAILY, FEED_COLUMNS, HISTORY, QUARANTINE
-from odograph.sources.tables import Change, Table, distinct_dates
+from odograph.runtime import concurrently, materialize
+from odograph.schemas import FEED_COLUMNS, HISTORY, QUARANTINE
+from odograph.sources.stored_ids import StoredIds
+from odograph.sources.tables import Change, Table
+from odograph.streaming.days import Calendar
 from odograph.streaming.job import MicroBatch, StreamJob
 
+HISTORY_BUCKETS = 8
+
 
 class HistoryLoad(StreamJob):
     """Stores the first sound row of each event id, and keeps all derived values right.
 
     Unlike a batch load, it measures segments against stored events, so a late event takes its
     place and corrects its successor. Daily metrics cover all of a day's stored events, and a
-    vehicle's state never moves backwards.
+    vehicle's state never moves backwards. Each date is split into `buckets` by vehicle, and a late
+    event rewrites only its own; choose more for a larger fleet.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = HISTORY_BUCKETS):
         super().__init__(spark, location)
-        self.store = Store(spark, location)
+        self.store = Store(spark, location, history_buckets=buckets)
         self.store.create()
+        self._calendar = Calendar(self.store.history)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_refusal(stream.select(*FEED_COLUMNS), HISTORY)
@@ -45,11 +51,8 @@ class HistoryLoad(StreamJob):
             lambda: check(faulty_events(batch.rows), QUARANTINE),
             lambda: already_checked(batch.rows.where(is_sound()), HISTORY),
         )
-        days, measured = materialize_measured(
-            _surrounding_days(vehicle_days(events.storable), self.store.history.read()),
-            dates=distinct_dates("operational_date"),
-        )
-        store, checked, dates = self.store, [rejects, events], measured["dates"]
+        days, dates = self._calendar.around(vehicle_days(events.storable))
+        store, checked = self.store, [rejects, events]
         batch.write(
             {
                 store.set_aside: lambda table: writes.stage_set_aside(table, checked, now),
@@ -63,6 +66,7 @@ class HistoryLoad(StreamJob):
         stored = on_days(store.history.read(dates), days.where("may_change"))
         states = fleet_state(stored, EVENT_ORDER)
         metrics = check_daily(stored_daily_metrics(stored))
+        self._calendar.add(metrics.rows)
         batch.write(
             {
                 store.set_aside: lambda table: writes.stage_set_aside(table, [metrics], now),
@@ -77,29 +81,13 @@ class HistoryLoad(StreamJob):
         return self.store.history.read().drop(HISTORY.load_time_column)
 
 
-def _surrounding_days(touched: DataFrame, history: DataFrame) -> DataFrame:
-    """The `touched` vehicle-days, and the vehicle's nearest stored day before and after each.
-
-    `may_change` marks the touched days and those after them, whose first segment starts there.
-    """
-    stored = vehicle_days(history).join(touched, "vehicle_id", "left_semi")
-    in_order = Window.partitionBy("vehicle_id").orderBy("operational_date")
-    any_touched = F.bool_or("is_touched")
-    return (
-        stored.join(touched.withColumn("is_touched", F.lit(True)), list(DAILY.key), "full")
-        .withColumn("is_near", any_touched.over(in_order.rowsBetween(-1, 1)))
-        .withColumn("may_change", any_touched.over(in_order.rowsBetween(-1, 0)))
-        .where("is_near")
-        .select(*DAILY.key, "may_change")
-    )
-
-
 def _stage_in_place(
     history: Table, events: Checked, days: DataFrame, dates: list[str], load_time: datetime
 ) -> Change:
     """Add the unseen events among those stored on `days`, rewriting the ones that follow them."""
     arrived = events.storable.withColumn("tracking_id", F.lower("tracking_id"))
-    unseen = first_unseen(arrived, history.read(), "tracking_id", ["ingest_seq"], events.size)
+    rivals = StoredIds(history).rivals_of(arrived, events.size)
+    unseen = first_unseen(arrived, rivals, "tracking_id", ["ingest_seq"], events.size)
     new = conform(unseen, HISTORY, load_time).withColumn("is_new", F.lit(True))
     stored = history.read(dates).withColumn("is_new", F.lit(False))
     before_joins = conform(arrived, HISTORY, load_time).union(history.read(dates))

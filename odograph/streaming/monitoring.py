@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import elapsed, is_late, minutes, period_start, whole_seconds
+from odograph.functions.clock import is_late, minutes, period_start, whole_seconds
 from odograph.functions.faults import REASONS, fault_reason
 from odograph.operators.metrics import fleet_state
 from odograph.runtime import materialize_measured
 from odograph.schemas import BY_VEHICLE, Layout
-from odograph.sources.tables import distinct_dates
+from odograph.sources.tables import distinct_dates, part_date
 from odograph.streaming.ingest import accepted_events
 from odograph.streaming.job import MicroBatch, StreamJob
 
@@ -105,15 +105,17 @@ class ContactSessions(StreamJob):
     """The periods in which each vehicle was heard from, and the silence after each.
 
     Rows are first folded into one piece per vehicle and gap-long period. That leaves the busiest
-    vehicle a few hundred pieces a day, so plain windows can join them into sessions.
+    vehicle a few hundred pieces a day, so plain windows can join them into sessions. A session is
+    stored under the date on which the next one begins, as no later row can change it.
     """
 
     time_column = "received_at"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        layout = Layout("start_date", "first_received_at", ("vehicle_id", "first_received_at"))
-        self.sessions = self._table("contact_sessions", SESSION_TYPES, layout)
+        layout = Layout("settled_date", "next_received_at", ("vehicle_id", "first_received_at"))
+        types = {**SESSION_TYPES, "next_received_at": "timestamp_ntz"}
+        self.sessions = self._table("contact_sessions", types, layout)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("vehicle_id", "received_at").dropna()
@@ -127,18 +129,19 @@ class ContactSessions(StreamJob):
         )
         # A session stays as it is if the next one began before the vehicle's earliest new row.
         earliest = batch.rows.groupBy("vehicle_id").agg(F.min("received_at").alias("earliest"))
-        until_earliest = whole_seconds(elapsed("last_received_at", "earliest"))
-        is_settled = F.col("silence_seconds") < until_earliest
+        is_settled = F.col("next_received_at") < F.col("earliest")
+        # The label of the sessions that have no next one sorts after all dates.
+        recent = {day for day in map(part_date, self.sessions.parts()) if day >= min(batch.dates)}
+        stored = self.sessions.read(recent).join(earliest, "vehicle_id")
         reopened, measured = materialize_measured(
-            self.sessions.read().join(earliest, "vehicle_id").where(~is_settled.eqNullSafe(True)),
-            dates=distinct_dates("first_received_at"),
+            stored.where(~is_settled.eqNullSafe(True)), dates=distinct_dates("next_received_at")
         )
         sessions = _join_pieces(pieces.unionByName(reopened, allowMissingColumns=True))
         outdated, dates = reopened.select("vehicle_id", "first_received_at"), measured["dates"]
         batch.write({self.sessions: lambda table: table.stage_update(sessions, outdated, dates)})
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().select(*SESSION_TYPES)
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
@@ -155,5 +158,6 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
             F.max(end).alias("last_received_at"),
             F.sum("events").alias("events"),
         )
-        .withColumn("silence_seconds", whole_seconds(F.lead(start).over(in_order) - end))
+        .withColumn("next_received_at", F.lead(start).over(in_order))
+        .withColumn("silence_seconds", whole_seconds(F.col("next_received_at") - end))
     )

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import elapsed, exact_seconds, utc_now
+from odograph.functions.clock import date_of, elapsed, exact_seconds, utc_now
 from odograph.functions.geo import km_from
 from odograph.functions.status import has_low_fuel, is_speeding
 from odograph.loading.writes import merge_fleet
@@ -13,13 +13,13 @@ from odograph.models.normal_fuel import FuelModel, step_km
 from odograph.models.signal_loss import SignalLossModel
 from odograph.operators.constraints import refusal
 from odograph.operators.fuel import with_fuel_step
-from odograph.operators.joins import Lookup
 from odograph.operators.merge import first_unseen
-from odograph.operators.metrics import fleet_state
+from odograph.operators.metrics import fleet_state, on_days
 from odograph.operators.series import Series
 from odograph.runtime import materialize
-from odograph.schemas import BY_RECEIPT_DATE, EVENT_COLUMNS, FLEET
+from odograph.schemas import BY_EVENT_DATE, BY_OPERATIONAL_DATE, DAILY, EVENT_COLUMNS, FLEET
 from odograph.sources.tables import Change, Table
+from odograph.streaming.days import within_a_step
 from odograph.streaming.ingest import MESSAGE_EVENT_TYPES, accepted_events
 from odograph.streaming.job import MicroBatch, StreamJob
 
@@ -35,19 +35,26 @@ SCORED_TYPES = {
     **MESSAGE_EVENT_TYPES,
     **dict.fromkeys(["fuel_drop", "anomaly_score", "late_probability", "risk_score"], "double"),
 }
+# A vehicle-day's riskiest event, allowing for fading, and the time of its last event.
+_PEAK_TYPES = {
+    "vehicle_id": "string",
+    "operational_date": "date",
+    "peak": "struct<event_time:timestamp_ntz,risk_score:double>",
+    "last_time": "timestamp_ntz",
+}
+_BASELINE = ("vehicle_id", "event_time", "latitude", "longitude", "fuel_level")
 _ORDER = ("event_time", "message_id")
 
 
 class RiskScoring(StreamJob):
     """Stores each accepted message once, with its scores, and updates a copy of `fleet`.
 
-    An event is scored on arrival against the vehicle's state and its own micro-batch, and never
-    again. A vehicle's `risk_score` is the greatest of its events' risks, faded to the time of its
-    state; it is null until the vehicle has a scored event.
+    An event is scored against the one before it, or against the vehicle's state in `fleet`. A late
+    event takes its place and has its successor scored again, so scores do not depend on how the
+    stream is cut. A vehicle's `risk_score` is the greatest of its events' risks, faded to the time
+    of its latest event or state; it is null until the vehicle has a scored event.
     """
 
-    time_column = "received_at"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -58,7 +65,11 @@ class RiskScoring(StreamJob):
     ):
         super().__init__(spark, location)
         self._fuel_model, self._signal_model = fuel_model, signal_model
-        self.events = self._table("scored_events", SCORED_TYPES, BY_RECEIPT_DATE)
+        self.events = self._table("scored_events", SCORED_TYPES, BY_EVENT_DATE)
+        self._peaks = self._table("daily_risk_peaks", _PEAK_TYPES, BY_OPERATIONAL_DATE)
+        baseline_types = {name: FLEET.types[name] for name in _BASELINE}
+        self._baseline = Table(spark, f"{location}/first_states", baseline_types, FLEET.layout)
+        self._baseline.create(fleet)
         state_types = {**FLEET.types, "risk_score": "double"}
         self.fleet = Table(spark, f"{location}/{FLEET.name}", state_types, FLEET.layout)
         self.fleet.create(fleet.withColumn("risk_score", F.lit(None).cast("double")))
@@ -67,27 +78,34 @@ class RiskScoring(StreamJob):
         return accepted_events(stream)
 
     def apply(self, batch: MicroBatch) -> None:
-        seen = self.events.read(batch.dates)
-        new = first_unseen(batch.rows, seen, "message_id", ["received_at"], batch.size)
-        batch.write({self.events: lambda table: table.stage(self._score(materialize(new)))})
+        days, dates, logged = within_a_step(batch.rows, self.events)
+
+        def stage_events(table: Table) -> Change:
+            seen = table.read(batch.dates)
+            new = first_unseen(batch.rows, seen, "message_id", ["received_at"], batch.size)
+            changed = materialize(self._score(new, logged.select(*MESSAGE_EVENT_TYPES)))
+            rescored = changed.where("NOT is_new").select("message_id")
+            return table.stage_update(changed, rescored, dates)
+
+        batch.write({self.events: stage_events})
         # Read from the table, these come out the same if the batch is repeated after a stop.
-        scored = self.events.read(batch.dates).join(
-            batch.rows.select("message_id").distinct(), "message_id", "left_semi"
-        )
-        batch.write({self.fleet: lambda table: _stage_states(table, scored)})
+        scored = on_days(self.events.read(dates), days)
+        batch.write({self._peaks: lambda table: table.stage_update(_peaks(scored), days, dates)})
+        batch.write({self.fleet: lambda table: _stage_states(table, scored, self._peaks.read())})
 
     def result(self) -> DataFrame:
         """The fleet state with each vehicle's `risk_score`."""
         return self.fleet.read()
 
-    def _score(self, events: DataFrame) -> DataFrame:
-        known = self.fleet.read().select(
-            "vehicle_id", "event_time", "latitude", "longitude", "fuel_level"
-        )
-        series = Series(events.unionByName(known, allowMissingColumns=True), ["vehicle_id"], _ORDER)
+    def _score(self, new: DataFrame, logged: DataFrame) -> DataFrame:
+        """Score the `new` events, and those of the `logged` that now follow a new one."""
+        earlier = logged.unionByName(self._baseline.read(), allowMissingColumns=True)
+        earlier = earlier.withColumn("is_new", F.lit(False))
+        events = materialize(new.withColumn("is_new", F.lit(True)).unionByName(earlier))
+        series = Series(events, ["vehicle_id"], _ORDER)
         steps = materialize(
-            with_fuel_step(series, "latitude", "longitude")
-            .where("message_id IS NOT NULL")
+            with_fuel_step(series, "latitude", "longitude", "is_new")
+            .where("message_id IS NOT NULL AND (is_new OR previous.is_new)")
             .withColumn("distance_diff_km", km_from("previous"))
             .withColumn("step_km", step_km())
         )
@@ -109,19 +127,34 @@ def _event_risk() -> Column:
     return 1 - math.prod(1 - risk for risk in risks)
 
 
-def _stage_states(fleet: Table, scored: DataFrame) -> Change:
-    stored = fleet.read()
-    states = fleet_state(scored.where(refusal(FLEET, EVENT_COLUMNS).isNull()), _ORDER)
-    merged = materialize(merge_fleet(stored.drop("risk_score"), states, utc_now(), ["event_time"]))
+def _half_lives(start: str, end: str) -> Column:
+    return exact_seconds(elapsed(start, end)).cast("double") / (3600 * HALF_LIFE_HOURS)
 
-    risk = ["vehicle_id", "event_time", "risk_score"]
-    state_times = merged.select("vehicle_id", F.col("event_time").alias("state_time"))
-    age_hours = F.greatest(exact_seconds(elapsed("event_time", "state_time")), F.lit(0.0)) / 3600
-    faded = F.col("risk_score") * F.pow(F.lit(0.5), age_hours / HALF_LIFE_HOURS)
+
+def _riskiest(peaks: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per key, the `peak` that stays the highest as all of them fade, and the `last_time`."""
+    weight = F.log2("peak.risk_score") + _half_lives("epoch", "peak.event_time")
+    highest = F.max_by("peak", F.struct(weight, "peak")).alias("peak")
+    dated = peaks.withColumn("epoch", F.expr("TIMESTAMP_NTZ '2000-01-01'"))
+    return dated.groupBy(*keys).agg(highest, F.max("last_time").alias("last_time"))
+
+
+def _peaks(scored: DataFrame) -> DataFrame:
+    as_peaks = {
+        "operational_date": date_of("event_time"),
+        "peak": F.struct("event_time", "risk_score"),
+        "last_time": F.col("event_time"),
+    }
+    return _riskiest(scored.withColumns(as_peaks), DAILY.key)
+
+
+def _stage_states(fleet: Table, scored: DataFrame, peaks: DataFrame) -> Change:
+    states = fleet_state(scored.where(refusal(FLEET, EVENT_COLUMNS).isNull()), _ORDER)
+    merged = merge_fleet(fleet.read().drop("risk_score"), states, utc_now(), ["event_time"])
+    faded = F.col("peak.risk_score") * F.pow(F.lit(0.5), _half_lives("peak.event_time", "now"))
     risks = (
-        Lookup(stored.select(*risk).union(scored.select(*risk)), state_times, FLEET.key)
-        .join("inner")
-        .groupBy("vehicle_id")
-        .agg(F.max(faded).alias("risk_score"))
+        merged.join(_riskiest(peaks, FLEET.key), "vehicle_id", "left")
+        .withColumn("now", F.greatest("event_time", "last_time"))
+        .withColumn("risk_score", faded)
     )
-    return fleet.stage(merged.join(risks, "vehicle_id", "left"), fleet.parts())
+    return fleet.stage(risks, fleet.parts())

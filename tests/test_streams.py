@@ -17,7 +17,7 @@ from odograph.plans import sql, streams
 from odograph.sources.dataset import Dataset
 from odograph.sources.tables import Table, load
 from odograph.streaming.monitoring import ContactSessions
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 PIECES = 3
 IN_ARRIVAL_ORDER = [streams.deduplicate, streams.alarm_changes]
@@ -144,3 +144,8 @@ def test_messages_are_scored_once_and_no_state_moves_back(spark, hostile_dir, tm
     assert all(states[vehicle].event_time >= time for vehicle, time in before)
     heard = {row.vehicle_id for row in scored}
     assert all((row.risk_score is not None) == (name in heard) for name, row in states.items())
+
+    uncut = str(tmp_path / "uncut")
+    at_once = streams.risk_score(spark, hostile_dir, uncut).select("vehicle_id", "risk_score")
+    assert_same_rows(fleet.select(at_once.columns).collect(), at_once.collect())
+    assert_same_rows(scored, load(spark, f"{uncut}/scored_events").collect())
