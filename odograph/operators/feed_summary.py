@@ -1,84 +1,97 @@
 """All of `profiling` at once: how much of each anomaly a feed has, with a look at each."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import is_late
+from odograph.functions.clock import delay, is_late
 from odograph.functions.faults import has_impossible_speed, is_from_future, is_off_globe
 from odograph.operators import profiling
-from odograph.operators.profiling import PREVIEW_ROWS, preview
-from odograph.runtime import concurrently, materialize
+from odograph.operators.joins import first_rows_per_key
+from odograph.operators.profiling import PREVIEW_ROWS
+from odograph.runtime import concurrently, materialize_measured, measure
 from odograph.schemas import EVENT_COLUMNS
 from odograph.thresholds import TOP_ROWS
 
 # Anomalies that show in a single row, so that one scan counts them all.
-_IN_ONE_ROW = {
+IN_ONE_ROW = {
     "future_events": is_from_future,
     "invalid_coordinates": is_off_globe,
     "impossible_speeds": has_impossible_speed,
     "late_events": is_late,
 }
 # Anomalies that each take a shuffle to find.
-_ACROSS_ROWS = {
+ACROSS_ROWS = {
     "duplicate_rows": profiling.duplicate_rows,
-    "weak_coverage_zones": profiling.weak_coverage_zones,
-    "driver_changes_raw": profiling.driver_changes_raw,
+    "weak_coverage_zones": partial(profiling.weak_coverage_zones, in_order=False),
+    "driver_changes_raw": partial(profiling.driver_changes_raw, in_order=False),
     "odometer_resets": profiling.odometer_resets,
 }
-# These two shuffle every event, so they are found once for both their preview and their count.
-_COSTLY = ("duplicate_rows", "odometer_resets")
 
 
 def count_anomalies(events: DataFrame) -> DataFrame:
     """A `measure` for each anomaly list, with its number of rows as `total`."""
-    return _totals(events, {}, {name: find(events) for name, find in _ACROSS_ROWS.items()})
+    wide = [
+        events.agg(*(total.alias(name) for name, total in _row_counts().items())),
+        *(find(events).agg(F.count("*").alias(name)) for name, find in ACROSS_ROWS.items()),
+    ]
+    return reduce(DataFrame.union, (row.unpivot([], None, "measure", "total") for row in wide))
+
+
+def preview_of(name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The first rows of a list, or the top ten of late events and zones; for each `by` if given."""
+    order, size = ["ingest_seq"], PREVIEW_ROWS
+    match name:
+        case "late_events":
+            order, size = [delay().desc(), "ingest_seq"], TOP_ROWS
+        case "weak_coverage_zones":
+            order, size = profiling.zone_order(), TOP_ROWS
+        case "driver_changes_raw":
+            order = profiling.DRIVER_CHANGE_ORDER
+    if not by:
+        return rows.orderBy(*order).limit(size)
+    return first_rows_per_key(rows, by, order, size)
 
 
 def profile_feed(events: DataFrame, write: Callable[[str, DataFrame], object]) -> DataFrame:
     """`write` the feed's columns, its statistics and a preview of it and of each anomaly.
 
-    Returns `count_anomalies`, with the feed's shape and its nulls per column.
+    Returns `count_anomalies`, with the feed's shape and its nulls per column. Each list is found
+    once, for both its preview and its count.
     """
-    views = {
-        "columns": lambda: profiling.describe_columns(events.select(*EVENT_COLUMNS)),
-        "sensor_statistics": lambda: profiling.sensor_statistics(events),
-        "first_rows": lambda: preview(events),
-        "future_events": lambda: preview(profiling.future_events(events)),
-        "invalid_coordinates": lambda: preview(profiling.invalid_coordinates(events)),
-        "impossible_speeds": lambda: preview(profiling.impossible_speeds(events)),
-        "late_events": lambda: profiling.late_events(events).limit(TOP_ROWS),
-        "weak_coverage_zones": lambda: profiling.weak_coverage_zones(events).limit(TOP_ROWS),
-        "driver_changes_raw": lambda: profiling.driver_changes_raw(events).limit(PREVIEW_ROWS),
-    }
-
-    def write_view(name: str) -> None:
-        write(name, views[name]())
-
-    def find_once(name: str) -> DataFrame:
-        rows = materialize(_ACROSS_ROWS[name](events))
-        write(name, preview(rows))
-        return rows
+    one_row = events.sparkSession.range(0, 1, 1, 1)
+
+    def show(name: str, rows: DataFrame) -> None:
+        write(name, preview_of(name, rows))
 
+    def count_in_one_scan() -> dict[str, int]:
+        nulls = {f"null_{name}": F.expr(f"count_if({name} IS NULL)") for name in EVENT_COLUMNS}
+        totals = measure(events, **nulls, **_row_counts())
+        filled = F.lit([totals["rows"] - totals[name] for name in nulls]).cast("array<bigint>")
+        counted = one_row.select(F.lit(totals["rows"]).cast("bigint"), filled)
+        write("columns", profiling.describe_counts(counted, events.select(*EVENT_COLUMNS).dtypes))
+        return {"columns": len(EVENT_COLUMNS), **totals}
+
+    def count_across_rows(name: str) -> dict[str, int]:
+        found, measured = materialize_measured(ACROSS_ROWS[name](events))
+        show(name, found)
+        return {name: measured["rows"]}
+
+    lists = {name: events.where(test()) for name, test in IN_ONE_ROW.items()}
+    lists |= {"first_rows": events, "late_events": profiling.late_events(events)}
+    counting = [count_in_one_scan, *(partial(count_across_rows, name) for name in ACROSS_ROWS)]
     found = concurrently(
         events.sparkSession,
-        *(partial(find_once, name) for name in _COSTLY),
-        *(partial(write_view, name) for name in views),
+        *counting,
+        lambda: write("sensor_statistics", profiling.sensor_statistics(events)),
+        *(partial(show, name, rows) for name, rows in lists.items()),
     )
-    lists = {name: find(events) for name, find in _ACROSS_ROWS.items() if name not in _COSTLY}
-    shape = {"rows": F.count("*"), "columns": F.lit(len(EVENT_COLUMNS))}
-    nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in EVENT_COLUMNS}
-    return _totals(events, shape | nulls, lists | dict(zip(_COSTLY, found)))
+    totals = reduce(dict.__or__, found[: len(counting)])
+    pairs = ", ".join(f"'{name}', {total}L" for name, total in totals.items())
+    return one_row.selectExpr(f"stack({len(totals)}, {pairs}) AS (measure, total)")
 
 
-def _totals(
-    events: DataFrame, aggregates: Mapping[str, Column], lists: Mapping[str, DataFrame]
-) -> DataFrame:
-    in_one_scan = {**aggregates, **{name: F.count_if(test()) for name, test in _IN_ONE_ROW.items()}}
-    wide = [
-        events.agg(*(total.alias(name) for name, total in in_one_scan.items())),
-        *(rows.agg(F.count("*").alias(name)) for name, rows in lists.items()),
-    ]
-    return reduce(DataFrame.union, (row.unpivot([], None, "measure", "total") for row in wide))
+def _row_counts() -> dict[str, Column]:
+    return {name: F.count_if(test()) for name, test in IN_ONE_ROW.items()}

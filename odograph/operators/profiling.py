@@ -1,4 +1,7 @@
-"""Explore a raw feed before validation: its shape, its statistics and its anomalies."""
+"""Explore a raw feed before validation: its shape, its statistics and its anomalies.
+
+Where a function takes `by`, each value of those columns is a feed of its own.
+"""
 
 from collections.abc import Sequence
 
@@ -23,14 +26,20 @@ from odograph.thresholds import CELL_PLACES, LATE_MINUTES, MAX_SPEED_KMH
 
 PREVIEW_ROWS = 5
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
+DRIVER_CHANGE_ORDER = ("date", "vehicle_id")
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's name, position, type and number of nulls, with the row count, in one pass."""
-    names, kinds = map(list, zip(*rows.dtypes))
-    filled = F.array(*(F.count(rows[name]) for name in names))
+    filled = F.array(*(F.count(rows[name]) for name in rows.columns))
+    return describe_counts(rows.agg(F.count("*"), filled), rows.dtypes)
+
+
+def describe_counts(counted: DataFrame, types: Sequence[tuple[str, str]]) -> DataFrame:
+    """`describe_columns` from one row: the row count, and an array of the counts of values."""
+    names, kinds = map(list, zip(*types))
     return (
-        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        counted.toDF("row_count", "filled")
         .select("row_count", F.posexplode("filled").alias("index", "value_count"))
         .select(
             F.get(F.lit(names), "index").alias("column_name"),
@@ -47,11 +56,6 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return describe_columns(rows).select("column_name", "row_count", "null_count")
 
 
-def preview(events: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows in reading order."""
-    return events.orderBy("ingest_seq").limit(rows)
-
-
 def _moments(name: str) -> Column:
     finite = finite_or_null(name)
     return F.struct(
@@ -65,12 +69,15 @@ def _moments(name: str) -> Column:
     )
 
 
-def sensor_statistics(events: DataFrame, columns: Sequence[str] = SENSOR_COLUMNS) -> DataFrame:
+def sensor_statistics(
+    events: DataFrame, columns: Sequence[str] = SENSOR_COLUMNS, by: Sequence[str] = ()
+) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact quartiles of the finite readings."""
-    moments = events.agg(F.array(*map(_moments, columns)).alias("all")).select(F.inline("all"))
-    readings = events.unpivot([], list(columns), "column_name", "value").where(is_finite("value"))
-    quartiles = exact_quantiles(readings, ["column_name"], "value", QUARTILES)
-    statistics = moments.join(quartiles, "column_name", "left")
+    keys = [*by, "column_name"]
+    moments = events.groupBy(*by).agg(F.array(*map(_moments, columns)).alias("all"))
+    readings = events.unpivot([*by], [*columns], "column_name", "value").where(is_finite("value"))
+    quartiles = exact_quantiles(readings, keys, "value", QUARTILES)
+    statistics = moments.select(*by, F.inline("all")).join(quartiles, keys, "left")
     return statistics.selectExpr("* EXCEPT (max_value)", "max_value")
 
 
@@ -78,8 +85,11 @@ def _repeated_events(events: DataFrame, key: Sequence[str]) -> DataFrame:
     return events.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def duplicate_rows(events: DataFrame, key: Sequence[str] = COPY_KEY) -> DataFrame:
+def duplicate_rows(
+    events: DataFrame, key: Sequence[str] = COPY_KEY, by: Sequence[str] = ()
+) -> DataFrame:
     """Every copy of each repeated event, the first included, with the number of `copies`."""
+    key = [*by, *key]
     return Lookup(events, _repeated_events(events, key), key).join("inner")
 
 
@@ -109,41 +119,52 @@ def late_events(events: DataFrame, minutes: int = LATE_MINUTES) -> DataFrame:
     )
 
 
+def zone_order() -> list[Column]:
+    """The order of `weak_coverage_zones`: busiest first."""
+    return [F.desc("total_delayed_events"), F.asc("zone_lat"), F.asc("zone_lon")]
+
+
 def weak_coverage_zones(
-    events: DataFrame, minutes: int = LATE_MINUTES, places: int = CELL_PLACES
+    events: DataFrame,
+    minutes: int = LATE_MINUTES,
+    places: int = CELL_PLACES,
+    by: Sequence[str] = (),
+    in_order: bool = True,
 ) -> DataFrame:
-    """Every map cell with late events, their count and mean delay, busiest first."""
+    """Every map cell with late events, their count and mean delay."""
     total_delay = F.sum(exact_seconds(delay())).cast("double")
-    return (
+    zones = (
         events.where(is_late(minutes))
-        .groupBy(*map_cell(places))
+        .groupBy(*by, *map_cell(places))
         .agg(
             F.count("*").alias("total_delayed_events"),
             (total_delay / F.count("*")).alias("average_delay_seconds"),
         )
-        .orderBy(F.desc("total_delayed_events"), "zone_lat", "zone_lon")
     )
+    return zones.orderBy(*by, *zone_order()) if in_order else zones
 
 
-def driver_changes_raw(events: DataFrame) -> DataFrame:
+def driver_changes_raw(
+    events: DataFrame, by: Sequence[str] = (), in_order: bool = True
+) -> DataFrame:
     """Vehicle-days with several driver values, a missing driver counting as one of them."""
     # Wrapped in a struct, a null survives being collected.
     drivers = F.collect_list(F.struct("driver_id"))["driver_id"]
-    return (
-        events.select("vehicle_id", date_of("event_time").alias("date"), "driver_id")
+    days = (
+        events.select(*by, "vehicle_id", date_of("event_time").alias("date"), "driver_id")
         .distinct()
-        .groupBy("vehicle_id", "date")
+        .groupBy(*by, "vehicle_id", "date")
         .agg(F.count("*").alias("unique_drivers"), F.sort_array(drivers).alias("drivers_list"))
         .where("unique_drivers > 1")
-        .orderBy("date", "vehicle_id")
     )
+    return days.orderBy(*by, *DRIVER_CHANGE_ORDER) if in_order else days
 
 
-def odometer_resets(events: DataFrame) -> DataFrame:
+def odometer_resets(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events whose odometer is below that of the vehicle's row directly before."""
     before, now = F.col("previous.odometer_km"), F.col("odometer_km")
     return (
-        Series(events, ["vehicle_id"], BATCH_ORDER)
+        Series(events, [*by, "vehicle_id"], BATCH_ORDER)
         .with_previous("odometer_km")
         .rows.where(now < before)
         .withColumns({"previous_odometer": before, "odometer_drop": before - now})

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph.operators import estimates, parsing, profiling
 from odograph.operators.feed_summary import count_anomalies, profile_feed
-from odograph.runtime import temporary_location
+from odograph.runtime import scratch_scope, temporary_location
 from odograph.schemas import EVENT_COLUMNS
 from odograph.sources.dataset import Dataset
-from odograph.sources.tables import save
+from odograph.sources.outputs import write_output
 
 
 def feed_profile(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the feed's columns, statistics and previews; return its size and anomaly counts."""
     location = location or temporary_location(spark)
-    events = Dataset(spark, data_dir).events()
-    return profile_feed(events, lambda name, rows: save(rows, f"{location}/feed_profile/{name}"))
+    events, folder = Dataset(spark, data_dir).events(), f"{location}/feed_profile"
+    with scratch_scope(spark):
+        return profile_feed(events, lambda name, rows: write_output(rows, f"{folder}/{name}"))
 
 
 def feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
