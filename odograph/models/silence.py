@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.clock import elapsed, is_late, minutes
+from odograph.functions.clock import elapsed, is_late, minutes, time_literal
 from odograph.functions.status import STOPPED, has_low_fuel, operational_state
 from odograph.operators.audits import no_signal_alarms
 from odograph.operators.coverage import with_nearest_geofence
 from odograph.operators.fuel import is_drivable, is_standing_step, with_fuel_step
+from odograph.operators.joins import prefilter
 from odograph.operators.series import at_last_event, vehicle_series
-from odograph.runtime import materialize
+from odograph.runtime import materialize, materialize_measured
 from odograph.thresholds import BREAK_MINUTES, JUMP_KM, SUDDEN_DROP_PCT
 
 # The causes that signs point to; of two with equal weight, the earlier and graver one is named.
@@ -57,15 +58,16 @@ def _signs() -> list[_Sign]:
     ]
 
 
-def _last_seen(fleet: DataFrame, history: DataFrame) -> DataFrame:
-    """Each fleet vehicle's last known state, from either table, and when it last showed a sign."""
+def _last_seen(fleet: DataFrame, history: DataFrame, check_time: datetime) -> DataFrame:
+    """Each vehicle's last state known at `check_time`, from either table, and its last signs."""
+    now = time_literal(check_time)
 
     def last_time(condition: Column) -> Column:
         return F.max(F.when(condition, F.col("event_time")))
 
     is_loss = is_standing_step() & (F.col("fuel_drop") >= SUDDEN_DROP_PCT)
     traces = (
-        with_fuel_step(vehicle_series(history))
+        with_fuel_step(vehicle_series(history.where(F.col("received_at") <= now)))
         .withColumn("operational_state", operational_state())
         .withColumn("state", F.struct(*_STATE))
         .groupBy("vehicle_id")
@@ -77,9 +79,11 @@ def _last_seen(fleet: DataFrame, history: DataFrame) -> DataFrame:
             last_time(is_late()).alias("last_late"),
         )
     )
-    stored = fleet.select("vehicle_id", F.struct(*_STATE).alias("stored"))
+    later = history.where(F.col("received_at") > now)
+    known = fleet.where(F.col("event_time") <= now).join(later, "tracking_id", "left_anti")
     return (
-        stored.join(traces, "vehicle_id", "left")
+        known.select("vehicle_id", F.struct(*_STATE).alias("stored"))
+        .join(traces, "vehicle_id", "full")
         .withColumn("state", F.greatest("state", "stored"))
         .selectExpr("* EXCEPT (state, stored)", "state.*")
     )
@@ -90,12 +94,14 @@ def silence_causes(
 ) -> DataFrame:
     """The likely `cause`, with its `signs`, for each vehicle that is unheard or flagged as such.
 
-    Without convincing signs, a vehicle that stood is `parked` and one that moved `unexplained`.
+    Only what had been received by `check_time` counts. Without convincing signs, a vehicle that
+    stood is `parked`, and any other `unexplained`.
     """
-    silent = no_signal_alarms(fleet, history, check_time).where(
-        "has_no_signal_alarm OR previous_alarm"
-    )
-    vehicles = materialize(silent.join(_last_seen(fleet, history), "vehicle_id"))
+    alarms = no_signal_alarms(fleet, history, check_time)
+    silent, measured = materialize_measured(alarms.where("has_no_signal_alarm OR previous_alarm"))
+    their_events = prefilter(history, silent, "vehicle_id", measured["rows"])
+    last_seen = _last_seen(fleet, their_events, check_time)
+    vehicles = materialize(silent.join(last_seen, "vehicle_id", "left"))
     signs = _signs()
     weights = {
         f"{cause}_weight": sum(

@@ -1,26 +1,30 @@
 """Places without mobile coverage, found from the events that trackers held back there."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import (
     delay,
+    elapsed,
     exact_seconds,
     is_late,
     minutes,
     since_previous,
+    time_literal,
     whole_seconds,
 )
 from odograph.functions.faults import is_off_globe
 from odograph.functions.geo import cartesian_km, haversine_km, map_cell
 from odograph.operators.clustering import dbscan
 from odograph.operators.components import with_components
-from odograph.operators.joins import Lookup
+from odograph.operators.joins import Lookup, join_nulls_equal
 from odograph.operators.proximity import within_km, within_reach
 from odograph.operators.quantiles import exact_median
 from odograph.operators.series import at_first_event, at_last_event, vehicle_series
-from odograph.runtime import materialize
-from odograph.thresholds import BREAK_MINUTES, CELL_PLACES
+from odograph.runtime import materialize, materialize_measured
+from odograph.thresholds import BREAK_MINUTES, CELL_PLACES, STEP_MINUTES
 
 # Late events this close are neighbours, and this many neighbours make a cluster.
 CLUSTER_REACH_KM = 0.2
@@ -106,11 +110,14 @@ def shadow_geofences(clusters: DataFrame, margin_km: float = CLUSTER_REACH_KM) -
 
 
 def with_nearest_geofence(
-    fleet: DataFrame, geofences: DataFrame, near_km: float = NEAR_GEOFENCE_KM
+    fleet: DataFrame,
+    geofences: DataFrame,
+    near_km: float = NEAR_GEOFENCE_KM,
+    key: str = "vehicle_id",
 ) -> DataFrame:
-    """Add the number of geofences within `near_km` of each vehicle, and the nearest of them.
+    """Add the number of geofences within `near_km` of each row, and the nearest of them.
 
-    `gap_km` is measured to the geofence's edge, so it is negative inside.
+    `gap_km` is measured to the geofence's edge, so it is negative inside. `key` is unique.
     """
     circles = geofences.select(
         "cluster_id",
@@ -122,14 +129,14 @@ def with_nearest_geofence(
     gap = F.col("distance_km") - F.col("place.radius_km")
     nearest = (
         within_reach(fleet.where(~is_off_globe()), circles)
-        .groupBy("vehicle_id")
+        .groupBy(key)
         .agg(
             F.count("*").alias("geofences_near"),
             F.min_by("place.cluster_id", F.struct(gap, "place.cluster_id")).alias("cluster_id"),
             F.min(gap).alias("gap_km"),
         )
     )
-    return fleet.join(nearest, "vehicle_id", "left").fillna({"geofences_near": 0})
+    return fleet.join(nearest, key, "left").fillna({"geofences_near": 0})
 
 
 def geofence_warnings(fleet: DataFrame, geofences: DataFrame) -> DataFrame:
@@ -146,6 +153,35 @@ def geofence_warnings(fleet: DataFrame, geofences: DataFrame) -> DataFrame:
     )
 
 
+def geofence_backtest(history: DataFrame, cutoff: datetime) -> DataFrame:
+    """Build geofences from what was received before `cutoff`, and score them on later events.
+
+    A trial is a punctual event that another follows within a step; it is a loss if that one is
+    late. Each circle gets the trials that it would have warned of, and a last row the others.
+    """
+    was_received = F.col("received_at") < time_literal(cutoff)
+    circles = materialize(shadow_geofences(blind_spot_clusters(history.where(was_received))))
+    replayed = history.where(~was_received & (F.col("event_time") >= time_literal(cutoff)))
+    is_followed = elapsed("event_time", "next.event_time") <= minutes(STEP_MINUTES)
+    trials, measured = materialize_measured(
+        vehicle_series(replayed.withColumn("is_late", is_late()))
+        .with_next("event_time", "is_late")
+        .rows.where(~F.col("is_late") & is_followed)
+        .selectExpr("tracking_id", "latitude", "longitude", "next.is_late AS is_loss"),
+        losses=F.count_if("is_loss"),
+    )
+    scores = with_nearest_geofence(trials, circles, key="tracking_id").groupBy("cluster_id")
+    scores = scores.agg(F.count("*").alias("trials"), F.count_if("is_loss").alias("losses"))
+    elsewhere = history.sparkSession.range(1).select(F.lit(None).cast("string").alias("cluster_id"))
+    places = circles.unionByName(elsewhere, allowMissingColumns=True)
+    return (
+        join_nulls_equal(places, scores, ["cluster_id"], "left")
+        .fillna(0, ["trials", "losses"])
+        .withColumn("loss_rate", F.try_divide("losses", "trials"))
+        .withColumn("loss_share", F.try_divide("losses", F.lit(measured["losses"])))
+    )
+
+
 def known_blind_spots(history: DataFrame, min_events: int = KNOWN_SPOT_EVENTS) -> DataFrame:
     """The positions of the map cells with at least `min_events` late events."""
     return (

@@ -12,7 +12,8 @@ from odograph.operators import coverage, estimates
 from odograph.plans.defaults import SILENCE_CHECK_TIME, TRAINING_CUTOFF
 from odograph.runtime import materialize, scratch_scope, temporary_location
 from odograph.sources.dataset import Dataset
-from odograph.sources.tables import save
+from odograph.sources.files import Folder
+from odograph.sources.outputs import write_output
 
 
 def store_forward_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +47,49 @@ def shadow_geofences(spark: SparkSession, data_dir: str, location: str | None =
     location = location or temporary_location(spark)
     with scratch_scope(spark):
         clusters = coverage.blind_spot_clusters(Dataset(spark, data_dir).history())
-        return save(coverage.shadow_geofences(clusters), f"{location}/shadow_geofences")
+        return write_output(coverage.shadow_geofences(clusters), f"{location}/shadow_geofences")
 
 
-def geofence_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each vehicle whether it is inside or near a place without coverage."""
+def _geofences(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:
+    if location and Folder(spark, location).exists("shadow_geofences"):
+        return spark.read.parquet(f"{location}/shadow_geofences")
+    return shadow_geofences(spark, data_dir, location)
+
+
+def geofence_warnings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Tell for each vehicle whether it is inside or near a place without coverage.
+
+    The geofences saved at `location` are used; if there are none, they are built first.
+    """
     fleet = Dataset(spark, data_dir).fleet()
-    return coverage.geofence_warnings(fleet, shadow_geofences(spark, data_dir))
+    return coverage.geofence_warnings(fleet, _geofences(spark, data_dir, location))
+
+
+def geofence_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    cutoff: datetime = TRAINING_CUTOFF,
+) -> DataFrame:
+    """Test how often geofences learned before `cutoff` announce a later loss of signal."""
+    location, history = location or temporary_location(spark), Dataset(spark, data_dir).history()
+    with scratch_scope(spark):
+        tested = coverage.geofence_backtest(history, cutoff)
+        tested = write_output(tested, f"{location}/tested_geofences")
+    return tested.select("cluster_id", "radius_km", "trials", "losses", "loss_rate", "loss_share")
 
 
 def silence_cause(
-    spark: SparkSession, data_dir: str, check_time: datetime = SILENCE_CHECK_TIME
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    check_time: datetime = SILENCE_CHECK_TIME,
 ) -> DataFrame:
-    """Weigh the signs of theft, breakdown and lost coverage for each silent vehicle."""
-    data, geofences = Dataset(spark, data_dir), shadow_geofences(spark, data_dir)
+    """Weigh the signs of theft, breakdown and lost coverage for each silent vehicle.
+
+    The geofences saved at `location` are used; if there are none, they are built first.
+    """
+    data, geofences = Dataset(spark, data_dir), _geofences(spark, data_dir, location)
     return silence_causes(data.fleet(), data.history(), geofences, check_time)
 
 

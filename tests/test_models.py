@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from odograph.models import normal_fuel
+from odograph.models.evaluation import measure_quality
 from odograph.models.fuel_curves import weekly_fuel_models
 from odograph.models.fuel_theft import TheftClassifier, theft_candidates
 from odograph.models.normal_fuel import FuelModel
@@ -17,7 +18,7 @@ from odograph.sources.dataset import Dataset
 from odograph.sources.tables import load
 from tests import hostile
 from tests.comparison import assert_same_rows, connect
-from tests.samples import event, history
+from tests.samples import event, history, uuid
 
 BEFORE_ALL_EVENTS = datetime(1900, 1, 1)
 
@@ -101,10 +102,27 @@ def test_theft_is_told_from_sensor_dips_on_later_events(spark, large_dir, locati
     auc = share_outscoring(thefts, others)
     assert auc >= 0.8
     path = f"{location}/fuel_theft_model"
-    assert load(spark, path).first().test_auc == pytest.approx(auc, abs=0.005)
+    assert load(spark, path).first().test_auc == pytest.approx(auc, abs=1e-12)
     assert TheftClassifier.load(spark, path).weights["lasting_share"] > 0
 
 
+def test_the_theft_features_hold_up_within_the_training_period(spark, large_dir):
+    data = Dataset(spark, large_dir)
+    candidates = theft_candidates(data.history(), data.fuel_verdicts(), TRAINING_CUTOFF)
+    training = candidates.where("data_split = 'train'")
+    for half in ("crc32(vehicle_id) % 2 = 0", "crc32(vehicle_id) % 2 = 1"):
+        model = TheftClassifier.fit(training.where(f"NOT {half}"))
+        scored = training.where(half).withColumn("chance", model.probability())
+        assert measure_quality(scored, "is_theft", "chance").auc >= 0.8
+
+
+def test_quality_tells_close_probabilities_apart(spark, as_if_large):
+    scored = spark.range(90).selectExpr("id * id % 7 < 2 AS label", "id DIV 3 * 1e-9 AS chance")
+    labels, chances = np.array(scored.collect(), float).T
+    expected = share_outscoring(chances[labels == 1], chances[labels == 0])
+    assert measure_quality(scored, "label", "chance").auc == pytest.approx(expected, abs=1e-12)
+
+
 def test_candidates_are_the_judged_events_and_the_standing_drops(spark, hostile_dir):
     with connect(hostile_dir) as connection:
         expected = connection.execute(
@@ -138,7 +156,7 @@ def test_signal_loss_is_ranked_and_calibrated_on_later_events(spark, request, lo
     auc = share_outscoring(chance[late == 1], chance[late == 0])
     assert auc >= 0.75 and 0.5 <= chance.mean() / late.mean() <= 2
     path = f"{location}/signal_loss_model"
-    assert load(spark, path).first().test_auc == pytest.approx(auc, abs=0.005)
+    assert load(spark, path).first().test_auc == pytest.approx(auc, abs=1e-12)
     elsewhere = history(spark, [event(1, latitude=-80)])
     assert 0 < SignalLossModel.load(spark, path).with_probability(elsewhere).first()[-1] < 0.5
 
@@ -163,12 +181,37 @@ def test_silences_are_explained_by_the_signs_before_them(spark, tmp_path):
     events = [event(n, vehicle_id=name, **last_events[name]) for n, name in enumerate(last_events)]
     states = [e | {"operational_state": "en ruta" if e["speed"] else "detenido"} for e in events]
     held_back = [event(100 + n, delay=20, **tunnel) for n in range(5)]
-    tables = {"telemetry_history": events + held_back, "fleet_current_state": states}
+    not_yet_known = event(200, 5 * 24 * 60, vehicle_id="parked", event_type="PANIC", **tunnel)
+    states[3] |= not_yet_known | {"operational_state": "en ruta"}
+    events += [*held_back, not_yet_known]
+    tables = {"telemetry_history": events, "fleet_current_state": states}
     causes = coverage.silence_cause(spark, hostile.write_dataset(tmp_path, tables)).collect()
     assert {r.vehicle_id: r.cause for r in causes} == {name: name for name in [*last_events][:-1]}
     assert [r.signs for r in causes if r.cause == "theft"] == [["panic_button", "inside_geofence"]]
 
 
+def test_geofences_are_scored_on_the_events_after_their_cutoff(spark, tmp_path, location):
+    tunnel, cutoff = {"latitude": 10, "longitude": 10}, datetime(2024, 3, 4, 9)
+    earlier = [event(number, delay=20, **tunnel) for number in range(5)]
+    unused = [event(10 + number, delay=20, latitude=20) for number in range(5)]
+    received_too_late = [event(20 + number, delay=40, latitude=30) for number in range(5)]
+    later = [event(60, **tunnel), event(61, **tunnel), event(66, delay=6), event(67)]
+    later += [event(68, delay=6), event(69), event(75, delay=6)]
+    events = earlier + unused + received_too_late + later
+    folder = hostile.write_dataset(tmp_path, {"telemetry_history": events})
+    circles = [(uuid(0), 0.2, 2, 1, 0.5, 0.5), (uuid(10), 0.2, 0, 0, None, 0.0)]
+    found = coverage.geofence_backtest(spark, folder, location, cutoff)
+    assert_same_rows(found.collect(), [*circles, (None, None, 1, 1, 1.0, 0.5)])
+    assert "centre_lat" in spark.read.parquet(f"{location}/tested_geofences").columns
+
+
+def test_warnings_use_the_saved_geofences(spark, small_dir, location):
+    circle = ["'saved' AS cluster_id", "0D AS centre_lat", "0D AS centre_lon", "3e4 AS radius_km"]
+    spark.range(1).selectExpr(circle).write.parquet(f"{location}/shadow_geofences")
+    warnings = coverage.geofence_warnings(spark, small_dir, location)
+    assert {row.cluster_id for row in warnings.collect()} == {"saved"}
+
+
 def test_a_fuel_loss_raises_the_risk_score_which_then_fades(spark, tmp_path):
     standing = [event(n, speed=0, fuel_level=50 + n % 3 * 0.02) for n in range(30)]
     arriving = [event(100, 30, vehicle_id="calm", speed=0)]
