@@ -1,6 +1,6 @@
 """How vehicles were driven, read from consecutive stored events."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import (
@@ -145,7 +145,6 @@ def gps_jumps(
     history: DataFrame, min_km: float = JUMP_KM, max_kmh: float = MAX_SPEED_KMH
 ) -> DataFrame:
     """Events more than `min_km` from the one before, and further than `max_kmh` can explain."""
-    distance, speed = F.col("distance_km"), F.col("implied_speed_kmh")
     return (
         vehicle_series(history)
         .with_previous("tracking_id", "event_time", "latitude", "longitude")
@@ -157,8 +156,48 @@ def gps_jumps(
             km_from("previous").alias("distance_km"),
             exact_seconds(since_previous()).cast("double").alias("elapsed_seconds"),
         )
-        .withColumn("implied_speed_kmh", F.try_divide(distance, F.col("elapsed_seconds") / 3600))
-        .where((distance > min_km) & F.coalesce(speed > max_kmh, F.lit(True)))
+        .withColumn("implied_speed_kmh", _implied_speed())
+        .where(_is_jump(min_km, max_kmh))
+    )
+
+
+def _implied_speed() -> Column:
+    return F.try_divide("distance_km", F.col("elapsed_seconds") / 3600)
+
+
+def _is_jump(min_km: float = JUMP_KM, max_kmh: float = MAX_SPEED_KMH) -> Column:
+    return (F.col("distance_km") > min_km) & F.coalesce(_implied_speed() > max_kmh, F.lit(True))
+
+
+def route_ridership(history: DataFrame, step_minutes: int = STEP_MINUTES) -> DataFrame:
+    """Service and demand per route and hour of day, over the legs between consecutive events.
+
+    A leg takes the route, hour and passengers of its earlier event. Pauses and position jumps are
+    no legs, and those without a plausible passenger count do not count towards the loads.
+    """
+    km, seconds, load = F.col("distance_km"), F.col("elapsed_seconds"), F.col("load")
+    passengers = F.col("previous.passenger_count")
+    return (
+        vehicle_series(history)
+        .with_previous("event_time", "latitude", "longitude", "route_id", "passenger_count")
+        .rows.select(
+            "vehicle_id",
+            "previous.route_id",
+            F.hour("previous.event_time").alias("hour_of_day"),
+            F.when(passengers >= 0, passengers).alias("load"),
+            km_from("previous").alias("distance_km"),
+            exact_seconds(since_previous()).cast("double").alias("elapsed_seconds"),
+        )
+        .where((seconds > 0) & (seconds <= 60 * step_minutes) & ~_is_jump())
+        .groupBy("route_id", "hour_of_day")
+        .agg(
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.sum(km).alias("vehicle_km"),
+            (F.sum(km) / (F.sum(seconds) / 3600)).alias("running_speed_kmh"),
+            F.sum(load * km).alias("passenger_km"),
+            (F.sum(load * seconds) / F.sum(F.when(load.isNotNull(), seconds))).alias("mean_load"),
+            F.max(load).alias("peak_load"),
+        )
     )
 
 

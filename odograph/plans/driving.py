@@ -39,3 +39,8 @@ def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def odometer_vs_gps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare daily distance by GPS and by odometer, with a mileage that survives resets."""
     return driving.odometer_vs_gps(Dataset(spark, data_dir).history())
+
+
+def route_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each route's kilometres, running speed and passenger load by hour of day."""
+    return driving.route_ridership(Dataset(spark, data_dir).history())
