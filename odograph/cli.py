@@ -6,20 +6,22 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from odograph.functions.clock import utc_now
-from odograph.loading import maintenance, publishing
+from odograph.loading import maintenance, publishing, rollback, sending
+from odograph.loading.inspection import profile_csv
 from odograph.loading.loader import Loader, LoadOptions
 from odograph.loading.runs import Run
 from odograph.loading.store import Store
 from odograph.operators.reports import Route
 from odograph.plans.catalog import JOBS
+from odograph.schemas import STORED_TABLES
 from odograph.session import build_session
 from odograph.sources.database import Database
-from odograph.sources.tables import save
+from odograph.sources.outputs import write_output
 
 _Command = Callable[[SparkSession, argparse.Namespace], int | None]
 _LOAD_SWITCHES = {
@@ -39,7 +41,23 @@ def _print_runs(runs: Sequence[Run]) -> int:
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load daily CSV files in the given order, each as its own batch."""
     options = LoadOptions(**{name: getattr(args, name) for name in _LOAD_SWITCHES})
-    return _print_runs(Loader(spark, args.tables, options).load_files(args.files, args.time))
+    if not args.send:
+        return _print_runs(Loader(spark, args.tables, options).load_files(args.files, args.time))
+    database = Database.from_environment(spark)
+    runs, audit = sending.load_and_send(database, args.tables, args.files, args.time, options)
+    audit.show(len(runs) * len(STORED_TABLES), truncate=False)
+    return _print_runs(runs)
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile a CSV file, or each file below a folder, without loading anything."""
+    measures = profile_csv(spark, args.path, args.out)
+    measures.orderBy("file_name", "measure").show(args.rows, truncate=False)
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the loads of one day back out of the tables."""
+    rollback.roll_back(Store.open(spark, args.tables), args.date, args.time).show(truncate=False)
 
 
 def _load_depots(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -66,10 +84,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the tables into the database that ODOGRAPH_JDBC_URL names."""
+    """Send what is new in the tables to the database that ODOGRAPH_JDBC_URL names."""
     database, store = Database.from_environment(spark), Store.open(spark, args.tables)
-    publishing.publish_tables(database, store.read)
-    publishing.audit_published(database, store.read).show(truncate=False)
+    print(json.dumps(sending.send(store, database)))
+    if args.compare:
+        publishing.audit_published(database, store.read).show(truncate=False)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +104,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
         result = job(spark, args.tables)
     else:
         where = {"location": args.out} if "location" in inspect.signature(job).parameters else {}
-        result = save(job(spark, args.tables, **where), f"{args.out}/results/{args.name}")
+        result = write_output(job(spark, args.tables, **where), f"{args.out}/results/{args.name}")
     result.show(args.rows, truncate=False)
 
 
@@ -98,9 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="odograph", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: _Command) -> argparse.ArgumentParser:
+    def add(name: str, command: _Command, has_tables: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.add_argument("--tables", required=True, help="the folder that holds the tables")
+        if has_tables:
+            added.add_argument("--tables", required=True, help="the folder that holds the tables")
         added.set_defaults(command=command)
         return added
 
@@ -108,8 +128,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files", nargs="+")
     for name, purpose in _LOAD_SWITCHES.items():
         load.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
+    load.add_argument("--send", action="store_true", help="send each load on, as publish does")
     depots.add_argument("folder")
-    for timed in (load, depots, add("maintain", _maintain)):
+    roll_back = add("roll-back", _roll_back)
+    roll_back.add_argument("date", type=date.fromisoformat, help="the day of the load")
+    for timed in (load, depots, roll_back, add("maintain", _maintain)):
         timed.add_argument(
             "--time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC"
         )
@@ -119,7 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--vehicle", required=True, help="the vehicle of the route report")
     for bound in ("--start", "--end"):
         report.add_argument(bound, required=True, type=datetime.fromisoformat, help="inclusive")
-    add("publish", _publish)
+    publish = add("publish", _publish)
+    publish.add_argument("--compare", action="store_true", help="then compare every row")
+
+    profile = add("profile", _profile, has_tables=False)
+    profile.add_argument("path")
+    profile.add_argument("--out", required=True, help="the folder for measures and previews")
+    profile.add_argument("--rows", type=int, default=56, help="how many measures to show")
 
     sql, job = add("sql", _sql), add("job", _job)
     sql.add_argument("query")

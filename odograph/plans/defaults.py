@@ -1,10 +1,11 @@
 """The parameters that jobs use unless they are given others."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from odograph.operators.reports import Route
 
 LOAD_TIME = datetime(2024, 3, 12, 2)
+BAD_LOAD_DATE = date(2024, 3, 4)
 SILENCE_CHECK_TIME = datetime(2024, 3, 6)
 # Models learn from events before this time and are tested on the rest.
 TRAINING_CUTOFF = datetime(2024, 3, 2)

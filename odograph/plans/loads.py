@@ -1,21 +1,22 @@
 """Write to stored tables at `location`, which start as copies of the dataset's if absent."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.loading import maintenance, publishing, writes
+from odograph.loading import maintenance, publishing, rollback, writes
 from odograph.loading.store import Store, table_totals
 from odograph.loading.writes import Checked, check, check_daily
 from odograph.operators.audits import recoverable_duplicates
 from odograph.plans import batch
-from odograph.plans.defaults import LOAD_TIME, SILENCE_CHECK_TIME
+from odograph.plans.defaults import BAD_LOAD_DATE, LOAD_TIME, SILENCE_CHECK_TIME
 from odograph.runtime import concurrently, scratch_scope, temporary_location
 from odograph.schemas import DAILY, FLEET, HISTORY, QUARANTINE, TableSpec
 from odograph.sources.database import configured_or_embedded
 from odograph.sources.dataset import Dataset
+from odograph.sources.outputs import write_output
 from odograph.sources.tables import Change, Table, load, save, write_once
 
 
@@ -163,13 +164,26 @@ def no_signal_alarms(
     return maintenance.set_no_signal_alarms(store.fleet, data.history(), check_time)
 
 
+def load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    load_date: date = BAD_LOAD_DATE,
+    now: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Take one day's load back out of the four tables, and list the vehicle-days it had fed."""
+    store = _open(spark, location)
+    store.create(Dataset(spark, data_dir).stored)
+    return rollback.roll_back(store, load_date, now)
+
+
 def quarantine_recovery(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Write out, ready for loading, the sound events that were quarantined only as duplicates."""
     location, data = location or temporary_location(spark), Dataset(spark, data_dir)
     recovered = recoverable_duplicates(data.quarantine(), data.history())
-    return save(recovered, f"{location}/recovered_events")
+    return write_output(recovered, f"{location}/recovered_events")
 
 
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:

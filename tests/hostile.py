@@ -131,7 +131,7 @@ def _messages(rng: random.Random) -> list[dict]:
 
 
 def _stored_tables(rng: random.Random) -> dict[str, list[dict]]:
-    loads = [None, datetime(2024, 3, 5, 2), datetime(2024, 3, 6, 2)]
+    loads = [None, datetime(2024, 3, 4, 2), datetime(2024, 3, 6, 2)]
     flags = [None, False, False, True]
     history = [
         _sound_event(rng, number)

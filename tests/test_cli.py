@@ -6,7 +6,6 @@ import pytest
 
 from odograph.cli import main
 from odograph.plans.catalog import JOBS
-from odograph.sources.tables import load
 from tests.samples import BOUNDARY_EVENTS, event, write_csv
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -29,7 +28,24 @@ def test_load_maintain_and_query(spark, tmp_path, location, capsys):
     route = ["--vehicle", "V1", "--start", "2024-03-04", "--end", "2024-03-05"]
     assert "active_alarms" in run("report", "--out", out, *route)
     run("job", "vehicle_day_features", "--out", out)
-    assert load(spark, f"{out}/vehicle_day_features").count() == 3
+    assert spark.read.parquet(f"{out}/vehicle_day_features").count() == 3
+    assert "removed_events" in run("roll-back", "2024-03-04")
+
+
+def test_a_csv_file_is_profiled_from_its_path(spark, tmp_path, location, capsys):
+    path = write_csv(tmp_path / "day.csv", [*BOUNDARY_EVENTS, event(20, speed="n/a")])
+    assert main(["profile", path, "--out", location]) == 0
+    assert "accepted_records" in capsys.readouterr().out
+
+    def written(name, *columns):
+        return spark.read.parquet(f"{location}/{name}").select(*columns).collect()
+
+    measures = dict(written("measures", "measure", "value"))
+    counts = [measures[name] for name in ("rows", "accepted_records", "duplicate_rows")]
+    assert (len(measures), counts, measures["max_battery_level"]) == (56, [14, 6, 2], None)
+    assert written("unreadable_lines", "file_name", "line_no") == [("day.csv", 16)]
+    assert sorted(written("first_rows", "ingest_seq")) == [(line,) for line in range(2, 7)]
+    assert dict(written("columns", "column_name", "inferred_type"))["speed"] == "string"
 
 
 def test_the_help_describes_every_job(capsys):
