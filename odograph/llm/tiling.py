@@ -26,19 +26,21 @@ def tile(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
     """
     in_pattern, in_text = np.zeros(len(pattern), bool), np.zeros(len(text), bool)
     tiles, search = [], max(min(len(pattern), len(text)), min_match + 1)
-    while search > min_match and not in_pattern.all():
+    free = len(pattern)
+    while search > min_match and free:
         search = max(search // 2, min_match)
         queue = sorted(_maximal_matches(pattern, text, in_pattern, in_text, search))
-        while queue:
+        while queue and free >= search:
             shortness, here, there = heapq.heappop(queue)
-            ours, theirs = in_pattern[here : here - shortness], in_text[there : there - shortness]
-            is_taken = ours | theirs
-            if not is_taken.any():
-                ours[:] = theirs[:] = True
+            ours, theirs = slice(here, here - shortness), slice(there, there - shortness)
+            is_lost = in_pattern[ours] | in_text[theirs] | (pattern[ours] != text[theirs])
+            if not is_lost.any():
+                in_pattern[ours] = in_text[theirs] = True
                 tiles.append(Tile(here, there, -shortness))
+                free += shortness
                 continue
-            for start, length in np.column_stack(arrays.runs(is_taken)).tolist():
-                if length >= search and not is_taken[start]:
+            for start, length in np.column_stack(arrays.runs(is_lost)).tolist():
+                if length >= search and not is_lost[start]:
                     heapq.heappush(queue, (-length, here + start, there + start))
     return tiles
 
@@ -53,24 +55,28 @@ def _free_windows(tokens: np.ndarray, is_marked: np.ndarray, width: int) -> tupl
 def _maximal_matches(
     pattern: np.ndarray, text: np.ndarray, in_pattern: np.ndarray, in_text: np.ndarray, search: int
 ) -> Iterator[tuple[int, int, int]]:
-    """Unmarked common runs of `search` tokens or more: minus their length, and their starts."""
-    places = defaultdict(list)
+    """Unmarked common runs of `search` tokens or more: minus their length, and their starts.
+
+    A run is found by its first and its last window, so periodic texts cost no more than others.
+    """
     starts, wanted = _free_windows(pattern, in_pattern, search)
-    for start, key in zip(starts.tolist(), wanted.tolist()):
-        places[key].append(start)
+    ours = dict(zip(starts.tolist(), wanted.tolist()))
     starts, hashes = _free_windows(text, in_text, search)
     hits, _ = arrays.find(np.sort(wanted), hashes)
-    if not len(hits):
-        return
-
-    # Marked tokens, and the one added past each end, are equal to nothing on the other side.
-    ours = [*np.where(in_pattern, "pattern", pattern.astype(object)), "pattern"]
-    theirs = [*np.where(in_text, "text", text.astype(object)), "text"]
-    for there, key in zip(starts[hits].tolist(), hashes[hits].tolist()):
-        for here in places[key]:
-            if ours[here - 1] != theirs[there - 1]:
-                length = 0
-                while ours[here + length] == theirs[there + length]:
-                    length += 1
-                if length >= search:
-                    yield -length, here, there
+    theirs = dict(zip(starts[hits].tolist(), hashes[hits].tolist()))
+    for (lead, first), (_, last) in zip(_run_ends(ours, theirs, -1), _run_ends(ours, theirs, 1)):
+        yield first - last - search, first, first + lead
+
+
+def _run_ends(ours: dict[int, int], theirs: dict[int, int], step: int) -> list[tuple[int, int]]:
+    """The diagonal and our place of equal windows whose neighbours a `step` away are unequal."""
+    places = defaultdict(lambda: defaultdict(list))
+    for here, key in ours.items():
+        places[key][ours.get(here + step, "no window")].append(here)
+    return sorted(
+        (there - here, here)
+        for there, key in theirs.items()
+        for neighbour, starts in places[key].items()
+        if neighbour != theirs.get(there + step)
+        for here in starts
+    )

@@ -42,6 +42,10 @@ def test_tiling_matches_brute_force(pattern, text, min_match):
     assert found == brute_force_tiles(pattern, text, min_match)
 
 
+def test_long_periodic_texts_are_tiled_quickly():
+    assert tile(np.ones(50_000, np.uint64), np.ones(90_000, np.uint64), 4) == [(0, 0, 50_000)]
+
+
 @pytest.mark.parametrize("settings", [{}, MANY_SHARDS], ids=["broadcast", "shuffled"])
 def test_reordered_and_restyled_items_leak_but_fragments_do_not(spark, configure, settings):
     configure(settings)
