@@ -81,15 +81,17 @@ def train(
 ) -> ToxicityModel:
     """Learn the character model from all `docs`, and the weights from a sample of `labels`.
 
-    `labels` has `doc_id` and `toxic`, as 0 or 1. The sample is the `max_documents` labelled ids of
-    least hash, which with `max_features` bounds the matrix that is collected. Null labels and ids
-    are ignored; an id with several labels is toxic if any says so, and one with several texts
+    `labels` has `doc_id` and `toxic`, as 0 or 1. The sample is up to `max_documents` labelled ids,
+    drawn by hash, which with `max_features` bounds the matrix that is collected. Null labels and
+    ids are ignored; an id with several labels is toxic if any says so, and one with several texts
     counts with the greatest. Without toxic examples, every text gets the same low score.
     """
     spark, deobfuscator = docs.sparkSession, Deobfuscator.train(docs)
     verdicts = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    verdicts = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    # Lots are spread evenly, so this filter keeps the final ranking small at any size.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(verdicts.count() + 1))
+    verdicts = verdicts.where(lot <= 2 * max_documents).orderBy(lot, "doc_id").limit(max_documents)
     examples = identified(docs).join(F.broadcast(verdicts), "doc_id")
     decoder = share(spark, deobfuscator)
     examples = with_text_columns(
