@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from odograph.llm import (
     decontamination,
+    fingerprints,
     language,
     line_dedup,
     minhash,
@@ -103,6 +104,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, from which its likeness to any other can be estimated."""
+    docs = fingerprints.Fingerprinter().with_fingerprint(read_table(spark, data_dir))
+    return docs.select("doc_id", "fingerprint")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 4096 tokens."""
     pieces = packing.tokenize_pieces(read_table(spark, data_dir))
