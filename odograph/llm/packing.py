@@ -16,12 +16,14 @@ from odograph.llm.corpus import identified
 from odograph.llm.packing_plan import DEPTH, make_plan
 from odograph.llm.texts import binaries, share, text_chunks
 from odograph.llm.tokens import Encoder, tokenizer_file
+from odograph.operators.joins import Lookup
 from odograph.runtime import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOW = 4096
 END_ID = 2
 
+_PIECE = ("doc_id", "start")
 # A frequent length is ranked in salted groups. Their number, beyond one per length, is bounded.
 _SMALLEST_GROUP = 500
 _MOST_GROUPS = 100_000
@@ -67,7 +69,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
     length are told apart by `doc_id` and `start`, so the result does not depend on partitioning.
     No pieces give no rows.
     """
-    pieces = materialize(pieces)
+    pieces = materialize(pieces.drop("sequence_id", "offset"))
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().limit(window + 1).collect():
         if not length or not 0 < length <= window:
@@ -79,11 +81,11 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
     def sequence_id(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
         return pa.array(plan.sequence_ids(lengths.to_numpy(), ranks.to_numpy()))
 
-    placed = _ranked(pieces.drop("sequence_id"), histogram).select(
-        "piece.*", sequence_id("length", "rank").alias("sequence_id")
-    )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
-    return placed.withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
+    # The ids stay out of these windows, and meet their places afterwards.
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *_PIECE)
+    offset = (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
+    places = _ranked(pieces, histogram).withColumn("sequence_id", sequence_id("length", "rank"))
+    return Lookup(pieces, places.select(*_PIECE, "sequence_id", offset), _PIECE).join("inner")
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -104,14 +106,14 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
 
 
 def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
-    """Each `piece` with its `length` and its `rank`, from 0, among the pieces of that length."""
+    """Each piece's `length`, and its `rank`, from 0, among the pieces of that length."""
     salts = histogram // max(_SMALLEST_GROUP, histogram.sum() // _MOST_GROUPS) + 1
     salts_by_length = F.from_json(F.lit(str(salts.tolist())), "array<long>")
-    salt = F.pmod(F.xxhash64("doc_id", "start"), salts_by_length[F.col("length")])
-    salted = pieces.select(F.struct("*").alias("piece"), "length", salt.alias("salt"))
+    salt = F.pmod(F.xxhash64(*_PIECE), salts_by_length[F.col("length")])
+    salted = pieces.select(*_PIECE, "length", salt.alias("salt"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     groups = salted.groupBy("length", "salt").count().withColumn("before", so_far - F.col("count"))
-    in_group = Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start")
+    in_group = Window.partitionBy("length", "salt").orderBy(*_PIECE)
     return salted.join(F.broadcast(groups), ["length", "salt"]).select(
-        "piece", "length", (F.col("before") + F.row_number().over(in_group) - 1).alias("rank")
+        *_PIECE, "length", (F.col("before") + F.row_number().over(in_group) - 1).alias("rank")
     )
