@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.loading.loader import Loader
-from odograph.loading.store import Store
 from odograph.loading.writes import check_daily, merge_fleet, stage_daily
 from odograph.operators.audits import no_signal_alarms, outdated_daily_metrics
 from odograph.operators.enrichment import apply_repairs, segment_repairs
