@@ -27,7 +27,8 @@ def test_likeness_is_unbiased_for_sparse_and_for_full_bins(spark, bits):
         for shared in (0.3, 0.8):
             for seed in range(60):
                 tokens = [f"{seed}-{number}" for number in range(size)]
-                rows.append((size, shared, " ".join(tokens), " ".join(tokens[: int(shared * size)])))
+                part = tokens[: int(shared * size)]
+                rows.append((size, shared, " ".join(tokens), " ".join(part)))
     printer = Fingerprinter(bits=bits, shingle_words=1)
     pairs = spark.createDataFrame(rows, "size int, shared double, one string, other string")
     for column in ("one", "other"):
