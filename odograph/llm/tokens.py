@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from odograph.llm import arrays
-from odograph.llm.texts import Texts, WordCache, Words, is_not_space
+from odograph.llm.texts import Texts, WordCache, Words, binaries, is_not_space
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
@@ -71,7 +71,7 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), int)
 
     def _encode_by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words = _words_and_stops(texts)
+        texts, words = _plain_words(texts)
         ids, counts = self._cache.get(texts, words, self._encode_words)
         return ids, np.diff(arrays.offsets_of(counts)[words.offsets])
 
@@ -93,10 +93,20 @@ class Encoder:
         return ids, np.diff(ends, prepend=-1)
 
 
-def _words_and_stops(texts: Texts) -> Words:
-    """Words between white space, with a final comma or period after a to z as a word of its own."""
-    starts, ends = texts.word_bounds(is_not_space(texts.data))
-    last = ends[ends - starts > 1] - 1
-    is_stop = (texts.data[last] == ord(",")) | (texts.data[last] == ord("."))
-    cuts = last[is_stop & (texts.data[last - 1] - ord("a") < 26)]
-    return texts.spans(*(np.sort(np.append(at, cuts), kind="stable") for at in (starts, ends)))
+def _plain_words(texts: Texts) -> tuple[Texts, Words]:
+    """Words between white space, in the fewest forms that the tokenizer is sure to read alike.
+
+    An initial capital before a to z is lowered, and a final comma or period after a small Latin
+    letter is a word of its own.
+    """
+    data = texts.data.copy()
+    starts, ends = texts.word_bounds(is_not_space(data))
+    first, last = starts[ends - starts > 2], ends[ends - starts > 2] - 1
+    data[first[(data[first] - ord("A") < 26) & (data[first + 1] - ord("a") < 26)]] |= 32
+    stops = last[(data[last] == ord(",")) | (data[last] == ord("."))]
+    # In UTF-8, the letters from ß to ö are C3 9F to C3 B6.
+    is_accented = (data[stops - 2] == 0xC3) & (data[stops - 1] - 0x9F <= 0xB6 - 0x9F)
+    cuts = stops[is_accented | (data[stops - 1] - ord("a") < 26)]
+    plain = Texts(binaries(data, np.diff(texts.offsets)))
+    starts, ends = (np.sort(np.append(bounds, cuts), kind="stable") for bounds in (starts, ends))
+    return plain, plain.spans(starts, ends)

@@ -15,7 +15,7 @@ from odograph.llm.texts import Texts, WordCache
 from odograph.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, frame, odd_frame, prose
 
-TRICKY = [*"aJİΣé1.,'s \n\0\x1c\x85\xa0̌日😀", "<|endoftext|>", "'ll", "word."]
+TRICKY = [*"aJİΣé1.,'s \n\0\x1c\x85\xa0̌日😀", "<|endoftext|>", "'ll", "word.", "Ja", "aß,", "a÷."]
 
 
 @pytest.fixture(scope="module")
