@@ -17,8 +17,8 @@ from tests.comparison import assert_same_rows, connect
 
 def test_the_profile_writes_columns_statistics_and_previews(spark, data_dir, location):
     profiling.feed_profile(spark, data_dir, location)
-    folders = Path(location, "feed_profile").iterdir()
-    written = {folder.name: load(spark, str(folder)).collect() for folder in folders}
+    folders = Path(location, "feed_profile").glob("[!_]*")
+    written = {folder.name: spark.read.parquet(str(folder)).collect() for folder in folders}
     events = Dataset(spark, data_dir).events()
     assert [(row.column_name, row.data_type) for row in written.pop("columns")] == events.dtypes[1:]
     assert written["first_rows"] == events.orderBy("ingest_seq").take(5)
