@@ -15,6 +15,7 @@ ROWS_FOR_EMPTY_TABLES = {
     "database_publish": 4,
     "feed_columns": 15,
     "feed_profile": 25,
+    "geofence_backtest": 1,
     "null_counts": 15,
     "sensor_statistics": 4,
     "table_audit": 4,
