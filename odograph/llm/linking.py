@@ -7,6 +7,7 @@ do not, go on to meet every block, which makes the result exact.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +62,32 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[
     yield from unfinished
 
 
-def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links, `source` to `target`, that connect exactly what all similar pairs in a group would.
+class Links(NamedTuple):
+    """Pairs of ids, `source` and `target`, found `within` blocks and, if any, `across` them."""
+
+    within: DataFrame
+    across: DataFrame | None = None
+
+    def components(self) -> DataFrame:
+        """Each linked `doc_id` with a `component`, which is equal for exactly the connected."""
+        return _components(self.within if self.across is None else self.within.union(self.across))
+
+    def least_ids(self) -> DataFrame:
+        """Each `doc_id` that is connected to a lesser one, with the `least` of those.
+
+        This needs groups that share no member. A block's links then lead to its least ids already.
+        """
+        rooted = self.within.toDF("doc_id", "root")
+        if self.across is None:
+            return rooted.toDF("doc_id", "least")
+        roots = materialize(_components(self.across)).toDF("root", "component")
+        least = roots.groupBy("component").agg(F.min("root").alias("least"))
+        merged = Lookup(rooted, Lookup(roots, least, ["component"]).join("inner"), ["root"])
+        return merged.join("left").select("doc_id", F.coalesce("least", "root").alias("least"))
+
+
+def spanning_links(members: DataFrame, similarity: Similarity) -> Links:
+    """Links that connect exactly what all the similar pairs within each group would.
 
     `members` has one row per `group` and `doc_id`, whatever `similarity` reads, and the group's
     `pivot`, `size` and number of `blocks`. It is read again if some group has loose members.
@@ -76,33 +101,31 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         _roots(alone, tiles, similarity).where((F.col("root") != F.col("known")) | is_loose),
         loose=F.count_if(is_loose),
     )
-    links = local.select("known", "root")
-    if counted["loose"]:
-        counts = local.where(is_loose).groupBy("group").agg(F.count("*").alias("loose"))
-        roots = local.select("group", F.col("known").alias("doc_id"), "root")
-        open_members = (
-            Lookup(members.where(~is_pivot), counts, ["group"])
-            .join("inner")
-            .join(roots, ["group", "doc_id"])
-            .withColumn("known", F.col("root"))
-            .withColumn("rows", F.ceil(F.col("loose") / F.col("size") * F.col("blocks")))
-        )
-        # A tile is a row, which is a block's worth of loose members, and one of the blocks.
-        own_row = F.pmod(F.xxhash64("doc_id", "group"), F.col("rows"))
-        down = F.transform(_up_to("rows"), lambda row: row * F.col("blocks") + own_block)
-        across = F.transform(_up_to("blocks"), lambda block: own_row * F.col("blocks") + block)
-        tiles = F.when(is_loose, F.array_union(down, across)).otherwise(down)
-        bridges = _roots(open_members, tiles, similarity).where("root != known")
-        links = links.union(materialize(bridges.select("known", "root").distinct()))
-    return links.toDF("source", "target")
-
-
-def least_connected(links: DataFrame) -> DataFrame:
-    """Each `doc_id` that has a link, and the least id that it is connected to as `least`."""
+    within = local.selectExpr("known AS source", "root AS target")
+    if not counted["loose"]:
+        return Links(within)
+
+    counts = local.where(is_loose).groupBy("group").agg(F.count("*").alias("loose"))
+    open_members = (
+        Lookup(members, counts, ["group"])
+        .join("inner")
+        .join(local.selectExpr("group", "known AS doc_id", "root"), ["group", "doc_id"])
+        .withColumn("known", F.col("root"))
+        .withColumn("rows", F.ceil(F.col("loose") / F.col("size") * F.col("blocks")))
+    )
+    # A tile is a row, which is a block's worth of loose members, and one of the blocks.
+    own_row = F.pmod(F.xxhash64("doc_id", "group"), F.col("rows"))
+    down = F.transform(_up_to("rows"), lambda row: row * F.col("blocks") + own_block)
+    along = F.transform(_up_to("blocks"), lambda block: own_row * F.col("blocks") + block)
+    tiles = F.when(is_loose, F.array_union(down, along)).otherwise(down)
+    across = _roots(open_members, tiles, similarity).where("root != known")
+    across, counted = materialize_measured(across.select("known", "root").distinct())
+    return Links(within, across.toDF(*within.columns) if counted["rows"] else None)
+
+
+def _components(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("source", "target")).alias("doc_id")).distinct()
-    nodes = materialize(with_components(nodes, links, "doc_id"))
-    least = nodes.groupBy("component").agg(F.min("doc_id").alias("least"))
-    return Lookup(nodes, least, ["component"]).join("inner").select("doc_id", "least")
+    return with_components(nodes, links, "doc_id")
 
 
 def _up_to(count: str) -> Column:

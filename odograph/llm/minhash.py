@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from odograph.llm import arrays
 from odograph.llm.corpus import identified
-from odograph.llm.linking import least_connected, spanning_links
+from odograph.llm.linking import spanning_links
 from odograph.llm.signatures import BitLayout
 from odograph.llm.texts import Texts, binaries, lists, with_text_columns
 from odograph.operators.joins import Lookup
@@ -161,8 +161,8 @@ def group_near_duplicates(
     originals = sketches.where("doc_id = original AND n_shingles > 0")
 
     likely = spanning_links(_bucket_members(originals, block_documents), scheme.by_signature)
-    candidates = _group_members(least_connected(likely), originals, docs, block_documents)
-    components = least_connected(spanning_links(candidates, scheme.by_whole_set))
+    candidates = _group_members(likely.components(), originals, docs, block_documents)
+    components = spanning_links(candidates, scheme.by_whole_set).least_ids()
 
     everyone = sketches.select("doc_id", "n_shingles", "original")
     grouped = Lookup(everyone, components.toDF("original", "least"), ["original"]).join("left")
@@ -200,7 +200,8 @@ def _group_members(
     room = F.count("*") + F.sum("n_bytes") / _BYTES_PER_DOCUMENT
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"),
+        F.min("doc_id").alias("pivot"),
         F.least(F.ceil(room / block_documents), F.count("*")).alias("blocks"),
     )
     members = Lookup(members.drop("n_bytes"), sizes, ["group"]).join("inner")
-    return Lookup(docs, members, ["doc_id"]).join("inner").withColumn("pivot", F.col("group"))
+    return Lookup(docs, members, ["doc_id"]).join("inner")
