@@ -3,9 +3,11 @@
 A task searches a block of members breadth first and emits one link per member. A group that needs
 several blocks puts its pivot, the least id, into each. Members that reach the pivot there are
 connected already, so a huge group of near copies costs linear work. Only the loose members, which
-do not, go on to meet every block, which makes the result exact.
+do not, go on to meet every block, which makes the result exact. Where they are too many for that,
+the caller can supply another way to link their group.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -68,9 +70,13 @@ class Links(NamedTuple):
     within: DataFrame
     across: DataFrame | None = None
 
+    def all(self) -> DataFrame:
+        """The links of both kinds."""
+        return self.within if self.across is None else self.within.union(self.across)
+
     def components(self) -> DataFrame:
         """Each linked `doc_id` with a `component`, which is equal for exactly the connected."""
-        return _components(self.within if self.across is None else self.within.union(self.across))
+        return _components(self.all())
 
     def least_ids(self) -> DataFrame:
         """Each `doc_id` that is connected to a lesser one, with the `least` of those.
@@ -86,15 +92,21 @@ class Links(NamedTuple):
         return merged.join("left").select("doc_id", F.coalesce("least", "root").alias("least"))
 
 
-def spanning_links(members: DataFrame, similarity: Similarity) -> Links:
+def spanning_links(
+    members: DataFrame,
+    similarity: Similarity,
+    most_loose: float = math.inf,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> Links:
     """Links that connect exactly what all the similar pairs within each group would.
 
     `members` has one row per `group` and `doc_id`, whatever `similarity` reads, and the group's
     `pivot`, `size` and number of `blocks`. It is read again if some group has loose members.
+    The groups with over `most_loose` are left to `link_crowds`, which gets their members with the
+    class `known` for each so far.
     """
-    own_block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     is_pivot = F.col("doc_id") == F.col("pivot")
-    tiles = F.when(is_pivot, _up_to("blocks")).otherwise(F.array(own_block))
+    tiles = F.when(is_pivot, _up_to("blocks")).otherwise(F.array(_own_block()))
     alone = members.withColumn("known", F.col("doc_id"))
     is_loose = (F.col("blocks") > 1) & (F.col("root") != F.col("pivot"))
     local, counted = materialize_measured(
@@ -109,23 +121,39 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> Links:
     open_members = (
         Lookup(members, counts, ["group"])
         .join("inner")
-        .join(local.selectExpr("group", "known AS doc_id", "root"), ["group", "doc_id"])
-        .withColumn("known", F.col("root"))
-        .withColumn("rows", F.ceil(F.col("loose") / F.col("size") * F.col("blocks")))
+        .join(local.selectExpr("group", "known AS doc_id", "root AS known"), ["group", "doc_id"])
     )
-    # A tile is a row, which is a block's worth of loose members, and one of the blocks.
+    is_crowd = F.col("loose") > most_loose
+    across = _across_blocks(open_members.where(~is_crowd), similarity)
+    if counted["loose"] > most_loose and not counts.where(is_crowd).isEmpty():
+        found = materialize(link_crowds(open_members.where(is_crowd)))
+        to_roots = within.join(_ends(found).toDF("source"), "source", "left_semi")
+        across = across.union(found).union(to_roots)
+    across, counted = materialize_measured(across.where("source != target").distinct())
+    return Links(within, across if counted["rows"] else None)
+
+
+def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare in tiles: each is a row, which is a block's worth of loose members, and a block."""
+    rows = F.ceil(F.col("loose") / F.col("size") * F.col("blocks"))
     own_row = F.pmod(F.xxhash64("doc_id", "group"), F.col("rows"))
-    down = F.transform(_up_to("rows"), lambda row: row * F.col("blocks") + own_block)
+    down = F.transform(_up_to("rows"), lambda row: row * F.col("blocks") + _own_block())
     along = F.transform(_up_to("blocks"), lambda block: own_row * F.col("blocks") + block)
-    tiles = F.when(is_loose, F.array_union(down, along)).otherwise(down)
-    across = _roots(open_members, tiles, similarity).where("root != known")
-    across, counted = materialize_measured(across.select("known", "root").distinct())
-    return Links(within, across.toDF(*within.columns) if counted["rows"] else None)
+    tiles = F.when(F.col("known") == F.col("pivot"), down).otherwise(F.array_union(down, along))
+    roots = _roots(members.withColumn("rows", rows), tiles, similarity)
+    return roots.selectExpr("known AS source", "root AS target")
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("source", "target")).alias("doc_id")).distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
-    nodes = links.select(F.explode(F.array("source", "target")).alias("doc_id")).distinct()
-    return with_components(nodes, links, "doc_id")
+    return with_components(_ends(links), links, "doc_id")
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
 
 
 def _up_to(count: str) -> Column:

@@ -5,6 +5,9 @@
 3. Representatives that share a band are compared by signature. Those estimated to be about as
    similar as the threshold, or more, are connected into candidate groups.
 4. Only then are texts shuffled, each to its group, where links are confirmed on whole sets.
+
+A template can put millions of documents that are not alike into one bucket. Such a crowd is not
+compared pairwise: it is split, exactly, by its members' rarest shared shingles (Xiao et al., 2008).
 """
 
 import math
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.llm import arrays
@@ -25,6 +28,8 @@ from odograph.operators.joins import Lookup
 from odograph.runtime import materialize
 
 BLOCK_DOCUMENTS = 2048
+# A group is a crowd if this many blocks' worth of its members are unlike its first one.
+CROWD_BLOCKS = 2
 
 _SKETCH_TYPES = {
     "n_shingles": "long",
@@ -52,7 +57,6 @@ class Scheme:
     permutations: int = 384
     bits: int = 2
     miss_rate: float = 1e-6
-    block_documents: int = 2048
 
     @property
     def layout(self) -> BitLayout:
@@ -72,7 +76,7 @@ class Scheme:
 
     def sketch(self, texts: Texts) -> list:
         """Per text: set size, bytes, a 128-bit digest of the set, band keys and signature."""
-        sets = self._shingle_sets(texts)
+        sets = self.shingle_sets(texts)
         padded = [shingles if len(shingles) else np.zeros(1, np.uint64) for shingles in sets]
         hashes, starts = np.concatenate(padded), arrays.offsets_of(list(map(len, padded)))[:-1]
         sums = [np.add.reduceat(values, starts) for values in (hashes, arrays.mix(hashes))]
@@ -94,7 +98,8 @@ class Scheme:
             lists(self.layout.pack(minima).ravel(), np.full(len(texts), self.layout.words)),
         ]
 
-    def _shingle_sets(self, texts: Texts) -> list[np.ndarray]:
+    def shingle_sets(self, texts: Texts) -> list[np.ndarray]:
+        """Each text's distinct shingle hashes, sorted."""
         sets = []
         for _, chunk in texts.chunks():
             hashes, counts = chunk.lower_ascii().words().shingles(self.shingle_words)
@@ -116,7 +121,7 @@ class Scheme:
         """Exact similarity. Near copies differ little from the shingles that most of them have,
         so each is stored as that difference; two sets differ exactly as their differences do.
         """
-        sets = self._shingle_sets(Texts(block["text"]))
+        sets = self.shingle_sets(Texts(block["text"]))
         sizes = np.fromiter(map(len, sets), int)
         shingles, uses = np.unique(np.concatenate(sets), return_counts=True)
         usual = shingles[2 * uses > len(sets)]
@@ -160,9 +165,14 @@ def group_near_duplicates(
     sketches = sketches.withColumn("original", F.coalesce("original", "doc_id"))
     originals = sketches.where("doc_id = original AND n_shingles > 0")
 
-    likely = spanning_links(_bucket_members(originals, block_documents), scheme.by_signature)
+    def link_crowds(crowds: DataFrame) -> DataFrame:
+        parts = _group_members(_split_crowds(crowds, scheme), originals, docs, block_documents)
+        return spanning_links(parts, scheme.by_whole_set).all()
+
+    buckets, crowd = _bucket_members(originals, block_documents), CROWD_BLOCKS * block_documents
+    likely = spanning_links(buckets, scheme.by_signature, crowd, _all_candidates)
     candidates = _group_members(likely.components(), originals, docs, block_documents)
-    components = spanning_links(candidates, scheme.by_whole_set).least_ids()
+    components = spanning_links(candidates, scheme.by_whole_set, crowd, link_crowds).least_ids()
 
     everyone = sketches.select("doc_id", "n_shingles", "original")
     grouped = Lookup(everyone, components.toDF("original", "least"), ["original"]).join("left")
@@ -205,3 +215,41 @@ def _group_members(
     )
     members = Lookup(members.drop("n_bytes"), sizes, ["group"]).join("inner")
     return Lookup(docs, members, ["doc_id"]).join("inner")
+
+
+def _all_candidates(crowds: DataFrame) -> DataFrame:
+    return crowds.selectExpr("known AS source", "pivot AS target")
+
+
+def _split_crowds(crowds: DataFrame, scheme: Scheme) -> DataFrame:
+    """Overlapping groups, as `doc_id` and `group`, that hold every link still to be found.
+
+    Two sets meet in the group of the rarest shingle that they share. Their overlap lies among the
+    shingles that are at least as common, so each must have enough of those, and the smaller set,
+    which needs the larger share, more still.
+    """
+
+    def sets(texts: Texts) -> list[pa.Array]:
+        found = scheme.shingle_sets(texts)
+        return [lists(np.concatenate(found).view(np.int64), list(map(len, found)))]
+
+    members = with_text_columns(crowds, {"shingles": "array<long>"}, sets)
+    shingles = materialize(members.select("doc_id", "known", "shingles")).selectExpr(
+        "doc_id", "known", "bigint(size(shingles)) AS n", "explode(shingles) AS shingle"
+    )
+    uses = shingles.groupBy("shingle").count().where("count > 1")
+    reach = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
+    percent, needed = scheme.min_percent, scheme.min_percent * F.col("n")
+    meetings = materialize(
+        Lookup(shingles, uses, ["shingle"])
+        .join("inner")
+        .withColumn("reach", reach.cast("long"))
+        .where(100 * F.col("reach") >= needed)
+    )
+    groups = meetings.groupBy("shingle").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("group"),
+        F.bool_or((100 + percent) * F.col("reach") >= 2 * needed).alias("has_smaller_set"),
+        (F.min("known") != F.max("known")).alias("is_open"),
+    )
+    groups = groups.where("has_smaller_set AND is_open").select("shingle", "group")
+    return Lookup(meetings, groups, ["shingle"]).join("inner").select("doc_id", "group").distinct()

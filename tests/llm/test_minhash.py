@@ -3,11 +3,12 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from odograph.llm import queries
+from odograph.llm import minhash, queries
 from odograph.llm.minhash import Scheme, group_near_duplicates
 from odograph.llm.texts import Texts
 from tests.llm.corpora import MANY_SHARDS, ODD_TEXTS, by_id, frame, odd_frame, words
@@ -32,7 +33,7 @@ def outcome(result):
     return {doc_id: tuple(row) for doc_id, row in by_id(result).items()}
 
 
-@pytest.mark.parametrize("block_documents", [2048, 7])
+@pytest.mark.parametrize("block_documents", [2048, 36, 7])
 def test_drifting_copies_match_brute_force(spark, configure, block_documents):
     configure(MANY_SHARDS)
     rng, versions = random.Random(3), [words("one", 120), words("other", 90)]
@@ -48,6 +49,18 @@ def test_drifting_copies_match_brute_force(spark, configure, block_documents):
     assert outcome(group_near_duplicates(frame(spark, texts), scheme, block_documents)) == expected
 
 
+def test_the_crowd_around_a_template_is_split_and_loses_no_link(spark):
+    rng, template, texts = random.Random(7), words("template", 150), []
+    for seed in range(45):
+        own = words(seed, rng.choice([8, 14, 17, 20, 30, 30]))
+        texts += [template + own] + [template + own[:-3]] * (seed % 9 == 0)
+    texts = dict(zip(rng.sample(range(500), len(texts)), map(" ".join, texts)))
+    scheme = Scheme(shingle_words=3, min_percent=85)
+    with patch.object(minhash, "_split_crowds", wraps=minhash._split_crowds) as splitting:
+        found = group_near_duplicates(frame(spark, texts), scheme, block_documents=7)
+    assert splitting.called and outcome(found) == brute_force(texts, scheme)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     one, other = words(1, 102), words(2, 102)
     texts = [*map(" ".join, (one, one[:87], other, other[:86])), "Aé  b", "aé\tB", "aÉ b"]
