@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from odograph.llm import arrays
 from odograph.llm.arrays import Columns
-from odograph.llm.texts import CHUNK_BYTES, ROW_BYTES, Texts, binaries, clean_text
+from odograph.llm.tasks import clean_text
+from odograph.llm.texts import CHUNK_BYTES, ROW_BYTES, Texts, binaries
 from odograph.operators.joins import first_per_key
 from odograph.runtime import measure
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from odograph.llm import arrays
 from odograph.llm.corpus import identified
-from odograph.llm.texts import Texts, Words, clean_text, is_letter_or_digit, share, text_chunks
+from odograph.llm.tasks import clean_text, map_batches, share, text_chunks
+from odograph.llm.texts import Texts, Words, is_letter_or_digit
 from odograph.llm.tiling import tile
 from odograph.operators.joins import Lookup, fits_broadcast
 from odograph.runtime import materialize, materialize_measured
@@ -76,7 +77,7 @@ def find_leaks(
     if not fits_broadcast(spark, counted["rows"] + sized["rows"], sized["bytes"] or 0):
         return _join_by_seed(docs, items, seeds, criterion)
     index = share(spark, _SeedIndex(items.toArrow(), seeds.toArrow(), criterion))
-    return docs.mapInArrow(lambda batches: index.value.search(batches), _LEAK_SCHEMA)
+    return map_batches(docs, lambda batches: index.value.search(batches), _LEAK_SCHEMA)
 
 
 def flag_contaminated(
@@ -113,7 +114,7 @@ def _seeds(rows: DataFrame, owner: str, width: int) -> DataFrame:
             yield pa.record_batch([*columns, tokens.counts[row]], [owner, "key", "start", "tokens"])
 
     schema = f"{owner} long, key long, start long, tokens long"
-    return rows.select(owner, "text").mapInArrow(cut, schema)
+    return map_batches(rows.select(owner, "text"), cut, schema)
 
 
 def _item_seeds(items: DataFrame, criterion: Criterion, common_seed_items: int) -> DataFrame:
@@ -159,7 +160,7 @@ def _join_by_seed(
         .where(criterion.is_within_reach(F.col("count"), F.col("granted"), F.col("tokens")))
     )
     pairs = candidates.join(items.withColumnRenamed("text", "item_text"), "item")
-    return pairs.join(docs, "doc_id").mapInArrow(confirm, _LEAK_SCHEMA)
+    return map_batches(pairs.join(docs, "doc_id"), confirm, _LEAK_SCHEMA)
 
 
 class _SeedIndex:

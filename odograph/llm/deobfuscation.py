@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.llm.texts import Texts, clean_text, is_letter_or_digit, text_chunks
+from odograph.llm.tasks import clean_text, map_batches, text_chunks
+from odograph.llm.texts import Texts, is_letter_or_digit
 
 # The letters that each character stands for in leetspeak.
 LEETSPEAK = {
@@ -77,7 +78,7 @@ class Deobfuscator:
     def train(cls, docs: DataFrame) -> "Deobfuscator":
         """Count the character sequences in the `text` of every row."""
         texts = docs.select(clean_text().alias("text"))
-        partial_counts = texts.mapInArrow(_count_grams, "gram long, uses long")
+        partial_counts = map_batches(texts, _count_grams, "gram long, uses long")
         found = partial_counts.groupBy("gram").agg(F.sum("uses").alias("uses")).toArrow()
         return cls(np.bincount(found["gram"].to_numpy(), found["uses"].to_numpy(), _GRAMS))
 

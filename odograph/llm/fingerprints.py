@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from odograph.llm import arrays
 from odograph.llm.signatures import BitLayout
-from odograph.llm.texts import Texts, lists, with_text_columns
+from odograph.llm.tasks import with_text_columns
+from odograph.llm.texts import Texts, lists
 
 _EMPTY = np.iinfo(np.uint64).max
 _PROBES_AT_ONCE = 2**13

@@ -16,16 +16,8 @@ from pyspark.sql import functions as F
 
 from odograph.llm import arrays
 from odograph.llm.segmentation import Lattice, Vocabulary
-from odograph.llm.texts import (
-    Texts,
-    WordCache,
-    Words,
-    clean_text,
-    is_letter,
-    share,
-    text_chunks,
-    with_text_columns,
-)
+from odograph.llm.tasks import clean_text, map_batches, share, text_chunks, with_text_columns
+from odograph.llm.texts import Texts, WordCache, Words, is_letter
 from odograph.llm.tokens import tokenizer_file
 from odograph.runtime import materialize, scratch_scope
 
@@ -71,7 +63,7 @@ def train(docs: DataFrame, vocabulary_path: str | None = None, passes: int = 3)
     """
     vocabulary = Vocabulary.from_rank_file(vocabulary_path or tokenizer_file(VOCABULARY_FILE))
     labelled = docs.select(F.col("lang").cast("string"), clean_text().alias("text")).dropna()
-    counts = labelled.mapInArrow(_count_words, "lang string, word binary, uses long")
+    counts = map_batches(labelled, _count_words, "lang string, word binary, uses long")
     with scratch_scope(docs.sparkSession):
         counts = materialize(counts.groupBy("lang", "word").agg(F.sum("uses").alias("uses")))
         found = counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
@@ -122,8 +114,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
     """One pass of expectation-maximisation: each piece's share of its language's expected uses."""
     shared = share(word_counts.sparkSession, model)
-    partial_sums = word_counts.mapInArrow(
-        lambda batches: _expected_uses(batches, shared.value), "cell long, uses double"
+    partial_sums = map_batches(
+        word_counts, lambda batches: _expected_uses(batches, shared.value), "cell long, uses double"
     )
     sums = partial_sums.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     shared.destroy()

@@ -25,7 +25,8 @@ from odograph.llm.arrays import Columns
 from odograph.llm.corpus import Shard, Shards, identified, one_row_per_id
 from odograph.llm.edit_distance import bounded_distance, common_prefix
 from odograph.llm.linking import map_groups
-from odograph.llm.texts import Texts, clean_text
+from odograph.llm.tasks import clean_text, map_batches
+from odograph.llm.texts import Texts
 from odograph.operators.joins import Lookup
 from odograph.runtime import materialize, materialize_measured
 
@@ -279,7 +280,7 @@ def _near_repeats(entries: DataFrame, join: SegmentJoin, crowded_key: int) -> Da
         # Lines that differ in no more places than this nearly all match, each at its first try.
         can_split = F.col("core_length") > join.max_edits
         found += [verified(by_size.join("left_anti")), verified(crowds.where(~can_split))]
-        entries = materialize(crowds.where(can_split).mapInArrow(join.split_again, _ENTRY_SCHEMA))
+        entries = materialize(map_batches(crowds.where(can_split), join.split_again, _ENTRY_SCHEMA))
 
 
 def _common_ends(crowds: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.llm import arrays
+from odograph.llm.tasks import map_batches
 from odograph.operators.components import with_components
 from odograph.operators.joins import Lookup
 from odograph.runtime import materialize, materialize_measured
@@ -51,7 +52,7 @@ def map_groups(
             yield pa.record_batch(list(map(np.concatenate, zip(*results))), list(names))
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(apply, ", ".join(f"{name} long" for name in names))
+    return map_batches(ordered, apply, ", ".join(f"{name} long" for name in names))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,8 @@ from odograph.llm import arrays
 from odograph.llm.corpus import identified
 from odograph.llm.linking import spanning_links
 from odograph.llm.signatures import BitLayout
-from odograph.llm.texts import Texts, binaries, lists, with_text_columns
+from odograph.llm.tasks import with_text_columns
+from odograph.llm.texts import Texts, binaries, lists
 from odograph.operators.joins import Lookup
 from odograph.runtime import materialize
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from odograph.llm import arrays
 from odograph.llm.corpus import identified
 from odograph.llm.packing_plan import DEPTH, make_plan
-from odograph.llm.texts import binaries, share, text_chunks
+from odograph.llm.tasks import map_batches, share, text_chunks
+from odograph.llm.texts import binaries
 from odograph.llm.tokens import Encoder, tokenizer_file
 from odograph.operators.joins import Lookup
 from odograph.runtime import materialize
@@ -58,7 +59,7 @@ def tokenize_pieces(
             )
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return identified(docs).mapInArrow(cut, schema)
+    return map_batches(identified(docs), cut, schema)
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) -> DataFrame:

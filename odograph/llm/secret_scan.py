@@ -10,12 +10,13 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.llm.texts import clean_text, text_chunks
+from odograph.llm.tasks import clean_text, map_batches, text_chunks
 from odograph.operators.joins import Lookup, prefilter
 from odograph.runtime import materialize_measured, no_rows, scratch_scope
 from odograph.sources.files import Folder
@@ -116,9 +117,8 @@ class Ledger:
             pending, counted = materialize_measured(pending, pairs=F.sum(F.size("rule_versions")))
             if counted["rows"]:
                 texts = prefilter(blobs, pending, "blob", counted["rows"]).dropDuplicates(["blob"])
-                scanned = texts.join(pending, "blob").mapInArrow(
-                    lambda batches: _apply_rules(batches, by_version), _LEDGER_SCHEMA
-                )
+                scan = partial(_apply_rules, by_version=by_version)
+                scanned = map_batches(texts.join(pending, "blob"), scan, _LEDGER_SCHEMA)
                 scanned.write.mode("append").parquet(self._location)
         return counted["pairs"] or 0
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from odograph.llm import arrays
 from odograph.llm.corpus import identified
 from odograph.llm.deobfuscation import Deobfuscator
-from odograph.llm.texts import Texts, is_letter, lists, share, text_chunks, with_text_columns
+from odograph.llm.tasks import map_batches, share, text_chunks, with_text_columns
+from odograph.llm.texts import Texts, is_letter, lists
 from odograph.runtime import materialize_measured, scratch_scope
 
 MAX_TRAINING_DOCUMENTS = 20_000
@@ -135,7 +136,7 @@ def _telling_features(examples: DataFrame, base_rate: float, most: int) -> np.nd
             toxic = np.bincount(numbers[is_toxic], minlength=len(features))
             yield pa.record_batch([features, np.bincount(numbers), toxic], ["hash", "all", "toxic"])
 
-    counts = examples.mapInArrow(count, "hash long, all long, toxic long").groupBy("hash")
+    counts = map_batches(examples, count, "hash long, all long, toxic long").groupBy("hash")
     surplus = (F.sum("toxic") - base_rate * F.sum("all")) / F.sqrt(F.sum("all"))
     ranked = counts.agg(surplus.alias("surplus"), F.sum("toxic").alias("toxic"))
     best = ranked.where("surplus > 0 AND toxic > 1").orderBy(F.desc("surplus"), "hash").limit(most)
