@@ -17,7 +17,6 @@ from odograph.llm.packing_plan import DEPTH, make_plan
 from odograph.llm.tasks import map_batches, share, text_chunks
 from odograph.llm.texts import binaries
 from odograph.llm.tokens import Encoder, tokenizer_file
-from odograph.operators.joins import Lookup
 from odograph.runtime import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -86,7 +85,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *_PIECE)
     offset = (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
     places = _ranked(pieces, histogram).withColumn("sequence_id", sequence_id("length", "rank"))
-    return Lookup(pieces, places.select(*_PIECE, "sequence_id", offset), _PIECE).join("inner")
+    return pieces.join(places.select(*_PIECE, "sequence_id", offset), list(_PIECE))
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
