@@ -84,7 +84,7 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """A row per content and scan: `blob`, the `rule_versions` applied, and their `matches`."""
-        if not Folder(self._spark, self._location).exists():
+        if not self._exists():
             return no_rows(self._spark, _LEDGER_TYPES)
         return self._spark.read.schema(_LEDGER_SCHEMA).parquet(self._location)
 
@@ -116,12 +116,17 @@ class Ledger:
         with scratch_scope(self._spark):
             pending, counted = materialize_measured(pending, pairs=F.sum(F.size("rule_versions")))
             if counted["rows"]:
-                texts = prefilter(blobs, pending, "blob", counted["rows"]).dropDuplicates(["blob"])
+                if self._exists():
+                    blobs = prefilter(blobs, pending, "blob", counted["rows"])
+                texts = blobs.dropDuplicates(["blob"])
                 scan = partial(_apply_rules, by_version=by_version)
                 scanned = map_batches(texts.join(pending, "blob"), scan, _LEDGER_SCHEMA)
                 scanned.write.mode("append").parquet(self._location)
         return counted["pairs"] or 0
 
+    def _exists(self) -> bool:
+        return Folder(self._spark, self._location).exists()
+
     def _findings(self, rules: Sequence[Rule]) -> DataFrame:
         place = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version"))
         matches = self.entries().select("blob", F.inline("matches")).withColumn("place", place)
