@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from odograph.operators.joins import join_nulls_equal
 from odograph.runtime import materialize_measured
 
+# A pass never adds edges, so the count before it bounds the files that it needs.
+_EDGES_PER_FILE = 250_000
+
 
 def with_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
     """Add `component`, which is equal for exactly the nodes that `edges` connect.
@@ -23,7 +26,8 @@ def with_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
     edges, measured = materialize_measured(_undirected(edges))
     while measured["rows"]:
         passes.append(_leaders(edges, seed=len(passes)))
-        edges, measured = materialize_measured(_contract(edges, passes[-1]))
+        files = measured["rows"] // _EDGES_PER_FILE + 1
+        edges, measured = materialize_measured(_contract(edges, passes[-1]).coalesce(files))
 
     alone = nodes.withColumn("component", F.col(node))
     if not passes:
