@@ -7,6 +7,7 @@ band, and the few sums are then combined by long arithmetic.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _UNIT_PLACES = 19
 _BASE = 10**_BAND_DIGITS
 # A sum of units has at most 38 digits, so it carries into this many further bands.
 _CARRY_BANDS = 4
+_ADD = "0::decimal(38,0), (so_far, t) -> so_far + t.units"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -42,49 +44,47 @@ def as_term(name: str) -> Column:
     return F.expr(f"struct({band} AS band, {units} AS units)")
 
 
-def rounded_quotient(terms: str, divisor: str, places: int) -> Column:
-    """The sum of an array of terms over a positive whole `divisor`, to one to six `places`.
+def rounded_quotients(divisors: Mapping[str, str], places: int) -> Column:
+    """For each column of terms, its sum over a positive whole divisor, to one to six `places`.
 
-    Halves round away from zero. The result is exact for all finite readings; terms that all lie
-    in band 0 just need no carrying. It is null if there is no term, or one without units.
+    Halves round away from zero. The results are exact for all finite readings; terms that all lie
+    in band 0 just need no carrying. One is null if there is no term, or a term without units.
     """
-    step = 10 ** (_UNIT_PLACES - places)
-    half_step = f"CAST({divisor} AS decimal(19,0)) * {step // 2}BD"
-    total = _sum_of_units(terms)
-    steps = f"({total} + if({total} < 0, -1, 1) * {half_step}) DIV (2 * {half_step})"
-    return F.expr(
-        f"CASE WHEN size({terms}) = 0 OR exists({terms}, t -> t.units IS NULL) THEN NULL"
-        f" WHEN forall({terms}, t -> t.band = 0) THEN ({steps}) / {10**places}D"
-        f" ELSE {_long_quotient(terms, divisor, half_step, places)} END"
+    half = f"{10 ** (_UNIT_PLACES - places) // 2}BD"
+    tasks = ", ".join(
+        f"struct({terms} AS terms, {count} AS divisor, {count}::decimal(19,0) * {half} AS half)"
+        for terms, count in divisors.items()
     )
+    steps = f"(total + if(total < 0, -q.half, q.half)) DIV (2 * q.half) / {10**places}D"
+    return F.expr(f"""transform(array({tasks}), q -> CASE
+        WHEN size(q.terms) = 0 OR exists(q.terms, t -> t.units IS NULL) THEN NULL
+        WHEN forall(q.terms, t -> t.band = 0) THEN aggregate(q.terms, {_ADD}, total -> {steps})
+        ELSE {_long_quotient(places)}
+    END)""")
 
 
-def _sum_of_units(terms: str) -> str:
-    return f"aggregate({terms}, CAST(0 AS decimal(38,0)), (so_far, t) -> so_far + t.units)"
-
-
-def _long_quotient(terms: str, divisor: str, half_step: str, places: int) -> str:
-    """SQL that adds half a step, carries upwards, divides downwards and cuts off the rest.
+def _long_quotient(places: int) -> str:
+    """SQL that adds half a last place, carries upwards, divides downwards and cuts off the rest.
 
     That is done for the sum and for its negative. One that comes out below zero counts as zero.
     """
-    lowest = f"least(array_min({terms}.band), 0)"
-    bands = f"sequence({lowest}, greatest(array_max({terms}.band), 0) + {_CARRY_BANDS})"
-    in_band = _sum_of_units(f"filter({terms}, t -> t.band = band)")
-    amount = f"(up.carry + sign * {in_band} + if(band = 0, {half_step}, 0))"
-    limb = f"pmod({amount}, {_BASE})"
-    dividend = f"(down.rest * {_BASE}BD + limb)"
+    lowest = "least(array_min(q.terms.band), 0)"
+    amounts = f"""transform(
+        sequence({lowest}, greatest(array_max(q.terms.band), 0) + {_CARRY_BANDS}),
+        b -> sign * aggregate(filter(q.terms, t -> t.band = b), {_ADD}) + if(b = 0, q.half, 0)
+    )"""
+    limb, dividend = f"pmod(up.carry + amount, {_BASE})", f"(down.rest * {_BASE}BD + limb)"
     digits = f"""aggregate(up.limbs, struct(0L AS rest, '' AS digits), (down, limb) -> struct(
-        bigint({dividend} % {divisor}) AS rest,
-        down.digits || lpad(string({dividend} DIV {divisor}), {_BAND_DIGITS}, '0') AS digits
+        bigint({dividend} % q.divisor) AS rest,
+        down.digits || lpad(string({dividend} DIV q.divisor), {_BAND_DIGITS}, '0') AS digits
     ), down -> left(
         down.digits, length(down.digits) + {_BAND_DIGITS} * {lowest} - {_UNIT_PLACES - places}
     ))"""
     magnitude = f"""aggregate(
-        {bands},
-        struct(CAST(0 AS decimal(38,0)) AS carry, CAST(array() AS array<bigint>) AS limbs),
-        (up, band) -> struct(
-            CAST(({amount} - {limb}) / {_BASE} AS decimal(38,0)) AS carry,
+        {amounts},
+        struct(0::decimal(38,0) AS carry, CAST(array() AS array<bigint>) AS limbs),
+        (up, amount) -> struct(
+            CAST((up.carry + amount - {limb}) / {_BASE} AS decimal(38,0)) AS carry,
             array(bigint({limb})) || up.limbs AS limbs
         ),
         up -> if(up.carry < 0, 0D, double({digits} || 'E-{places}'))

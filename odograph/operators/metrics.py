@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import date_of
-from odograph.functions.numbers import as_term, is_finite, rounded_quotient
+from odograph.functions.numbers import as_term, is_finite, rounded_quotients
 from odograph.functions.status import has_low_fuel, is_speeding, operational_state
 from odograph.operators.enrichment import BATCH_ORDER
 from odograph.operators.joins import Lookup
@@ -58,13 +58,14 @@ def daily_metrics(enriched: DataFrame, overspeed_kmh: float = OVERSPEED_KMH) ->
         (-F.max("last")["fuel_level"]).alias("less_last_fuel"),
     )
     fuel_terms = F.array(as_term("first_fuel"), as_term("less_last_fuel"))
+    exact = rounded_quotients({"terms": "speeds", "fuel_terms": "1"}, 2)
     is_usable = F.col("is_finite")
-    return per_day.withColumn("fuel_terms", fuel_terms).select(
+    return per_day.withColumn("fuel_terms", fuel_terms).withColumn("exact", exact).select(
         *keys,
         F.round("km", 2).alias("total_distance_km"),
-        F.when(is_usable, rounded_quotient("terms", "speeds", 2)).alias("avg_speed_kmh"),
+        F.when(is_usable, F.col("exact")[0]).alias("avg_speed_kmh"),
         F.when(is_usable, F.round("top_speed", 2)).alias("max_speed_kmh"),
-        rounded_quotient("fuel_terms", "1", 2).alias("estimated_fuel_consumption_pct"),
+        F.col("exact")[1].alias("estimated_fuel_consumption_pct"),
         F.col("speeding").alias("overspeed_events_count"),
     )
 
