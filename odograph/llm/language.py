@@ -3,8 +3,12 @@
 Each language has its own piece probabilities. A word's likelihood is the sum over all of its
 segmentations, so no language is judged by a tokenisation that suits another. Training counts the
 words of the whole labelled corpus once, and then runs expectation-maximisation on those counts.
+
+Some learned language fits any text best, even noise. So the best one must also beat a background
+model, in which all pieces are equally likely and which stands for every language not learned.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -29,6 +33,10 @@ MAX_LANGUAGES = 256
 LONGEST_WORD_BYTES = 240
 
 _UNSEEN_SHARE = 1e-3
+# Names, loans and code: this share of a text's words may be foreign to its language.
+_FOREIGN_WORD_SHARE = 0.25
+# The log odds that a text is in a learned language, before any of it is read.
+_LEARNED_LOG_ODDS = 1.5
 _WORDS_COUNTED_AT_ONCE = 2**21
 
 
@@ -44,8 +52,9 @@ class LanguageModel:
         """Add, or replace, `lang_pred` and its `score` on every row, from `text` alone.
 
         The score is the language's posterior, with the evidence divided by the root of the number
-        of words, since words are not independent. A text that is null or has no letter gets `und`
-        and 0, as does any text if no language was learned. Ties go to the first language by name.
+        of words, since words are not independent. A text in no learned language gets the nearest
+        one and a low score. A text that is null or has no letter gets `und` and 0, as does any text
+        if no language was learned. Ties go to the first language by name.
         """
         shared = share(docs.sparkSession, (self, WordCache(np.float32)))
         types = {"lang_pred": "string", "score": "double"}
@@ -144,18 +153,29 @@ def _classify(texts: Texts, model: LanguageModel, cache: WordCache) -> list:
     if not width:
         return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))]
 
-    def likelihoods(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def likelihood_ratios(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         lattice = model.lattice(words)
         found = lattice.log_likelihoods(model.log_probabilities.take(lattice.pieces, axis=0))
-        return found.ravel(), np.full(len(words), width)
+        uniform = np.full(len(lattice.pieces), -np.log(model.vocabulary.size), np.float32)
+        ratios = found - lattice.log_likelihoods(uniform)[:, None]
+        return ratios.ravel(), np.full(len(words), width)
 
     lowered = texts.lower()
     words = _words(lowered)
-    by_word = cache.get(lowered, words, likelihoods)[0].reshape(-1, width)
-    rows = arrays.owners(words.counts)
-    evidence = np.array([np.bincount(rows, column, len(texts)) for column in by_word.T])
-    evidence = (evidence - evidence.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1))
+    by_word = cache.get(lowered, words, likelihood_ratios)[0].reshape(-1, width)
+    rows, damping = arrays.owners(words.counts), np.sqrt(np.maximum(words.counts, 1))
+    evidence = np.array([np.bincount(rows, column, len(texts)) for column in by_word.T]) / damping
+    best = evidence.argmax(axis=0)
+    among_learned = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+
+    support = _with_foreign_words(by_word[np.arange(len(rows)), best[rows]])
+    log_odds = _LEARNED_LOG_ODDS + np.bincount(rows, support, len(texts)) / damping
     has_letter = pc.match_substring_regex(texts.array, r"\p{L}").to_numpy(zero_copy_only=False)
-    best = np.where(has_letter, evidence.argmax(axis=0), width)
-    names = pa.array([*model.languages, UNDETERMINED]).take(best)
-    return [names, has_letter / np.exp(evidence).sum(axis=0)]
+    names = pa.array([*model.languages, UNDETERMINED]).take(np.where(has_letter, best, width))
+    return [names, has_letter * among_learned * np.exp(-np.logaddexp(0, -log_odds))]
+
+
+def _with_foreign_words(log_ratios: np.ndarray) -> np.ndarray:
+    """Words' log ratios to the background if any may come from it, which bounds a word's harm."""
+    native, foreign = math.log1p(-_FOREIGN_WORD_SHARE), math.log(_FOREIGN_WORD_SHARE)
+    return np.logaddexp(log_ratios + native, foreign)

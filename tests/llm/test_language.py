@@ -59,6 +59,26 @@ def test_unknown_scripts_and_letterless_texts_are_rejected(spark, model):
     assert sorted(kept) == sorted(docs.where("doc_id < 2").collect())
 
 
+def test_unlearned_languages_go_and_unusual_texts_in_learned_ones_stay(spark, data_dir):
+    # All of these are made up for the test, the keyboard noise included.
+    unlearned = [
+        "Sää on kaunis ja lapset leikkivät puutarhassa koiransa kanssa",
+        "Pogoda jest piękna, więc dzieci bawią się w ogrodzie ze swoim psem",
+        "Погода хорошая, и дети играют в саду со своей собакой",
+        "xqzv kjwq zzxk vbnm qwrtp lkjhg",
+    ]
+    unusual = [
+        "The weather is fine and the children are playing in the garden with their dog",
+        "This is the letter that Väinämöinen wrote to the mayor of Szczebrzeszyn",
+        f"The key to the door is {'xqzvkjw' * 30} and it is in the box",
+    ]
+    corpus = queries.read_table(spark, data_dir)
+    learned = language.train(corpus)
+    kept = language.keep_identified(frame(spark, unlearned + unusual), learned)
+    assert sorted(row.text for row in kept.collect()) == sorted(unusual)
+    assert language.keep_identified(corpus, learned).count() >= 0.99 * corpus.count()
+
+
 def test_odd_rows_and_no_rows(spark, model):
     docs = odd_frame(spark)
     scores = [row.score for row in model.predict(docs).select("score").collect()]
