@@ -6,23 +6,24 @@ shuffled again. Spark shuffles the documents once and reuses that shuffle for ev
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.llm import arrays
 from odograph.llm.arrays import Columns
+from odograph.llm.census import Census, by_shard
 from odograph.llm.tasks import clean_text
-from odograph.llm.texts import CHUNK_BYTES, ROW_BYTES, Texts, binaries
+from odograph.llm.texts import CHUNK_BYTES, ROW_BYTES, Texts
 from odograph.operators.joins import first_per_key
 from odograph.runtime import measure
 
 SHARD_BYTES_SETTING = "spark.odograph.llm.shardBytes"
 SHARD_BYTES = 4 * 2**20
+FAN_IN_SETTING = "spark.odograph.llm.censusFanIn"
+FAN_IN = 2**14
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ class Shard(NamedTuple):
 class Shards:
     """The `identified` documents, dealt by the hash of their id into `count` shards.
 
-    The shard size bounds a task's memory and never changes a result.
+    The shard size and the fan-in of the census bound a task's memory, and never change a result.
     """
 
     def __init__(self, docs: DataFrame):
@@ -76,17 +77,18 @@ class Shards:
         shard_bytes = int(spark.conf.get(SHARD_BYTES_SETTING, str(SHARD_BYTES)))
         busy_cores = min(spark.sparkContext.defaultParallelism, size // CHUNK_BYTES)
         self.count = max(size // shard_bytes + 1, busy_cores)
+        self._fan_in = int(spark.conf.get(FAN_IN_SETTING, str(FAN_IN)))
         self._rows = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
 
     def map(self, work: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to each shard."""
-        return self._grouped().applyInArrow(lambda docs: work(_as_shard(docs)), schema)
+        return by_shard(self._rows).applyInArrow(lambda docs: work(_as_shard(docs)), schema)
 
     def map_with(
         self, side: DataFrame, work: Callable[[Shard, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply `work` to each shard and the rows of `side` that name it in `shard`."""
-        together = self._grouped().cogroup(side.groupBy("shard"))
+        together = by_shard(self._rows).cogroup(side.groupBy("shard"))
         return together.applyInArrow(lambda docs, rows: work(_as_shard(docs), rows), schema)
 
     def map_repeated(
@@ -102,93 +104,17 @@ class Shards:
         that `least` names and types: their values at the key's first occurrence by those columns.
         A shard reports each key once, so a key that is everywhere costs one record per shard.
         """
-        census = _Census(self.count, dict(least or {}))
+        census = Census.of(self.count, self._fan_in, least or {})
         reports = self.map(
             lambda shard: census.report(shard.number, occurrences(shard)), census.schema
         )
-        answers = reports.groupBy("shard").applyInArrow(
-            lambda parcels: census.answer(parcels), census.schema
-        )
 
         def resume(shard: Shard, parcels: pa.Table) -> pa.Table:
             return work(shard, census.keep_repeated(occurrences(shard), parcels))
 
-        return self.map_with(answers, resume, schema)
-
-    def _grouped(self) -> GroupedData:
-        # New aliases keep apart the several uses of the documents within one plan.
-        renamed = (F.col(name).alias(name) for name in self._rows.columns)
-        return self._rows.select(*renamed).groupBy("shard")
+        return self.map_with(census.answers(reports), resume, schema)
 
 
 def _as_shard(docs: pa.Table) -> Shard:
     docs = docs.sort_by("doc_id")
     return Shard(docs["shard"][0].as_py(), docs["doc_id"].to_numpy(), Texts(docs["text"]))
-
-
-@dataclass(frozen=True)
-class _Census:
-    """Counts keys across shards. Records travel in parcels: a row per sender and receiver."""
-
-    receivers: int
-    least: dict[str, type]
-
-    @property
-    def types(self) -> dict[str, type]:
-        return {"key": np.uint64, "total": np.int64, **self.least}
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(["shard long, sender long", *(f"{name} binary" for name in self.types)])
-
-    def report(self, shard: int, occurrences: Columns) -> pa.Table:
-        """A shard's distinct keys, addressed to the tasks that count their ranges."""
-        _, _, tally = self._tally(occurrences | {"total": np.ones(len(occurrences["key"]), int)})
-        return self._pack(((tally["key"] >> 32) * self.receivers) >> 32, shard, tally)
-
-    def answer(self, parcels: pa.Table) -> pa.Table:
-        """The tally of each repeated key, addressed to every shard that reported it."""
-        senders, records = self._unpack(parcels)
-        order, sizes, tally = self._tally(records)
-        keys = arrays.owners(sizes)
-        repeated = np.flatnonzero(tally["total"][keys] > 1)
-        repeated = repeated[np.argsort(senders[order[repeated]], kind="stable")]
-        answers = arrays.select(tally, keys[repeated])
-        return self._pack(senders[order[repeated]], parcels["shard"][0].as_py(), answers)
-
-    def keep_repeated(self, occurrences: Columns, parcels: pa.Table) -> Columns:
-        """The occurrences that the answers name, with their keys' tallies."""
-        _, tally = self._unpack(parcels)
-        order = np.argsort(tally["key"])
-        hits, places = arrays.find(tally["key"][order], occurrences["key"])
-        kept = arrays.select(occurrences, hits)
-        kept |= {f"least_{name}": tally[name][order[places]] for name in self.least}
-        return kept | {"total": tally["total"][order[places]]}
-
-    def _tally(self, records: Columns) -> tuple[np.ndarray, np.ndarray, Columns]:
-        """The records' order by key, the number of records per key, and one record per key."""
-        order = np.argsort(records["key"])
-        keys = records["key"][order]
-        starts, sizes = arrays.runs(keys)
-        tally = {"key": keys[starts], "total": np.add.reduceat(records["total"][order], starts)}
-        is_tied = np.ones(len(keys), bool)
-        for name, kind in self.least.items():
-            values = records[name][order].astype(kind)
-            tally[name] = np.minimum.reduceat(np.where(is_tied, values, np.iinfo(kind).max), starts)
-            is_tied &= values == np.repeat(tally[name], sizes)
-        return order, sizes, tally
-
-    def _pack(self, receivers: np.ndarray, sender: int, records: Columns) -> pa.Table:
-        starts, sizes = arrays.runs(receivers)
-        parcels = {"shard": receivers[starts].astype(int), "sender": np.full(len(starts), sender)}
-        for name, kind in self.types.items():
-            parcels[name] = binaries(records[name].astype(kind, copy=False), sizes)
-        return pa.table(parcels)
-
-    def _unpack(self, parcels: pa.Table) -> tuple[np.ndarray, Columns]:
-        contents = {name: parcels[name].to_pylist() for name in self.types}
-        sizes = np.array([len(keys) // 8 for keys in contents["key"]], int)
-        records = {
-            name: np.frombuffer(b"".join(contents[name]), kind) for name, kind in self.types.items()
-        }
-        return np.repeat(parcels["sender"].to_numpy(), sizes), records
