@@ -22,17 +22,22 @@ _ID = "tracking_id"
 
 
 class StoredIds:
-    """The `tracking_id` values of a table. The first copy fixes the number of buckets."""
+    """The `tracking_id` values of a table. The first copy fixes the number of buckets.
 
-    def __init__(self, table: Table):
-        self._table, self._spark, self._path = table, table.spark, f"{table.path}/_ids"
+    With `any_case`, ids that differ only in case are the same, and may be returned in either.
+    """
+
+    def __init__(self, table: Table, any_case: bool = False):
+        self._table, self._spark = table, table.spark
+        self._path = f"{table.path}/{'_ids_lower_case' if any_case else '_ids'}"
+        self._id = F.lower(_ID).alias(_ID) if any_case else F.col(_ID)
 
     def rivals_of(self, batch: DataFrame, size: int) -> DataFrame:
         """Stored ids, among them all that the `size` rows of `batch` have, for `first_unseen`."""
         parts = self._table.parts()
         if not parts or fits_broadcast(self._spark, size):
             return self._table.read()
-        copies, wanted = self.catch_up(), batch.select(_ID).distinct()
+        copies, wanted = self.catch_up(), batch.select(self._id).distinct()
         if fits_broadcast(self._spark, size // copies["buckets"]):
             # A bucket's share of the batch fits in memory, so the stored ids need no sorting.
             wanted = wanted.hint("shuffle_hash")
@@ -48,7 +53,8 @@ class StoredIds:
         copies = journal.latest({"buckets": shuffle_partitions(self._spark), "of_part": {}})
         if new := [part for part in table.parts() if part not in copies["of_part"]]:
             copy = uuid.uuid4().hex
-            ids = table.scan(new).select(_ID, table.part_name(), F.lit(copy)).dropna(subset=_ID)
+            identified = table.scan(new).dropna(subset=_ID)
+            ids = identified.select(self._id, table.part_name(), F.lit(copy))
             with self._in_catalog(copies["buckets"]) as name:
                 ids.repartition(copies["buckets"], _ID).write.insertInto(name)
             copies["of_part"] = {part: copies["of_part"].get(part, copy) for part in table.parts()}

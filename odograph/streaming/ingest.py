@@ -1,15 +1,18 @@
 """Streams that take events in: from broker messages, and without their copies."""
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions.faults import is_sound
+from odograph.operators.joins import fits_broadcast
 from odograph.operators.merge import first_unseen
 from odograph.operators.parsing import ACCEPTED, UNREADABLE, parse_messages
-from odograph.runtime import materialize
+from odograph.runtime import materialize, temporary_location
 from odograph.schemas import BY_RECEIPT_DATE, EVENT_TYPES, FEED_COLUMNS, MESSAGE_TYPES, Layout
+from odograph.sources.stored_ids import StoredIds
+from odograph.sources.tables import Table
 from odograph.streaming.job import MicroBatch, StreamJob
 
 MESSAGE_EVENT_TYPES = {"message_id": "bigint", **EVENT_TYPES}
@@ -64,7 +67,11 @@ class MessageIngest(StreamJob):
 
 
 class Deduplicate(StreamJob):
-    """Passes on the first sound row of each event id, in either case, that `history` lacks."""
+    """Passes on the first sound row of each event id, in either case, that `history` lacks.
+
+    A micro-batch shuffles its own ids, not the known ones. The first one that is too large to
+    broadcast puts the ids of `history` into buckets, which serve until the job is started anew.
+    """
 
     def __init__(self, spark: SparkSession, location: str, history: DataFrame):
         super().__init__(spark, location)
@@ -75,7 +82,8 @@ class Deduplicate(StreamJob):
         return stream.where(is_sound() & F.isnotnull("tracking_id")).select(*FEED_COLUMNS)
 
     def apply(self, batch: MicroBatch) -> None:
-        known = self._history_ids.union(self.events.read().select("tracking_id"))
+        passed_on = StoredIds(self.events, any_case=True).rivals_of(batch.rows, batch.size)
+        known = self._rivals_in_history(batch).union(passed_on.select("tracking_id"))
         any_case = F.lower("tracking_id").alias("id")
         arrived, seen = batch.rows.select("*", any_case), known.select(any_case)
         new = first_unseen(arrived, seen, "id", ["ingest_seq"], batch.size)
@@ -83,3 +91,14 @@ class Deduplicate(StreamJob):
 
     def result(self) -> DataFrame:
         return self.events.read()
+
+    def _rivals_in_history(self, batch: MicroBatch) -> DataFrame:
+        if fits_broadcast(self.spark, batch.size):
+            return self._history_ids
+        return self._bucketed_history.rivals_of(batch.rows, batch.size)
+
+    @cached_property
+    def _bucketed_history(self) -> StoredIds:
+        copy = Table(self.spark, temporary_location(self.spark), {"tracking_id": "string"})
+        copy.create(self._history_ids)
+        return StoredIds(copy, any_case=True)

@@ -13,9 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from odograph.loading.store import Store
 from odograph.operators import audits
+from odograph.operators.merge import first_unseen
 from odograph.plans import sql, streams
 from odograph.sources.dataset import Dataset
 from odograph.sources.tables import Table, load
+from odograph.streaming import ingest
 from odograph.streaming.monitoring import ContactSessions
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
@@ -87,6 +89,22 @@ def test_cuts_and_restarts_do_not_change_the_result(spark, hostile_dir, tmp_path
     assert_matches_sql(result, sql.statements()[job.__name__], hostile_dir)
 
 
+def test_large_micro_batches_shuffle_only_the_known_ids_that_they_hold(
+    spark, hostile_dir, tmp_path, location, as_if_large
+):
+    delivery, strangers = Delivery(hostile_dir, tmp_path / "arriving", shuffled=False), []
+
+    def watched(arrived, seen, key, *rest):
+        strangers.append(seen.join(arrived, key, "left_anti").count())
+        return first_unseen(arrived, seen, key, *rest)
+
+    with patch.object(ingest, "first_unseen", watched):
+        for number in range(PIECES):
+            result = streams.deduplicate(spark, delivery.deliver(number), location)
+    assert strangers == [0] * PIECES
+    assert_matches_sql(result, sql.statements()["deduplicate"], hostile_dir)
+
+
 def test_a_running_job_takes_in_files_as_they_appear(spark, hostile_dir, tmp_path, location):
     delivery = Delivery(hostile_dir, tmp_path / "arriving", shuffled=True)
     job = ContactSessions(spark, location)
