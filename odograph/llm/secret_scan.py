@@ -67,8 +67,9 @@ FORMAT_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[\w-]{35}"),
-    Rule("jwt", r"eyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,100}:[^\s/:@]{3,100}@"),
+    # A header without the rest is matched and then dropped, so that it is read only once.
+    Rule("jwt", r"eyJ[\w-]{8,}+(\.eyJ[\w-]{8,}+\.[\w-]{8,}+|)", group=1),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/:@]{3,}+@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from odograph.llm import queries
 from odograph.llm.secret_scan import BASE_RULES, RULES, Ledger, Rule
@@ -45,6 +46,22 @@ def test_the_job_matches_the_plain_patterns(spark, small_dir, tmp_path):
     ]
 
 
+def test_credentials_of_any_length_are_found_whole():
+    rules = {rule.kind: rule for rule in RULES}
+    for login in (f"://{'u' * 101}:made-up@", f"://user:{'p' * 5000}@"):
+        assert rules["url_password"].spans(f"https{login}example.com") == [(5, 5 + len(login))]
+    token = f"eyJ{'h' * 5000}.eyJ{'p' * 20}.{'s' * 20}"
+    for before in ("", "Bearer%20", "id_", f"eyJ{'x' * 9}.y."):
+        assert rules["jwt"].spans(before + token) == [(len(before), len(before + token))]
+
+
+def test_endless_beginnings_of_credentials_are_scanned_quickly():
+    texts = ["eyJ" * 200_000, f"{'eyJ' * 100_000}.{'eyJ' * 100_000}", "://a:" * 100_000]
+    began = time.process_time()
+    assert not any(rule.spans(text) for rule in RULES for text in texts)
+    assert time.process_time() - began < 5
+
+
 def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, location):
     def versions(*rows):
         return spark.createDataFrame(rows, "path string, revision int, text string").coalesce(1)
