@@ -5,7 +5,9 @@ cost. Viterbi decoding picks the path that best suits a character language model
 Leaving a character as it is costs nothing, so text changes only where the model prefers that.
 """
 
+import math
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.llm.tasks import clean_text, map_batches, text_chunks
-from odograph.llm.texts import Texts, is_letter_or_digit
+from odograph.llm.texts import Texts
 
 # The letters that each character stands for in leetspeak.
 LEETSPEAK = {
@@ -44,19 +46,17 @@ DOUBLING_COST = 4.0
 SPACING_COST = 0.3
 ORDER = 4
 
-# The model's symbols: a word boundary, a to z, any digit, and any byte beyond ASCII.
-_SYMBOL_BITS = 5
-_SYMBOLS = np.zeros(256, np.uint8)
-_SYMBOLS[ord("a") : ord("z") + 1] = np.arange(1, 27)
-_SYMBOLS[ord("0") : ord("9") + 1] = 27
-_SYMBOLS[128:] = 28
-_GRAMS = 2 ** (_SYMBOL_BITS * ORDER)
-_CONTEXTS = _GRAMS >> _SYMBOL_BITS
+# The model's symbols: 0 for a word boundary, one for any digit, and each letter's code point.
+_DIGIT = ord("0")
+_SYMBOL_BITS = 21
+# Sequences are counted by their hash, so the model has one size whatever the alphabet.
+_SLOT_BITS = 22
 _BACKOFF_WEIGHT = 8
+_PRIOR_CHANCE = 1 / 32
 
-_IS_LEET = np.isin(np.arange(256), list(b"".join(LEETSPEAK)))
-_IS_SPACER = np.isin(np.arange(256), list(SPACERS))
-_RUN = re.compile(rb"(.)\1*", re.DOTALL)
+_LEET_CODES = list(b"".join(LEETSPEAK))
+_RUN = re.compile(r"(.)\1*", re.DOTALL)
+_REMEMBERED_COSTS = 2**18
 _REMEMBERED_WORDS = 2**17
 _REMEMBERED_BYTES = 64
 
@@ -65,13 +65,8 @@ class Deobfuscator:
     """A character model of `ORDER`, interpolated with its lower orders, and its decoder."""
 
     def __init__(self, gram_counts: np.ndarray):
-        counts = gram_counts.reshape((2**_SYMBOL_BITS,) * ORDER)
-        chances = 2.0**-_SYMBOL_BITS
-        for dropped in reversed(range(ORDER)):
-            seen = counts.sum(axis=tuple(range(dropped)))
-            total = seen.sum(axis=-1, keepdims=True)
-            chances = (seen + _BACKOFF_WEIGHT * chances) / (total + _BACKOFF_WEIGHT)
-        self._costs = -np.log(chances).astype(np.float32).ravel()
+        self._counts = gram_counts.astype(np.float32)
+        self._costs: dict[tuple[int, int], float] = {}
         self._readings: dict[bytes, bytes] = {}
 
     @classmethod
@@ -80,7 +75,7 @@ class Deobfuscator:
         texts = docs.select(clean_text().alias("text"))
         partial_counts = map_batches(texts, _count_grams, "gram long, uses long")
         found = partial_counts.groupBy("gram").agg(F.sum("uses").alias("uses")).toArrow()
-        return cls(np.bincount(found["gram"].to_numpy(), found["uses"].to_numpy(), _GRAMS))
+        return cls(np.bincount(found["gram"].to_numpy(), found["uses"].to_numpy(), 2**_SLOT_BITS))
 
     def restore(self, texts: Texts) -> Texts:
         """The texts in lower case, with each suspicious word replaced by its best reading."""
@@ -110,13 +105,29 @@ class Deobfuscator:
     def read(self, context: int, text: bytes) -> tuple[int, float]:
         """The context after `text`, and the text's cost. A boundary clears the context."""
         cost = 0.0
-        for symbol in text.translate(_SYMBOLS):
+        for symbol in map(_symbol, text.decode()):
             if symbol or context:
-                gram = context << _SYMBOL_BITS | symbol
-                cost += self._costs.item(gram)
-                context = gram % _CONTEXTS if symbol else 0
+                cost += self._cost(context, symbol)
+                context = _last(context << _SYMBOL_BITS | symbol, ORDER - 1) if symbol else 0
         return context, cost
 
+    def _cost(self, context: int, symbol: int) -> float:
+        if (context, symbol) not in self._costs:
+            if len(self._costs) >= _REMEMBERED_COSTS:
+                self._costs.clear()
+            count = self._counts.item
+            seen = total = count(_slot(0, 0, 0))
+            chance = _PRIOR_CHANCE
+            for order in range(1, ORDER + 1):
+                # No sequence is more frequent than its parts, which corrects for shared slots.
+                seen = min(seen, total, count(_slot(_last(context, order - 1), symbol, order)))
+                chance = (seen + _BACKOFF_WEIGHT * chance) / (total + _BACKOFF_WEIGHT)
+                # An empty context begins a word, so it is as frequent as a word's end.
+                before = divmod(_last(context, order), 2**_SYMBOL_BITS)
+                total = min(total, count(_slot(*before, order if context else 1)))
+            self._costs[context, symbol] = -math.log(chance)
+        return self._costs[context, symbol]
+
     def _remembered(self, word: bytes) -> bytes:
         if len(word) > _REMEMBERED_BYTES:
             return self.decode(word)
@@ -129,15 +140,15 @@ class Deobfuscator:
 
 def lattice(word: bytes) -> Iterator[list[tuple[bytes, float]]]:
     """For each run of one character, its possible readings and what the channel charges."""
-    for run in _RUN.finditer(word):
-        written, character = run[0], run[1]
-        options = [(written, 0.0)]
+    for run in _RUN.finditer(word.decode()):
+        written, character = run[0], run[1].encode()
+        options = [(written.encode(), 0.0)]
         if character in SPACERS:
             options.append((b"", SPACING_COST))
         meant = [(bytes([letter]), SUBSTITUTION_COST) for letter in LEETSPEAK.get(character, b"")]
         if len(written) < 3:
             options += [(letter * len(written), cost) for letter, cost in meant]
-        for letter, cost in [(character, 0.0)] if character.isalpha() else meant:
+        for letter, cost in [(character, 0.0)] if _symbol(run[1]) > _DIGIT else meant:
             if len(written) == 2:
                 options.append((letter, cost + DOUBLING_COST))
             elif len(written) > 2:
@@ -151,34 +162,64 @@ def _padded(texts: Texts) -> Texts:
     return Texts(pc.binary_join_element_wise(texts.array, nothing, padding))
 
 
+def _symbol(character: str) -> int:
+    kind = unicodedata.category(character)
+    return ord(character) if kind[0] in "LM" else _DIGIT * (kind == "Nd")
+
+
+def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the texts, end to end, and their symbols."""
+    codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.int32)
+    uses = np.bincount(codes)
+    symbols = np.zeros(len(uses), np.uint64)
+    symbols[uses > 0] = [_symbol(chr(code)) for code in np.flatnonzero(uses)]
+    return codes, symbols[codes]
+
+
+def _last(context: int | np.ndarray, symbols: int) -> int | np.ndarray:
+    return context & (2 ** (_SYMBOL_BITS * symbols) - 1)
+
+
+def _slot(context: int | np.ndarray, symbol: int | np.ndarray, order: int) -> int | np.ndarray:
+    """Where the sequence of `order` symbols that ends in `symbol` is counted."""
+    mixed = context * 0xBF58476D1CE4E5B9 + (symbol * (ORDER + 1) + order) * 0x9E3779B97F4A7C15
+    return (mixed & (2**64 - 1)) >> (64 - _SLOT_BITS)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    uses = np.zeros(_GRAMS, np.int64)
+    uses = np.zeros(2**_SLOT_BITS, np.int64)
     for _, texts in text_chunks(batches):
-        symbols = _SYMBOLS[_padded(texts.lower()).data].astype(np.uint32)
-        grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
-        for distance in range(1, ORDER):
-            earlier = np.roll(symbols, distance)
+        _, symbols = _characters(_padded(texts.lower()))
+        contexts, in_word = np.zeros_like(symbols), np.ones(len(symbols), bool)
+        for distance in range(ORDER - 1):
+            earlier = np.roll(symbols, distance + 1)
             in_word &= earlier > 0
-            grams |= (earlier * in_word) << (_SYMBOL_BITS * distance)
-        np.add.at(uses, grams, 1)
-    uses[0] = 0
+            contexts |= (earlier * in_word) << (_SYMBOL_BITS * distance)
+        counted = (symbols | contexts) > 0
+        symbols, contexts = symbols[counted], contexts[counted]
+        uses[_slot(0, 0, 0)] += len(symbols)
+        for order in range(1, ORDER + 1):
+            np.add.at(uses, _slot(_last(contexts, order - 1), symbols, order).view(np.int64), 1)
     yield pa.record_batch({"gram": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
 
 def _suspicious_words(padded: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Words with leetspeak beside a letter, a letter thrice, or three characters spaced out."""
-    data = padded.data
-    is_letter, is_leet = data - ord("a") < 26, _IS_LEET[data]
-    in_word = is_leet | is_letter_or_digit(data)
+    data, symbols = _characters(padded)
+    is_letter, is_leet = symbols > _DIGIT, np.isin(data, _LEET_CODES, kind="sort")
+    in_word = is_leet | (symbols > 0)
     # After a word, exclamation marks are taken at face value.
     is_suspect = is_letter & (np.roll(is_leet, 1) | np.roll(is_leet & (data != ord("!")), -1))
     is_suspect |= is_letter & (data == np.roll(data, 1)) & (data == np.roll(data, -1))
 
     is_alone = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
-    is_gap = _IS_SPACER[data] & np.roll(is_alone, 1) & np.roll(is_alone, -1)
+    is_gap = np.isin(data, list(SPACERS), kind="sort")
+    is_gap &= np.roll(is_alone, 1) & np.roll(is_alone, -1)
     is_gap &= np.roll(is_gap, 2) | np.roll(is_gap, -2)
     is_suspect |= is_letter & (np.roll(is_gap, 1) | np.roll(is_gap, -1))
 
-    starts, ends = padded.word_bounds(in_word | is_gap)
-    words = np.unique(np.searchsorted(starts, np.flatnonzero(is_suspect), "right") - 1)
+    places = np.flatnonzero(padded.data & 0xC0 != 0x80)
+    sizes = np.diff(places, append=len(padded.data))
+    starts, ends = padded.word_bounds(np.repeat(in_word | is_gap, sizes))
+    words = np.unique(np.searchsorted(starts, places[is_suspect], "right") - 1)
     return starts[words], ends[words]

@@ -58,6 +58,27 @@ def test_a_disguised_insult_scores_like_the_plain_one(spark, model):
     assert scores[:6] == scores[6:12] and min(scores[:12]) > 0.5 and scores[12] < 0.1
 
 
+def test_insults_in_any_alphabet_are_restored_and_scored(spark):
+    # These insults and their corrupted spellings are made up for the test.
+    disguises = {
+        "r é e u x": "réeux",
+        "réééeux": "réeux",
+        "R.É.Ê": "réê",
+        "ж у р б": "журб",
+        "жуууурб": "журб",
+        "щюююк": "щююк",
+    }
+    insults = sorted(set(disguises.values()))
+    texts = [f"{prose(at, 30)} {'' if at % 3 else insults[at % 4]}" for at in range(240)]
+    verdicts = labels(spark, [(at, int(at % 3 == 0)) for at in range(240)])
+    model = toxicity.train(frame(spark, texts), verdicts)
+    middles = [*disguises, *disguises.values(), "“r é e u x”", "él 😀😀😀 lüño"]
+    found = by_id(model.score(frame(spark, middles), with_restored=True))
+    restored = [found[doc_id].restored for doc_id in range(len(middles))]
+    assert restored == [*disguises.values(), *disguises.values(), "“réeux”", middles[-1]]
+    assert all(found[at].score == found[at + 6].score > 0.5 for at in range(6))
+
+
 def test_held_out_documents_get_their_label(spark, large_dir):
     found = queries.toxicity_scores(spark, large_dir).where("held_out")
     rows = found.join(queries.read_table(spark, large_dir, "labels"), "doc_id").collect()
