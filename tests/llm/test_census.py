@@ -74,3 +74,18 @@ def test_the_number_of_levels_changes_no_result(spark, configure, remove):
     at_once = by_id(remove(docs))
     configure({SHARD_BYTES_SETTING: 1200, FAN_IN_SETTING: 3})
     assert by_id(remove(docs)) == at_once
+
+
+@pytest.mark.parametrize(("expected_keys", "fan_in"), [(1, FAN_IN), (1500, 5), (2**62, FAN_IN)])
+def test_sifting_by_leading_bits_loses_no_key(spark, configure, word_keys, expected_keys, fan_in):
+    configure(ABOUT_TWENTY_SHARDS | {FAN_IN_SETTING: fan_in})
+    found = Shards(frame(spark, TEXTS)).map_repeated(
+        word_keys,
+        lambda shard, repeated: pa.table(repeated).drop_columns("key"),
+        "doc_id long, total long",
+        expected_keys=expected_keys,
+    )
+    uses = [(word, doc_id) for doc_id, text in enumerate(TEXTS) for word in (text or "").split()]
+    totals = Counter(word for word, _ in uses)
+    expected = [(doc_id, totals[word]) for word, doc_id in uses if totals[word] > 1]
+    assert sorted(found.collect()) == sorted(expected)
