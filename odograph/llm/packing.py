@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from odograph.llm import arrays
 from odograph.llm.corpus import identified
 from odograph.llm.packing_plan import DEPTH, make_plan
-from odograph.llm.tasks import map_batches, share, text_chunks
+from odograph.llm.tasks import map_batches, release_memory, share, text_chunks
 from odograph.llm.texts import binaries
 from odograph.llm.tokens import Encoder, tokenizer_file
 from odograph.runtime import materialize
@@ -41,6 +41,8 @@ def tokenize_pieces(
     shared = share(docs.sparkSession, Encoder(tokenizer_path or tokenizer_file(TOKENIZER_FILE)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tokenizer and its cache would come on top of all that earlier stages have used.
+        release_memory()
         for batch, texts in text_chunks(batches):
             ids, counts = shared.value.encode(texts)
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1

@@ -1,5 +1,6 @@
 """Token ids against the tokenizer, the fit against its optimality conditions, and round trips."""
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -93,3 +94,19 @@ def test_the_job_places_every_id_once_with_little_padding(spark, small_dir, ids_
         taken[piece.doc_id] += range(piece.start, piece.start + piece.length)
     assert all(sorted(taken[doc_id]) == list(range(len(ids[doc_id]))) for doc_id in ids)
     assert max(filled.values()) <= 4096 and len(filled) <= sum(filled.values()) / 4096 + 2
+
+
+def test_the_cache_takes_memory_by_the_words_that_it_holds():
+    def spell(words):
+        return np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), int)
+
+    chunks, cache = [Texts.of([prose(seed, 5000)]) for seed in range(8)], WordCache(np.uint32)
+    tracemalloc.start()
+    try:
+        for texts in chunks:
+            letters, _ = cache.get(texts, texts.words(), spell)
+            assert np.array_equal(letters, texts.data[texts.data != ord(" ")])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 24 * 2**20
