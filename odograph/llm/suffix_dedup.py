@@ -98,7 +98,11 @@ def _route(
         single = arrays.ranges(places[some], counts[some])
         keys = arrays.span_hashes(shard.texts.data, single, single + min_bytes)
         routed.append(_snippets(shard, keys % parts, single, np.ones_like(single), min_bytes))
-    return pa.concat_tables(routed)
+    routed = pa.concat_tables(routed)
+    is_open = _is_open(routed)
+    settled = _united(routed.filter(~is_open), min_bytes)
+    settled = settled.append_column("part", settled["shard"])
+    return pa.concat_tables([routed.filter(is_open), settled], promote_options="default")
 
 
 def _snippets(
@@ -110,7 +114,7 @@ def _snippets(
     rows = np.searchsorted(shard.texts.offsets, places, "right") - 1
     return pa.table(
         {
-            "part": np.where(is_copy, shard.number, parts.astype(int)),
+            "part": parts.astype(int),
             "shard": np.full(len(rows), shard.number),
             "doc_id": shard.doc_ids[rows],
             "start": (places - shard.texts.offsets[rows]).astype(np.int32),
@@ -124,6 +128,30 @@ def _is_open(stretches: pa.Table) -> np.ndarray:
     return pc.is_valid(stretches["snippet"]).to_numpy()
 
 
+def _united(repeats: pa.Table, min_bytes: int) -> pa.Table:
+    """The fewest runs of suffixes that remove the same bytes, so a copied text is a single row."""
+    doc_ids, firsts, owners = np.unique(
+        repeats["doc_id"].to_numpy(), return_index=True, return_inverse=True
+    )
+    owners, starts, ends = _removed_spans(owners, repeats, min_bytes)
+    return pa.table(
+        {
+            "shard": repeats["shard"].take(firsts[owners]),
+            "doc_id": doc_ids[owners],
+            "start": starts.astype(np.int32),
+            "suffixes": (ends - starts - min_bytes + 1).astype(np.int32),
+        }
+    )
+
+
+def _removed_spans(
+    owners: np.ndarray, repeats: pa.Table, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    starts = repeats["start"].to_numpy().astype(int)
+    ends = starts + repeats["suffixes"].to_numpy() + min_bytes - 1
+    return arrays.merge_spans(owners, starts, ends)
+
+
 def _repeated_suffixes(part: pa.Table, min_bytes: int) -> pa.Table:
     """The runs of suffixes in one part of the suffix array that begin like an earlier suffix."""
     part = part.drop_columns("part").sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -150,13 +178,11 @@ def _repeated_suffixes(part: pa.Table, min_bytes: int) -> pa.Table:
         "suffixes": (ends - firsts).astype(np.int32),
     }
     copies = {name: part[name].filter(is_copy) for name in repeats}
-    return pa.concat_tables([pa.table(repeats), pa.table(copies)])
+    return _united(pa.concat_tables([pa.table(repeats), pa.table(copies)]), min_bytes)
 
 
 def _cut(shard: Shard, repeats: pa.Table, min_bytes: int) -> pa.Table:
-    starts = repeats["start"].to_numpy().astype(int)
-    ends = starts + repeats["suffixes"].to_numpy() + min_bytes - 1
-    rows, starts, ends = arrays.merge_spans(shard.rows_of(repeats), starts, ends)
+    rows, starts, ends = _removed_spans(shard.rows_of(repeats), repeats, min_bytes)
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     offsets = shard.texts.offsets
     return pa.table(

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from odograph.llm import queries
+from odograph.llm.corpus import SHARD_BYTES_SETTING, Shards
 from odograph.llm.suffix_dedup import remove_repeated_bytes
 from odograph.llm.suffix_sort import COVER, PERIOD, sorted_buckets
 from tests.llm.corpora import MANY_SHARDS, ODD_TEXTS, by_id, frame, odd_frame, prose
@@ -82,3 +83,19 @@ def test_the_job_matches_brute_force(spark, small_dir):
         for doc_id, (size, spans, kept) in brute_force(texts, 100).items()
     }
     assert set(map(tuple, queries.repeated_bytes(spark, small_dir).collect())) == expected
+
+
+@pytest.mark.parametrize("crowded_anchor", [1000, 5])
+def test_a_copied_text_comes_back_as_a_few_rows(spark, configure, monkeypatch, crowded_anchor):
+    configure({SHARD_BYTES_SETTING: 100_000})
+    sides, map_with = [], Shards.map_with
+
+    def recorded(shards, side, *rest):
+        sides.append(side)
+        return map_with(shards, side, *rest)
+
+    monkeypatch.setattr(Shards, "map_with", recorded)
+    texts = {doc_id: f"{doc_id} {prose('copied', 400)}" for doc_id in range(60)}
+    found = remove_repeated_bytes(frame(spark, texts), crowded_anchor=crowded_anchor)
+    assert outcome(found) == brute_force(texts, 100)
+    assert sides[-1].count() < 5 * len(texts)
