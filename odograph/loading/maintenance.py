@@ -13,11 +13,12 @@ from odograph.loading.loader import Loader
 from odograph.loading.writes import check_daily, merge_fleet, stage_daily
 from odograph.operators.audits import no_signal_alarms, outdated_daily_metrics
 from odograph.operators.enrichment import apply_repairs, segment_repairs
+from odograph.operators.joins import split_by_keys
 from odograph.operators.metrics import fleet_state, stored_daily_metrics
 from odograph.operators.series import EVENT_ORDER
 from odograph.runtime import concurrently, materialize, materialize_measured
 from odograph.schemas import DAILY, STORED_TABLES, Layout, TableSpec
-from odograph.sources.tables import Table, date_label, distinct_dates, part_date
+from odograph.sources.tables import Change, Table, date_label, distinct_dates, part_date
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -80,13 +81,22 @@ def history_by_date(history: Table) -> DataFrame:
 
 
 def repair_segments(history: Table) -> DataFrame:
-    """Apply `segment_repairs` to the table, rewriting only their dates, and return them."""
+    """Apply `segment_repairs` to the table, rewriting only their dates, and return them.
+
+    Rows that need no repair are copied as they lie, without a shuffle.
+    """
     repairs, measured = materialize_measured(
         segment_repairs(history.read()), dates=distinct_dates("event_time")
     )
     if dates := measured["dates"]:
-        repaired = apply_repairs(history.read(dates), repairs)
-        history.commit(history.stage(repaired, replacing=history.parts(dates)))
+        stored = history.read(dates)
+        suspect, sound = split_by_keys(stored, repairs, ["tracking_id"], measured["rows"])
+        repaired, copied = concurrently(
+            history.spark,
+            lambda: history.stage(apply_repairs(suspect, repairs)),
+            lambda: history.stage(sound, rebalance=False),
+        )
+        history.commit(Change([*repaired.added, *copied.added], history.parts(dates)))
     return repairs
 
 

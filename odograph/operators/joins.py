@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odograph.operators.skew import find_cuts, is_hot, shuffle_partitions
-from odograph.runtime import materialize_measured, measure
+from odograph.runtime import materialize, materialize_measured, measure
 
 MAX_BROADCAST_SETTING = "spark.odograph.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_HASHED_ROW = 32
 _MOST_SALTS = 1024
+# Each key sets three of a cell's 64 bits, so about one other key in a hundred passes the filter.
+_KEYS_PER_CELL = 4
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -32,13 +34,23 @@ class Lookup:
     hot rows are salted. Adaptive execution alone would not do: it goes by compressed bytes, and
     copies of one row compress to almost nothing.
 
+    If `few_match`, only the rows that pass `split_by_keys` are joined to a large side.
+
     `rows` may be read several times, so it should be cheap to read.
     """
 
     def __init__(
-        self, rows: DataFrame, side: DataFrame, keys: Sequence[str], is_stored: bool = False
+        self,
+        rows: DataFrame,
+        side: DataFrame,
+        keys: Sequence[str],
+        is_stored: bool = False,
+        few_match: bool = False,
     ):
         side, is_small = _weigh(side, is_stored)
+        self._unmatched = None
+        if few_match and not is_small:
+            rows, self._unmatched = split_by_keys(rows, side, keys, side.count())
         if is_small:
             self._joins = [(rows, F.broadcast(side), keys)]
         elif cuts := find_cuts(rows, keys):
@@ -51,7 +63,10 @@ class Lookup:
     def join(self, how: str) -> DataFrame:
         """The `inner`, `left`, `left_semi` or `left_anti` join. Key types must be equal."""
         joined = [join_nulls_equal(*sides_and_keys, how) for sides_and_keys in self._joins]
-        return reduce(lambda hot, others: hot.drop("_salt").union(others), joined)
+        rows = reduce(lambda hot, others: hot.drop("_salt").union(others), joined)
+        if self._unmatched is None or how in ("inner", "left_semi"):
+            return rows
+        return rows.unionByName(self._unmatched, allowMissingColumns=True)
 
 
 def _hot_join(
@@ -90,6 +105,27 @@ def prefilter(
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in `wanted`, and the rest, whose keys are not. Null matches null.
+
+    The rows are not shuffled, but meet a Bloom filter that is never too large to broadcast. The
+    more keys it has to hold, the more rows land in the first part. Key types must be equal.
+    """
+    most_cells = _broadcast_limit(rows.sparkSession) // _BYTES_PER_HASHED_ROW
+    cells = max(min(wanted_size // _KEYS_PER_CELL, most_cells), 1)
+    hashed = f"xxhash64({', '.join(keys)})"
+    cell = F.expr(f"pmod(shiftright({hashed}, 18), {cells})")
+    bits = F.expr(
+        " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+    )
+    bloom = materialize(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.join(F.broadcast(bloom), cell == F.col("_cell"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop(*bloom.columns), marked.where(~passes).drop(*bloom.columns)
+
+
 def _weigh(side: DataFrame, is_stored: bool) -> tuple[DataFrame, bool]:
     """A join side as read from storage, and whether it is small enough to broadcast."""
     size = F.zeroifnull(F.sum(F.octet_length(F.struct(*side.columns).cast("string"))))
@@ -102,8 +138,11 @@ def _weigh(side: DataFrame, is_stored: bool) -> tuple[DataFrame, bool]:
 
 def fits_broadcast(spark: SparkSession, rows: int, value_bytes: int = 0) -> bool:
     """Whether a join side of this measured size may be broadcast."""
-    limit = int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    return rows * _BYTES_PER_HASHED_ROW + value_bytes <= limit
+    return rows * _BYTES_PER_HASHED_ROW + value_bytes <= _broadcast_limit(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
 def nth_per_key(

@@ -60,6 +60,10 @@ def _rejected_ids(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFr
     )
 
 
+def _by_rejected_id(events: DataFrame, extra_rules: Sequence[Rule]) -> Lookup:
+    return Lookup(events, _rejected_ids(events, extra_rules), ["tracking_id"], few_match=True)
+
+
 def _one_row_per_id(rejected: DataFrame, extra_rules: Sequence[Rule]) -> DataFrame:
     faulty = rejected.where(~is_sound(extra_rules)).withColumn(
         "failure", first_failure([*row_rules(), *extra_rules])
@@ -74,13 +78,13 @@ def _one_row_per_id(rejected: DataFrame, extra_rules: Sequence[Rule]) -> DataFra
 
 def validate(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> tuple[DataFrame, DataFrame]:
     """`clean_events` and `quarantine_rejects`, finding the rejected ids only once."""
-    by_id = Lookup(events, _rejected_ids(events, extra_rules), ["tracking_id"])
+    by_id = _by_rejected_id(events, extra_rules)
     return by_id.join("left_anti"), _one_row_per_id(by_id.join("left_semi"), extra_rules)
 
 
 def clean_events(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """The events whose id no rule rejects."""
-    return Lookup(events, _rejected_ids(events, extra_rules), ["tracking_id"]).join("left_anti")
+    return _by_rejected_id(events, extra_rules).join("left_anti")
 
 
 def quarantine_rejects(events: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
