@@ -89,3 +89,24 @@ def test_sifting_by_leading_bits_loses_no_key(spark, configure, word_keys, expec
     totals = Counter(word for word, _ in uses)
     expected = [(doc_id, totals[word]) for word, doc_id in uses if totals[word] > 1]
     assert sorted(found.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("fan_in", [FAN_IN, 5])
+def test_only_keys_with_each_flag_somewhere_are_answered(spark, configure, word_keys, fan_in):
+    configure(ABOUT_TWENTY_SHARDS | {FAN_IN_SETTING: fan_in})
+    shards = Shards(frame(spark, TEXTS))
+    census = shards.census(flags=3)
+
+    def report(shard):
+        keys = word_keys(shard)
+        flags = (keys["doc_id"] == 7) + 2 * (keys["doc_id"] == 57)
+        return census.report(shard.number, keys | {"flags": flags})
+
+    def answered(shard, parcels):
+        return pa.table({"doc_id": census.keep_repeated(word_keys(shard), parcels)["doc_id"]})
+
+    answers = census.answers(shards.map(report, census.schema))
+    found = shards.map_with(answers, answered, "doc_id long")
+    both = set(TEXTS[7].split()) & set(TEXTS[57].split())
+    uses = [(word, doc_id) for doc_id, text in enumerate(TEXTS) for word in (text or "").split()]
+    assert sorted(found.collect()) == [(doc_id,) for word, doc_id in uses if word in both]
