@@ -125,6 +125,8 @@ def stage_history(table: Table, enriched: Checked, load_time: datetime) -> Chang
 
 def batch_states(events: Checked) -> DataFrame:
     """Each vehicle's state at its latest event among those that history's columns can hold."""
+    if not events.refused:
+        return fleet_state(events.rows)
     return fleet_state(events.rows.where(refusal(HISTORY, EVENT_COLUMNS).isNull()))
 
 

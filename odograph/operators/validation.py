@@ -7,7 +7,7 @@ duplicated event loses its original too. Null is one id value. Where a function
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.faults import (
@@ -21,7 +21,7 @@ from odograph.functions.faults import (
     is_sound,
     row_rules,
 )
-from odograph.operators.joins import Lookup, first_per_key, nth_per_key
+from odograph.operators.joins import Lookup, first_per_key
 from odograph.schemas import COPY_KEY
 
 
@@ -65,14 +65,22 @@ def _by_rejected_id(events: DataFrame, extra_rules: Sequence[Rule]) -> Lookup:
 
 
 def _one_row_per_id(rejected: DataFrame, extra_rules: Sequence[Rule]) -> DataFrame:
-    faulty = rejected.where(~is_sound(extra_rules)).withColumn(
-        "failure", first_failure([*row_rules(), *extra_rules])
-    )
-    second_copies = nth_per_key(rejected.where(~is_incomplete()), COPY_KEY, ["ingest_seq"], 2)
-    duplicates = second_copies.withColumn("failure", failure(_duplicate_rule(F.lit(True))))
-    earliest = first_per_key(
-        faulty.unionByName(duplicates), ["tracking_id"], ["failure.rule_code", "ingest_seq"]
+    """Each id's first row to fail its earliest rule, from a single read of `rejected`.
+
+    Only two copies of an event matter. One that fails a rule before the duplicate rule ranks first
+    and beats all others. Failing that, copies rank as they came, and the second is the duplicate.
+    """
+    own_failure = first_failure([*row_rules(), *extra_rules])
+    earlier_rule = F.least(own_failure["rule_code"], F.lit(DUPLICATE_RULE))
+    copies = Window.partitionBy(*COPY_KEY).orderBy(earlier_rule, "ingest_seq")
+    as_duplicate = failure(_duplicate_rule(F.col("_copy") == 2))
+    failing = (
+        rejected.withColumn("_copy", F.row_number().over(copies))
+        .where("_copy <= 2")
+        .withColumn("failure", F.coalesce(as_duplicate, own_failure))
+        .where("failure IS NOT NULL")
     )
+    earliest = first_per_key(failing, ["tracking_id"], ["failure.rule_code", "ingest_seq"])
     return earliest.select(*rejected.columns, "failure.error_reason")
 
 
