@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import EXACT_JSON_TIMES, time_literal
 from odograph.operators.constraints import conform, refusal, stored_values, with_refusal
-from odograph.operators.joins import first_per_key, fits_broadcast
+from odograph.operators.joins import first_per_key
 from odograph.operators.merge import first_unseen, is_newer, upsert, with_new_ids
 from odograph.operators.metrics import fleet_state
 from odograph.runtime import materialize_measured, measure
@@ -115,10 +115,11 @@ def as_history(enriched: DataFrame) -> DataFrame:
 
 def stage_history(table: Table, enriched: Checked, load_time: datetime) -> Change:
     """Add the enriched events whose id is not stored yet, on whatever date."""
-    batch, size = _with_stored_id(enriched.storable), enriched.size
-    rivals = StoredIds(table).rivals_of(batch, size)
-    # The rivals of a batch too large to broadcast are exactly its stored ids.
-    is_resent = not fits_broadcast(table.spark, size) and 2 * rivals.count() > size
+    batch, size, found = _with_stored_id(enriched.storable), enriched.size, {}
+    rivals = StoredIds(table).rivals_of(batch, size, found.update)
+    if found.get("new") == 0:
+        return Change()
+    is_resent = 2 * found.get("stored", 0) > size
     unseen = first_unseen(batch, rivals, "tracking_id", _HISTORY_PRECEDENCE, size, is_resent)
     return table.stage(conform(unseen, HISTORY, load_time))
 

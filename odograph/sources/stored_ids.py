@@ -6,10 +6,10 @@ change, so each part's ids are shuffled into their buckets just once.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from odograph.operators.joins import fits_broadcast
@@ -32,8 +32,13 @@ class StoredIds:
         self._path = f"{table.path}/{'_ids_lower_case' if any_case else '_ids'}"
         self._id = F.lower(_ID).alias(_ID) if any_case else F.col(_ID)
 
-    def rivals_of(self, batch: DataFrame, size: int) -> DataFrame:
-        """Stored ids, among them all that the `size` rows of `batch` have, for `first_unseen`."""
+    def rivals_of(
+        self, batch: DataFrame, size: int, report: Callable[[dict], None] = lambda counts: None
+    ) -> DataFrame:
+        """Stored ids, among them all that the `size` rows of `batch` have, for `first_unseen`.
+
+        A search of the buckets also tells `report` how many `stored` and `new` ids it has found.
+        """
         parts = self._table.parts()
         if not parts or fits_broadcast(self._spark, size):
             return self._table.read()
@@ -45,7 +50,14 @@ class StoredIds:
         with self._in_catalog(copies["buckets"]) as name:
             self._spark.sql(f"ALTER TABLE {name} ADD {in_use}")
             stored = self._spark.table(name).where(F.col("part").isin(parts))
-            return materialize(stored.select(_ID).join(wanted, _ID, "left_semi"))
+            marked = stored.select(_ID, F.lit(True).alias("found")).join(wanted, _ID, "right")
+            counts = Observation()
+            counted = marked.observe(
+                counts, F.count("found").alias("stored"), F.count_if(F.isnull("found")).alias("new")
+            )
+            rivals = materialize(counted.where("found").select(_ID))
+        report(counts.get)
+        return rivals
 
     def catch_up(self) -> dict:
         """Copy the ids of the parts that are new; return the `buckets` and the copy `of_part`."""

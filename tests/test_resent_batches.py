@@ -1,12 +1,17 @@
-"""A large batch that history mostly holds already. All rows are made up."""
+"""Batches that a table holds already, mostly or wholly. All rows are made up."""
 
 from datetime import datetime
 
+import pytest
+
 from odograph.loading import writes
 from odograph.loading.store import Store
 from odograph.operators.joins import MAX_BROADCAST_SETTING
-from odograph.schemas import HISTORY
-from tests.comparison import plan_of
+from odograph.operators.merge import first_unseen
+from odograph.runtime import materialize
+from odograph.schemas import HISTORY, QUARANTINE
+from tests.comparison import plan_of, watching_writes
+from tests.samples import LOAD_TIME, event, feed, frame, ids, uuid
 
 
 def test_only_the_new_rows_of_a_resent_batch_are_shuffled(spark, location, configure, monkeypatch):
@@ -36,3 +41,43 @@ def test_only_the_new_rows_of_a_resent_batch_are_shuffled(spark, location, confi
     stored = history.read().select("tracking_id", "odometer_km").collect()
     assert sorted(stored) == sorted((str(number), number) for number in range(205))
     assert "SortMergeJoin" not in plans[0]
+
+
+@pytest.mark.parametrize(
+    ("keys", "places", "scans"),
+    [("", [], 0), ("aba", [], 0), ("aac", [2], 1), ("cacd", [0, 3], 2), ("cc", [0], 2)],
+)
+def test_rows_are_scanned_only_for_the_kinds_of_new_keys_they_have(spark, keys, places, scans):
+    def rows(letters):
+        placed = [{"key": key, "place": place} for place, key in enumerate(letters)]
+        return materialize(frame(spark, placed, {"key": "string", "place": "int"}))
+
+    unseen = first_unseen(rows(keys), rows("aabz"), "key", ["place"])
+    assert plan_of(unseen).count("struct<key:string,place:int>") == scans
+    assert sorted(row.place for row in unseen.collect()) == places
+
+
+def test_a_large_batch_without_a_new_id_is_only_looked_up(spark, location, as_if_large):
+    history, plans = Store(spark, location).history, []
+    events = [*map(event, range(30)), event(30, tracking_id=uuid(1).upper())]
+    events.append(event(31, tracking_id=None))
+    batch = writes.check(feed(spark, events), HISTORY)
+    history.commit(writes.stage_history(history, batch, LOAD_TIME))
+    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+        assert not writes.stage_history(history, batch, LOAD_TIME).added
+    [lookup] = plans
+    assert "ShuffledHashJoin" in lookup and "Bucketed: true" in lookup
+
+    one_more = writes.check(feed(spark, [*events, event(40)]), HISTORY)
+    history.commit(writes.stage_history(history, one_more, LOAD_TIME))
+    assert ids(history.read()) == [*range(30), 40]
+
+
+def test_resent_rejects_add_only_the_row_without_an_id(spark, location):
+    quarantine = Store(spark, location).quarantine
+    rows = feed(spark, [event(1, tracking_id=""), {}]).selectExpr("*", "'why' AS error_reason")
+    rejects = writes.check(rows, QUARANTINE)
+    for _ in range(2):
+        quarantine.commit(writes.stage_quarantine(quarantine, rejects, LOAD_TIME))
+    stored = quarantine.read().orderBy("tracking_id").collect()
+    assert [row.tracking_id for row in stored] == [None, None, ""]
